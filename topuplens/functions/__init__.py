@@ -1,5 +1,4 @@
-"""Scalar expressions over text fields.
+"""Column expressions for the platform's text fields.
 
-Each helper takes and returns Spark SQL expression text, so it fits ``selectExpr``, ``where`` and
-``spark.sql`` alike. None of them raises on bad input or depends on the session's time zone.
+None of them raises on bad input or depends on the session's time zone.
 """

@@ -1,22 +1,47 @@
-"""Turn SQL expression text into named columns."""
+"""General helpers for building columns."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import TypeVar
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
+
+def as_column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column
 
-def named(**expressions: str) -> list[Column]:
-    """One column per keyword, for ``select`` or ``agg``: ``named(total="count(*)")``."""
-    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
 
+def quotient(dividend: Column | str, divisor: Column | int) -> Column:
+    """Integer division. Unlike ``/`` it stays exact beyond 53 bits."""
+    return F.call_function("div", dividend, F.lit(divisor))
 
-def computed_once(**expressions: str) -> Column:
-    """Like :func:`named`, for costly expressions that later steps filter on.
+
+def computed_once(*columns: Column) -> Column:
+    """Select named columns that are costly to compute and that later steps filter on.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, which
     would parse a message once per use. It does not copy through a generator, so the values are
     emitted by a generator of one row.
     """
-    fields = ", ".join(f"{sql} AS {name}" for name, sql in expressions.items())
-    return F.expr(f"inline(array(struct({fields})))")
+    return F.inline(F.array(F.struct(*columns)))
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Cache a function that builds large columns, for as long as the Spark application lasts.
+
+    Every operator on a column is a call into the JVM, and a stream needs the same columns again
+    in each batch.
+    """
+    cached = lru_cache(lambda _application, *arguments: build(*arguments))
+
+    @wraps(build)
+    def columns(*arguments):
+        return cached(SparkContext.getOrCreate(), *arguments)
+
+    return columns

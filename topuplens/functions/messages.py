@@ -9,63 +9,62 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-_STRICT = """map(
-    'allowSingleQuotes', 'false',
-    'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', 'broken')"""
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 
-def _framed(text: str) -> str:
-    return f"""concat('{{"body":[', {text}, '],"closed":true}}')"""
 
+def _framed(text: Column) -> Column:
+    return F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
 
-def declared_frame(text: str, members: Iterable[str]) -> str:
-    """Parse a message for the given top-level members, all as text, skipping the others."""
-    fields = ", ".join(f"{member}: string" for member in members)
+
+def declared_members(text: Column, members: Iterable[str]) -> Column:
+    """The given top-level members as a struct of strings; null unless the text is an object."""
+    fields = ", ".join(f"`{member}`: string" for member in members)
     schema = f"body array<struct<{fields}>>, closed boolean, broken string"
-    return f"from_json({_framed(text)}, '{schema}', {_STRICT})"
 
+    def unwrap(frame: Column) -> Column:
+        whole = frame["closed"] & frame["broken"].isNull() & (F.size(frame["body"]) == 1)
+        return F.when(whole, F.get(frame["body"], 0))
 
-def declared_members(frame: str) -> str:
-    """The members in a column of :func:`declared_frame` as a struct; null unless an object."""
-    whole = f"{frame}.closed AND {frame}.broken IS NULL AND size({frame}.body) = 1"
-    return f"CASE WHEN {whole} THEN get({frame}.body, 0) END"
+    # As the argument of a lambda, the frame is parsed once for its four uses.
+    return F.transform(F.array(F.from_json(_framed(text), schema, _STRICT_JSON)), unwrap)[0]
 
 
-def open_frame(text: str) -> str:
-    """Parse a message whose members aren't known in advance."""
-    return f"try_parse_json({_framed(text)})"
+def all_members(text: Column) -> Column:
+    """Every top-level member in a map to variants; null unless the text is an object."""
 
+    def unwrap(frame: Column) -> Column:
+        closed = F.try_variant_get(frame, "$.closed", "boolean")
+        single = F.try_variant_get(frame, "$.body[1]", "variant").isNull()
+        return F.when(closed & single, F.try_variant_get(frame, "$.body[0]", "map<string,variant>"))
 
-def open_members(frame: str) -> str:
-    """The members in a column of :func:`open_frame` as a map to variants; null unless an object."""
-    return f"""CASE
-        WHEN try_variant_get({frame}, '$.closed', 'boolean')
-            AND try_variant_get({frame}, '$.body[1]') IS NULL
-        THEN try_variant_get({frame}, '$.body[0]', 'map<string, variant>')
-        END"""
+    return F.transform(F.array(F.try_parse_json(_framed(text))), unwrap)[0]
 
 
-def json_type(sql_type: str) -> str:
+def json_type(variant_schema: Column) -> Column:
     """The JSON word for a result of ``schema_of_variant``."""
-    return f"""CASE
-        WHEN {sql_type} = 'STRING' THEN 'string'
-        WHEN {sql_type} = 'BOOLEAN' THEN 'boolean'
-        WHEN {sql_type} = 'VOID' OR {sql_type} IS NULL THEN 'null'
-        WHEN startswith({sql_type}, 'OBJECT') THEN 'object'
-        WHEN startswith({sql_type}, 'ARRAY') THEN 'array'
-        ELSE 'number'
-        END"""
+    return (
+        F.when(variant_schema == "STRING", "string")
+        .when(variant_schema == "BOOLEAN", "boolean")
+        .when(variant_schema.isNull() | (variant_schema == "VOID"), "null")
+        .when(variant_schema.startswith("OBJECT"), "object")
+        .when(variant_schema.startswith("ARRAY"), "array")
+        .otherwise("number")
+    )
 
 
-def exact_number(value: str, text: str, member: str) -> str:
-    """A member's text with the digits that the sender wrote.
+def exact_number(value: Column, text: Column, member: str) -> Column:
+    """A member of :func:`declared_members` with the digits that the sender wrote.
 
     ``from_json`` passes a fraction through a double. That is harmless for ordinary prices; the
     rare value that comes out with an exponent or more than two decimals is read again exactly.
     """
-    return f"""CASE
-        WHEN contains({value}, '.') AND {value} RLIKE '[.]([0-9]{{3}}|[0-9]+E)'
-        THEN coalesce(try_variant_get(try_parse_json({text}), '$.{member}', 'string'), {value})
-        ELSE {value}
-        END"""
+    doubtful = value.contains(".") & value.rlike("[.]([0-9]{3}|[0-9]+E)")
+    reread = F.try_variant_get(F.try_parse_json(text), f"$.{member}", "string")
+    return F.coalesce(F.when(doubtful, reread), value)

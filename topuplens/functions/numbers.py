@@ -1,41 +1,53 @@
-"""Strict readers for numbers that arrive as text. Each gives null for anything else."""
+"""Strict readers for numbers that arrive as text, and exact arithmetic on money."""
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from topuplens.functions.columns import as_column
+
 MONEY = "decimal(18,2)"
 MONEY_SUM = "decimal(28,2)"
 
 _MANTISSA = r"[+-]?(?:[0-9]++(?:[.][0-9]*+)?|[.][0-9]++)"
+_ZERO = r"[+-]?(?:0++[.]?0*+|[.]0++)"
 _DECIMAL = rf"^ *{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,5}})? *\z"
-_VANISHING = rf"^ *(?:{_MANTISSA}[eE]-0*+[0-9]{{6,}}|[+-]?(?:0++[.]?0*+|[.]0++)[eE][+-]?[0-9]+) *\z"
+_VANISHING = rf"^ *(?:{_MANTISSA}[eE]-0*+[0-9]{{6,}}|{_ZERO}[eE][+-]?[0-9]+) *\z"
 
 
-def amount(text: str) -> str:
-    """A decimal number rounded half away from zero to cents, if it fits ``MONEY``.
+def amount(text: Column) -> Column:
+    """A decimal number rounded half away from zero to cents; null unless it fits ``MONEY``.
 
     A bare cast is not enough: it takes digits of any script and control characters around them,
     and it throws on ``1e-999999999``. Numbers whose exponent makes them vanish are 0.
     """
-    return f"""coalesce(
-        CASE WHEN {text} RLIKE r'{_DECIMAL}' THEN try_cast({text} AS {MONEY}) END,
-        CASE WHEN {text} RLIKE r'{_VANISHING}' THEN CAST(0 AS {MONEY}) END)"""
+    return F.coalesce(
+        F.when(text.rlike(_DECIMAL), text.try_cast(MONEY)),
+        F.when(text.rlike(_VANISHING), F.lit(0).cast(MONEY)),
+    )
+
+
+def integer(text: Column) -> Column:
+    """An optional minus and ASCII digits; null for other text, or beyond 64 bits."""
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))
 
 
-def integer(text: str) -> str:
-    """An optional minus and ASCII digits, if they fit 64 bits."""
-    return rf"CASE WHEN {text} RLIKE r'^-?[0-9]+\z' THEN try_cast({text} AS bigint) END"
+def offset_number(text: Column) -> Column:
+    """A partition id or offset written as 1 to 18 ASCII digits; null for other text."""
+    return F.when(text.rlike(r"^[0-9]{1,18}\z"), text.try_cast("bigint"))
 
 
-def offset_number(text: str) -> str:
-    """A partition id or offset written as 1 to 18 ASCII digits."""
-    return rf"CASE WHEN {text} RLIKE r'^[0-9]{{1,18}}\z' THEN try_cast({text} AS bigint) END"
+def as_money(total: Column | str) -> Column:
+    """A sum of amounts in the type that all reports use, with 0 for null."""
+    return F.zeroifnull(total).cast(MONEY_SUM)
 
 
-def money_sum(money: str) -> str:
+def money_sum(money: Column | str) -> Column:
     """The exact sum of an amount over a group; 0 if the group has none."""
-    return f"CAST(coalesce(sum({money}), 0) AS {MONEY_SUM})"
+    return as_money(F.sum(money))
 
 
-def ratio(dividend: str, divisor: str) -> str:
+def ratio(dividend: Column | str, divisor: Column | str) -> Column:
     """A quotient in double precision; null if the divisor is 0."""
-    return f"try_divide(CAST({dividend} AS double), CAST({divisor} AS double))"
+    return F.try_divide(as_column(dividend).cast("double"), divisor)

@@ -1,56 +1,63 @@
-"""The platform's 17-digit times (``yyyyMMddHHmmssSSS``) and buckets of the UTC clock."""
+"""The platform's 17-digit times (``yyyyMMddHHmmssSSS``) and periods of the UTC clock."""
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from topuplens.functions.columns import as_column, quotient
+
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
+# 17 ASCII digits, without the year 0 and the leap second that Spark's calendar would accept.
+_STAMP = r"^(?!0000)[0-9]{12}[0-5][0-9]{4}\z"
+
 
-def stamp_digits(text: str) -> str:
-    """Exactly 17 ASCII digits as one number; null for any other text."""
-    return rf"CASE WHEN {text} RLIKE r'^[0-9]{{17}}\z' THEN try_cast({text} AS bigint) END"
+def stamp_number(text: Column) -> Column:
+    """A 17-digit time as one number; null for any other text."""
+    return F.when(text.rlike(_STAMP), text.try_cast("bigint"))
 
 
-def stamp_millis(digits: str) -> str:
-    """Milliseconds since 1970 for a column of :func:`stamp_digits`; null unless the time is real.
+def stamp_millis(number: Column) -> Column:
+    """Milliseconds since 1970 for a column of :func:`stamp_number`; null unless the time is real.
 
     Spark's pattern parser rejects a fraction that follows the seconds without a separator, and
-    arithmetic is several times faster than rewriting the text for it.
+    arithmetic is much faster than rewriting the text for it.
     """
-    year = f"{digits} div 10000000000000"
-    month = f"{digits} div 100000000000 % 100"
-    day = f"{digits} div 1000000000 % 100"
-    hour = f"{digits} div 10000000 % 100"
-    minute = f"{digits} div 100000 % 100"
-    millis = f"{digits} % 100000"
-    first_day = f"add_months(DATE '1970-01-01', int(({year} - 1970) * 12 + {month} - 1))"
-    return f"""CASE
-        WHEN {year} >= 1 AND {month} >= 1 AND {month} <= 12
-            AND {day} >= 1 AND ({day} <= 28 OR {day} <= dayofmonth(last_day({first_day})))
-            AND {hour} < 24 AND {minute} < 60 AND {millis} < 60000
-        THEN (((unix_date({first_day}) + {day} - 1) * 24 + {hour}) * 60 + {minute}) * 60000
-            + {millis}
-        END"""
-
-
-def period_start(timestamp: str, seconds: int) -> str:
-    """A timestamp rounded down to a multiple of ``seconds`` since 1970."""
-    epoch = f"unix_seconds({timestamp})"
-    return f"timestamp_seconds({epoch} - pmod({epoch}, {seconds}))"
+    year = quotient(number, 10**13)
+    month, day, hour, minute = (quotient(number, 10**place) % 100 for place in (11, 9, 7, 5))
+    whole_minute = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_diff("MILLISECOND", epoch, whole_minute) + number % 10**5
 
 
-def period_number(timestamp: str, seconds: int) -> str:
+def period_number(timestamp: Column | str, seconds: int) -> Column:
     """How many whole periods of ``seconds`` lie between 1970 and a timestamp."""
-    return f"floor(unix_seconds({timestamp}) / {seconds})"
+    return F.floor(F.unix_seconds(timestamp) / seconds)
+
+
+def period_time(number: Column | str, seconds: int) -> Column:
+    """The timestamp at which the period with this :func:`period_number` begins."""
+    return F.timestamp_seconds(as_column(number) * seconds)
 
 
-def shifted(timestamp: str, seconds: int) -> str:
+def period_start(timestamp: Column | str, seconds: int) -> Column:
+    """A timestamp rounded down to a multiple of ``seconds`` since 1970."""
+    return period_time(period_number(timestamp, seconds), seconds)
+
+
+def shifted(timestamp: Column | str, seconds: int) -> Column:
     """A timestamp moved by elapsed ``seconds``, whatever the local clock does meanwhile."""
-    return f"timestamp_micros(unix_micros({timestamp}) + {seconds * 1_000_000})"
+    return F.timestamp_micros(F.unix_micros(timestamp) + seconds * 1_000_000)
+
+
+def utc_date(timestamp: Column | str) -> Column:
+    return F.date_from_unix_date(period_number(timestamp, DAY).cast("int"))
 
 
-def utc_date(timestamp: str) -> str:
-    """The UTC date of a timestamp."""
-    return f"date_from_unix_date(int({period_number(timestamp, DAY)}))"
+def day_text(date: Column | str) -> Column:
+    """A date as ``yyyyMMdd``, the way that request ids and counter keys write it."""
+    return F.replace(as_column(date).cast("string"), F.lit("-"))

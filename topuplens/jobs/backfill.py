@@ -7,35 +7,35 @@ from pyspark.sql import functions as F
 
 from topuplens.functions.numbers import MONEY_SUM
 from topuplens.operators.kpi import cube, with_province_name
-from topuplens.operators.notices import accepted, judge_archive, rejected
-from topuplens.sinks.store import UNDATED, Store, Table, day_folder
+from topuplens.operators.notices import accepted, classify_archive, rejected
+from topuplens.sinks.store import UNDATED, Store, Table, by_day
 from topuplens.sources.tables import RECHARGE_NOTICES
 
 KPI_HISTORY = Table(
     "kpi_history",
     "day string, hour string, minute string, province_code string, province_name string, "
     f"total bigint, success bigint, money {MONEY_SUM}, times_ms bigint",
-    date=day_folder("day"),
+    date=by_day("day"),
 )
 ARCHIVE_QUARANTINE = Table(
     "archive_quarantine",
     f"{RECHARGE_NOTICES.schema}, day string, reason string",
-    date=day_folder("day"),
+    date=by_day("day"),
 )
 
 
 def backfill(store: Store, notices: DataFrame, provinces: DataFrame) -> None:
     """Replace the sums and the rejects of each day that ``notices`` cover. Other days stay."""
-    judged = judge_archive(notices)
+    classified = classify_archive(notices)
     outputs = {
-        KPI_HISTORY: with_province_name(cube(accepted(judged)), provinces),
-        ARCHIVE_QUARANTINE: rejected(judged),
+        KPI_HISTORY: with_province_name(cube(accepted(classified)), provinces),
+        ARCHIVE_QUARANTINE: rejected(classified),
     }
-    covered = notices.selectExpr("substring(request_id, 1, 8) AS day").distinct()
+    covered = notices.select(F.substring("request_id", 1, 8).alias("day")).distinct()
     dates = KPI_HISTORY.dates_of(covered)
     with store.transaction() as transaction:
         for table, rows in outputs.items():
             # Days that aren't dates share a folder, so those not covered are carried over.
             shared = transaction.read(table, dates & {UNDATED})
-            others = shared.join(covered.toDF("covered"), F.expr("day <=> covered"), "left_anti")
+            others = shared.join(covered, shared["day"].eqNullSafe(covered["day"]), "left_anti")
             transaction.replace(table, rows.select(*others.columns).unionByName(others), dates)

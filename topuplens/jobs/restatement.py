@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from topuplens.functions.columns import named
 from topuplens.functions.numbers import MONEY_SUM
-from topuplens.operators.kpi import MEASURES
+from topuplens.operators.kpi import measure_sums
 from topuplens.operators.notices import archive_orders, log_orders
-from topuplens.operators.offsets import PARTITION, group_positions, offset_ranges, unread
+from topuplens.operators.offsets import group_positions, offset_ranges, unread
 from topuplens.operators.scaling import spread
-from topuplens.sinks.store import Store, Table, day_folder
+from topuplens.sinks.store import Store, Table, by_day
 from topuplens.streaming.consumer import OFFSET_ROWS
 
 RESTATEMENT_GROUP = "restatement"
 
 
 def _merge_totals(rows: DataFrame) -> DataFrame:
-    change = "CASE added WHEN 0 THEN 'kept' WHEN total THEN 'inserted' ELSE 'updated' END"
-    sums = rows.groupBy("day", "province_code").agg(*named(**MEASURES, added="sum(added)"))
-    return sums.select("*", *named(change=change))
+    added = F.col("added")
+    change = F.when(added == 0, "kept").when(added == F.col("total"), "inserted")
+    return (
+        rows.groupBy("day", "province_code")
+        .agg(*measure_sums(rows), F.sum(added).alias("added"))
+        .withColumn("change", change.otherwise("updated"))
+    )
 
 
 # `added` counts the orders that came after the archive, and `change` says what they did to the row.
@@ -27,17 +31,17 @@ DAY_TOTALS = Table(
     "day_totals",
     f"day string, province_code string, total bigint, success bigint, money {MONEY_SUM}, "
     "times_ms bigint, added bigint, change string",
-    date=day_folder("day"),
+    date=by_day("day"),
     combine=_merge_totals,
-    fold_at=2,
+    merge_at=2,
 )
 
 
 def load_totals(store: Store, notices: DataFrame) -> None:
     """Start the table with the archive's totals, unless it has been started."""
-    if not store.snapshot().portion(DAY_TOTALS).folders:
+    if DAY_TOTALS.name not in store.snapshot().tables:
         with store.transaction() as transaction:
-            transaction.add(DAY_TOTALS, archive_orders(notices).selectExpr("*", "0 AS added"))
+            transaction.add(DAY_TOTALS, archive_orders(notices).withColumn("added", F.lit(0)))
 
 
 def restate(store: Store, records: DataFrame) -> None:
@@ -47,10 +51,7 @@ def restate(store: Store, records: DataFrame) -> None:
     out: the same log changes nothing, and a grown one adds just its new part.
     """
     with store.transaction() as transaction:
-        positions = group_positions(transaction.read(OFFSET_ROWS), RESTATEMENT_GROUP)
-        orders = log_orders(unread(spread(records), positions))
-        transaction.add(DAY_TOTALS, orders.selectExpr("*", "1 AS added"))
-        ends = offset_ranges(records).selectExpr(
-            *PARTITION, "until_offset AS next_offset", f"'{RESTATEMENT_GROUP}' AS group_id"
-        )
-        transaction.add(OFFSET_ROWS, ends)
+        new = unread(records, group_positions(transaction.read(OFFSET_ROWS), RESTATEMENT_GROUP))
+        transaction.add(DAY_TOTALS, log_orders(spread(new)).withColumn("added", F.lit(1)))
+        ends = offset_ranges(new).withColumnRenamed("until_offset", "next_offset")
+        transaction.add(OFFSET_ROWS, ends.withColumn("group_id", F.lit(RESTATEMENT_GROUP)))

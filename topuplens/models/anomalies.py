@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from topuplens.functions.columns import named
-from topuplens.functions.times import HOUR, period_number
+from topuplens.functions.numbers import ratio
+from topuplens.functions.times import HOUR, period_number, period_time, utc_date
+from topuplens.operators.trends import hour_run
 from topuplens.workspace import materialize
 
 MIN_HISTORY_ORDERS = 30
@@ -27,11 +29,8 @@ _BURSTINESS = 1.5
 _PRIOR_ORDERS = 20
 # Drift that is normal: relative for volume, money and duration, absolute for the success rate.
 _TOLERANCE = {"volume": 0.15, "success_rate": 0.03, "money": 0.10, "duration": 0.10}
-
 # Weekdays are 0 to 6. The first of a month, when prepaid balances are topped up, is a kind apart.
-_DATE = "date_from_unix_date(int(floor(hour_no / 24)))"
-_DAY_KIND = f"if(dayofmonth({_DATE}) = 1, 7, weekday({_DATE}))"
-_DAY_KINDS = 8
+_FIRST_OF_MONTH = 7
 
 
 class Normals(NamedTuple):
@@ -41,146 +40,175 @@ class Normals(NamedTuple):
     day_factors: list[float]
 
 
+def _date() -> Column:
+    return utc_date(period_time("hour_no", HOUR))
+
+
+def _day_kind() -> Column:
+    date = _date()
+    return F.when(F.dayofmonth(date) == 1, _FIRST_OF_MONTH).otherwise(F.weekday(date))
+
+
+def _hour_of_day() -> Column:
+    return F.pmod("hour_no", F.lit(24)).cast("int").alias("hour_of_day")
+
+
 def _arrival_hours(orders: DataFrame) -> DataFrame:
-    log_ms = "if(success = 1, ln(greatest(times_ms, 1)), 0)"
-    return materialize(
-        orders.groupBy("province_code", *named(hour_no=period_number("arrived_at", HOUR)))
-        .agg(
-            *named(
-                total="count(*)",
-                success="sum(success)",
-                money="sum(double(money))",
-                money_squares="sum(pow(money, 2))",
-                log_ms=f"sum({log_ms})",
-                log_ms_squares=f"sum(pow({log_ms}, 2))",
-                first_second="unix_seconds(min(arrived_at))",
-                last_second="unix_seconds(max(arrived_at))",
-            )
-        )
-        .selectExpr("struct(province_code) AS code", "* EXCEPT (province_code)")
+    """Sums per hour of arrival and ``code``, which is a struct so that the null code joins too."""
+    money = F.col("money").cast("double")
+    log_ms = F.ln(F.greatest("times_ms", F.lit(1)))
+    code = F.struct("province_code").alias("code")
+    hours = orders.groupBy("province_code", period_number("arrived_at", HOUR).alias("hour_no")).agg(
+        F.count("*").alias("total"),
+        F.sum("success").alias("success"),
+        F.sum(money).alias("money"),
+        F.sum(money * money).alias("money_squares"),
+        F.sum(log_ms).alias("log_ms"),
+        F.sum(log_ms * log_ms).alias("log_ms_squares"),
+        F.unix_seconds(F.min("arrived_at")).alias("first_second"),
+        F.unix_seconds(F.max("arrived_at")).alias("last_second"),
     )
+    return materialize(hours.select(code, "*").drop("province_code"))
 
 
 def learn_normals(orders: DataFrame) -> Normals:
     """Summarise the history of every code that has ``MIN_HISTORY_ORDERS``."""
     hours = _arrival_hours(orders)
     kinds = (
-        hours.groupBy(*named(kind=_DAY_KIND))
-        .agg(*named(orders="sum(total)", dates=f"count(DISTINCT {_DATE})"))
+        hours.groupBy(_day_kind().alias("kind"))
+        .agg(F.sum("total").alias("orders"), F.count_distinct(_date()).alias("dates"))
         .collect()
     )
     dates = sum(kind.dates for kind in kinds) or 1
     daily_orders = sum(kind.orders for kind in kinds) / dates
     factors = {kind.kind: kind.orders / kind.dates / daily_orders for kind in kinds}
 
-    def mean(column: str) -> str:
-        return f"try_divide(sum({column}), sum(success))"
+    def mean(column: str) -> Column:
+        return ratio(F.sum(column), F.sum("success"))
 
     provinces = (
         hours.groupBy("code")
         .agg(
-            *named(
-                history="sum(total)",
-                overall_rate="(sum(success) + 1) / (sum(total) + 2)",
-                usual_money=mean("money"),
-                money_variance=f"{mean('money_squares')} - pow({mean('money')}, 2)",
-                usual_log_ms=mean("log_ms"),
-                log_ms_variance=f"{mean('log_ms_squares')} - pow({mean('log_ms')}, 2)",
-            )
+            F.sum("total").alias("history"),
+            ((F.sum("success") + 1) / (F.sum("total") + 2)).alias("overall_rate"),
+            mean("money").alias("usual_money"),
+            (mean("money_squares") - mean("money") ** 2).alias("money_variance"),
+            mean("log_ms").alias("usual_log_ms"),
+            (mean("log_ms_squares") - mean("log_ms") ** 2).alias("log_ms_variance"),
         )
-        .where(f"history >= {MIN_HISTORY_ORDERS}")
-        .selectExpr("*", "explode(sequence(0L, 23)) AS hour_of_day")
+        .where(F.col("history") >= MIN_HISTORY_ORDERS)
+        .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
     )
-    by_hour = hours.groupBy("code", *named(hour_of_day="pmod(hour_no, 24)")).agg(
-        *named(n="sum(total)", passed="sum(success)")
+    by_hour = hours.groupBy("code", _hour_of_day()).agg(
+        F.sum("total").alias("seen"), F.sum("success").alias("passed")
     )
+    seen, passed = F.zeroifnull("seen"), F.zeroifnull("passed")
+    usual_rate = (passed + _PRIOR_ORDERS * F.col("overall_rate")) / (seen + _PRIOR_ORDERS)
     profile = (
         provinces.join(by_hour, ["code", "hour_of_day"], "left")
-        .fillna(0, ["n", "passed"])
-        .selectExpr(
-            "* EXCEPT (n, passed, history, overall_rate)",
-            f"(n + 1) / {dates} AS usual_orders",
-            f"(passed + {_PRIOR_ORDERS} * overall_rate) / (n + {_PRIOR_ORDERS}) AS usual_rate",
-        )
+        .withColumns({"usual_orders": (seen + 1) / dates, "usual_rate": usual_rate})
+        .drop("seen", "passed", "history", "overall_rate")
     )
-    return Normals(profile, [factors.get(kind, 1.0) for kind in range(_DAY_KINDS)])
+    return Normals(profile, [factors.get(kind, 1.0) for kind in range(_FIRST_OF_MONTH + 1)])
 
 
 def _watched_hours(hours: DataFrame, day_factors: list[float]) -> DataFrame:
     """Every hour that the live log covers, with the ``exposure`` that scales its usual volume."""
-    first, last = hours.selectExpr("min(first_second)", "max(last_second) + 1").first()
-    covered = f"least((hour_no + 1) * {HOUR}, {last or 0}) - greatest(hour_no * {HOUR}, {first or 0})"
-    factors = ", ".join(f"{factor!r}D" for factor in day_factors)
+    first, last = hours.agg(F.min("first_second"), F.max("last_second") + 1).first()
+    midnight, begin = F.col("midnight"), F.col("hour_no") * HOUR
+    covered = F.least(begin + HOUR, F.lit(last or 0)) - F.greatest(begin, F.lit(first or 0))
+    exposure = covered / HOUR * F.lit(day_factors)[_day_kind()]
     return (
-        hours.selectExpr("floor(hour_no / 24) AS date_no")
+        hours.select((F.floor(F.col("hour_no") / 24) * 24).alias("midnight"))
         .distinct()
-        .selectExpr("explode(sequence(date_no * 24, date_no * 24 + 23)) AS hour_no")
-        .selectExpr(
-            "hour_no",
-            "pmod(hour_no, 24) AS hour_of_day",
-            f"({covered}) / {HOUR} * array({factors})[{_DAY_KIND}] AS exposure",
-        )
-        .where("exposure > 0")
+        .withColumn("hour_no", F.explode(F.sequence(midnight, midnight + 23)))
+        .select("hour_no", _hour_of_day(), exposure.alias("exposure"))
+        .where(F.col("exposure") > 0)
+    )
+
+
+def _scored(
+    metric: str,
+    observed: Column,
+    expected: Column,
+    *,
+    distance: Column,
+    sampling_variance: Column,
+    tolerance_scale: Column | float = 1.0,
+) -> Column:
+    deviation = F.sqrt(sampling_variance + (_TOLERANCE[metric] * tolerance_scale) ** 2)
+    return F.struct(
+        F.lit(metric).alias("metric"),
+        observed.cast("double").alias("observed"),
+        expected.alias("expected"),
+        (distance / deviation).alias("score"),
+    )
+
+
+def _volume_score() -> Column:
+    """On the square root scale, where the noise of a count doesn't depend on its size."""
+    total, due = F.col("total"), F.col("usual_orders") * F.col("exposure")
+    return _scored(
+        "volume",
+        total,
+        due,
+        distance=2 * (F.sqrt(total + 0.375) - F.sqrt(due + 0.375)),
+        sampling_variance=F.lit(_BURSTINESS),
+        tolerance_scale=F.sqrt(due),
+    )
+
+
+def _rate_score() -> Column:
+    """On the arcsine scale, with one usual order added so that a few make no extreme score."""
+    usual = F.col("usual_rate")
+    damped = (F.col("success") + usual) / (F.col("total") + 1)
+    return _scored(
+        "success_rate",
+        ratio("success", "total"),
+        usual,
+        distance=2 * (F.asin(F.sqrt(damped)) - F.asin(F.sqrt(usual))),
+        sampling_variance=ratio(F.lit(_BURSTINESS), "total"),
+        tolerance_scale=1 / F.sqrt(usual * (1 - usual) + 0.01),
+    )
+
+
+def _money_score() -> Column:
+    """The money per success, on the log scale."""
+    mean, usual, cent = ratio("money", "success"), F.col("usual_money"), F.lit(0.01)
+    return _scored(
+        "money",
+        mean,
+        usual,
+        distance=F.ln(F.greatest(mean, cent) / F.greatest(usual, cent)),
+        sampling_variance=ratio("money_variance", F.col("success") * usual**2),
+    )
+
+
+def _duration_score() -> Column:
+    """The mean logarithm of the durations, with one usual order added."""
+    success, mean, usual = F.col("success"), ratio("log_ms", "success"), F.col("usual_log_ms")
+    return _scored(
+        "duration",
+        F.exp(mean),
+        F.exp(usual),
+        distance=(mean - usual) * success / (success + 1),
+        sampling_variance=ratio("log_ms_variance", success),
     )
 
 
 def score_hours(orders: DataFrame, normals: Normals) -> DataFrame:
     """Per code, hour and metric: the ``observed`` and ``expected`` value and their ``score``.
 
-    Hours without orders are scored for volume too. Counts and rates are compared on the square
-    root and arcsine scales, on which a few orders don't make extreme scores.
+    Hours without orders are scored for volume too.
     """
     hours = _arrival_hours(orders)
-    due = "usual_orders * exposure"
-    rate = "try_divide(success, total)"
-    mean_money = "try_divide(money, success)"
-    mean_log_ms = "try_divide(log_ms, success)"
-    # metric: (observed, expected, their distance, its sampling variance, its tolerance)
-    metrics = {
-        "volume": (
-            "double(total)",
-            due,
-            f"2 * (sqrt(total + 0.375D) - sqrt({due} + 0.375D))",
-            f"{_BURSTINESS}D",
-            f"{_TOLERANCE['volume']}D * sqrt({due})",
-        ),
-        "success_rate": (
-            rate,
-            "usual_rate",
-            "2 * (asin(sqrt((success + usual_rate) / (total + 1))) - asin(sqrt(usual_rate)))",
-            f"try_divide({_BURSTINESS}D, total)",
-            f"{_TOLERANCE['success_rate']}D / sqrt(usual_rate * (1 - usual_rate) + 0.01D)",
-        ),
-        "money": (
-            mean_money,
-            "usual_money",
-            f"ln(greatest({mean_money}, 0.01D) / greatest(usual_money, 0.01D))",
-            "try_divide(money_variance, success * pow(usual_money, 2))",
-            f"{_TOLERANCE['money']}D",
-        ),
-        "duration": (
-            f"exp({mean_log_ms})",
-            "exp(usual_log_ms)",
-            f"({mean_log_ms} - usual_log_ms) * success / (success + 1)",
-            "try_divide(log_ms_variance, success)",
-            f"{_TOLERANCE['duration']}D",
-        ),
-    }
-    rows = ", ".join(
-        f"'{metric}', {observed}, {expected}, {distance} / sqrt({variance} + pow({tolerance}, 2))"
-        for metric, (observed, expected, distance, variance, tolerance) in metrics.items()
-    )
+    scores = F.array(_volume_score(), _rate_score(), _money_score(), _duration_score())
     return (
         normals.profile.join(_watched_hours(hours, normals.day_factors), "hour_of_day")
         .join(hours, ["code", "hour_no"], "left")
         .fillna(0, ["total", "success"])
-        .selectExpr(
-            "code.province_code",
-            "hour_no",
-            "total",
-            f"stack({len(metrics)}, {rows}) AS (metric, observed, expected, score)",
-        )
-        .where("score IS NOT NULL")
+        .select("code.province_code", "hour_no", "total", F.inline(scores))
+        .where(F.isnotnull("score"))
     )
 
 
@@ -191,24 +219,22 @@ def unusual_stretches(orders: DataFrame, normals: Normals) -> DataFrame:
     per success, or the geometric mean of the duration in milliseconds.
     """
     keys = ["province_code", "metric", "direction"]
-    run = f"hour_no - row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY hour_no)"
+    score = F.col("score")
     return (
         score_hours(orders, normals)
-        .where(f"abs(score) >= {HOUR_THRESHOLD}")
-        .selectExpr("*", "if(score > 0, 'high', 'low') AS direction")
-        .selectExpr("*", f"{run} AS run")
+        .where(F.abs(score) >= HOUR_THRESHOLD)
+        .withColumn("direction", F.when(score > 0, "high").otherwise("low"))
+        .withColumn("run", hour_run(*keys))
         .groupBy(*keys, "run")
         .agg(
-            *named(
-                stretch_start=f"timestamp_seconds(min(hour_no) * {HOUR})",
-                stretch_end=f"timestamp_seconds((max(hour_no) + 1) * {HOUR})",
-                hours="int(count(*))",
-                orders="sum(total)",
-                observed="avg(observed)",
-                expected="avg(expected)",
-                score="abs(sum(score)) / sqrt(count(*))",
-            )
+            period_time(F.min("hour_no"), HOUR).alias("stretch_start"),
+            period_time(F.max("hour_no") + 1, HOUR).alias("stretch_end"),
+            F.count("*").cast("int").alias("hours"),
+            F.sum("total").alias("orders"),
+            F.avg("observed").alias("observed"),
+            F.avg("expected").alias("expected"),
+            (F.abs(F.sum(score)) / F.sqrt(F.count("*"))).alias("score"),
         )
-        .where(f"score >= {STRETCH_THRESHOLD}")
+        .where(score >= STRETCH_THRESHOLD)
         .drop("run")
     )

@@ -8,58 +8,57 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topuplens.functions.columns import named
 from topuplens.operators.durations import duration_histogram
+from topuplens.operators.scaling import lookup
 from topuplens.workspace import materialize
 
-ROUNDS = 20
+ITERATIONS = 20
 MIN_SAMPLES = 30
 MIN_DEVIATION = 0.01
 MAX_TASK_BINS = 2_000_000
 
 
 def fit_duration_modes(
-    orders: DataFrame, rounds: int = ROUNDS, max_task_bins: int = MAX_TASK_BINS
+    orders: DataFrame, iterations: int = ITERATIONS, max_task_bins: int = MAX_TASK_BINS
 ) -> DataFrame:
     """Per province code with enough positive durations: both modes, and the slow one's share.
 
-    While no code has more than ``max_task_bins`` distinct durations, one task runs all rounds for
-    a code. Beyond that, each round is a distributed aggregation. The result is the same.
+    The components start one standard deviation to either side of the mean, with equal weights.
+    While no code has more than ``max_task_bins`` distinct durations, one task runs all iterations
+    for a code. Beyond that, each iteration is a distributed aggregation. The result is the same.
     """
-    bins = materialize(
-        duration_histogram(orders.where("times_ms > 0"), ["province_code"]).selectExpr(
-            "province_code", "ln(times_ms) AS x", "orders AS n"
-        )
-    )
-    small = bins.groupBy("province_code").count().where(f"count > {max_task_bins:d}").isEmpty()
-    fitted = _fit_in_tasks(bins, rounds) if small else _fit_by_aggregation(bins, rounds)
-    return fitted.selectExpr(
+    histogram = duration_histogram(orders.where(F.col("times_ms") > 0), ["province_code"])
+    bins = materialize(histogram.select("province_code", F.ln("times_ms").alias("x"), "orders"))
+    oversized = bins.groupBy("province_code").count().where(F.col("count") > max_task_bins)
+    fit = _fit_in_tasks if oversized.isEmpty() else _fit_by_aggregation
+    second_is_slow = F.col("mean2") >= F.col("mean1")
+    return fit(bins, iterations).select(
         "province_code",
         "samples",
-        "exp(least(mean1, mean2)) AS fast_ms",
-        "exp(greatest(mean1, mean2)) AS slow_ms",
-        "if(mean2 >= mean1, weight2, weight1) AS slow_share",
+        F.exp(F.least("mean1", "mean2")).alias("fast_ms"),
+        F.exp(F.greatest("mean1", "mean2")).alias("slow_ms"),
+        F.when(second_is_slow, F.col("weight2")).otherwise(F.col("weight1")).alias("slow_share"),
     )
 
 
-def _fit_in_tasks(bins: DataFrame, rounds: int) -> DataFrame:
+def _fit_in_tasks(bins: DataFrame, iterations: int) -> DataFrame:
     def fit(key: tuple, histogram: pd.DataFrame) -> pd.DataFrame:
-        x, n = histogram["x"].to_numpy(), histogram["n"].to_numpy()
-        samples = n.sum()
+        x, orders = histogram["x"].to_numpy(), histogram["orders"].to_numpy()
+        samples = orders.sum()
         if samples < MIN_SAMPLES:
             return pd.DataFrame()
-        centre = x[0] + np.average(x - x[0], weights=n)
-        spread = np.sqrt(np.average((x - centre) ** 2, weights=n))
+        centre = x[0] + np.average(x - x[0], weights=orders)
+        spread = np.sqrt(np.average((x - centre) ** 2, weights=orders))
         weight = np.full((2, 1), 0.5)
         mean = np.array([[centre - spread], [centre + spread]])
         deviation = np.full((2, 1), max(spread, MIN_DEVIATION))
-        for _ in range(rounds):
+        for _ in range(iterations):
             log_density = np.log(weight / deviation) - ((x - mean) / deviation) ** 2 / 2
             density = np.exp(log_density - log_density.max(axis=0))
-            claimed = density * (n / density.sum(axis=0))
+            claimed = density * (orders / density.sum(axis=0))
             mass = claimed.sum(axis=1, keepdims=True)
             weight = mass / samples
             mean = (claimed * x).sum(axis=1, keepdims=True) / mass
@@ -74,44 +73,47 @@ def _fit_in_tasks(bins: DataFrame, rounds: int) -> DataFrame:
     return bins.groupBy("province_code").applyInPandas(fit, schema)
 
 
-def _fit_by_aggregation(bins: DataFrame, rounds: int) -> DataFrame:
+def _fit_by_aggregation(bins: DataFrame, iterations: int) -> DataFrame:
     # A struct key lets the null code join like any other.
-    bins = bins.select(F.struct("province_code").alias("code"), "x", "n")
-    centres = (
-        bins.groupBy("code")
-        .agg(*named(samples="sum(n)", centre="if(count(*) = 1, min(x), sum(n * x) / sum(n))"))
-        .where(f"samples >= {MIN_SAMPLES}")
-    )
-    model = (
-        bins.join(centres, "code")
-        .groupBy("code", "samples", "centre")
-        .agg(*named(spread="sqrt(sum(n * pow(x - centre, 2)) / sum(n))"))
-        .select(
-            "code",
-            "samples",
-            *named(weight1="0.5D", weight2="0.5D", mean1="centre - spread", mean2="centre + spread"),
-            *named(**{f"deviation{k}": f"greatest(spread, {MIN_DEVIATION}D)" for k in (1, 2)}),
-        )
+    bins = bins.select(F.struct("province_code").alias("code"), "x", "orders")
+    x, orders, centre = F.col("x"), F.col("orders"), F.col("centre")
+
+    def refit(model: DataFrame, parameters: list[Column]) -> DataFrame:
+        joined = lookup(bins, materialize(model), ["code"], salt_by=["x"])
+        return joined.groupBy("code", "samples").agg(*parameters)
+
+    model = bins.groupBy("code").agg(
+        F.sum(orders).alias("samples"),
+        F.when(F.count("*") == 1, F.min(x)).otherwise(_mean(x, orders)).alias("centre"),
     )
+    spread = F.sqrt(_mean((x - centre) ** 2, orders))
+    first = _component(1, F.lit(0.5), centre - spread, spread**2)
+    second = _component(2, F.lit(0.5), centre + spread, spread**2)
+    model = refit(model, first + second)
+    updates = _updated_component(1, other=2) + _updated_component(2, other=1)
+    for _ in range(iterations):
+        model = refit(model, updates)
+    return model.where(F.col("samples") >= MIN_SAMPLES).select("*", "code.province_code")
+
+
+def _mean(value: Column, weight: Column) -> Column:
+    return F.sum(weight * value) / F.sum(weight)
+
+
+def _component(k: int, weight: Column, mean: Column, variance: Column) -> list[Column]:
+    deviation = F.sqrt(F.greatest(variance, F.lit(MIN_DEVIATION**2)))
+    return [weight.alias(f"weight{k}"), mean.alias(f"mean{k}"), deviation.alias(f"deviation{k}")]
+
+
+def _updated_component(k: int, other: int) -> list[Column]:
+    x = F.col("x")
+    claimed = F.col("orders") / (1 + F.exp(_log_density(other) - _log_density(k)))
+    # Moments about the old mean keep the variance accurate in one pass.
+    gap = x - F.col(f"mean{k}")
+    variance = _mean(gap**2, claimed) - _mean(gap, claimed) ** 2
+    return _component(k, F.sum(claimed) / F.sum("orders"), _mean(x, claimed), variance)
+
 
-    claims, updates = {}, {}
-    for k, other in ((1, 2), (2, 1)):
-        claims[f"claimed{k}"] = f"n / (1 + exp({_log_density(other)} - {_log_density(k)}))"
-        # Moments about the old mean, which keeps the variance accurate in one pass.
-        shift = f"sum(claimed{k} * (x - mean{k})) / sum(claimed{k})"
-        variance = f"sum(claimed{k} * pow(x - mean{k}, 2)) / sum(claimed{k}) - pow({shift}, 2)"
-        updates[f"weight{k}"] = f"sum(claimed{k}) / sum(n)"
-        updates[f"mean{k}"] = f"sum(claimed{k} * x) / sum(claimed{k})"
-        updates[f"deviation{k}"] = f"sqrt(greatest({variance}, pow({MIN_DEVIATION}D, 2)))"
-    for _ in range(rounds):
-        model = materialize(
-            bins.join(model, "code")
-            .select("*", *named(**claims))
-            .groupBy("code", "samples")
-            .agg(*named(**updates))
-        )
-    return model.selectExpr("*", "code.province_code")
-
-
-def _log_density(k: int) -> str:
-    return f"(ln(weight{k} / deviation{k}) - pow((x - mean{k}) / deviation{k}, 2) / 2)"
+def _log_density(k: int) -> Column:
+    weight, mean, deviation = (F.col(f"{name}{k}") for name in ("weight", "mean", "deviation"))
+    return F.ln(weight / deviation) - ((F.col("x") - mean) / deviation) ** 2 / 2

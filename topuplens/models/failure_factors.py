@@ -6,17 +6,19 @@ That table grows by about 750 rows a day, whatever the traffic.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from topuplens.functions.columns import named
-from topuplens.operators.kpi import tally
+from topuplens.functions.numbers import ratio
 from topuplens.operators.notices import timed
 from topuplens.operators.scaling import with_group_totals
 from topuplens.workspace import materialize
 
-ROUNDS = 20
+ITERATIONS = 20
 DIMENSIONS = ("province", "hour", "day")
 MAX_LOCAL_CELLS = 1_000_000
 
@@ -24,28 +26,29 @@ _SCHEMA = "dimension string, level string, total bigint, failures bigint, factor
 
 
 def fit_failure_factors(
-    orders: DataFrame, rounds: int = ROUNDS, max_local_cells: int = MAX_LOCAL_CELLS
+    orders: DataFrame, iterations: int = ITERATIONS, max_local_cells: int = MAX_LOCAL_CELLS
 ) -> DataFrame:
     """One row per dimension and level, with its orders, its failures and its ``factor``.
 
-    An order's expected failures are the overall rate times its three factors. In each round, every
-    dimension in turn scales its factors so that its levels expect the failures they had.
+    An order's expected failures are the overall rate times its three factors. In each iteration,
+    every dimension in turn scales its factors so that its levels expect the failures they had.
 
     A table of up to ``max_local_cells`` counts, several years' worth, is fitted in memory. A larger
     one is fitted by one aggregation per step, with the same result.
     """
     cells = materialize(
-        tally(timed(orders), "province_code", "hour", "day").selectExpr(
-            "province_code AS province", "hour", "day", "total", "total - success AS failures"
-        )
+        timed(orders)
+        .groupBy(F.col("province_code").alias("province"), "hour", "day")
+        .agg(F.count("*").alias("total"), F.count_if(F.col("success") == 0).alias("failures"))
     )
-    count, rate = cells.selectExpr("count(*)", "sum(failures) / sum(total)").first()
-    if 0 < count <= max_local_cells:
-        return _fit_in_memory(cells, rate, rounds)
-    return _fit_by_aggregation(cells, rate or 0.0, rounds if count else 0)
+    count, rate = cells.agg(F.count("*"), ratio(F.sum("failures"), F.sum("total"))).first()
+    if count == 0:
+        return orders.sparkSession.createDataFrame([], _SCHEMA)
+    fit = _fit_in_memory if count <= max_local_cells else _fit_by_aggregation
+    return fit(cells, rate, iterations)
 
 
-def _fit_in_memory(cells: DataFrame, rate: float, rounds: int) -> DataFrame:
+def _fit_in_memory(cells: DataFrame, rate: float, iterations: int) -> DataFrame:
     table = cells.toArrow().combine_chunks()
     total, failures = table["total"].to_numpy(), table["failures"].to_numpy()
     encoded = {name: table[name].chunk(0).dictionary_encode("encode") for name in DIMENSIONS}
@@ -54,7 +57,7 @@ def _fit_in_memory(cells: DataFrame, rate: float, rounds: int) -> DataFrame:
     factors = {name: np.ones_like(observed[name]) for name in DIMENSIONS}
 
     expected = total * rate
-    for name in DIMENSIONS * rounds:
+    for name in DIMENSIONS * iterations:
         sums = np.bincount(level_of[name], expected)
         step = np.divide(observed[name], sums, out=np.zeros_like(sums), where=observed[name] > 0)
         factors[name] *= step
@@ -75,21 +78,27 @@ def _fit_in_memory(cells: DataFrame, rate: float, rounds: int) -> DataFrame:
     return cells.sparkSession.createDataFrame(pa.concat_tables(levels), _SCHEMA)
 
 
-def _fit_by_aggregation(cells: DataFrame, rate: float, rounds: int) -> DataFrame:
-    cells = cells.select("*", *named(**{f"{name}_factor": "1D" for name in DIMENSIONS}))
-    expected = " * ".join([f"{rate!r}D", "total", *(f"{name}_factor" for name in DIMENSIONS)])
-    for name in DIMENSIONS * rounds:
-        factor = f"{name}_factor"
-        sums = with_group_totals(cells, [name], seen="sum(failures)", due=f"sum({expected})")
+def _fit_by_aggregation(cells: DataFrame, rate: float, iterations: int) -> DataFrame:
+    factors = {name: f"{name}_factor" for name in DIMENSIONS}
+    expected = math.prod(map(F.col, factors.values()), start=F.col("total") * rate)
+    totals = [F.sum("failures").alias("observed"), F.sum(expected).alias("expected")]
+    step = F.when(F.col("observed") > 0, F.col("observed") / F.col("expected")).otherwise(0.0)
+
+    cells = cells.withColumns(dict.fromkeys(factors.values(), F.lit(1.0)))
+    for name in DIMENSIONS * iterations:
         cells = materialize(
-            sums.selectExpr(
-                f"* EXCEPT ({factor}, seen, due)",
-                f"if(seen > 0, {factor} * seen / due, 0D) AS {factor}",
-            )
+            with_group_totals(cells, [name], *totals)
+            .withColumn(factors[name], F.col(factors[name]) * step)
+            .drop("observed", "expected")
         )
-    levels = ", ".join(f"'{name}', {name}, {name}_factor" for name in DIMENSIONS)
+    triples = [part for name in DIMENSIONS for part in (F.lit(name), name, factors[name])]
+    levels = F.stack(F.lit(len(DIMENSIONS)), *triples).alias("dimension", "level", "factor")
     return (
-        cells.selectExpr("*", f"stack({len(DIMENSIONS)}, {levels}) AS (dimension, level, factor)")
+        cells.select(levels, "total", "failures")
         .groupBy("dimension", "level")
-        .agg(*named(total="sum(total)", failures="sum(failures)", factor="max(factor)"))
+        .agg(
+            F.sum("total").alias("total"),
+            F.sum("failures").alias("failures"),
+            F.max("factor").alias("factor"),
+        )
     )

@@ -9,10 +9,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topuplens.functions.columns import named
 from topuplens.operators.kpi import tally
 from topuplens.operators.notices import timed
 from topuplens.operators.scaling import lookup
@@ -21,6 +20,7 @@ from topuplens.workspace import materialize
 
 RISK_MODEL = Table("failure_risk_model", "feature string, level string, weight double")
 
+FEATURES = ("province_code", "hour", "payer")
 # A province's rate starts from this many orders at the overall rate.
 PRIOR_ORDERS = 20
 # The ridge penalty on the weights of hours and payers.
@@ -28,66 +28,76 @@ PENALTY = 10
 # A payer gets a weight from this many orders and this share of all, so at most 10,000 do.
 MIN_PAYER_ORDERS = 50
 MIN_PAYER_SHARE = 1e-4
+# Keeps a probability strictly between 0 and 1 in double precision.
+_MAX_LOG_ODDS = 30.0
 
-# Each feature's level. Values are marked, so that null is a level of its own that can be joined.
-_LEVELS = {
-    "province": "coalesce(concat('=', province_code), 'null')",
-    "hour": "hour",
-    "payer": "coalesce(concat('=', payer), 'null')",
-}
+
+def _level(feature: str) -> Column:
+    """A feature's value with a mark, so that null is a level of its own that can be joined."""
+    return F.coalesce(F.concat(F.lit("="), feature), F.lit("null"))
+
+
+def _probability(log_odds: Column) -> Column:
+    bounded = F.greatest(F.lit(-_MAX_LOG_ODDS), F.least(F.lit(_MAX_LOG_ODDS), log_odds))
+    return 1 / (1 + F.exp(-bounded))
 
 
 def train_failure_risk(orders: DataFrame) -> DataFrame:
-    """Fit the rows of ``RISK_MODEL`` to the orders that have a valid start."""
-    examples = timed(orders).select(*named(**_LEVELS), "total", "success")
-    cells = materialize(tally(examples, "province", "hour"))
+    """Fit the rows of ``RISK_MODEL`` to the orders that have a valid start, in two passes."""
+    levels = [_level(feature).alias(feature) for feature in FEATURES]
+    examples = timed(orders).select(*levels, "total", "success")
+    cell = ["province_code", "hour"]
+    cells = materialize(tally(examples, *cell))
     total, success = (value or 0 for value in tally(cells).first())
     overall = (total - success + 1) / (total + 2)
     intercept = math.log(overall / (1 - overall))
 
-    failed = f"total - success + {PRIOR_ORDERS * overall!r}D"
-    passed = f"success + {PRIOR_ORDERS * (1 - overall)!r}D"
-    provinces = tally(cells, "province").selectExpr(
-        "province", f"ln(({failed}) / ({passed})) AS log_odds"
+    failed = F.col("total") - F.col("success") + PRIOR_ORDERS * overall
+    passed = F.col("success") + PRIOR_ORDERS * (1 - overall)
+    provinces = tally(cells, "province_code").select(
+        "province_code", (F.ln(failed / passed) - intercept).alias("weight")
     )
-    cells = cells.join(provinces, "province")
+    cells = _add_weights(cells.withColumn("log_odds", F.lit(intercept)), provinces, "province_code")
     hours = _newton_step(cells, "hour")
-    cell_odds = cells.join(hours, "hour").selectExpr(
-        "province", "hour", "log_odds + weight AS log_odds"
-    )
-    by_payer = lookup(examples, materialize(cell_odds), ["province", "hour"], salt_by="payer")
+    cell_odds = materialize(_add_weights(cells, hours, "hour").select(*cell, "log_odds"))
     frequent = max(MIN_PAYER_ORDERS, math.ceil(MIN_PAYER_SHARE * total))
-    payers = _newton_step(by_payer, "payer").where(f"orders >= {frequent}")
+    payers = _newton_step(lookup(examples, cell_odds, cell, salt_by=["payer"]), "payer", frequent)
+
+    model = orders.sparkSession.range(1).select(F.lit("intercept"), F.lit(""), F.lit(intercept))
+    for feature, weights in zip(FEATURES, (provinces, hours, payers)):
+        model = model.union(weights.select(F.lit(feature), feature, "weight"))
+    return model.toDF("feature", "level", "weight")
 
-    return (
-        orders.sparkSession.sql(f"SELECT 'intercept', '', {intercept!r}D")
-        .union(provinces.selectExpr("'province'", "province", f"log_odds - {intercept!r}D"))
-        .union(hours.selectExpr("'hour'", "hour", "weight"))
-        .union(payers.selectExpr("'payer'", "payer", "weight"))
-        .toDF("feature", "level", "weight")
-    )
 
+def _add_weights(cells: DataFrame, weights: DataFrame, feature: str) -> DataFrame:
+    moved = F.col("log_odds") + F.col("weight")
+    return cells.join(weights, feature).withColumn("log_odds", moved).drop("weight")
 
-def _newton_step(counts: DataFrame, feature: str) -> DataFrame:
+
+def _newton_step(counts: DataFrame, feature: str, min_orders: int = 0) -> DataFrame:
     """Per level, the ``weight`` that moves ``log_odds`` towards the failures that were seen."""
-    risk = "1 / (1 + exp(-log_odds))"
-    gradient = f"sum(total - success - total * {risk})"
-    curvature = f"sum(total * {risk} * (1 - {risk}))"
-    return counts.groupBy(feature).agg(
-        *named(orders="sum(total)", weight=f"{gradient} / ({curvature} + {PENALTY})")
+    total, risk = F.col("total"), F.col("risk")
+    gradient = F.sum(total - F.col("success") - total * risk)
+    curvature = F.sum(total * risk * (1 - risk))
+    return (
+        counts.withColumn("risk", _probability(F.col("log_odds")))
+        .groupBy(feature)
+        .agg(F.sum(total).alias("orders"), (gradient / (curvature + PENALTY)).alias("weight"))
+        .where(F.col("orders") >= min_orders)
+        .drop("orders")
     )
 
 
 def score_failure_risk(orders: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``failure_probability`` to the orders that have a valid start, from a stored model."""
-    intercept = model.where("feature = 'intercept'").select("weight").scalar()
-    scored = timed(orders).withColumn("_intercept", intercept)
-    for feature, level in _LEVELS.items():
-        weights = model.where(f"feature = '{feature}'").selectExpr(
-            "level AS _level", f"weight AS _{feature}"
+    intercept = model.where(F.col("feature") == "intercept").first().weight
+    scored = timed(orders).withColumn("log_odds", F.lit(intercept))
+    for feature in FEATURES:
+        weights = model.where(F.col("feature") == feature).select("level", "weight")
+        scored = (
+            lookup(scored.withColumn("level", _level(feature)), weights, ["level"], ["request_id"])
+            .withColumn("log_odds", F.col("log_odds") + F.zeroifnull("weight"))
+            .drop("weight")
         )
-        keyed = scored.withColumn("_level", F.expr(level))
-        scored = lookup(keyed, weights, ["_level"], salt_by="request_id")
-    log_odds = " + ".join(["_intercept", *(f"coalesce(_{feature}, 0)" for feature in _LEVELS)])
-    probability = f"1 / (1 + exp(-greatest(-30, least(30, {log_odds}))))"
-    return scored.select(*orders.columns, *named(failure_probability=probability))
+    probability = _probability(F.col("log_odds")).alias("failure_probability")
+    return scored.select(*orders.columns, probability)

@@ -2,49 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from topuplens.functions.columns import named
 from topuplens.operators.kpi import tally
 from topuplens.operators.notices import timed
 from topuplens.workspace import materialize
 
 CLUSTERS = 3
-MAX_ROUNDS = 100
+MAX_ITERATIONS = 100
 _HOURS = range(24)
-_BY_PEAK = "CASE WHEN peak_hour <= 11 THEN 0 WHEN peak_hour <= 16 THEN 1 ELSE 2 END"
 
 Centres = dict[int, list[float]]
 
 
 def load_curves(orders: DataFrame, provinces: DataFrame) -> DataFrame:
     """Per listed province: its orders, the 24 shares of them by hour, and the earliest peak."""
-    by_hour = ", ".join(f"sum(if(hour = '{hour:02d}', total, 0))" for hour in _HOURS)
+    by_hour = F.map_from_entries(F.collect_list(F.struct(F.col("hour").cast("int"), "total")))
+    curve = F.transform(
+        F.sequence(F.lit(0), F.lit(23)),
+        lambda hour: F.zeroifnull(F.col("by_hour")[hour]) / F.col("total"),
+    )
     return (
         tally(timed(orders), "province_code", "hour")
         .groupBy("province_code")
-        .agg(*named(total="sum(total)", counts=f"array({by_hour})"))
+        .agg(F.sum("total").alias("total"), by_hour.alias("by_hour"))
         .join(provinces, "province_code")
-        .selectExpr(
-            "province_code",
-            "total",
-            "int(array_position(counts, array_max(counts)) - 1) AS peak_hour",
-            "transform(counts, n -> n / total) AS curve",
-        )
+        .select("province_code", "total", curve.alias("curve"))
+        .withColumn("peak_hour", F.array_position("curve", F.array_max("curve")).cast("int") - 1)
     )
 
 
 def cluster_load_curves(orders: DataFrame, provinces: DataFrame) -> DataFrame:
     """Give each province a ``cluster``, so that its curve is nearest to its own cluster's mean.
 
-    Lloyd's algorithm starts from the morning, afternoon and evening peaks, so the result is
-    repeatable and never worse than that rule of thumb. Only the three means leave the executors.
+    Lloyd's algorithm starts from the morning, afternoon and evening peaks, which MLlib's k-means
+    can't be told to do. The result is repeatable and never worse than that rule of thumb. Only the
+    three means leave the executors.
     """
     curves = materialize(load_curves(orders, provinces))
-    assigned = curves.select("*", *named(cluster=_BY_PEAK))
+    peak = F.col("peak_hour")
+    assigned = curves.withColumn("cluster", F.when(peak <= 11, 0).when(peak <= 16, 1).otherwise(2))
+    # Rounded, so that the order of summing can't keep the loop from ending.
+    mean_curve = F.array(*(F.round(F.avg(F.col("curve")[hour]), 12) for hour in _HOURS))
     centres: Centres = {}
-    for _ in range(MAX_ROUNDS):
-        means = _fill_empty(curves, _means(assigned))
+    for _ in range(MAX_ITERATIONS):
+        means = _fill_empty(curves, dict(assigned.groupBy("cluster").agg(mean_curve).collect()))
         if means == centres:
             break
         centres = means
@@ -52,28 +55,23 @@ def cluster_load_curves(orders: DataFrame, provinces: DataFrame) -> DataFrame:
     return assigned.select("province_code", "total", "peak_hour", "cluster")
 
 
-def _means(assigned: DataFrame) -> Centres:
-    # Rounded, so that the order of summing can't keep the loop from ending.
-    mean = ", ".join(f"round(avg(curve[{hour}]), 12)" for hour in _HOURS)
-    return dict(assigned.groupBy("cluster").agg(*named(mean=f"array({mean})")).collect())
-
-
 def _assign(curves: DataFrame, centres: Centres) -> DataFrame:
     """Add the nearest ``cluster`` and the squared ``distance`` to it."""
-    options = []
-    for cluster, centre in centres.items():
-        shares = ", ".join(f"{share!r}D" for share in centre)
-        gaps = f"zip_with(curve, array({shares}), (a, b) -> pow(a - b, 2))"
-        distance = f"aggregate({gaps}, 0D, (a, b) -> a + b)"
-        options.append(f"struct({distance} AS distance, {cluster} AS cluster)")
-    return curves.selectExpr("*", f"inline(array(array_min(array({', '.join(options)}))))")
+
+    def option(cluster: int) -> Column:
+        squares = F.zip_with("curve", F.lit(centres[cluster]), lambda own, mean: (own - mean) ** 2)
+        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster"))
+
+    nearest = F.array_min(F.array(*map(option, centres)))
+    return curves.withColumn("nearest", nearest).select(*curves.columns, "nearest.*")
 
 
 def _fill_empty(curves: DataFrame, centres: Centres) -> Centres:
     """Start each cluster that has no member at the curve that fits worst, if any fits badly."""
     for cluster in range(CLUSTERS):
         if centres and cluster not in centres:
-            worst = _assign(curves, centres).selectExpr("max(struct(distance, curve))").first()[0]
+            worst = _assign(curves, centres).orderBy(F.desc("distance"), "province_code").first()
             if worst.distance > 1e-18:
                 centres = {**centres, cluster: worst.curve}
     return centres

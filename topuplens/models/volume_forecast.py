@@ -11,11 +11,12 @@ from __future__ import annotations
 import math
 import statistics
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from topuplens.functions.columns import named
+from topuplens.functions.columns import quotient
 from topuplens.functions.times import DAY, HOUR, WEEK, period_number
-from topuplens.operators.trends import hourly
+from topuplens.operators.trends import hour_start, hourly
 from topuplens.workspace import materialize
 
 WEEKS = 4
@@ -25,7 +26,7 @@ _SLOTS = WEEK // HOUR
 
 def latest_week(notices: DataFrame) -> int | None:
     """The first hour (since 1970) of the seven dates that end with the latest arrival."""
-    last_date = notices.selectExpr(period_number("max(logged_at)", DAY)).first()[0]
+    (last_date,) = notices.agg(period_number(F.max("logged_at"), DAY)).first()
     return None if last_date is None else (last_date - 6) * 24
 
 
@@ -34,46 +35,40 @@ def forecast_week(hours: DataFrame, provinces: DataFrame, first_hour: int) -> Da
 
     ``hours`` holds orders per code and hour. Only those before ``first_hour`` are looked at.
     """
+    ahead = F.col("hour_no") - first_hour
+    slot, baseline, smooth = F.col("slot"), F.col("baseline"), F.col("smooth")
+    weekday = quotient(slot, 24).cast("int")
     history = (
-        hours.where(f"hour_no >= {first_hour - WEEKS * _SLOTS} AND hour_no < {first_hour}")
+        hours.where(ahead.between(-WEEKS * _SLOTS, -1))
         .join(provinces, "province_code", "left_semi")
-        .selectExpr(
-            "province_code",
-            "double(total) AS orders",
-            f"pmod(hour_no - {first_hour}, {_SLOTS}) AS slot",
-            f"({first_hour} - 1 - hour_no) div {_SLOTS} + 1 AS age",
-        )
+        .withColumn("slot", F.pmod(ahead, F.lit(_SLOTS)))
+        .withColumn("age", -F.floor(ahead / _SLOTS))
     )
-    days = history.groupBy(*named(weekday="slot div 24"), "age").sum("orders").collect()
-    pattern, scale = _weekday_factors({(weekday, age): orders for weekday, age, orders in days})
+    days = history.groupBy(weekday, "age").sum("total").collect()
+    pattern, scale = _weekday_factors({(day, age): orders for day, age, orders in days})
 
     moments = history.groupBy("province_code", "slot").agg(
-        *named(baseline=f"sum(orders) / {WEEKS}", squares=f"sum(orders * orders) / {WEEKS}")
+        (F.sum("total") / WEEKS).alias("baseline"),
+        (F.sum(F.col("total") ** 2) / WEEKS).alias("mean_square"),
     )
-    province = "OVER (PARTITION BY province_code)"
-    daily_curve = "avg(baseline) OVER (PARTITION BY province_code, slot % 24)"
-    noise = f"sum(squares - baseline * baseline) {province} / {WEEKS - 1}"
-    shrinkage = f"least(1, try_divide({noise}, sum(pow(baseline - smooth, 2)) {province}))"
+    province = Window.partitionBy("province_code")
+    daily_curve = F.avg(baseline).over(Window.partitionBy("province_code", slot % 24))
+    noise = F.sum(F.col("mean_square") - baseline**2).over(province) / (WEEKS - 1)
+    misfit = F.sum((baseline - smooth) ** 2).over(province)
+    shrinkage = F.least(F.lit(1.0), F.try_divide(noise, misfit))
+    shrunk = F.greatest(F.lit(0.0), baseline + shrinkage * (smooth - baseline))
     return (
-        provinces.selectExpr("province_code", f"explode(sequence(0L, {_SLOTS - 1})) AS slot")
+        provinces.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_SLOTS - 1))))
         .join(moments, ["province_code", "slot"], "left")
-        .fillna(0.0, ["baseline", "squares"])
-        .selectExpr("*", f"{daily_curve} * {_by_weekday(pattern)} AS smooth")
-        .selectExpr(
-            "province_code",
-            f"{first_hour} + slot AS hour_no",
-            "baseline",
-            f"greatest(0, baseline + {shrinkage} * (smooth - baseline)) * {_by_weekday(scale)}"
-            " AS forecast",
-        )
+        .fillna(0.0, ["baseline", "mean_square"])
+        .withColumn("smooth", daily_curve * F.lit(pattern)[weekday])
+        .withColumn("forecast", shrunk * F.lit(scale)[weekday])
+        .withColumn("hour_no", slot.cast("bigint") + first_hour)
+        .select("province_code", "hour_no", "baseline", "forecast")
     )
 
 
-def _by_weekday(factors: list[float]) -> str:
-    return f"array({', '.join(f'{factor!r}D' for factor in factors)})[int(slot div 24)]"
-
-
-def _weekday_factors(days: dict[tuple[int, int], float]) -> tuple[list[float], list[float]]:
+def _weekday_factors(days: dict[tuple[int, int], int]) -> tuple[list[float], list[float]]:
     """From nationwide orders by weekday and age in weeks: each weekday's weight and trend."""
     changes = [
         math.log(orders / days[weekday, age + 1])
@@ -84,7 +79,7 @@ def _weekday_factors(days: dict[tuple[int, int], float]) -> tuple[list[float], l
     pattern, scale = [], []
     for weekday in range(7):
         past = {age: orders for (day, age), orders in days.items() if day == weekday}
-        projected = [past.get(age, 0.0) * math.exp(growth * age) for age in range(1, WEEKS + 1)]
+        projected = [past.get(age, 0) * math.exp(growth * age) for age in range(1, WEEKS + 1)]
         total = sum(past.values())
         pattern.append(7 * total / sum(days.values()) if total else 0.0)
         scale.append(statistics.median(projected) * WEEKS / total if total else 0.0)
@@ -94,16 +89,11 @@ def _weekday_factors(days: dict[tuple[int, int], float]) -> tuple[list[float], l
 def backtest_week(orders: DataFrame, provinces: DataFrame, first_hour: int | None) -> DataFrame:
     """The forecast for a week beside its ``actual`` orders; no rows if there is no week."""
     if first_hour is None:
-        provinces, first_hour = provinces.where("false"), 0
+        provinces, first_hour = provinces.where(F.lit(False)), 0
     hours = materialize(hourly(orders, "province_code").select("province_code", "hour_no", "total"))
     return (
         forecast_week(hours, provinces, first_hour)
         .join(hours, ["province_code", "hour_no"], "left")
-        .selectExpr(
-            "province_code",
-            f"timestamp_seconds(hour_no * {HOUR}) AS hour_start",
-            "coalesce(total, 0) AS actual",
-            "baseline",
-            "forecast",
-        )
+        .withColumn("actual", F.zeroifnull("total"))
+        .select("province_code", hour_start(), "actual", "baseline", "forecast")
     )

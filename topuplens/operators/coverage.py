@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topuplens.functions.columns import named
-from topuplens.functions.numbers import MONEY_SUM, money_sum
+from topuplens.functions.numbers import as_money, money_sum
 from topuplens.operators.offsets import (
     FINE_BLOCK_BITS,
     GROUP_PARTITION,
     PARTITION,
     WINDOW_BLOCK_BITS,
 )
-from topuplens.operators.scaling import SALTS, with_preceding
+from topuplens.operators.scaling import broadcast_if_small, every_salt, salt, with_preceding
 from topuplens.workspace import materialize
 
-_GROUP_PARTITION = ", ".join(GROUP_PARTITION)
-
 
 def _boundaries(ranges: DataFrame) -> DataFrame:
     """The offsets at which the number of reads changes, and by what ``step``.
@@ -25,15 +22,14 @@ def _boundaries(ranges: DataFrame) -> DataFrame:
     Identical rows count once. Where one range ends as the next begins the steps cancel, so a
     healthy consumer leaves just two boundaries per partition.
     """
+    ends = F.stack(F.lit(2), "from_offset", F.lit(1), "until_offset", F.lit(-1))
     return (
-        ranges.where("until_offset > from_offset")
+        ranges.where(F.col("until_offset") > F.col("from_offset"))
         .distinct()
-        .selectExpr(
-            *GROUP_PARTITION, "stack(2, from_offset, 1, until_offset, -1) AS (boundary, step)"
-        )
+        .select(*GROUP_PARTITION, ends.alias("boundary", "step"))
         .groupBy(*GROUP_PARTITION, "boundary")
-        .agg(*named(step="sum(step)"))
-        .where("step != 0")
+        .agg(F.sum("step").alias("step"))
+        .where(F.col("step") != 0)
     )
 
 
@@ -42,12 +38,14 @@ def _stretches(boundaries: DataFrame) -> DataFrame:
     swept = with_preceding(
         boundaries,
         GROUP_PARTITION,
-        order="boundary",
-        block=f"shiftright(boundary, {WINDOW_BLOCK_BITS})",
-        preceding={"from_offset": ("max", "boundary"), "reads": ("sum", "step")},
+        order=["boundary"],
+        block=F.shiftright("boundary", WINDOW_BLOCK_BITS),
+        preceding={"from_offset": (F.max, "boundary"), "reads": (F.sum, "step")},
     )
-    return swept.where("from_offset < boundary").selectExpr(
-        *GROUP_PARTITION, "block", "from_offset", "boundary AS until_offset", "reads"
+    return (
+        swept.withColumnRenamed("boundary", "until_offset")
+        .where(F.col("from_offset") < F.col("until_offset"))
+        .drop("step")
     )
 
 
@@ -57,21 +55,16 @@ def coverage_faults(ranges: DataFrame) -> DataFrame:
     Stretches are joined within each block of offsets first. Only the runs that reach the edge of
     their block, two at most, are then compared across the whole partition.
     """
-    in_block = f"PARTITION BY {_GROUP_PARTITION}, block ORDER BY from_offset"
+    reads = F.col("reads")
+    in_block = Window.partitionBy(*GROUP_PARTITION, "block").orderBy("from_offset")
+    at_edge = F.lag(reads).over(in_block).isNull() | F.lead(reads).over(in_block).isNull()
+    kind = F.when(reads == 0, "skipped").otherwise("repeated")
     faults = (
         _stretches(_boundaries(ranges))
-        .select(
-            "*",
-            *named(
-                kind="if(reads = 0, 'skipped', 'repeated')",
-                max_reads="reads",
-                at_edge=f"lag(reads) OVER ({in_block}) IS NULL"
-                f" OR lead(reads) OVER ({in_block}) IS NULL",
-            ),
-        )
-        .where("reads != 1")
+        .withColumns({"kind": kind, "max_reads": reads, "at_edge": at_edge})
+        .where(reads != 1)
     )
-    runs = _join_adjacent(faults).withColumn("block", F.expr("if(at_edge, NULL, block)"))
+    runs = _join_adjacent(faults).withColumn("block", F.when(~F.col("at_edge"), F.col("block")))
     return _join_adjacent(runs).select(
         *GROUP_PARTITION, "from_offset", "until_offset", "kind", "max_reads"
     )
@@ -79,89 +72,71 @@ def coverage_faults(ranges: DataFrame) -> DataFrame:
 
 def _join_adjacent(faults: DataFrame) -> DataFrame:
     """Join the faults of one kind and block that follow each other without a gap."""
-    in_order = f"PARTITION BY {_GROUP_PARTITION}, block, kind ORDER BY from_offset"
+    keys = [*GROUP_PARTITION, "block", "kind"]
+    in_order = Window.partitionBy(*keys).orderBy("from_offset")
     return (
-        faults.selectExpr("*", f"lag(until_offset) OVER ({in_order}) < from_offset AS apart")
-        .selectExpr("*", f"count_if(apart) OVER ({in_order}) AS run")
-        .groupBy(*GROUP_PARTITION, "block", "kind", "run")
+        faults.withColumn("apart", F.lag("until_offset").over(in_order) < F.col("from_offset"))
+        .withColumn("run", F.count_if("apart").over(in_order))
+        .groupBy(*keys, "run")
         .agg(
-            *named(
-                from_offset="min(from_offset)",
-                until_offset="max(until_offset)",
-                max_reads="max(max_reads)",
-                at_edge="bool_or(at_edge)",
-            )
+            F.min("from_offset").alias("from_offset"),
+            F.max("until_offset").alias("until_offset"),
+            F.max("max_reads").alias("max_reads"),
+            F.bool_or("at_edge").alias("at_edge"),
         )
         .drop("run")
     )
 
 
-def replay_effects(orders: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Each day's true counters beside those of each group, had it added every batch it read."""
-    orders = materialize(
-        orders.selectExpr(
-            *PARTITION,
-            "msg_offset",
-            f"shiftright(msg_offset, {FINE_BLOCK_BITS}) AS fine_block",
-            "day",
-            "money",
-        )
-    )
-    counted = (
-        _with_reads(orders, ranges)
+def replay_effects(orders: DataFrame, records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each day's true counters beside those of each group, had it added every batch it read.
+
+    ``orders`` are those in ``records``. They are read once, for all groups and the true sums.
+    """
+    offset, reads = F.col("msg_offset"), F.col("reads")
+    pieces = broadcast_if_small(materialize(_pieces(records, ranges)))
+    sums = materialize(
+        orders.withColumn("fine_block", F.shiftright(offset, FINE_BLOCK_BITS))
+        .join(pieces, [*PARTITION, "fine_block"])
+        .where((offset >= F.col("from_offset")) & (offset < F.col("until_offset")))
         .groupBy("group_id", "day", "reads")
-        .agg(*named(orders="count(*)", money="sum(money)"))
-        .groupBy("group_id", "day")
-        .agg(
-            *named(
-                seen="sum(orders)",
-                counted_total="sum(orders * reads)",
-                counted_money=money_sum("money * reads"),
-                replayed="sum(if(reads > 1, orders, 0))",
-            )
-        )
+        .agg(F.count("*").alias("orders"), money_sum("money").alias("amount"))
     )
-    # Every group reports every day, read or not. Groups are sharded and each shard gets the days.
-    days = (
-        orders.groupBy("day")
-        .agg(*named(total="count(*)", money=money_sum("money")))
-        .selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS shard")
-    )
-    groups = ranges.selectExpr("group_id", f"pmod(hash(group_id), {SALTS}) AS shard").distinct()
+    days = sums.where(F.isnull("group_id")).selectExpr("day", "orders AS total", "amount AS money")
+    # The report has a row for every group and day. Groups are sharded, and each shard gets the days.
+    groups = ranges.select("group_id", salt("group_id").alias("shard")).distinct()
     return (
-        groups.join(days, "shard")
-        .join(counted, ["group_id", "day"], "left")
-        .select(
-            "group_id",
-            "day",
-            "total",
-            "money",
-            *named(
-                counted_total="coalesce(counted_total, 0)",
-                counted_money=f"CAST(coalesce(counted_money, 0) AS {MONEY_SUM})",
-                missed="total - coalesce(seen, 0)",
-                replayed="coalesce(replayed, 0)",
-            ),
+        groups.join(days.withColumn("shard", every_salt()), "shard")
+        .join(sums, ["group_id", "day"], "left")
+        .groupBy("group_id", "day", "total", "money")
+        .agg(
+            F.zeroifnull(F.sum(F.col("orders") * reads)).alias("counted_total"),
+            money_sum(F.col("amount") * reads).alias("counted_money"),
+            (F.col("total") - F.zeroifnull(F.sum("orders"))).alias("missed"),
+            F.sum(F.when(reads > 1, F.col("orders")).otherwise(0)).alias("replayed"),
         )
     )
 
 
-def _with_reads(orders: DataFrame, ranges: DataFrame) -> DataFrame:
-    """One row per order and group that read it, with the number of ``reads``.
+def _pieces(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """What each group read, cut at the end of every ``fine_block`` that holds a record.
 
-    A group's stretches don't overlap. They are cut at the end of every small block that holds an
-    order, which turns the range join into an equi-join on blocks of bounded size. Neither a very
-    long range nor a hole in the offsets adds any rows.
+    This turns the range join into an equi-join on blocks of bounded size, to which neither a very
+    long range nor a hole in the offsets adds any rows. The null group read everything once.
     """
-    block_ends = orders.selectExpr(
-        *PARTITION, f"shiftleft(fine_block + 1, {FINE_BLOCK_BITS}) AS boundary", "0L AS step"
+    block = F.shiftright("msg_offset", FINE_BLOCK_BITS)
+    blocks = records.select(
+        *PARTITION,
+        F.shiftleft(block, FINE_BLOCK_BITS).alias("from_offset"),
+        F.shiftleft(block + 1, FINE_BLOCK_BITS).alias("until_offset"),
     ).distinct()
-    cuts = block_ends.join(ranges.select(*GROUP_PARTITION).distinct(), PARTITION)
-    pieces = (
-        _stretches(_boundaries(ranges).unionByName(cuts))
-        .where("reads > 0")
-        .selectExpr("*", f"shiftright(until_offset - 1, {FINE_BLOCK_BITS}) AS fine_block")
+    cuts = blocks.join(ranges.select(*GROUP_PARTITION).distinct(), PARTITION).select(
+        *GROUP_PARTITION, F.col("until_offset").alias("boundary"), F.lit(0).alias("step")
     )
-    return orders.join(pieces, [*PARTITION, "fine_block"]).where(
-        "msg_offset >= from_offset AND msg_offset < until_offset"
+    return (
+        _stretches(_boundaries(ranges).unionByName(cuts))
+        .where(F.col("reads") > 0)
+        .drop("block")
+        .unionByName(blocks.withColumn("reads", F.lit(1)), allowMissingColumns=True)
+        .withColumn("fine_block", F.shiftright(F.col("until_offset") - 1, FINE_BLOCK_BITS))
     )

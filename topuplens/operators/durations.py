@@ -5,18 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from topuplens.functions.columns import named
 from topuplens.operators.kpi import TOP_PLACES, ranked
 from topuplens.operators.notices import successes
 from topuplens.operators.scaling import with_preceding
 
 PERCENTILES = (50, 95, 99)
+_BLOCK_BITS = 14
 
 
 def duration_histogram(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The number of successes (``orders``) per group and exact duration."""
-    return successes(orders).groupBy(*keys, "times_ms").agg(*named(orders="count(*)"))
+    return successes(orders).groupBy(*keys, "times_ms").agg(F.count("*").alias("orders"))
 
 
 def exact_percentiles(
@@ -24,35 +25,34 @@ def exact_percentiles(
 ) -> DataFrame:
     """Nearest-rank percentiles of the duration, with its extremes and the count of negatives.
 
-    Ranks are running sums over a histogram in blocks of 4096 ms, so no group is sorted whole.
+    Ranks are running sums over a histogram in blocks of 16 seconds, so no group is sorted whole.
     """
-    positions = with_preceding(
+    duration = F.col("times_ms")
+    bins = with_preceding(
         duration_histogram(orders, keys),
         keys,
-        order="times_ms",
-        block="shiftright(times_ms, 12)",
-        preceding={"faster": ("sum", "orders")},
-        overall={"samples": ("sum", "orders")},
+        order=[duration],
+        block=F.shiftright(duration, _BLOCK_BITS),
+        preceding={"faster": (F.sum, "orders")},
+        overall={"samples": (F.sum, "orders")},
     )
-    last_rank = "(coalesce(faster, 0) + orders)"
-    percentiles = {
-        f"p{percent}_ms": f"min(times_ms) FILTER (WHERE {last_rank} * 100 >= samples * {percent})"
-        for percent in PERCENTILES
-    }
-    return positions.groupBy(*keys).agg(
-        *named(
-            success="sum(orders)",
-            min_ms="min(times_ms)",
-            **percentiles,
-            max_ms="max(times_ms)",
-            negative="sum(if(times_ms < 0, orders, 0))",
-        )
+    last_rank = F.zeroifnull("faster") + F.col("orders")
+    percentiles = [
+        F.min(F.when(last_rank * 100 >= F.col("samples") * p, duration)).alias(f"p{p}_ms")
+        for p in PERCENTILES
+    ]
+    return bins.groupBy(*keys).agg(
+        F.sum("orders").alias("success"),
+        F.min(duration).alias("min_ms"),
+        *percentiles,
+        F.max(duration).alias("max_ms"),
+        F.sum(F.when(duration < 0, F.col("orders")).otherwise(0)).alias("negative"),
     )
 
 
 def slowest(orders: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """Each day's slowest successes. A repeated notice takes several places."""
     shown = ["request_id", "province_code", "times_ms"]
-    order = "times_ms DESC, request_id, province_code NULLS FIRST"
+    order = [F.desc("times_ms"), F.asc("request_id"), F.asc_nulls_first("province_code")]
     candidates = successes(orders).select("day", *shown)
     return ranked(candidates, ["day"], order, places).select("day", "place", *shown)

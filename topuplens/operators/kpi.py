@@ -7,24 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topuplens.functions.columns import named
 from topuplens.functions.numbers import money_sum, ratio
 
 UNKNOWN_PROVINCE = "UNKNOWN"
 TOP_PLACES = 10
 
-MEASURES = {
-    "total": "sum(total)",
-    "success": "sum(success)",
-    "money": money_sum("money"),
-    "times_ms": "sum(times_ms)",
-}
-SUCCESS_RATE = f"{ratio('success', 'total')} AS success_rate"
-AVG_MS = f"{ratio('times_ms', 'success')} AS avg_ms"
-
+MEASURES = ("total", "success", "money", "times_ms")
 CUBE_KEYS = ("day", "hour", "minute", "province_code")
 GRAINS = {
     "day": ("day",),
@@ -34,10 +25,27 @@ GRAINS = {
 }
 
 
-def tally(orders: DataFrame, *keys: str, **derived_keys: str) -> DataFrame:
-    """Sum the measures that ``orders`` has, by columns and by named expressions."""
-    present = {name: sql for name, sql in MEASURES.items() if name in orders.columns}
-    return orders.groupBy(*keys, *named(**derived_keys)).agg(*named(**present))
+def measure_sums(rows: DataFrame) -> list[Column]:
+    """The sum of each measure that ``rows`` have, under the measure's name."""
+    return [
+        (money_sum(measure) if measure == "money" else F.sum(measure)).alias(measure)
+        for measure in MEASURES
+        if measure in rows.columns
+    ]
+
+
+def tally(orders: DataFrame, *keys: Column | str) -> DataFrame:
+    """Sum the measures by ``keys``. Tasks sum their own rows first, so no key is ever hot."""
+    return orders.groupBy(*keys).agg(*measure_sums(orders))
+
+
+def success_rate() -> Column:
+    return ratio("success", "total").alias("success_rate")
+
+
+def avg_ms() -> Column:
+    """The mean duration of a success; null without any."""
+    return ratio("times_ms", "success").alias("avg_ms")
 
 
 def with_province_name(sums: DataFrame, provinces: DataFrame) -> DataFrame:
@@ -45,39 +53,44 @@ def with_province_name(sums: DataFrame, provinces: DataFrame) -> DataFrame:
 
     Use it after aggregating. Spark broadcasts the names while their size is below its threshold.
     """
-    name = F.expr(f"coalesce(province_name, '{UNKNOWN_PROVINCE}')")
+    name = F.coalesce("province_name", F.lit(UNKNOWN_PROVINCE))
     return sums.join(provinces, "province_code", "left").withColumn("province_name", name)
 
 
-def ranked(rows: DataFrame, keys: Sequence[str], order: str, places: int | None) -> DataFrame:
+def ranked(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], places: int | None
+) -> DataFrame:
     """Add ``place`` within each group, and keep the first ``places`` unless that is None.
 
     With a limit, each task sends on only its own best rows of a group.
     """
-    window = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
-    numbered = rows.withColumn("place", F.expr(f"row_number() OVER ({window})"))
-    return numbered if places is None else numbered.where(f"place <= {places:d}")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    numbered = rows.withColumn("place", place)
+    return numbered if places is None else numbered.where(F.col("place") <= places)
 
 
-def day_overview(orders: DataFrame) -> DataFrame:
-    """All measures per day, with the success rate and the mean duration of a success."""
-    return tally(orders, "day").selectExpr("*", SUCCESS_RATE, AVG_MS)
+def overview(orders: DataFrame, *keys: str) -> DataFrame:
+    """All measures by ``keys``, with the success rate and the mean duration of a success."""
+    return tally(orders, *keys).select("*", success_rate(), avg_ms())
 
 
 def hour_success(orders: DataFrame) -> DataFrame:
     """Orders, successes and success rate per day and hour."""
-    return tally(orders, "day", "hour").selectExpr("day", "hour", "total", "success", SUCCESS_RATE)
+    keys = GRAINS["hour"]
+    return tally(orders, *keys).select(*keys, "total", "success", success_rate())
 
 
 def minute_money(orders: DataFrame) -> DataFrame:
     """Successes and their money for every minute that has an order."""
-    return tally(orders, *GRAINS["minute"]).select(*GRAINS["minute"], "success", "money")
+    keys = GRAINS["minute"]
+    return tally(orders, *keys).select(*keys, "success", "money")
 
 
 def province_success(orders: DataFrame, provinces: DataFrame) -> DataFrame:
     """Orders, successes and success rate per day and province code."""
-    return with_province_name(tally(orders, "day", "province_code"), provinces).selectExpr(
-        "day", "province_code", "province_name", "total", "success", SUCCESS_RATE
+    keys = GRAINS["province"]
+    return with_province_name(tally(orders, *keys), provinces).select(
+        *keys, "province_name", "total", "success", success_rate()
     )
 
 
@@ -88,34 +101,35 @@ def cube(orders: DataFrame) -> DataFrame:
 
 def all_grains(orders: DataFrame) -> DataFrame:
     """The day, hour, minute and province sums in one pass; keys outside a ``grain`` are null."""
-    grain = """CASE
-        WHEN grouping(province_code) = 0 THEN 'province'
-        WHEN grouping(minute) = 0 THEN 'minute'
-        WHEN grouping(hour) = 0 THEN 'hour'
-        ELSE 'day'
-        END"""
+    grain = (
+        F.when(F.grouping("province_code") == 0, "province")
+        .when(F.grouping("minute") == 0, "minute")
+        .when(F.grouping("hour") == 0, "hour")
+        .otherwise("day")
+    )
     return (
         cube(orders)
         .groupingSets([list(keys) for keys in GRAINS.values()], *CUBE_KEYS)
-        .agg(*named(grain=grain, **MEASURES))
+        .agg(grain.alias("grain"), *measure_sums(orders))
         .select("grain", *CUBE_KEYS, *MEASURES)
     )
 
 
 def top_by_success(orders: DataFrame, provinces: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """Each day's province codes with the most successes."""
-    return _top_codes(orders, provinces, "success DESC", places)
+    return _top_codes(orders, provinces, ["success"], places)
 
 
 def top_by_rate(orders: DataFrame, provinces: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """Each day's province codes with the best success rate; more orders win a tie."""
-    return _top_codes(orders, provinces, "success_rate DESC, total DESC", places)
+    return _top_codes(orders, provinces, ["success_rate", "total"], places)
 
 
-def _top_codes(orders: DataFrame, provinces: DataFrame, merit: str, places: int) -> DataFrame:
-    candidates = province_success(orders, provinces)
-    order = f"{merit}, province_name DESC, province_code DESC NULLS LAST"
-    return ranked(candidates, ["day"], order, places).select(
+def _top_codes(
+    orders: DataFrame, provinces: DataFrame, merits: Sequence[str], places: int
+) -> DataFrame:
+    order = [F.desc_nulls_last(name) for name in (*merits, "province_name", "province_code")]
+    return ranked(province_success(orders, provinces), ["day"], order, places).select(
         "day", "place", "province_code", "province_name", "total", "success", "success_rate"
     )
 
@@ -123,11 +137,11 @@ def _top_codes(orders: DataFrame, provinces: DataFrame, merit: str, places: int)
 def name_scores(orders: DataFrame, provinces: DataFrame) -> DataFrame:
     """Successes per day and province name; codes that share a name add up."""
     by_code = with_province_name(tally(orders, "day", "province_code"), provinces)
-    return tally(by_code, "day", "province_name").select("day", "province_name", "success")
+    return by_code.groupBy("day", "province_name").agg(F.sum("success").alias("success"))
 
 
 def rank_names(
     scores: DataFrame, keys: Sequence[str] = ("day",), places: int | None = TOP_PLACES
 ) -> DataFrame:
     """Rank names as a sorted set read in reverse does: by successes, then by name, descending."""
-    return ranked(scores, keys, "success DESC, province_name DESC", places)
+    return ranked(scores, keys, [F.desc("success"), F.desc("province_name")], places)

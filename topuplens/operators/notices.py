@@ -1,7 +1,7 @@
 """From raw messages and archived notices to validated recharge orders.
 
-Every record gets one ``verdict``: it is an order, belongs to another service, or is rejected for
-the first of ``REJECT_REASONS`` that applies. No record makes a job fail.
+Every record falls in one ``category``: it is an order, belongs to another service, or is rejected
+for the first of ``REJECT_REASONS`` that applies. No record makes a job fail.
 
 An order keeps the columns of its source and has these besides:
 
@@ -17,10 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topuplens.functions.columns import computed_once, named
-from topuplens.functions.messages import declared_frame, declared_members, exact_number
+from topuplens.functions.columns import built_once, computed_once
+from topuplens.functions.messages import declared_members, exact_number
 from topuplens.functions.numbers import amount
-from topuplens.functions.times import stamp_digits, stamp_millis
+from topuplens.functions.times import stamp_millis, stamp_number
 
 # The wire format: the service of a recharge notice, the result code of a success, and the
 # member behind each column. The sender spells "bussinessRst" so.
@@ -48,71 +48,99 @@ REJECT_REASONS = (
 POSITION = ("topic", "partition_id", "msg_offset")
 
 
-def parse_messages(records: DataFrame) -> DataFrame:
-    """Add ``is_object`` and the ``MEMBERS`` of ``msg_value``, which are null unless it is one."""
-    members = {column: f"_members.{member}" for column, member in MEMBERS.items()}
-    members["chargefee"] = exact_number(members["chargefee"], "msg_value", MEMBERS["chargefee"])
-    return (
-        records.select("*", computed_once(_frame=declared_frame("msg_value", MEMBERS.values())))
-        .select("*", computed_once(_members=declared_members("_frame")))
-        .select("*", *named(is_object="_members IS NOT NULL", **members))
-        .drop("_frame", "_members")
-    )
+def parse_messages(records: DataFrame, *extra_members: str) -> DataFrame:
+    """Add ``is_object`` and the ``MEMBERS`` of ``msg_value``, which are null unless it is one.
+
+    Each of ``extra_members`` is added too, under its own name.
+    """
+    members, fields = _message_columns(*extra_members)
+    return records.select("*", members).select("*", *fields).drop("_members")
 
 
-def judge_archive(notices: DataFrame) -> DataFrame:
-    """Add the verdict and the columns of an order to recharge notices that are split in fields."""
-    return _judge_fields(notices).withColumn("arrived_at", F.expr("logged_at"))
+@built_once
+def _message_columns(*extra_members: str) -> tuple[Column, list[Column]]:
+    text, members = F.col("msg_value"), F.col("_members")
+    wanted = MEMBERS | {member: member for member in extra_members}
+    fields = {name: members[member] for name, member in wanted.items()}
+    fields["chargefee"] = exact_number(fields["chargefee"], text, MEMBERS["chargefee"])
+    return (
+        computed_once(declared_members(text, wanted.values()).alias("_members")),
+        [members.isNotNull().alias("is_object"), *(fields[name].alias(name) for name in fields)],
+    )
 
 
-def judge_records(records: DataFrame, service: str = RECHARGE_SERVICE) -> DataFrame:
-    """Add the message's fields, the verdict and the columns of an order to log records."""
-    verdict = (
-        F.when(F.expr("NOT is_object"), "malformed_json")
-        .when(F.expr("service_name IS NULL"), "service_name_missing")
+def classify_records(
+    records: DataFrame, *extra_members: str, service: str = RECHARGE_SERVICE
+) -> DataFrame:
+    """Add the message's fields, the category and the columns of an order to log records."""
+    category = (
+        F.when(~F.col("is_object"), "malformed_json")
+        .when(F.isnull("service_name"), "service_name_missing")
         .when(F.col("service_name") != service, OTHER_SERVICE)
-        .otherwise(F.expr("verdict"))
+        .otherwise(F.col("category"))
     )
-    return _judge_fields(parse_messages(records)).withColumns(
-        {"verdict": verdict, "payer": F.expr("msg_key"), "arrived_at": F.expr("broker_time")}
+    return classify_fields(parse_messages(records, *extra_members)).withColumns(
+        {"category": category, "payer": F.col("msg_key"), "arrived_at": F.col("broker_time")}
     )
 
 
-def _judge_fields(notices: DataFrame) -> DataFrame:
-    succeeded = f"bussiness_rst <=> '{SUCCESS_CODE}'"
-    digits = named(
-        _start=stamp_digits("substring(request_id, 1, 17)"),
-        _notify=f"CASE WHEN {succeeded} THEN {stamp_digits('receive_notify_time')} END",
-    )
+def classify_archive(notices: DataFrame) -> DataFrame:
+    """Add the category and the columns of an order to archived recharge notices."""
+    return classify_fields(notices).withColumn("arrived_at", F.col("logged_at"))
+
+
+def classify_fields(notices: DataFrame) -> DataFrame:
+    """Add the category, calendar keys and measures to recharge notices that are split in fields."""
+    for step in (_stamp_numbers(), _checked_values(), _order_columns()):
+        notices = notices.select("*", *step)
+    return notices.drop("_start", "_notify", "_start_ms", "_notify_ms", "_amount")
+
+
+def _reports_success() -> Column:
+    return F.col("bussiness_rst").eqNullSafe(SUCCESS_CODE)
+
+
+@built_once
+def _stamp_numbers() -> list[Column]:
+    return [
+        stamp_number(F.substring("request_id", 1, 17)).alias("_start"),
+        F.when(_reports_success(), stamp_number(F.col("receive_notify_time"))).alias("_notify"),
+    ]
+
+
+@built_once
+def _checked_values() -> list[Column]:
     values = computed_once(
-        _start_ms=stamp_millis("_start"),
-        _notify_ms=stamp_millis("_notify"),
-        _amount=f"CASE WHEN {succeeded} THEN {amount('chargefee')} END",
-    )
-    order = named(
-        verdict=f"""CASE
-            WHEN _start IS NULL AND coalesce(length(request_id), 0) < if({succeeded}, 17, 12)
-                THEN 'request_id_too_short'
-            WHEN NOT {succeeded} THEN '{ORDER}'
-            WHEN _amount IS NULL THEN 'money_invalid'
-            WHEN _start_ms IS NULL OR _notify_ms IS NULL THEN 'time_invalid'
-            ELSE '{ORDER}'
-            END""",
-        day="substring(request_id, 1, 8)",
-        hour="substring(request_id, 9, 2)",
-        minute="substring(request_id, 11, 2)",
-        started_at="timestamp_millis(_start_ms)",
-        total="1",
-        success=f"int({succeeded})",
-        money="coalesce(_amount, 0)",
-        times_ms="coalesce(_notify_ms - _start_ms, 0)",
+        stamp_millis(F.col("_start")).alias("_start_ms"),
+        stamp_millis(F.col("_notify")).alias("_notify_ms"),
+        F.when(_reports_success(), amount(F.col("chargefee"))).alias("_amount"),
     )
-    return (
-        notices.select("*", *digits)
-        .select("*", values)
-        .select("*", *order)
-        .drop("_start", "_notify", "_start_ms", "_notify_ms", "_amount")
+    return [values]
+
+
+@built_once
+def _order_columns() -> list[Column]:
+    succeeded, request_id = _reports_success(), F.col("request_id")
+    duration = F.col("_notify_ms") - F.col("_start_ms")
+    too_short = F.zeroifnull(F.length(request_id)) < F.when(succeeded, 17).otherwise(12)
+    category = (
+        F.when(F.isnull("_start") & too_short, "request_id_too_short")
+        .when(~succeeded, ORDER)
+        .when(F.isnull("_amount"), "money_invalid")
+        .when(duration.isNull(), "time_invalid")
+        .otherwise(ORDER)
     )
+    return [
+        category.alias("category"),
+        request_id.substr(1, 8).alias("day"),
+        request_id.substr(9, 2).alias("hour"),
+        request_id.substr(11, 2).alias("minute"),
+        F.timestamp_millis("_start_ms").alias("started_at"),
+        F.lit(1).alias("total"),
+        succeeded.cast("int").alias("success"),
+        F.zeroifnull("_amount").alias("money"),
+        F.zeroifnull(duration).alias("times_ms"),
+    ]
 
 
 def may_name_service(service: str = RECHARGE_SERVICE) -> Column:
@@ -120,33 +148,46 @@ def may_name_service(service: str = RECHARGE_SERVICE) -> Column:
 
     A message names the service either in plain letters or with escapes.
     """
-    return F.expr("msg_value").contains(service) | F.expr("contains(msg_value, chr(92))")
+    text = F.col("msg_value")
+    return text.contains(service) | text.contains("\\")
+
+
+def is_order() -> Column:
+    return F.col("category") == ORDER
+
+
+def is_rejected() -> Column:
+    return F.col("category").isin(*REJECT_REASONS)
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    """The orders among judged records."""
-    return judged.where(f"verdict = '{ORDER}'")
+def accepted(classified: DataFrame) -> DataFrame:
+    """The orders among classified records."""
+    return classified.where(is_order())
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    """The rejects among judged records, with their ``reason``."""
-    return judged.where(f"verdict IN {REJECT_REASONS}").withColumnRenamed("verdict", "reason")
+def rejected(classified: DataFrame) -> DataFrame:
+    """The rejects among classified records, with their ``reason``."""
+    return classified.where(is_rejected()).withColumnRenamed("category", "reason")
 
 
-def log_orders(records: DataFrame, service: str = RECHARGE_SERVICE) -> DataFrame:
+def log_orders(
+    records: DataFrame, *extra_members: str, service: str = RECHARGE_SERVICE
+) -> DataFrame:
     """The orders in log records, static or streaming. Repeated notices are separate orders."""
-    return accepted(judge_records(records.where(may_name_service(service)), service))
+    candidates = records.where(may_name_service(service))
+    return accepted(classify_records(candidates, *extra_members, service=service))
 
 
 def archive_orders(notices: DataFrame) -> DataFrame:
     """The orders in archived recharge notices. Repeated notices are separate orders."""
-    return accepted(judge_archive(notices))
+    return accepted(classify_archive(notices))
 
 
 def timed(orders: DataFrame) -> DataFrame:
     """The orders whose start is a real time."""
-    return orders.where("started_at IS NOT NULL")
+    return orders.where(F.isnotnull("started_at"))
 
 
 def successes(orders: DataFrame) -> DataFrame:
-    return orders.where("success = 1")
+    """The successful orders. On the archive, this filter reaches the Parquet scan."""
+    return orders.where(F.col("bussiness_rst") == SUCCESS_CODE)

@@ -1,4 +1,4 @@
-"""Positions in the log: what it holds, where consumer groups resume, and how far behind they are.
+"""Positions in the log: what it holds, where consumer groups resume, and how commits move them.
 
 ``positions`` are the resume points of one group: ``topic``, ``partition_id`` and ``next_offset``,
 the first offset not yet read. A partition without one is read from its earliest record.
@@ -6,34 +6,43 @@ the first offset not yet read. A partition without one is read from its earliest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topuplens.functions.columns import named
+from topuplens.functions.columns import quotient
 from topuplens.functions.numbers import offset_number
 from topuplens.functions.times import period_start
-from topuplens.operators.scaling import lookup, with_preceding
+from topuplens.operators.scaling import lookup
 from topuplens.workspace import materialize
 
 PARTITION = ["topic", "partition_id"]
 GROUP_PARTITION = ["group_id", *PARTITION]
-VALUE_BYTES = "coalesce(sum(octet_length(msg_value)), 0)"
+POSITIONS_SCHEMA = "topic string, partition_id bigint, next_offset bigint"
 
 # Offsets are unique in a partition, so a block of 2**bits offsets holds at most as many records.
 FINE_BLOCK_BITS = 10
 WINDOW_BLOCK_BITS = 18
 
+MAX_FILTER_POSITIONS = 32
 
-def offset_ranges(records: DataFrame, **derived_keys: str) -> DataFrame:
-    """Per partition, the lowest offset, the highest plus 1 and the number of records."""
-    return records.groupBy(*named(**derived_keys), *PARTITION).agg(
-        *named(from_offset="min(msg_offset)", until_offset="max(msg_offset) + 1", records="count(*)")
+
+def value_bytes() -> Column:
+    """The total length of a group's messages, null counting 0."""
+    return F.zeroifnull(F.sum(F.octet_length("msg_value"))).alias("value_bytes")
+
+
+def offset_ranges(records: DataFrame, *keys: Column | str) -> DataFrame:
+    """By ``keys`` and partition: the lowest offset, the highest plus 1 and the records."""
+    return records.groupBy(*keys, *PARTITION).agg(
+        F.min("msg_offset").alias("from_offset"),
+        (F.max("msg_offset") + 1).alias("until_offset"),
+        F.count("*").alias("records"),
     )
 
 
 def ranges_by_batch(records: DataFrame, batch_seconds: int = 2) -> DataFrame:
     """The :func:`offset_ranges` of each batch, if batches are cut by the time of arrival."""
-    return offset_ranges(records, batch_start=period_start("broker_time", batch_seconds))
+    return offset_ranges(records, period_start("broker_time", batch_seconds).alias("batch_start"))
 
 
 def group_positions(offsets: DataFrame, group: str) -> DataFrame:
@@ -41,47 +50,92 @@ def group_positions(offsets: DataFrame, group: str) -> DataFrame:
     return offsets.where(F.col("group_id") == group).select(*PARTITION, "next_offset")
 
 
-def unread(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """The records, static or streaming, at or after the positions."""
+def hash_field(group: str) -> list[Column]:
+    """The ``hash_key`` and ``field_name`` under which a group keeps its offset in a partition."""
+    return [
+        F.concat("topic", F.lit(f"-{group}")).alias("hash_key"),
+        F.col("partition_id").cast("string").alias("field_name"),
+    ]
+
+
+def hash_positions(hashes: DataFrame, group: str) -> DataFrame:
+    """The positions of one group in hashes named ``TOPIC-GROUP``. Junk entries are no positions."""
+    suffix = f"-{group}"
+    partition_id = F.col("field_name").try_cast("bigint")
     return (
-        lookup(records, positions, PARTITION, salt_by="msg_offset")
-        .where("next_offset IS NULL OR msg_offset >= next_offset")
-        .drop("next_offset")
+        hashes.where(F.col("hash_key").endswith(suffix))
+        .where(partition_id.cast("string") == F.col("field_name"))
+        .select(
+            F.left("hash_key", F.length("hash_key") - len(suffix)).alias("topic"),
+            partition_id.alias("partition_id"),
+            offset_number(F.col("field_value")).alias("next_offset"),
+        )
+        .where(F.isnotnull("next_offset"))
     )
 
 
+def unread(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """The records, static or streaming, at or after the positions.
+
+    A few positions become a filter, with which the Parquet scan skips what was read. Many are
+    joined instead.
+    """
+    offset = F.col("msg_offset")
+    few = positions.take(MAX_FILTER_POSITIONS + 1)
+    if len(few) > MAX_FILTER_POSITIONS:
+        marked = lookup(records, positions, PARTITION, salt_by=["msg_offset"])
+        return marked.where(offset >= F.coalesce("next_offset", offset)).drop("next_offset")
+    topic, partition_id = map(F.col, PARTITION)
+    was_read = F.lit(False)
+    for position in few:
+        same_partition = (partition_id == position.partition_id) & (topic == position.topic)
+        was_read |= same_partition & (offset < position.next_offset)
+    return records.where(~was_read)
+
+
 def backlog_ranges(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """Per partition, where reading begins (``begin_offset``) and ends (``end_offset``)."""
+    """Per partition of the log: the ``stored_offset``, and where reading begins and ends."""
     return (
         offset_ranges(records)
         .join(positions, PARTITION, "left")
         .select(
             *PARTITION,
-            *named(begin_offset="greatest(from_offset, next_offset)", end_offset="until_offset"),
+            F.col("next_offset").alias("stored_offset"),
+            F.greatest("from_offset", "next_offset").alias("begin_offset"),
+            F.col("until_offset").alias("end_offset"),
         )
     )
 
 
+def starting_points(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """What a job would meet if it started now: its backlog, and the offsets that expired unread."""
+    begin, none = F.col("begin_offset"), F.lit(0)
+    return backlog_ranges(records, positions).select(
+        "*",
+        F.greatest(F.col("end_offset") - begin, none).alias("backlog_offsets"),
+        F.greatest(begin - F.col("stored_offset"), none).alias("expired_offsets"),
+    )
+
+
 def with_batch_no(records: DataFrame, backlog: DataFrame) -> DataFrame:
     """Number the records within stored :func:`backlog_ranges`, ``batch_offsets`` to a batch."""
+    offset, begin = F.col("msg_offset"), F.col("begin_offset")
     return (
-        lookup(records, backlog, PARTITION, salt_by="msg_offset")
-        .where("msg_offset >= begin_offset AND msg_offset < end_offset")
-        .selectExpr("*", "(msg_offset - begin_offset) div batch_offsets AS batch_no")
+        lookup(records, backlog, PARTITION, salt_by=["msg_offset"])
+        .where((offset >= begin) & (offset < F.col("end_offset")))
+        .withColumn("batch_no", quotient(offset - begin, F.col("batch_offsets")))
     )
 
 
 def catch_up_plan(records: DataFrame, positions: DataFrame, batch_offsets: int) -> DataFrame:
     """Cut the unread records into batches of at most ``batch_offsets`` offsets per partition."""
     backlog = backlog_ranges(records, positions).withColumn("batch_offsets", F.lit(batch_offsets))
-    bounds = named(
-        from_offset="begin_offset + batch_no * batch_offsets",
-        until_offset="least(begin_offset + (batch_no + 1) * batch_offsets, end_offset)",
-    )
+    first = F.col("begin_offset") + F.col("batch_no") * batch_offsets
+    end = F.least(first + batch_offsets, "end_offset")
     return (
         with_batch_no(records, materialize(backlog))
-        .groupBy(*PARTITION, "batch_no", *bounds)
-        .agg(*named(records="count(*)", value_bytes=VALUE_BYTES))
+        .groupBy(*PARTITION, "batch_no", first.alias("from_offset"), end.alias("until_offset"))
+        .agg(F.count("*").alias("records"), value_bytes())
     )
 
 
@@ -90,118 +144,35 @@ def check_hash_offsets(hashes: DataFrame, records: DataFrame) -> DataFrame:
 
     Topics and groups may both hold hyphens, so a key belongs to the longest topic that fits.
     """
+    entry = ["hash_key", "field_name"]
     held = materialize(offset_ranges(records))
-    topics = held.selectExpr("topic", "topic AS candidate").distinct()
-    candidates = hashes.selectExpr(
-        "*", "explode(sequence(1, size(split(hash_key, '-')))) AS parts"
-    ).selectExpr("*", "nullif(substring_index(hash_key, '-', parts), hash_key) AS candidate")
+    topics = held.select("topic", F.length("topic").alias("topic_length")).distinct()
+    before_hyphen = F.call_function("substring_index", "hash_key", F.lit("-"), "hyphen_no")
+    candidates = hashes.withColumn(
+        "hyphen_no", F.explode(F.sequence(F.lit(1), F.size(F.split("hash_key", "-"))))
+    ).withColumn("topic", F.nullif(before_hyphen, "hash_key"))
     decoded = (
-        lookup(candidates, topics, ["candidate"], salt_by="hash_key, field_name")
-        .groupBy("hash_key", "field_name", "field_value")
-        .agg(*named(topic_length="max(length(topic))"))
+        lookup(candidates, topics, ["topic"], salt_by=entry)
+        .groupBy(*entry, "field_value")
+        .agg(F.max("topic_length").alias("topic_length"))
         .select(
-            "hash_key",
-            "field_name",
-            *named(
-                topic="substring(hash_key, 1, topic_length)",
-                group_id="substring(hash_key, topic_length + 2)",
-                partition_id=offset_number("field_name"),
-                next_offset=offset_number("field_value"),
-            ),
-        )
-    )
-    state = """CASE
-        WHEN partition_id IS NULL OR next_offset IS NULL THEN 'unreadable'
-        WHEN records IS NULL THEN 'unknown_partition'
-        WHEN next_offset < from_offset THEN 'expired'
-        WHEN next_offset > until_offset THEN 'ahead'
-        ELSE 'valid'
-        END"""
-    checked = lookup(decoded, held, PARTITION, salt_by="hash_key, field_name")
-    return checked.select(*decoded.columns, *named(state=state))
-
-
-def group_lag(offsets: DataFrame, records: DataFrame) -> DataFrame:
-    """For each stored offset, the offsets and records still ahead of it, and the oldest of those.
-
-    Records are never paired with groups. They are summed in small blocks, except in the blocks
-    that some group stands in. One sweep from the end of each partition then serves all groups.
-    """
-    bits = FINE_BLOCK_BITS
-    occupied = materialize(
-        offsets.selectExpr(
-            *PARTITION, f"shiftright(next_offset, {bits}) AS fine_block", "true AS occupied"
-        ).distinct()
-    )
-    blocked = records.selectExpr("*", f"shiftright(msg_offset, {bits}) AS fine_block")
-    steps = (
-        lookup(blocked, occupied, [*PARTITION, "fine_block"], salt_by="msg_offset")
-        .groupBy(
-            *PARTITION, *named(position=f"if(occupied, msg_offset, shiftleft(fine_block, {bits}))")
-        )
-        .agg(*named(records="count(*)", oldest="min(broker_time)", until="max(msg_offset) + 1"))
-    )
-    marks = offsets.selectExpr(*GROUP_PARTITION, "next_offset AS position")
-    swept = with_preceding(
-        steps.unionByName(marks, allowMissingColumns=True),
-        PARTITION,
-        order="position DESC, group_id NULLS FIRST",
-        block=f"-shiftright(position, {WINDOW_BLOCK_BITS})",
-        preceding={"unread": ("sum", "records"), "oldest_unread": ("min", "oldest")},
-        overall={"end_offset": ("max", "until")},
-    )
-    return swept.where("group_id IS NOT NULL").selectExpr(
-        *GROUP_PARTITION,
-        "position AS next_offset",
-        "end_offset",
-        "end_offset - position AS offset_lag",
-        "coalesce(unread, 0) AS unread",
-        "oldest_unread",
-    )
-
-
-def partition_load(records: DataFrame) -> DataFrame:
-    """Volume, offset holes, busiest second and most frequent key of each partition."""
-    volume = (
-        records.groupBy(*PARTITION, *named(second="unix_seconds(broker_time)"))
-        .agg(
-            *named(
-                records="count(*)",
-                value_bytes=VALUE_BYTES,
-                lowest="min(msg_offset)",
-                highest="max(msg_offset)",
-            )
+            *entry,
+            F.left("hash_key", "topic_length").alias("topic"),
+            F.substr("hash_key", F.col("topic_length") + 2).alias("group_id"),
+            offset_number(F.col("field_name")).alias("partition_id"),
+            offset_number(F.col("field_value")).alias("next_offset"),
         )
-        .groupBy(*PARTITION)
-        .agg(
-            *named(
-                records="sum(records)",
-                value_bytes="sum(value_bytes)",
-                span="max(highest) - min(lowest) + 1",
-                peak="min(struct(-records AS rank, second))",
-            )
-        )
-    )
-    hottest = (
-        records.where("msg_key IS NOT NULL")
-        .groupBy(*PARTITION, "msg_key")
-        .agg(*named(records="count(*)"))
-        .groupBy(*PARTITION)
-        .agg(*named(top="min(struct(-records AS rank, msg_key))"))
     )
-    return volume.join(hottest, PARTITION, "left").select(
-        *PARTITION,
-        "records",
-        "value_bytes",
-        *named(
-            topic_share="records / sum(records) OVER (PARTITION BY topic)",
-            missing_offsets="span - records",
-            peak_second="timestamp_seconds(peak.second)",
-            peak_records="-peak.rank",
-            top_key="top.msg_key",
-            top_key_records="coalesce(-top.rank, 0)",
-        ),
+    next_offset = F.col("next_offset")
+    state = (
+        F.when(F.isnull("partition_id") | next_offset.isNull(), "unreadable")
+        .when(F.isnull("records"), "unknown_partition")
+        .when(next_offset < F.col("from_offset"), "expired")
+        .when(next_offset > F.col("until_offset"), "ahead")
+        .otherwise("valid")
     )
+    checked = lookup(decoded, held, PARTITION, salt_by=entry)
+    return checked.select(*decoded.columns, state.alias("state"))
 
 
 def offset_changes(offsets: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -209,19 +180,18 @@ def offset_changes(offsets: DataFrame, ranges: DataFrame) -> DataFrame:
 
     The latest batch wins, even if it moves the offset back; among equal times, the highest offset.
     """
-    commits = ranges.groupBy(*GROUP_PARTITION).agg(
-        *named(latest="max(struct(batch_time, until_offset))")
-    )
+    latest = F.max(F.struct("batch_time", "until_offset")).alias("latest")
+    commits = ranges.groupBy(*GROUP_PARTITION).agg(latest)
     stored = offsets.withColumnRenamed("next_offset", "previous_offset")
-    change = """CASE
-        WHEN latest IS NULL THEN 'kept'
-        WHEN previous_offset IS NULL THEN 'inserted'
-        ELSE 'replaced'
-        END"""
-    return stored.join(commits, GROUP_PARTITION, "full").selectExpr(
+    change = (
+        F.when(F.isnull("latest"), "kept")
+        .when(F.isnull("previous_offset"), "inserted")
+        .otherwise("replaced")
+    )
+    return stored.join(commits, GROUP_PARTITION, "full").select(
         *GROUP_PARTITION,
-        "coalesce(latest.until_offset, previous_offset) AS next_offset",
+        F.coalesce("latest.until_offset", "previous_offset").alias("next_offset"),
         "previous_offset",
-        "latest.batch_time AS committed_at",
-        f"{change} AS change",
+        F.col("latest.batch_time").alias("committed_at"),
+        change.alias("change"),
     )

@@ -2,54 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from topuplens.functions.columns import named
-from topuplens.functions.numbers import MONEY_SUM, ratio
+from topuplens.functions.numbers import as_money, ratio
 from topuplens.functions.times import HOUR
-from topuplens.operators.notices import SUCCESS_CODE, successes, timed
+from topuplens.operators.notices import successes, timed
 from topuplens.operators.scaling import with_group_totals
-from topuplens.workspace import materialize
 
 
 def failure_codes(orders: DataFrame) -> DataFrame:
     """Failures per day, province code and result code, as shares of failures and of orders."""
     keys = ["day", "province_code"]
-    results = materialize(
-        orders.groupBy(*keys, *named(result_code="bussiness_rst"))
-        .agg(*named(orders="count(*)"))
-        .selectExpr("*", f"if(result_code <=> '{SUCCESS_CODE}', 0, orders) AS failures")
-    )
+    all_codes = Window.partitionBy(*keys)
     return (
-        with_group_totals(results, keys, all_failures="sum(failures)", all_orders="sum(orders)")
-        .where("failures > 0")
-        .select(
-            *keys,
-            "result_code",
-            "failures",
-            *named(
-                share_of_failures=ratio("failures", "all_failures"),
-                share_of_orders=ratio("failures", "all_orders"),
-            ),
-        )
+        orders.groupBy(*keys, F.col("bussiness_rst").alias("result_code"))
+        .agg(F.count("*").alias("total"), F.count_if(F.col("success") == 0).alias("failures"))
+        .withColumn("share_of_failures", ratio("failures", F.sum("failures").over(all_codes)))
+        .withColumn("share_of_orders", ratio("failures", F.sum("total").over(all_codes)))
+        .where(F.col("failures") > 0)
+        .drop("total")
     )
 
 
 def amount_mix(orders: DataFrame) -> DataFrame:
     """Each amount's share of the successes and of the money of a month and province code."""
-    keys = ["month", "province_code"]
+    month = F.substring("request_id", 1, 6).alias("month")
     amounts = (
         successes(orders)
-        .selectExpr("substring(request_id, 1, 6) AS month", "province_code", "money AS amount")
-        .groupBy(*keys, "amount")
-        .agg(*named(success="count(*)"))
-        .selectExpr("*", f"CAST(amount * success AS {MONEY_SUM}) AS money")
+        .groupBy(month, "province_code", F.col("money").alias("amount"))
+        .agg(F.count("*").alias("success"))
+        .withColumn("money", as_money(F.col("amount") * F.col("success")))
     )
-    shares = named(
-        order_share=ratio("success", "all_success"), money_share=ratio("money", "all_money")
+    totals = [F.sum("success").alias("all_success"), F.sum("money").alias("all_money")]
+    return with_group_totals(amounts, ["month", "province_code"], *totals).select(
+        *amounts.columns,
+        ratio("success", "all_success").alias("order_share"),
+        ratio("money", "all_money").alias("money_share"),
     )
-    totals = with_group_totals(amounts, keys, all_success="sum(success)", all_money="sum(money)")
-    return totals.select(*amounts.columns, *shares)
 
 
 def failure_recovery(orders: DataFrame, within_seconds: int = HOUR) -> DataFrame:
@@ -60,36 +50,37 @@ def failure_recovery(orders: DataFrame, within_seconds: int = HOUR) -> DataFrame
     millisecond are merged first, so the clock bounds a slot even for the busiest dealer.
     """
     limit_ms = within_seconds * 1000
+    failed, start_ms = F.col("success") == 0, F.col("start_ms")
     moments = (
         timed(orders)
-        .where("payer IS NOT NULL")
+        .where(F.isnotnull("payer"))
         .groupBy(
             "payer",
             "success",
-            *named(
-                start_ms="unix_millis(started_at)",
-                failed_day="if(success = 0, day, NULL)",
-                failed_code="if(success = 0, province_code, NULL)",
-            ),
+            F.unix_millis("started_at").alias("start_ms"),
+            F.when(failed, F.col("day")).alias("day"),
+            F.when(failed, F.col("province_code")).alias("province_code"),
         )
-        .agg(*named(orders="count(*)"))
+        .agg(F.count("*").alias("orders"))
     )
-    own_slot = f"floor(start_ms / {limit_ms})"
+    own_slot = F.floor(start_ms / limit_ms)
     # Latest first. In the same millisecond a failure comes before a success, so doesn't see it.
-    later = "PARTITION BY payer, slot ORDER BY start_ms DESC, success ROWS UNBOUNDED PRECEDING"
+    later = (
+        Window.partitionBy("payer", "slot")
+        .orderBy(start_ms.desc(), "success")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     waits = (
-        moments.selectExpr("*", f"explode(sequence({own_slot} - success, {own_slot})) AS slot")
-        .selectExpr("*", f"min(if(success = 1, start_ms, NULL)) OVER ({later}) - start_ms AS wait")
-        .where("success = 0")
-        .selectExpr("*", f"if(wait <= {limit_ms}, orders, 0) AS made_good")
+        moments.withColumn("slot", F.explode(F.sequence(own_slot - F.col("success"), own_slot)))
+        .withColumn("wait_ms", F.min(F.when(~failed, start_ms)).over(later) - start_ms)
+        .where(failed)
     )
-    return waits.groupBy(*named(day="failed_day", province_code="failed_code")).agg(
-        *named(
-            failures="sum(orders)",
-            recovered="sum(made_good)",
-            recovery_rate=ratio("sum(made_good)", "sum(orders)"),
-            avg_wait_ms=ratio("sum(made_good * wait)", "sum(made_good)"),
-        )
+    made_good = F.when(F.col("wait_ms") <= limit_ms, F.col("orders")).otherwise(0)
+    return waits.groupBy("day", "province_code").agg(
+        F.sum("orders").alias("failures"),
+        F.sum(made_good).alias("recovered"),
+        ratio(F.sum(made_good), F.sum("orders")).alias("recovery_rate"),
+        ratio(F.sum(made_good * F.col("wait_ms")), F.sum(made_good)).alias("avg_wait_ms"),
     )
 
 
@@ -101,7 +92,9 @@ def status_updates(orders: DataFrame) -> DataFrame:
         "money",
         "times_ms",
         "province_code",
-        *named(notices="1L", first_seen="arrived_at", last_seen="arrived_at"),
+        F.lit(1).alias("notices"),
+        F.col("arrived_at").alias("first_seen"),
+        F.col("arrived_at").alias("last_seen"),
     )
 
 
@@ -110,14 +103,13 @@ def current_status(statuses: DataFrame) -> DataFrame:
 
     The latest arrival wins. Ties go to a success, then to the greater money, duration and code.
     """
+    precedence = F.struct("last_seen", "success", "money", "times_ms", "province_code")
     return (
         statuses.groupBy("request_id")
         .agg(
-            *named(
-                latest="max(struct(last_seen, success, money, times_ms, province_code))",
-                notices="sum(notices)",
-                first_seen="min(first_seen)",
-            )
+            F.max(precedence).alias("latest"),
+            F.sum("notices").alias("notices"),
+            F.min("first_seen").alias("first_seen"),
         )
         .select("request_id", "notices", "first_seen", "latest.*")
         .select(*statuses.columns)

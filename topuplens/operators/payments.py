@@ -5,28 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topuplens.functions.columns import named
 from topuplens.functions.numbers import amount, money_sum
-from topuplens.functions.times import MINUTE, period_number, period_start, shifted
-from topuplens.operators.notices import SUCCESS_CODE
+from topuplens.functions.times import (
+    MINUTE,
+    period_number,
+    period_start,
+    period_time,
+    shifted,
+    utc_date,
+)
+from topuplens.operators.notices import successes
 
 CONFIRM_SECONDS = 10 * MINUTE
 # Payments meet recharges within slots of the clock. A day holds a whole number of them.
 _SLOT_SECONDS = 6 * CONFIRM_SECONDS
 
 
-def settled(notices: DataFrame) -> DataFrame:
-    """The notices that report a success and name their request."""
-    return notices.where(f"bussiness_rst = '{SUCCESS_CODE}' AND request_id IS NOT NULL")
+def both_sides(payments: DataFrame, recharges: DataFrame, *columns: str) -> DataFrame:
+    """The successful notices that name their request, static or streaming, with ``is_payment``."""
 
+    def settled(notices: DataFrame, is_payment: bool) -> DataFrame:
+        named = successes(notices).where(F.isnotnull("request_id"))
+        return named.select("request_id", F.lit(is_payment).alias("is_payment"), *columns)
 
-def both_sides(payments: DataFrame, recharges: DataFrame, *columns: str) -> DataFrame:
-    """The settled notices of both kinds, static or streaming, told apart by ``is_payment``."""
-    return (
-        settled(payments)
-        .selectExpr("request_id", "true AS is_payment", *columns)
-        .unionByName(settled(recharges).selectExpr("request_id", "false AS is_payment", *columns))
-    )
+    return settled(payments, True).unionByName(settled(recharges, False))
 
 
 def reconcile(payments: DataFrame, recharges: DataFrame) -> DataFrame:
@@ -34,32 +36,58 @@ def reconcile(payments: DataFrame, recharges: DataFrame) -> DataFrame:
 
     Both sides are aggregated together instead of joined, so a hot request yields no pairs.
     """
-    status = """CASE
-        WHEN recharges = 0 THEN 'paid_only'
-        WHEN payments = 0 THEN 'recharged_only'
-        WHEN unreadable THEN 'amount_unreadable'
-        WHEN paid != recharged THEN 'amount_differs'
-        ELSE 'matched'
-        END"""
+    is_payment, fee = F.col("is_payment"), F.col("fee")
+    status = (
+        F.when(F.col("recharges") == 0, "paid_only")
+        .when(F.col("payments") == 0, "recharged_only")
+        .when(F.col("unreadable"), "amount_unreadable")
+        .when(F.col("paid") != F.col("recharged"), "amount_differs")
+        .otherwise("matched")
+    )
     return (
         both_sides(payments, recharges, "chargefee", "receive_notify_time")
         .distinct()
-        .select("request_id", "is_payment", *named(fee=amount("chargefee")))
+        .withColumn("fee", amount(F.col("chargefee")))
         .groupBy("request_id")
         .agg(
-            *named(
-                payments="count_if(is_payment)",
-                recharges="count_if(NOT is_payment)",
-                paid=money_sum("if(is_payment, fee, NULL)"),
-                recharged=money_sum("if(is_payment, NULL, fee)"),
-                unreadable="bool_or(fee IS NULL)",
-            )
+            F.count_if(is_payment).alias("payments"),
+            F.count_if(~is_payment).alias("recharges"),
+            money_sum(F.when(is_payment, fee)).alias("paid"),
+            money_sum(F.when(~is_payment, fee)).alias("recharged"),
+            F.bool_or(fee.isNull()).alias("unreadable"),
         )
-        .select("*", *named(status=status))
+        .withColumn("status", status)
         .drop("unreadable")
     )
 
 
+def fulfilment_delays(payments: DataFrame, recharges: DataFrame) -> DataFrame:
+    """Per date of payment, how many paid requests were recharged, and how long that took.
+
+    The delay runs from a request's first payment notice to its first recharge notice. It is
+    negative if the recharge was logged first.
+    """
+    is_payment, logged_at = F.col("is_payment"), F.col("logged_at")
+    requests = (
+        both_sides(payments, recharges, "logged_at")
+        .groupBy("request_id")
+        .agg(
+            F.min(F.when(is_payment, logged_at)).alias("paid_at"),
+            F.min(F.when(~is_payment, logged_at)).alias("recharged_at"),
+        )
+        .where(F.isnotnull("paid_at"))
+    )
+    delay_ms = F.unix_millis("recharged_at") - F.unix_millis("paid_at")
+    return requests.groupBy(utc_date("paid_at").alias("paid_date")).agg(
+        F.count("*").alias("paid_requests"),
+        F.count(delay_ms).alias("recharged"),
+        F.count_if(delay_ms <= MINUTE * 1000).alias("within_1m"),
+        F.count_if(delay_ms <= 10 * MINUTE * 1000).alias("within_10m"),
+        F.avg(delay_ms).alias("avg_delay_ms"),
+        F.max(delay_ms).alias("max_delay_ms"),
+    )
+
+
 def confirmed_spans(recharges: DataFrame) -> DataFrame:
     """The stretches of time in which a payment for a request counts as confirmed.
 
@@ -67,31 +95,28 @@ def confirmed_spans(recharges: DataFrame) -> DataFrame:
     Each stretch is listed under every ``slot`` it touches, which leaves at most eight per request
     and slot, however often the request was notified.
     """
-    slots = f"""sequence(
-        {period_number('confirmed_from', _SLOT_SECONDS)},
-        {period_number('confirmed_until', _SLOT_SECONDS)})"""
+    slots = F.sequence(
+        period_number("confirmed_from", _SLOT_SECONDS),
+        period_number("confirmed_until", _SLOT_SECONDS),
+    )
     return (
-        recharges.groupBy("request_id", *named(bucket=period_number("logged_at", CONFIRM_SECONDS)))
+        recharges.groupBy("request_id", period_number("logged_at", CONFIRM_SECONDS))
         .agg(
-            *named(
-                confirmed_from=shifted("min(logged_at)", -CONFIRM_SECONDS),
-                confirmed_until=shifted("max(logged_at)", CONFIRM_SECONDS),
-            )
-        )
-        .selectExpr("*", f"explode({slots}) AS slot_no")
-        .selectExpr(
-            "request_id",
-            f"timestamp_seconds(slot_no * {_SLOT_SECONDS}) AS slot",
-            "confirmed_from",
-            "confirmed_until",
+            shifted(F.min("logged_at"), -CONFIRM_SECONDS).alias("confirmed_from"),
+            shifted(F.max("logged_at"), CONFIRM_SECONDS).alias("confirmed_until"),
         )
+        .withColumn("slot_no", F.explode(slots))
+        .withColumn("slot", period_time("slot_no", _SLOT_SECONDS))
+        .select("request_id", "slot", "confirmed_from", "confirmed_until")
     )
 
 
 def unconfirmed(payments: DataFrame, spans: DataFrame) -> DataFrame:
     """Sum ``notices`` per ``request_id`` and ``paid_at``, and keep those outside all ``spans``."""
-    confirms = f"""payment.request_id = span.request_id
-        AND {period_start('paid_at', _SLOT_SECONDS)} = slot
-        AND paid_at >= confirmed_from AND paid_at <= confirmed_until"""
-    counted = payments.groupBy("request_id", "paid_at").agg(*named(notices="sum(notices)"))
-    return counted.alias("payment").join(spans.alias("span"), F.expr(confirms), "left_anti")
+    confirms = (
+        (F.col("payment.request_id") == F.col("span.request_id"))
+        & (period_start("paid_at", _SLOT_SECONDS) == F.col("slot"))
+        & F.col("paid_at").between(F.col("confirmed_from"), F.col("confirmed_until"))
+    )
+    counted = payments.groupBy("request_id", "paid_at").agg(F.sum("notices").alias("notices"))
+    return counted.alias("payment").join(spans.alias("span"), confirms, "left_anti")

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topuplens.functions.columns import computed_once, named
-from topuplens.functions.messages import json_type, open_frame, open_members
-from topuplens.functions.numbers import MONEY_SUM, money_sum
+from topuplens.functions.columns import computed_once
+from topuplens.functions.messages import all_members, json_type
+from topuplens.functions.numbers import as_money, money_sum, ratio
 from topuplens.functions.times import DAY, HOUR, MINUTE, period_start
 from topuplens.operators.kpi import tally
-from topuplens.operators.notices import MEMBERS, ORDER, OTHER_SERVICE, REJECT_REASONS, timed
+from topuplens.operators.notices import (
+    MEMBERS,
+    OTHER_SERVICE,
+    REJECT_REASONS,
+    is_order,
+    is_rejected,
+    timed,
+)
 from topuplens.operators.scaling import with_group_totals
 from topuplens.workspace import materialize
 
@@ -24,58 +31,47 @@ LATENESS_BANDS = {
 }
 
 
-def intake_by_hour(judged: DataFrame) -> DataFrame:
-    """Count the verdicts of log records per topic and hour of arrival."""
-    others = {verdict: f"count_if(verdict = '{verdict}')" for verdict in REJECT_REASONS}
-    return (
-        judged.groupBy("topic", *named(arrival_hour=period_start("broker_time", HOUR)))
-        .agg(
-            *named(
-                records="count(*)",
-                orders=f"count_if(verdict = '{ORDER}')",
-                other_service=f"count_if(verdict = '{OTHER_SERVICE}')",
-                **others,
-            )
-        )
-        .selectExpr("*", "(records - orders - other_service) / records AS reject_rate")
+def intake_by_hour(classified: DataFrame) -> DataFrame:
+    """Count the categories of log records per topic and hour of arrival."""
+    others = [
+        F.count_if(F.col("category") == category).alias(category)
+        for category in (OTHER_SERVICE, *REJECT_REASONS)
+    ]
+    return classified.groupBy("topic", period_start("broker_time", HOUR).alias("arrival_hour")).agg(
+        F.count("*").alias("records"),
+        F.count_if(is_order()).alias("orders"),
+        *others,
+        ratio(F.count_if(is_rejected()), F.count("*")).alias("reject_rate"),
     )
 
 
 def member_profile(records: DataFrame) -> DataFrame:
     """Which top-level members each service sends, with which JSON type, how often and when."""
-    objects = (
-        records.select("broker_time", computed_once(frame=open_frame("msg_value")))
-        .select("broker_time", computed_once(members=open_members("frame")))
-        .where("members IS NOT NULL")
+    parsed = computed_once(all_members(F.col("msg_value")).alias("members"))
+    service = F.try_variant_get(F.col("members")[MEMBERS["service_name"]], "$", "string")
+    members = (
+        records.select("broker_time", parsed)
+        .where(F.isnotnull("members"))
+        .select("*", computed_once(service.alias("service_name")))
+        .select("*", F.posexplode_outer("members").alias("position", "member_name", "member"))
+        .withColumn("variant_schema", F.schema_of_variant("member"))
+        .withColumn("json_type", json_type(F.col("variant_schema")))
     )
-    service = f"try_variant_get(members['{MEMBERS['service_name']}'], '$', 'string')"
-    # An object is counted at its first member, or at the null row that an empty one leaves.
+    keys = ["service_name", "member_name", "json_type"]
     counts = materialize(
-        objects.select("*", computed_once(service_name=service))
-        .selectExpr("*", "posexplode_outer(members) AS (position, member_name, member)")
-        .selectExpr("*", "schema_of_variant(member) AS sql_type")
-        .groupBy("service_name", "member_name", *named(json_type=json_type("sql_type")))
-        .agg(
-            *named(
-                records="count(*)",
-                opened="count_if(coalesce(position, 0) = 0)",
-                first_seen="min(broker_time)",
-                last_seen="max(broker_time)",
-            )
+        members.groupBy(*keys).agg(
+            F.count("*").alias("records"),
+            # An object counts at its first member, or at the null row that an empty one leaves.
+            F.count_if(F.zeroifnull("position") == 0).alias("opened"),
+            F.min("broker_time").alias("first_seen"),
+            F.max("broker_time").alias("last_seen"),
         )
     )
     return (
-        with_group_totals(counts, ["service_name"], objects="sum(opened)")
-        .where("member_name IS NOT NULL")
-        .selectExpr(
-            "service_name",
-            "member_name",
-            "json_type",
-            "records",
-            "records / objects AS share",
-            "first_seen",
-            "last_seen",
-        )
+        with_group_totals(counts, ["service_name"], F.sum("opened").alias("objects"))
+        .where(F.isnotnull("member_name"))
+        .withColumn("share", ratio("records", "objects"))
+        .select(*keys, "records", "share", "first_seen", "last_seen")
     )
 
 
@@ -83,13 +79,11 @@ def unlisted_codes(orders: DataFrame, provinces: DataFrame) -> DataFrame:
     """The province codes without a name, with their orders and their share of all orders."""
     codes = materialize(
         orders.groupBy("province_code").agg(
-            *named(
-                total="count(*)",
-                success="sum(success)",
-                money=money_sum("money"),
-                first_seen="min(arrived_at)",
-                last_seen="max(arrived_at)",
-            )
+            F.count("*").alias("total"),
+            F.sum("success").alias("success"),
+            money_sum("money").alias("money"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
         )
     )
     all_orders = codes.agg(F.sum("total")).scalar()
@@ -99,37 +93,35 @@ def unlisted_codes(orders: DataFrame, provinces: DataFrame) -> DataFrame:
 
 def repeated_requests(orders: DataFrame) -> DataFrame:
     """Requests with several orders, and the money counted beyond their greatest success."""
-    excess = "sum(money) - coalesce(max(money) FILTER (WHERE success = 1), 0)"
+    greatest_success = F.max(F.when(F.col("success") == 1, F.col("money")))
     return (
         orders.groupBy("request_id")
         .agg(
-            *named(
-                notices="count(*)",
-                successes="sum(success)",
-                conflicting="sum(success) > 0 AND sum(success) < count(*)",
-                excess_money=f"CAST({excess} AS {MONEY_SUM})",
-                first_seen="min(arrived_at)",
-                last_seen="max(arrived_at)",
-            )
+            F.count("*").alias("notices"),
+            F.sum("success").alias("successes"),
+            F.sum("success").between(1, F.count("*") - 1).alias("conflicting"),
+            as_money(F.sum("money") - greatest_success).alias("excess_money"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
         )
-        .where("notices > 1")
+        .where(F.col("notices") > 1)
     )
 
 
 def lateness_profile(orders: DataFrame) -> DataFrame:
     """Each day's orders by how long after their start they arrived, in ``LATENESS_BANDS``."""
-    late_micros = "unix_micros(arrived_at) - unix_micros(started_at)"
-    bands_passed = " + ".join(
-        f"int({late_micros} >= {seconds * 1_000_000})" for seconds in LATENESS_BANDS.values()
+    late_micros = F.unix_micros("arrived_at") - F.unix_micros("started_at")
+    bands_passed = sum(
+        (late_micros >= seconds * 1_000_000).cast("int") for seconds in LATENESS_BANDS.values()
     )
-    names = ", ".join(f"'{band}'" for band in [*LATENESS_BANDS, "older"])
-    return tally(timed(orders), "day", band_no=bands_passed).selectExpr(
+    whole_day = Window.partitionBy("day")
+    so_far = F.sum("total").over(whole_day.orderBy("band_no"))
+    return tally(timed(orders), "day", bands_passed.alias("band_no")).select(
         "day",
-        f"array({names})[band_no] AS band",
+        F.get(F.lit([*LATENESS_BANDS, "older"]), "band_no").alias("band"),
         "total",
         "money",
-        "sum(total) OVER (PARTITION BY day ORDER BY band_no) / sum(total) OVER (PARTITION BY day)"
-        " AS cumulative_share",
+        ratio(so_far, F.sum("total").over(whole_day)).alias("cumulative_share"),
     )
 
 
@@ -139,6 +131,6 @@ def value_counts(landed: DataFrame, records: DataFrame) -> DataFrame:
         landed.selectExpr("msg_value", "n AS landed", "0 AS logged")
         .unionByName(records.selectExpr("msg_value", "0 AS landed", "1 AS logged"))
         .groupBy("msg_value")
-        .agg(*named(landed="sum(landed)", logged="sum(logged)"))
-        .selectExpr("*", "landed + logged AS total")
+        .agg(F.sum("landed").alias("landed"), F.sum("logged").alias("logged"))
+        .withColumn("total", F.col("landed") + F.col("logged"))
     )

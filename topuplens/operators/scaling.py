@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topuplens.functions.columns import named
-
 MAX_BROADCAST_ROWS = 200_000
 SALTS = 32
 
-# Output column -> (function, input column). The function must merge its own results:
-# sum, min or max.
-Aggregates = Mapping[str, tuple[str, str]]
+# Output column -> (F.sum, F.min or F.max, input column).
+Aggregates = Mapping[str, tuple[Callable[[str], Column], str]]
 
 
 def spread(records: DataFrame) -> DataFrame:
@@ -28,40 +25,51 @@ def spread(records: DataFrame) -> DataFrame:
     return records.repartition(cores, "msg_offset")
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count a stored or materialized table, and mark it for broadcast if it is small."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    salt_by: str,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str]
 ) -> DataFrame:
     """Left-join many rows to a table with one row per key, however hot some keys are.
 
     The table is counted, so it should be stored or materialized. If it is small it is broadcast.
-    Otherwise each key's rows are salted by the column ``salt_by``.
+    Otherwise each key's rows are salted by the columns ``salt_by``.
     """
-    if table.count() <= max_broadcast_rows:
+    if table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), "left")
-    salted = rows.selectExpr("*", f"pmod(hash({salt_by}), {SALTS}) AS _salt")
-    copies = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+    salted = rows.withColumn("_salt", salt(*salt_by))
+    copies = table.withColumn("_salt", every_salt())
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: str) -> DataFrame:
+def salt(*columns: str) -> Column:
+    """One of ``SALTS`` numbers. It follows from the row, so a retried task draws the same."""
+    return F.pmod(F.hash(*columns), F.lit(SALTS))
+
+
+def every_salt() -> Column:
+    """Copies each row once for every value of :func:`salt`."""
+    return F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group by a join, so no group has to fit one window task.
 
     Null keys form groups too. ``rows`` is read twice.
     """
     keyed = rows.withColumn("_group", F.struct(*keys))
-    return keyed.join(keyed.groupBy("_group").agg(*named(**totals)), "_group").drop("_group")
+    return keyed.join(keyed.groupBy("_group").agg(*totals), "_group").drop("_group")
 
 
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
     *,
-    order: str,
-    block: str,
+    order: Sequence[Column | str],
+    block: Column,
     preceding: Aggregates,
     overall: Aggregates | None = None,
 ) -> DataFrame:
@@ -70,48 +78,32 @@ def with_preceding(
     Each row gets the ``preceding`` aggregates of the rows before it in its group (null for the
     first row), the ``overall`` aggregates of the whole group, and the column ``block``.
 
-    ``block`` is an expression that never falls along ``order`` and that cuts a group into pieces
-    of bounded size. One window runs inside each block, and another over one summary row per block.
+    ``block`` must never fall along ``order``, and must cut a group into pieces of bounded size.
+    One window runs inside each block, and another over one summary row per block.
     """
     overall = overall or {}
-    within_block = (
-        f"PARTITION BY _cell ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    )
-    whole_group = "PARTITION BY " + ", ".join(f"_cell.{key}" for key in keys)
-    earlier_blocks = (
-        f"{whole_group} ORDER BY _cell.block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    )
-
-    blocked = rows.withColumn("block", F.expr(block)).withColumn("_cell", F.struct(*keys, "block"))
-    summaries = {
-        f"_{name}": f"{function}({column})"
-        for name, (function, column) in {**preceding, **overall}.items()
-    }
-    carried = (
-        blocked.groupBy("_cell")
-        .agg(*named(**summaries))
-        .selectExpr(
-            "_cell",
-            *(f"{f}(_{n}) OVER ({earlier_blocks}) AS _{n}" for n, (f, _) in preceding.items()),
-            *(f"{f}(_{n}) OVER ({whole_group}) AS {n}" for n, (f, _) in overall.items()),
-        )
-    )
-    local = {
-        name: f"{function}({column}) OVER ({within_block})"
-        for name, (function, column) in preceding.items()
-    }
-    merged = {name: _merge(function, name, f"_{name}") for name, (function, _) in preceding.items()}
-    return (
-        blocked.join(carried, "_cell")
-        .select("*", *named(**local))
-        .select(*rows.columns, "block", *overall, *named(**merged))
-    )
-
-
-def _merge(function: str, left: str, right: str) -> str:
-    """Combine two partial aggregates, either of which may be null."""
-    return {
-        "sum": f"coalesce({left} + {right}, {left}, {right})",
-        "min": f"least({left}, {right})",
-        "max": f"greatest({left}, {right})",
-    }[function]
+    earlier = (Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy("_cell").orderBy(*order).rowsBetween(*earlier)
+    all_blocks = Window.partitionBy(*(f"_cell.{key}" for key in keys))
+    earlier_blocks = all_blocks.orderBy("_cell.block").rowsBetween(*earlier)
+
+    summaries, carried, running = [], [], []
+    for name, (function, column) in preceding.items():
+        summaries.append(function(column).alias(name))
+        carried.append(function(name).over(earlier_blocks).alias(f"_{name}"))
+        in_block = function(column).over(earlier_rows)
+        running.append(_merge(function, in_block, F.col(f"_{name}")).alias(name))
+    for name, (function, column) in overall.items():
+        summaries.append(function(column).alias(name))
+        carried.append(function(name).over(all_blocks).alias(name))
+
+    blocked = rows.withColumn("block", block).withColumn("_cell", F.struct(*keys, "block"))
+    blocks = blocked.groupBy("_cell").agg(*summaries).select("_cell", *carried)
+    return blocked.join(blocks, "_cell").select(*rows.columns, "block", *overall, *running)
+
+
+def _merge(function: Callable[[str], Column], left: Column, right: Column) -> Column:
+    """Combine two partial results of an aggregate function, either of which may be null."""
+    if function is F.sum:
+        return F.coalesce(left + right, left, right)
+    return {F.min: F.least, F.max: F.greatest}[function](left, right)

@@ -8,12 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topuplens.functions.columns import named
 from topuplens.functions.times import DAY, period_number, shifted
-from topuplens.operators.kpi import MEASURES
+from topuplens.operators.kpi import measure_sums
+
+
+def as_session(time: str) -> list[Column]:
+    """The bounds of the session that one event makes."""
+    return [F.col(time).alias("session_start"), F.col(time).alias("session_end")]
 
 
 def merge_sessions(sessions: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
@@ -22,20 +26,19 @@ def merge_sessions(sessions: DataFrame, keys: Sequence[str], gap_seconds: int) -
     Their KPI measures add up. Sessions that start in the same gap-long bucket always join, so
     they are merged before the shuffle: the window sees one row per bucket even for a hot key.
     """
-    merged = named(
-        session_start="min(session_start)",
-        session_end="max(session_end)",
-        **{name: sql for name, sql in MEASURES.items() if name in sessions.columns},
-    )
-    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY bucket"
-    reach = f"""max({shifted('session_end', gap_seconds)})
-        OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    breaks = f"count_if(session_start > reach) OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+    merged = [
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        *measure_sums(sessions),
+    ]
+    in_order = Window.partitionBy(*keys).orderBy("bucket")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    opens = F.col("session_start") > F.col("reach")
     return (
-        sessions.groupBy(*keys, *named(bucket=period_number("session_start", gap_seconds)))
+        sessions.groupBy(*keys, period_number("session_start", gap_seconds).alias("bucket"))
         .agg(*merged)
-        .select("*", *named(reach=reach))
-        .select("*", *named(session_no=breaks))
+        .withColumn("reach", shifted(F.max("session_end").over(earlier), gap_seconds))
+        .withColumn("session_no", F.count_if(opens).over(in_order))
         .groupBy(*keys, "session_no")
         .agg(*merged)
         .drop("session_no")
@@ -44,7 +47,7 @@ def merge_sessions(sessions: DataFrame, keys: Sequence[str], gap_seconds: int) -
 
 def merge_within_dates(sessions: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
     """Like :func:`merge_sessions`, but never across midnight, so dates can be stored apart."""
-    dated = sessions.select("*", *named(date_no=period_number("session_start", DAY)))
+    dated = sessions.withColumn("date_no", period_number("session_start", DAY))
     return merge_sessions(dated, [*keys, "date_no"], gap_seconds).drop("date_no")
 
 
@@ -52,10 +55,9 @@ def join_across_midnight(sessions: DataFrame, keys: Sequence[str], gap_seconds:
     """Complete :func:`merge_within_dates`. Only the sessions near midnight are shuffled."""
     date_before = period_number(shifted("session_start", -gap_seconds), DAY)
     date_after = period_number(shifted("session_end", gap_seconds), DAY)
-    near_midnight = sessions.where(f"{date_before} != {date_after}")
-    return sessions.where(f"{date_before} = {date_after}").unionByName(
-        merge_sessions(near_midnight, keys, gap_seconds)
-    )
+    near_midnight = date_before != date_after
+    joined = merge_sessions(sessions.where(near_midnight), keys, gap_seconds)
+    return sessions.where(~near_midnight).unionByName(joined)
 
 
 def silences(sessions: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
@@ -64,8 +66,10 @@ def silences(sessions: DataFrame, keys: Sequence[str], gap_seconds: int) -> Data
     A key's last session gives an open silence, with ``resumed_at`` null, once any key has been
     active more than ``gap_seconds`` after it.
     """
-    resumed_at = f"lead(session_start) OVER (PARTITION BY {', '.join(keys)} ORDER BY session_start)"
+    in_order = Window.partitionBy(*keys).orderBy("session_start")
     now = sessions.agg(F.max("session_end")).scalar()
-    return sessions.select(*keys, *named(silent_since="session_end", resumed_at=resumed_at)).where(
-        F.expr(shifted("silent_since", gap_seconds)) < now
-    )
+    return sessions.select(
+        *keys,
+        F.col("session_end").alias("silent_since"),
+        F.lead("session_start").over(in_order).alias("resumed_at"),
+    ).where(shifted("silent_since", gap_seconds) < now)

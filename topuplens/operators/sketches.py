@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from topuplens.functions.columns import named
-from topuplens.functions.times import utc_date
+from topuplens.functions.times import day_text, utc_date
 from topuplens.operators.durations import PERCENTILES
 from topuplens.operators.notices import successes
 
@@ -21,20 +21,17 @@ _TRACKED_PAYERS = 10_000
 _MERGE_SHARDS = 512
 
 
-def _distinct_sketch(column: str) -> str:
+def _distinct_sketch(column: str) -> Column:
     # Hashed first, because the sketch ignores empty text.
-    hashed = f"CASE WHEN {column} IS NOT NULL THEN xxhash64({column}) END"
-    return f"hll_sketch_agg({hashed}, {_REGISTER_BITS})"
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS)
 
 
 def distinct_demand(orders: DataFrame) -> DataFrame:
     """Orders per day and province code, with estimates of distinct requests and payers."""
     return orders.groupBy("day", "province_code").agg(
-        *named(
-            total="count(*)",
-            requests=f"hll_sketch_estimate({_distinct_sketch('request_id')})",
-            payers=f"hll_sketch_estimate({_distinct_sketch('payer')})",
-        )
+        F.count("*").alias("total"),
+        F.hll_sketch_estimate(_distinct_sketch("request_id")).alias("requests"),
+        F.hll_sketch_estimate(_distinct_sketch("payer")).alias("payers"),
     )
 
 
@@ -42,37 +39,33 @@ def daily_payer_sketches(orders: DataFrame) -> DataFrame:
     """Per date, the successes that have a payer, and a sketch of those payers."""
     return (
         successes(orders)
-        .where("payer IS NOT NULL")
-        .groupBy(*named(order_date=utc_date("started_at")))
-        .agg(*named(success="count(*)", payers=_distinct_sketch("payer")))
+        .where(F.isnotnull("payer"))
+        .groupBy(utc_date("started_at").alias("order_date"))
+        .agg(F.count("*").alias("success"), _distinct_sketch("payer").alias("payers"))
     )
 
 
 def rolling_payers(sketches: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """Distinct payers in the last ``spans`` calendar days, from :func:`daily_payer_sketches`."""
-    estimates = {
-        f"payers_{days}d": f"hll_sketch_estimate(hll_union_agg(if(age < {days}, payers, NULL)))"
-        for days in spans
-    }
+    age = F.col("age")
+
+    def payers_within(days: int) -> Column:
+        merged = F.hll_union_agg(F.when(age < days, F.col("payers")))
+        return F.hll_sketch_estimate(merged).alias(f"payers_{days}d")
+
     return (
-        sketches.selectExpr("*", f"explode(sequence(0, {max(spans) - 1})) AS age")
-        .groupBy(*named(day="replace(string(date_add(order_date, age)), '-', '')"))
-        .agg(*named(success="sum(success) FILTER (WHERE age = 0)", **estimates))
-        .where("success IS NOT NULL")
+        sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
+        .groupBy(day_text(F.date_add("order_date", age)).alias("day"))
+        .agg(F.sum(F.when(age == 0, F.col("success"))).alias("success"), *map(payers_within, spans))
+        .where(F.isnotnull("success"))
     )
 
 
 def hourly_duration_quantiles(orders: DataFrame) -> DataFrame:
     """Estimated percentiles of the duration per day and hour; each is a duration that occurred."""
-    shares = ", ".join(f"{percent / 100}D" for percent in PERCENTILES)
-    quantiles = f"percentile_approx(times_ms, array({shares}), {_QUANTILE_ACCURACY})"
-    picks = {f"p{percent}_ms": f"quantiles[{index}]" for index, percent in enumerate(PERCENTILES)}
-    return (
-        successes(orders)
-        .groupBy("day", "hour")
-        .agg(*named(success="count(*)", quantiles=quantiles))
-        .select("day", "hour", "success", *named(**picks))
-    )
+    quantiles = F.percentile_approx("times_ms", [p / 100 for p in PERCENTILES], _QUANTILE_ACCURACY)
+    picks = [quantiles[index].alias(f"p{p}_ms") for index, p in enumerate(PERCENTILES)]
+    return successes(orders).groupBy("day", "hour").agg(F.count("*").alias("success"), *picks)
 
 
 def heavy_payers(orders: DataFrame, min_share: float = 0.005) -> DataFrame:
@@ -84,16 +77,19 @@ def heavy_payers(orders: DataFrame, min_share: float = 0.005) -> DataFrame:
     if not 0.003 <= min_share <= 1:
         raise ValueError("the sketch resolves shares from 0.003 to 1")
     cut = 0.9 * min_share
-    sketch = f"approx_top_k_accumulate(payer, {_TRACKED_PAYERS})"
-    merged = f"approx_top_k_combine(sketch, {_TRACKED_PAYERS})"
+    tracked = F.lit(_TRACKED_PAYERS)
+    sketch = F.call_function("approx_top_k_accumulate", "payer", tracked)
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    # Fewer than 1 / cut payers can pass the cut.
+    leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(2 / cut)))
     return (
-        orders.where("payer IS NOT NULL")
-        .selectExpr("payer", f"spark_partition_id() % {_MERGE_SHARDS} AS shard")
+        orders.where(F.isnotnull("payer"))
+        .select("payer", (F.spark_partition_id() % _MERGE_SHARDS).alias("shard"))
         .groupBy("shard")
-        .agg(*named(orders="count(*)", sketch=sketch))
-        .agg(*named(all_orders="sum(orders)", sketch=merged))
-        .where("all_orders > 0")
-        .selectExpr("all_orders", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / cut)}))")
-        .where(f"count >= {cut!r}D * all_orders")
-        .selectExpr("item AS payer", "all_orders", "count AS payer_orders")
+        .agg(F.count("*").alias("orders"), sketch.alias("sketch"))
+        .agg(F.sum("orders").alias("all_orders"), merged.alias("sketch"))
+        .where(F.col("all_orders") > 0)
+        .select("all_orders", F.inline(leaders).alias("payer", "payer_orders"))
+        .where(F.col("payer_orders") >= F.col("all_orders") * cut)
+        .select("payer", "all_orders", "payer_orders")
     )

@@ -1,60 +1,77 @@
 """KPIs along the time axis: running totals, periods, comparisons and episodes.
 
-Orders are summed per time bucket first, so every window here runs over buckets, not orders.
+Orders are summed per time bucket first. Every window here therefore runs over buckets, whose
+number follows the clock and not the traffic.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from topuplens.functions.columns import named
-from topuplens.functions.numbers import MONEY_SUM, ratio
-from topuplens.functions.times import DAY, HOUR, MINUTE, WEEK, period_number, period_start, utc_date
+from topuplens.functions.columns import quotient
+from topuplens.functions.numbers import as_money, ratio
+from topuplens.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    WEEK,
+    day_text,
+    period_number,
+    period_start,
+    period_time,
+    utc_date,
+)
 from topuplens.operators.kpi import (
-    AVG_MS,
-    MEASURES,
-    SUCCESS_RATE,
     TOP_PLACES,
+    avg_ms,
+    measure_sums,
     name_scores,
     rank_names,
+    success_rate,
     tally,
     with_province_name,
 )
 from topuplens.operators.notices import timed
-from topuplens.operators.scaling import with_preceding
 from topuplens.workspace import materialize
 
 _MINUTES_A_DAY = DAY // MINUTE
 _HOURS_A_WEEK = WEEK // HOUR
-_HOUR_START = f"timestamp_seconds(hour_no * {HOUR}) AS hour_start"
 
 
 def hourly(orders: DataFrame, *keys: str) -> DataFrame:
     """Sums by ``keys`` and ``hour_no``, the hours since 1970 at which the orders started."""
-    return tally(timed(orders), *keys, hour_no=period_number("started_at", HOUR))
+    return tally(timed(orders), *keys, period_number("started_at", HOUR).alias("hour_no"))
+
+
+def hour_start() -> Column:
+    """The timestamp of an ``hour_no``."""
+    return period_time("hour_no", HOUR).alias("hour_start")
+
+
+def hour_run(*keys: str) -> Column:
+    """A number that the consecutive ``hour_no`` of a key share, and no other of its hours."""
+    return F.col("hour_no") - F.row_number().over(Window.partitionBy(*keys).orderBy("hour_no"))
+
+
+def _daily_by_code(orders: DataFrame) -> DataFrame:
+    return tally(timed(orders), "province_code", utc_date("started_at").alias("date"))
 
 
 def running_totals(orders: DataFrame, batch_seconds: int = 2) -> DataFrame:
     """What each day's counters showed after every batch that added to them."""
-    batches = tally(orders, "day", batch_start=period_start("arrived_at", batch_seconds))
-    return with_preceding(
-        batches,
-        ["day"],
-        order="batch_start",
-        block=period_number("batch_start", HOUR),
-        preceding={f"earlier_{measure}": ("sum", measure) for measure in MEASURES},
-    ).select(
+    batches = tally(orders, "day", period_start("arrived_at", batch_seconds).alias("batch_start"))
+    so_far = Window.partitionBy("day").orderBy("batch_start")
+    return batches.select(
         "day",
         "batch_start",
-        *named(
-            added="total",
-            total="total + coalesce(earlier_total, 0)",
-            success="success + coalesce(earlier_success, 0)",
-            money=f"CAST(money + coalesce(earlier_money, 0) AS {MONEY_SUM})",
-            times_ms="times_ms + coalesce(earlier_times_ms, 0)",
-        ),
+        F.col("total").alias("added"),
+        F.sum("total").over(so_far).alias("total"),
+        F.sum("success").over(so_far).alias("success"),
+        as_money(F.sum("money").over(so_far)).alias("money"),
+        F.sum("times_ms").over(so_far).alias("times_ms"),
     )
 
 
@@ -65,95 +82,92 @@ def minute_series(orders: DataFrame) -> DataFrame:
     trailing rate reaches across midnight.
     """
     lookback = 14
-    date_no = f"floor(minute_no / {_MINUTES_A_DAY})"
-    busy = materialize(
-        tally(timed(orders), minute_no=period_number("started_at", MINUTE)).drop("times_ms")
-    )
+    minute_no, midnight = F.col("minute_no"), F.col("midnight")
+    busy = materialize(tally(timed(orders), period_number("started_at", MINUTE).alias("minute_no")))
+    minutes = F.sequence(midnight - lookback, midnight + (_MINUTES_A_DAY - 1))
     grid = (
-        busy.select(*named(midnight=f"{date_no} * {_MINUTES_A_DAY}"))
+        busy.select((F.floor(minute_no / _MINUTES_A_DAY) * _MINUTES_A_DAY).alias("midnight"))
         .distinct()
-        .select(
-            "midnight",
-            *named(
-                minute_no=f"explode(sequence(midnight - {lookback}, "
-                f"midnight + {_MINUTES_A_DAY - 1}))"
-            ),
-        )
+        .withColumn("minute_no", F.explode(minutes))
     )
-    so_far = "PARTITION BY midnight ORDER BY minute_no"
-    trailing = f"{so_far} ROWS {lookback} PRECEDING"
-    money_today = f"sum(if(minute_no >= midnight, money, NULL)) OVER ({so_far})"
+    so_far = Window.partitionBy("midnight").orderBy("minute_no")
+    trailing = so_far.rowsBetween(-lookback, Window.currentRow)
+    today = minute_no >= midnight
     return (
         grid.join(busy, "minute_no", "left")
         .select(
-            *named(
-                borrowed="minute_no < midnight",
-                minute_start=f"timestamp_seconds(minute_no * {MINUTE})",
-                total="coalesce(total, 0)",
-                success="coalesce(success, 0)",
-                money="coalesce(money, 0)",
-                money_today=f"CAST(coalesce({money_today}, 0) AS {MONEY_SUM})",
-                rate_15m=ratio(f"sum(success) OVER ({trailing})", f"sum(total) OVER ({trailing})"),
-            )
+            today.alias("today"),
+            period_time(minute_no, MINUTE).alias("minute_start"),
+            F.zeroifnull("total").alias("total"),
+            F.zeroifnull("success").alias("success"),
+            as_money("money").alias("money"),
+            as_money(F.sum(F.when(today, F.col("money"))).over(so_far)).alias("money_today"),
+            ratio(F.sum("success").over(trailing), F.sum("total").over(trailing)).alias("rate_15m"),
         )
-        .where("NOT borrowed")
-        .drop("borrowed")
+        .where("today")
+        .drop("today")
     )
 
 
 def week_month_rollup(orders: DataFrame, provinces: DataFrame) -> DataFrame:
     """KPIs per week and month: by province name, and nationwide under a null name."""
-    daily = tally(timed(orders), "province_code", date=utc_date("started_at"))
-    periods = with_province_name(daily, provinces).selectExpr(
-        "*",
-        "stack(2, 'week', trunc(date, 'week'), 'month', trunc(date, 'month'))"
-        " AS (period, period_start)",
-    )
+    periods = [
+        F.struct(F.lit(period).alias("period"), F.trunc("date", period).alias("period_start"))
+        for period in ("week", "month")
+    ]
     keys = ["period", "period_start", "province_name"]
     return (
-        periods.groupingSets([keys, keys[:2]], *keys)
-        .agg(*named(**MEASURES))
-        .selectExpr(*keys, "total", "success", "money", SUCCESS_RATE, AVG_MS)
+        with_province_name(_daily_by_code(orders), provinces)
+        .select("*", F.inline(F.array(*periods)))
+        .groupingSets([keys, keys[:2]], *keys)
+        .agg(*measure_sums(orders))
+        .select(*keys, "total", "success", "money", success_rate(), avg_ms())
     )
 
 
 def week_over_week(orders: DataFrame) -> DataFrame:
     """Each hour beside the hour exactly one week earlier."""
-    week_before = f"""PARTITION BY pmod(hour_no, {_HOURS_A_WEEK}) ORDER BY hour_no
-        RANGE BETWEEN {_HOURS_A_WEEK} PRECEDING AND {_HOURS_A_WEEK} PRECEDING"""
-    prior = named(
-        prior_total=f"coalesce(max(total) OVER ({week_before}), 0)",
-        prior_money=f"coalesce(max(money) OVER ({week_before}), 0)",
-        prior_rate=f"max(success_rate) OVER ({week_before})",
-    )
-    ratios = named(
-        total_ratio=ratio("total", "prior_total"), money_ratio=ratio("money", "prior_money")
+    week_before = (
+        Window.partitionBy(F.pmod("hour_no", F.lit(_HOURS_A_WEEK)))
+        .orderBy("hour_no")
+        .rangeBetween(-_HOURS_A_WEEK, -_HOURS_A_WEEK)
     )
     return (
         hourly(orders)
-        .selectExpr("*", _HOUR_START, SUCCESS_RATE)
-        .select("hour_start", "total", "money", "success_rate", *prior)
-        .select("*", *ratios)
+        .select("*", success_rate())
+        .select(
+            hour_start(),
+            "total",
+            "money",
+            "success_rate",
+            F.zeroifnull(F.max("total").over(week_before)).alias("prior_total"),
+            as_money(F.max("money").over(week_before)).alias("prior_money"),
+            F.max("success_rate").over(week_before).alias("prior_rate"),
+        )
+        .withColumn("total_ratio", ratio("total", "prior_total"))
+        .withColumn("money_ratio", ratio("money", "prior_money"))
     )
 
 
 def rank_movement(orders: DataFrame, provinces: DataFrame) -> DataFrame:
     """Each province name's daily place, against its place on the calendar day before."""
-    day_before = """PARTITION BY province_name ORDER BY unix_date(to_date(day, 'yyyyMMdd'))
-        RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"""
-    movement = named(
-        places_gained="previous_place - place",
-        top_ten=f"""CASE
-            WHEN place <= {TOP_PLACES} AND previous_place <= {TOP_PLACES} THEN 'stayed'
-            WHEN place <= {TOP_PLACES} THEN 'entered'
-            WHEN previous_place <= {TOP_PLACES} THEN 'left'
-            ELSE 'outside'
-            END""",
+    day_before = (
+        Window.partitionBy("province_name")
+        .orderBy(F.unix_date(F.to_date("day", "yyyyMMdd")))
+        .rangeBetween(-1, -1)
+    )
+    is_top, was_top = F.col("place") <= TOP_PLACES, F.col("previous_place") <= TOP_PLACES
+    movement = (
+        F.when(is_top & was_top, "stayed")
+        .when(is_top, "entered")
+        .when(was_top, "left")
+        .otherwise("outside")
     )
     return (
         rank_names(name_scores(timed(orders), provinces), places=None)
-        .select("*", *named(previous_place=f"max(place) OVER ({day_before})"))
-        .select("*", *movement)
+        .withColumn("previous_place", F.max("place").over(day_before))
+        .withColumn("places_gained", F.col("previous_place") - F.col("place"))
+        .withColumn("top_ten", movement)
     )
 
 
@@ -162,52 +176,51 @@ def rate_change_effects(orders: DataFrame) -> DataFrame:
 
     ``rate_effect`` comes from a code's own rate moving and ``mix_effect`` from its share of the
     traffic moving. Each is weighted by the other's mean over both days, so nothing is left over.
+    A code that is absent on one of the days keeps the other day's rate.
     """
-    daily = tally(timed(orders), "province_code", date=utc_date("started_at")).selectExpr(
-        "*", SUCCESS_RATE, "total / sum(total) OVER (PARTITION BY date) AS weight"
-    )
+    same_date = Window.partitionBy("date")
+    age = F.col("age")
     paired = (
-        daily.selectExpr("*", "explode(array(0, 1)) AS age")
-        .groupBy("province_code", *named(report_date="date_add(date, age)"))
+        _daily_by_code(orders)
+        .select("*", success_rate(), ratio("total", F.sum("total").over(same_date)).alias("share"))
+        .withColumn("age", F.explode(F.lit([0, 1])))
+        .groupBy("province_code", F.date_add("date", age).alias("date"))
         .agg(
-            *named(
-                w1="sum(if(age = 0, weight, 0))",
-                w0="sum(if(age = 1, weight, 0))",
-                r1="min_by(success_rate, age)",
-                r0="max_by(success_rate, age)",
-            )
+            F.sum(F.when(age == 0, F.col("share")).otherwise(0)).alias("share"),
+            F.sum(F.when(age == 1, F.col("share")).otherwise(0)).alias("old_share"),
+            F.min_by("success_rate", age).alias("rate"),
+            F.max_by("success_rate", age).alias("old_rate"),
         )
     )
-    same_date = "OVER (PARTITION BY report_date)"
+    share, old_share, rate, old_rate = map(F.col, ("share", "old_share", "rate", "old_rate"))
+    both_days_busy = F.least(F.max(share).over(same_date), F.max(old_share).over(same_date)) > 0
     return (
-        paired.select("*", *named(comparable=f"least(max(w1) {same_date}, max(w0) {same_date}) > 0"))
+        paired.withColumn("comparable", both_days_busy)
         .where("comparable")
-        .selectExpr(
-            "replace(string(report_date), '-', '') AS day",
+        .select(
+            day_text("date").alias("day"),
             "province_code",
-            "(r1 - r0) * (w1 + w0) / 2 AS rate_effect",
-            "(w1 - w0) * (r1 + r0) / 2 AS mix_effect",
+            ((rate - old_rate) * (share + old_share) / 2).alias("rate_effect"),
+            ((share - old_share) * (rate + old_rate) / 2).alias("mix_effect"),
         )
     )
 
 
 def outage_episodes(orders: DataFrame, min_orders: int = 3) -> DataFrame:
     """Runs of hours in which a code has ``min_orders`` or more, and fewer than half succeed."""
-    run = "hour_no - row_number() OVER (PARTITION BY province_code ORDER BY hour_no)"
+    total, success = F.col("total"), F.col("success")
     return (
         hourly(orders, "province_code")
-        .where(f"total >= {min_orders:d} AND success * 2 < total")
-        .select("*", *named(run=run))
+        .where((total >= min_orders) & (success * 2 < total))
+        .withColumn("run", hour_run("province_code"))
         .groupBy("province_code", "run")
         .agg(
-            *named(
-                episode_start=f"timestamp_seconds(min(hour_no) * {HOUR})",
-                episode_end=f"timestamp_seconds((max(hour_no) + 1) * {HOUR})",
-                hours="int(count(*))",
-                total="sum(total)",
-                failures="sum(total - success)",
-                worst_rate="min(success / total)",
-            )
+            period_time(F.min("hour_no"), HOUR).alias("episode_start"),
+            period_time(F.max("hour_no") + 1, HOUR).alias("episode_end"),
+            F.count("*").cast("int").alias("hours"),
+            F.sum(total).alias("total"),
+            F.sum(total - success).alias("failures"),
+            F.min(success / total).alias("worst_rate"),
         )
         .drop("run")
     )
@@ -223,26 +236,24 @@ def smoothed_success_rate(orders: DataFrame, weight: float = 0.2) -> DataFrame:
     """
     if not 0 < weight < 1:
         raise ValueError("weight must lie strictly between 0 and 1")
-    keep = f"{1 - weight!r}D"
-    lap_length = math.ceil(-200 / math.log10(1 - weight))
-    in_order = "PARTITION BY province_code ORDER BY hour_no"
-    in_lap = f"PARTITION BY province_code, row_no div {lap_length} ORDER BY hour_no"
-    step = f"row_no % {lap_length}"
-    term = f"if(row_no = 0, 1, {weight!r}D) * success_rate / pow({keep}, {step})"
-    lap_start = f"""last(if({step} = {lap_length - 1}, lap_value, NULL), true)
-        OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    keep = 1 - weight
+    lap_length = math.ceil(-200 / math.log10(keep))
+    row_no = F.col("row_no")
+    step = row_no % lap_length
+    decay = F.pow(keep, step)
+
+    in_order = Window.partitionBy("province_code").orderBy("hour_no")
+    in_lap = Window.partitionBy("province_code", quotient(row_no, lap_length)).orderBy("hour_no")
+    term = F.when(row_no == 0, 1.0).otherwise(weight) * F.col("success_rate") / decay
+    lap_end = F.when(step == lap_length - 1, F.col("lap_value"))
+    carried = F.last(lap_end, ignorenulls=True).over(
+        in_order.rowsBetween(Window.unboundedPreceding, -1)
+    )
     return (
         hourly(orders, "province_code")
-        .selectExpr("*", SUCCESS_RATE, f"row_number() OVER ({in_order}) - 1 AS row_no")
-        .selectExpr("*", f"pow({keep}, {step}) * sum({term}) OVER ({in_lap}) AS lap_value")
-        .selectExpr(
-            "*", f"lap_value + coalesce({lap_start}, 0) * pow({keep}, {step} + 1) AS smoothed"
-        )
-        .selectExpr(
-            "province_code",
-            _HOUR_START,
-            "success_rate",
-            f"lag(smoothed) OVER ({in_order}) AS baseline",
-            "smoothed",
-        )
+        .select("*", success_rate(), (F.row_number().over(in_order) - 1).alias("row_no"))
+        .withColumn("lap_value", decay * F.sum(term).over(in_lap))
+        .withColumn("smoothed", F.col("lap_value") + F.zeroifnull(carried) * decay * keep)
+        .withColumn("baseline", F.lag("smoothed").over(in_order))
+        .select("province_code", hour_start(), "success_rate", "baseline", "smoothed")
     )

@@ -64,3 +64,10 @@ def payment_recharge_reconciliation(spark: SparkSession, data_dir: str) -> DataF
     return payments.reconcile(
         PAYMENT_NOTICES.read(spark, data_dir), RECHARGE_NOTICES.read(spark, data_dir)
     )
+
+
+def payment_fulfilment_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's paid requests waited for their recharge, and how many got none."""
+    return payments.fulfilment_delays(
+        PAYMENT_NOTICES.read(spark, data_dir), RECHARGE_NOTICES.read(spark, data_dir)
+    )

@@ -1,6 +1,6 @@
 """The results of :mod:`topuplens.plans.analysis` in DuckDB's SQL."""
 
-from topuplens.plans.inputs_sql import MONEY, NAME, PAST, RATE, SUCCESS, TOTAL, numeric
+from topuplens.plans.inputs_sql import MONEY, NAME, PAST, RATE, SUCCESS, TOTAL, numeric, utc
 
 _TIMED = f"{PAST}, timed AS (SELECT * FROM past WHERE started_at IS NOT NULL)"
 
@@ -141,3 +141,20 @@ SELECT request_id, coalesce(p.notices, 0) AS payments, coalesce(r.notices, 0) AS
          WHEN p.money <> r.money THEN 'amount_differs'
          ELSE 'matched' END AS status
 FROM p FULL JOIN r USING (request_id)"""
+
+
+def _first_success(table: str) -> str:
+    return f"""
+    SELECT request_id, min({utc("logged_at")}) AS logged_at FROM {table}
+    WHERE bussiness_rst = '0000' AND request_id IS NOT NULL GROUP BY 1"""
+
+
+PAYMENT_FULFILMENT_DELAY = f"""
+WITH delays AS (
+    SELECT p.logged_at::DATE AS paid_date, epoch_ms(r.logged_at) - epoch_ms(p.logged_at) AS ms
+    FROM ({_first_success("payment_notices")}) p
+    LEFT JOIN ({_first_success("recharge_notices")}) r USING (request_id))
+SELECT paid_date, count(*) AS paid_requests, count(ms) AS recharged,
+    count(*) FILTER (ms <= 60000) AS within_1m, count(*) FILTER (ms <= 600000) AS within_10m,
+    avg(ms) AS avg_delay_ms, max(ms) AS max_delay_ms
+FROM delays GROUP BY 1"""

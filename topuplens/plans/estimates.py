@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topuplens.jobs.payer_summaries import PAYER_SKETCHES, summarise_payers
 from topuplens.operators import sketches
 from topuplens.plans.inputs import live_orders, past_orders, scratch_store
-from topuplens.sinks.store import Table
-
-PAYER_SKETCHES = Table("payer_sketches", "order_date date, success bigint, payers binary")
 
 
 def approx_distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +27,5 @@ def approx_heavy_payers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, 7-day and 28-day distinct payers, from one stored sketch per archived day."""
     store = scratch_store(spark, "payer-sketches")
-    with store.transaction() as transaction:
-        transaction.add(PAYER_SKETCHES, sketches.daily_payer_sketches(past_orders(spark, data_dir)))
+    summarise_payers(store, past_orders(spark, data_dir))
     return sketches.rolling_payers(store.read(PAYER_SKETCHES))

@@ -16,13 +16,16 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(TOPIC_LOG.read(spark, data_dir))
 
 
-def live_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_orders(messages(spark, data_dir))
+def live_orders(spark: SparkSession, data_dir: str, *extra_members: str) -> DataFrame:
+    """The orders in the log."""
+    return log_orders(messages(spark, data_dir), *extra_members)
 
 
 def past_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders in the archive."""
     return archive_orders(RECHARGE_NOTICES.read(spark, data_dir))
 
 
 def scratch_store(spark: SparkSession, label: str) -> Store:
-    return Store(work_folder(spark, label))
+    """An empty store in the shared folder, for one run of a job."""
+    return Store(spark, work_folder(spark, label).path)

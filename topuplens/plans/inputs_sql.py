@@ -19,7 +19,8 @@ def _time(text: str) -> str:
         THEN try_strptime({text}, '%Y%m%d%H%M%S%g') END"""
 
 
-def _orders(fields: str, name: str) -> str:
+def orders(fields: str, name: str) -> str:
+    """Defines ``NAME_classified`` and the orders ``NAME`` over a relation of message fields."""
     return f"""
 {name}_values AS (
     SELECT *, bussiness_rst IS NOT DISTINCT FROM '0000' AS ok,
@@ -27,7 +28,7 @@ def _orders(fields: str, name: str) -> str:
         {_time("request_id[1:17]")} AS started_at,
         {_time("receive_notify_time")} AS notified_at
     FROM {fields}),
-{name}_verdicts AS (
+{name}_classified AS (
     SELECT *, CASE
         WHEN NOT is_object THEN 'malformed_json'
         WHEN service_name IS NULL THEN 'service_name_missing'
@@ -36,24 +37,24 @@ def _orders(fields: str, name: str) -> str:
             THEN 'request_id_too_short'
         WHEN ok AND fee IS NULL THEN 'money_invalid'
         WHEN ok AND (started_at IS NULL OR notified_at IS NULL) THEN 'time_invalid'
-        ELSE 'order' END AS verdict
+        ELSE 'order' END AS category
     FROM {name}_values),
 {name} AS (
     SELECT *, request_id[1:8] AS day, request_id[9:10] AS hour, request_id[11:12] AS minute,
         ok::INT AS success,
         if(ok, fee, 0)::DECIMAL(18,2) AS money,
         if(ok, epoch_ms(notified_at) - epoch_ms(started_at), 0) AS times_ms
-    FROM {name}_verdicts WHERE verdict = 'order')"""
+    FROM {name}_classified WHERE category = 'order')"""
 
 
-# Defines `log`, `objects`, `parsed`, `live_verdicts` and the orders `live`.
-LIVE = f"""
-log AS (SELECT *, {utc("broker_time")} AS arrived_at, msg_key AS payer FROM topic_log),
-objects AS (
+def parsed(records: str, name: str) -> str:
+    """Defines ``NAME``: a relation of records with the fields of their messages."""
+    return f"""
+{name}_objects AS (
     SELECT *, CASE WHEN json_valid(msg_value)
         THEN CASE WHEN json_type(msg_value) = 'OBJECT' THEN msg_value END END AS body
-    FROM log),
-parsed AS (
+    FROM {records}),
+{name} AS (
     SELECT *, body IS NOT NULL AS is_object,
         body ->> '$.serviceName' AS service_name,
         body ->> '$.bussinessRst' AS bussiness_rst,
@@ -61,8 +62,14 @@ parsed AS (
         body ->> '$.provinceCode' AS province_code,
         body ->> '$.chargefee' AS chargefee,
         body ->> '$.receiveNotifyTime' AS receive_notify_time
-    FROM objects),
-{_orders("parsed", "live")}"""
+    FROM {name}_objects)"""
+
+
+# Defines `log`, `parsed`, `live_classified` and the orders `live`.
+LIVE = f"""
+log AS (SELECT *, {utc("broker_time")} AS arrived_at, msg_key AS payer FROM topic_log),
+{parsed("log", "parsed")},
+{orders("parsed", "live")}"""
 
 # Defines the orders `past`.
 PAST = f"""
@@ -70,7 +77,7 @@ archive AS (
     SELECT *, {utc("logged_at")} AS arrived_at, true AS is_object,
         'reChargeNotifyReq' AS service_name
     FROM recharge_notices),
-{_orders("archive", "past")}"""
+{orders("archive", "past")}"""
 
 # Defines the orders `every_order` of both, with `is_new` true for the log's.
 BOTH = f"""{LIVE}, {PAST},

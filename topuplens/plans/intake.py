@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topuplens.operators import notices, quality
+from topuplens.operators import notices, quality, repairs
 from topuplens.operators.kpi import CUBE_KEYS
 from topuplens.plans.inputs import live_orders, messages, past_orders, scratch_store
 from topuplens.sources.tables import LANDED_VALUES, PROVINCES, TOPIC_LOG
 from topuplens.streaming.kpi_job import QUARANTINE
 
+_ORDER_COLUMNS = ("request_id", *CUBE_KEYS, "success", "money", "times_ms")
+
 
 def notice_field_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log record's six fields as text; all null where the message is no JSON object."""
@@ -19,23 +21,27 @@ def notice_field_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recharge_order_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's recharge orders, with calendar keys, province, success flag, money and duration."""
-    return live_orders(spark, data_dir).select(
-        *notices.POSITION, "request_id", *CUBE_KEYS, "success", "money", "times_ms"
-    )
+    return live_orders(spark, data_dir).select(*notices.POSITION, *_ORDER_COLUMNS)
 
 
 def rejected_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each record that can't be counted, with its position, raw text and reason."""
     store = scratch_store(spark, "quarantine")
     with store.transaction() as transaction:
-        judged = notices.judge_records(messages(spark, data_dir))
-        transaction.add(QUARANTINE, notices.rejected(judged))
+        classified = notices.classify_records(messages(spark, data_dir))
+        transaction.add(QUARANTINE, notices.rejected(classified))
     return store.read(QUARANTINE)
 
 
+def rejected_record_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that mechanical repairs would recover from the quarantine."""
+    recovered = repairs.repaired_orders(rejected_record_quarantine(spark, data_dir))
+    return recovered.select(*notices.POSITION, "reason", *_ORDER_COLUMNS)
+
+
 def intake_quality_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for all records per topic and hour: counted, of another service, or rejected."""
-    return quality.intake_by_hour(notices.judge_records(messages(spark, data_dir)))
+    return quality.intake_by_hour(notices.classify_records(messages(spark, data_dir)))
 
 
 def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +54,11 @@ def unknown_province_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unlisted_codes(past_orders(spark, data_dir), PROVINCES.read(spark, data_dir))
 
 
+def province_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's padded or zero-stripped province codes, with the listed code that each meant."""
+    return repairs.code_suggestions(live_orders(spark, data_dir), PROVINCES.read(spark, data_dir))
+
+
 def repeated_request_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests notified more than once, and the money that the counters hold too often."""
     return quality.repeated_requests(live_orders(spark, data_dir))

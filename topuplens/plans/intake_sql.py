@@ -1,6 +1,6 @@
 """The results of :mod:`topuplens.plans.intake` in DuckDB's SQL."""
 
-from topuplens.plans.inputs_sql import LIVE, MONEY, PAST, SUCCESS, TOTAL
+from topuplens.plans.inputs_sql import LIVE, MONEY, PAST, SUCCESS, TOTAL, orders, parsed
 
 NOTICE_FIELD_PARSE = f"""WITH {LIVE}
 SELECT topic, partition_id, msg_offset, is_object, service_name, bussiness_rst, request_id,
@@ -13,20 +13,38 @@ SELECT topic, partition_id, msg_offset, request_id, day, hour, minute, province_
 FROM live"""
 
 REJECTED_RECORD_QUARANTINE = f"""WITH {LIVE}
-SELECT topic, partition_id, msg_offset, verdict AS reason, msg_value
-FROM live_verdicts WHERE verdict NOT IN ('order', 'other_service')"""
+SELECT topic, partition_id, msg_offset, category AS reason, msg_value
+FROM live_classified WHERE category NOT IN ('order', 'other_service')"""
+
+REJECTED_RECORD_REPAIR = rf"""WITH {LIVE},
+unwrapped AS (
+    SELECT topic, partition_id, msg_offset, category AS reason,
+        regexp_replace(msg_value, '^[^{{\["]+[{{]', '{{') AS msg_value
+    FROM live_classified WHERE category NOT IN ('order', 'other_service')),
+{parsed("unwrapped", "reread")},
+mended AS (
+    SELECT * REPLACE (
+        regexp_replace(chargefee, '^[¥￥]|元$', '', 'g') AS chargefee,
+        if(regexp_full_match(receive_notify_time, '\d{{14}}|\d{{4}}-\d\d-\d\d[ T]\d\d:\d\d:\d\d'),
+            translate(receive_notify_time, '- T:', '') || '000', receive_notify_time
+        ) AS receive_notify_time)
+    FROM reread),
+{orders("mended", "recovered")}
+SELECT topic, partition_id, msg_offset, reason, request_id, day, hour, minute, province_code,
+    success, money, times_ms
+FROM recovered"""
 
 INTAKE_QUALITY_BY_HOUR = f"""WITH {LIVE}
 SELECT topic, date_trunc('hour', arrived_at) AS arrival_hour, count(*) AS records,
-    count(*) FILTER (verdict = 'order') AS orders,
-    count(*) FILTER (verdict = 'other_service') AS other_service,
-    count(*) FILTER (verdict = 'malformed_json') AS malformed_json,
-    count(*) FILTER (verdict = 'service_name_missing') AS service_name_missing,
-    count(*) FILTER (verdict = 'request_id_too_short') AS request_id_too_short,
-    count(*) FILTER (verdict = 'money_invalid') AS money_invalid,
-    count(*) FILTER (verdict = 'time_invalid') AS time_invalid,
-    count(*) FILTER (verdict NOT IN ('order', 'other_service')) / count(*) AS reject_rate
-FROM live_verdicts GROUP BY 1, 2"""
+    count(*) FILTER (category = 'order') AS orders,
+    count(*) FILTER (category = 'other_service') AS other_service,
+    count(*) FILTER (category = 'malformed_json') AS malformed_json,
+    count(*) FILTER (category = 'service_name_missing') AS service_name_missing,
+    count(*) FILTER (category = 'request_id_too_short') AS request_id_too_short,
+    count(*) FILTER (category = 'money_invalid') AS money_invalid,
+    count(*) FILTER (category = 'time_invalid') AS time_invalid,
+    count(*) FILTER (category NOT IN ('order', 'other_service')) / count(*) AS reject_rate
+FROM live_classified GROUP BY 1, 2"""
 
 JSON_FIELD_DRIFT = f"""WITH {LIVE},
 members AS (
@@ -47,6 +65,15 @@ SELECT province_code, {TOTAL}, {SUCCESS}, {MONEY}, min(arrived_at) AS first_seen
     max(arrived_at) AS last_seen, count(*) / (SELECT count(*) FROM past) AS share
 FROM past ANTI JOIN provinces USING (province_code) GROUP BY 1"""
 
+PROVINCE_CODE_REPAIR = f"""WITH {LIVE},
+unlisted AS (
+    SELECT province_code, {TOTAL}, {SUCCESS}, {MONEY}
+    FROM live ANTI JOIN provinces USING (province_code) GROUP BY 1)
+SELECT u.province_code, p.province_code AS listed_code, province_name, total, success, money
+FROM unlisted u JOIN provinces p
+    ON ltrim(trim(u.province_code, ' '), '0') = ltrim(trim(p.province_code, ' '), '0')
+QUALIFY count(*) OVER (PARTITION BY u.province_code) = 1"""
+
 REPEATED_REQUEST_OVERCOUNT = f"""WITH {LIVE}
 SELECT request_id, count(*) AS notices, sum(success)::BIGINT AS successes,
     count(DISTINCT success) = 2 AS conflicting,

@@ -12,7 +12,7 @@ from topuplens.sources.tables import PROVINCES
 
 def kpi_day_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's orders, successes, money, success rate and mean duration for each day."""
-    return kpi.day_overview(live_orders(spark, data_dir))
+    return kpi.overview(live_orders(spark, data_dir), "day")
 
 
 def kpi_hour_success(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +30,11 @@ def kpi_province_success(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.province_success(live_orders(spark, data_dir), PROVINCES.read(spark, data_dir))
 
 
+def kpi_channel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily overview for each sales channel that the messages name."""
+    return kpi.overview(live_orders(spark, data_dir, "channel"), "day", "channel")
+
+
 def kpi_all_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's day, hour, minute and province sums in one report, from one pass."""
     return kpi.all_grains(past_orders(spark, data_dir))

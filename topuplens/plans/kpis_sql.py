@@ -27,6 +27,9 @@ KPI_PROVINCE_SUCCESS = f"""WITH {LIVE}
 SELECT day, province_code, {NAME}, {TOTAL}, {SUCCESS}, {RATE}
 FROM live LEFT JOIN provinces USING (province_code) GROUP BY 1, 2, 3"""
 
+KPI_CHANNEL_OVERVIEW = f"""WITH {LIVE}
+SELECT day, body ->> '$.channel' AS channel, {_SUMS}, {RATE}, {AVG_MS} FROM live GROUP BY 1, 2"""
+
 KPI_ALL_GRAINS = f"""WITH {PAST}
 SELECT 'minute' AS grain, day, hour, minute, NULL::VARCHAR AS province_code, {_SUMS}
 FROM past GROUP BY day, hour, minute

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topuplens.models import (
     anomalies,
@@ -41,7 +42,7 @@ def recharge_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
         transaction.replace(failure_risk.RISK_MODEL, model)
     stored = store.read(failure_risk.RISK_MODEL)
     scored = failure_risk.score_failure_risk(live_orders(spark, data_dir), stored)
-    return scored.selectExpr(*POSITION, "1 - success AS failed", "failure_probability")
+    return scored.select(*POSITION, (1 - F.col("success")).alias("failed"), "failure_probability")
 
 
 def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topuplens.jobs.offset_commits import apply_commits
-from topuplens.operators import coverage, offsets
+from topuplens.operators import capacity, coverage, offsets
 from topuplens.plans.inputs import live_orders, scratch_store
 from topuplens.sources.logs import BATCH_SECONDS, RECORDS_PER_SECOND_AND_PARTITION
 from topuplens.sources.tables import BATCH_RANGES, OFFSET_HASHES, STORED_OFFSETS, TOPIC_LOG
 from topuplens.streaming.consumer import OFFSET_ROWS
+from topuplens.streaming.kpi_job import KPI_GROUP
 from topuplens.streaming.landing_job import LANDING_GROUP
 
 
@@ -20,7 +22,7 @@ def batch_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's volume, peak rate, offset holes and hottest key."""
-    return offsets.partition_load(TOPIC_LOG.read(spark, data_dir))
+    return capacity.partition_load(TOPIC_LOG.read(spark, data_dir))
 
 
 def resume_offsets_from_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +34,32 @@ def resume_offsets_from_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each group is behind on each partition, in offsets, records and time."""
-    return offsets.group_lag(STORED_OFFSETS.read(spark, data_dir), TOPIC_LOG.read(spark, data_dir))
+    return capacity.group_lag(STORED_OFFSETS.read(spark, data_dir), TOPIC_LOG.read(spark, data_dir))
+
+
+def consumer_starting_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the main job and the landing job would begin in each partition, and what they lost."""
+    log = TOPIC_LOG.read(spark, data_dir)
+    main = offsets.hash_positions(OFFSET_HASHES.read(spark, data_dir), KPI_GROUP)
+    landing = offsets.group_positions(STORED_OFFSETS.read(spark, data_dir), LANDING_GROUP)
+
+    def points(group: str, positions: DataFrame) -> DataFrame:
+        return offsets.starting_points(log, positions).select(F.lit(group).alias("group_id"), "*")
+
+    return points(KPI_GROUP, main).unionByName(points(LANDING_GROUP, landing))
+
+
+def log_retention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each partition all groups have read, and which group holds the rest back."""
+    return capacity.retention_plan(
+        STORED_OFFSETS.read(spark, data_dir), TOPIC_LOG.read(spark, data_dir)
+    )
+
+
+def day_replay_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offsets of each partition to read again to recount one day, late orders included."""
+    ranges = offsets.offset_ranges(live_orders(spark, data_dir), "day")
+    return ranges.withColumnRenamed("records", "orders")
 
 
 def catch_up_batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +76,8 @@ def offset_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_double_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far replays and skips would push the daily counters of each group."""
-    return coverage.replay_effects(live_orders(spark, data_dir), BATCH_RANGES.read(spark, data_dir))
+    log, ranges = TOPIC_LOG.read(spark, data_dir), BATCH_RANGES.read(spark, data_dir)
+    return coverage.replay_effects(live_orders(spark, data_dir), log, ranges)
 
 
 def offset_commit_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,36 @@ SELECT group_id, topic, partition_id, next_offset, max(msg_offset) + 1 AS end_of
     min({utc("broker_time")}) FILTER (msg_offset >= next_offset) AS oldest_unread
 FROM stored_offsets LEFT JOIN topic_log USING (topic, partition_id) GROUP BY 1, 2, 3, 4"""
 
+CONSUMER_STARTING_OFFSETS = f"""WITH {_HELD},
+stored AS (
+    SELECT 'raw-loader' AS group_id, held.*, next_offset AS stored_offset
+    FROM held LEFT JOIN (SELECT * FROM stored_offsets WHERE group_id = 'raw-loader')
+        USING (topic, partition_id)
+    UNION ALL
+    SELECT 'kpi-main', held.*, TRY_CAST(field_value AS BIGINT)
+    FROM held LEFT JOIN offset_hashes
+        ON hash_key = topic || '-kpi-main' AND field_name = partition_id::VARCHAR
+        AND regexp_full_match(field_value, '[0-9]{{1,18}}'))
+SELECT group_id, topic, partition_id, stored_offset,
+    if(stored_offset > lowest, stored_offset, lowest) AS begin_offset, highest + 1 AS end_offset,
+    if(begin_offset < end_offset, end_offset - begin_offset, 0) AS backlog_offsets,
+    if(stored_offset < lowest, lowest - stored_offset, 0) AS expired_offsets
+FROM stored"""
+
+LOG_RETENTION_PLAN = f"""
+WITH slowest AS (
+    SELECT DISTINCT ON (topic, partition_id) * FROM stored_offsets ORDER BY next_offset, group_id)
+SELECT topic, partition_id, group_id AS slowest_group, next_offset AS keep_from,
+    count(*) AS records, {VALUE_BYTES},
+    count(*) FILTER (msg_offset < next_offset) AS droppable_records,
+    coalesce(sum(strlen(msg_value)) FILTER (msg_offset < next_offset), 0)::BIGINT AS droppable_bytes
+FROM topic_log LEFT JOIN slowest USING (topic, partition_id) GROUP BY 1, 2, 3, 4"""
+
+DAY_REPLAY_RANGES = f"""WITH {LIVE}
+SELECT day, topic, partition_id, min(msg_offset) AS from_offset,
+    max(msg_offset) + 1 AS until_offset, count(*) AS orders
+FROM live GROUP BY 1, 2, 3"""
+
 CATCH_UP_BATCH_PLAN = f"""WITH {_HELD},
 backlog AS (
     SELECT topic, partition_id, greatest(lowest, coalesce(next_offset, lowest)) AS origin, highest

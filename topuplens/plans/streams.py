@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topuplens.functions.numbers import MONEY_SUM
-from topuplens.operators.counters import grain_sums
+from topuplens.jobs.compaction import compact
+from topuplens.operators.counters import grain_sums, read_kpis
+from topuplens.operators.offsets import PARTITION, hash_field
 from topuplens.plans.inputs import scratch_store
 from topuplens.sinks.store import Store
-from topuplens.sources.logs import FileLog, MeteredLog
+from topuplens.sources.logs import FileLog, LogSource, MeteredLog
 from topuplens.sources.tables import (
     COUNTER_STORE,
     LANDED_VALUES,
@@ -24,6 +27,7 @@ from topuplens.streaming import (
     boards,
     confirmations,
     consumer,
+    deduplication,
     drills,
     kpi_job,
     landing_job,
@@ -33,20 +37,33 @@ from topuplens.workspace import work_folder
 
 # One batch before a drill's crash, the one that crashes, and one after.
 _DRILL_BATCHES = 3
-# Intake that doubles from one slice gets through these in four batches, if it keeps the pace.
-_ADAPTIVE_SLICES = 15
-_ADAPTIVE_BATCH_SECONDS = 10
+# Intake that doubles from one slice gets through these in three batches, if it keeps the pace.
+_ADAPTIVE_SLICES = 7
+_ADAPTIVE_BATCH_SECONDS = 30
 
 
-def _count_log(spark: SparkSession, data_dir: str, store: Store) -> None:
-    source, provinces = FileLog(TOPIC_LOG.path(data_dir)), PROVINCES.read(spark, data_dir)
+def _count(spark: SparkSession, data_dir: str, source: LogSource, store: Store) -> None:
+    provinces = PROVINCES.read(spark, data_dir)
     kpi_job.start_kpi_job(source, store, provinces, interval_seconds=0).drain()
 
 
+def _in_slices(spark: SparkSession, data_dir: str, slices: int, **options: float) -> MeteredLog:
+    folder = work_folder(spark, "intake").path
+    return MeteredLog(TOPIC_LOG.read(spark, data_dir), folder, slices=slices, **options)
+
+
+def _in_several_batches(spark: SparkSession, data_dir: str) -> LogSource:
+    """The log's own files if there are enough of them, which saves cutting a copy into slices."""
+    files = len(TOPIC_LOG.read(spark, data_dir).inputFiles())
+    if files < _DRILL_BATCHES:
+        return _in_slices(spark, data_dir, _DRILL_BATCHES)
+    return FileLog(TOPIC_LOG.path(data_dir), files_per_batch=files // _DRILL_BATCHES)
+
+
 def recharge_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job on an empty store: running counters in the layout that dashboards read."""
     store = scratch_store(spark, "kpi")
-    _count_log(spark, data_dir, store)
+    _count(spark, data_dir, FileLog(TOPIC_LOG.path(data_dir)), store)
     return store.read(kpi_job.COUNTERS)
 
 
@@ -56,44 +73,37 @@ def recharge_kpi_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     kpi_job.import_kpi_state(
         store, COUNTER_STORE.read(spark, data_dir), OFFSET_HASHES.read(spark, data_dir)
     )
-    _count_log(spark, data_dir, store)
-
-    partitions = (
-        TOPIC_LOG.read(spark, data_dir)
-        .select("topic", "partition_id")
-        .distinct()
-        .selectExpr(
-            f"concat(topic, '-{kpi_job.KPI_GROUP}') AS hash_key",
-            "string(partition_id) AS field_name",
-        )
-    )
+    _count(spark, data_dir, FileLog(TOPIC_LOG.path(data_dir)), store)
+
+    partitions = TOPIC_LOG.read(spark, data_dir).select(*PARTITION).distinct()
+    own_fields = partitions.select(*hash_field(kpi_job.KPI_GROUP))
     final = store.snapshot()
-    offsets = final.read(consumer.OFFSET_ENTRIES).join(partitions, ["hash_key", "field_name"])
+    offsets = final.read(consumer.OFFSET_ENTRIES).join(own_fields, own_fields.columns)
     return final.read(kpi_job.COUNTERS).union(
-        offsets.selectExpr("hash_key", "field_name", f"CAST(next_offset AS {MONEY_SUM})")
+        offsets.select(*own_fields.columns, F.col("field_value").try_cast(MONEY_SUM))
     )
 
 
 def recharge_kpi_crash_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash and restart the main job twice, then sum each grain of its counters per day."""
     store = scratch_store(spark, "kpi-drill")
-    log = TOPIC_LOG.read(spark, data_dir)
-    source = MeteredLog(log, store.root / "intake", slices=_DRILL_BATCHES)
-    drills.kpi_drill(source, store, PROVINCES.read(spark, data_dir))
+    drills.kpi_drill(_in_several_batches(spark, data_dir), store, PROVINCES.read(spark, data_dir))
     return grain_sums(store.read(kpi_job.COUNTERS))
 
 
+def compacted_store_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the log in several batches, compact the store, and read it as a dashboard would."""
+    store = scratch_store(spark, "kpi-compacted")
+    _count(spark, data_dir, _in_several_batches(spark, data_dir), store)
+    compact(store)
+    return read_kpis(kpi_job.counter_entries(store))
+
+
 def stream_batch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranges, rows, processing time and backlog of the main job's batches as its intake adapts."""
     store = scratch_store(spark, "kpi-health")
-    source = MeteredLog(
-        TOPIC_LOG.read(spark, data_dir),
-        store.root / "intake",
-        slices=_ADAPTIVE_SLICES,
-        target_seconds=_ADAPTIVE_BATCH_SECONDS,
-    )
-    provinces = PROVINCES.read(spark, data_dir)
-    kpi_job.start_kpi_job(source, store, provinces, interval_seconds=0).drain()
+    source = _in_slices(spark, data_dir, _ADAPTIVE_SLICES, target_seconds=_ADAPTIVE_BATCH_SECONDS)
+    _count(spark, data_dir, source, store)
     return consumer.batch_health(store)
 
 
@@ -113,8 +123,7 @@ def raw_value_landing_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, "landing-drill")
     landing_job.import_landing_state(store, STORED_OFFSETS.read(spark, data_dir))
     before = store.snapshot()
-    log = TOPIC_LOG.read(spark, data_dir)
-    drills.landing_drill(MeteredLog(log, store.root / "intake", slices=_DRILL_BATCHES), store)
+    drills.landing_drill(_in_slices(spark, data_dir, _DRILL_BATCHES), store)
     return landing_job.landing_report(before, store.snapshot())
 
 
@@ -130,8 +139,8 @@ def stream_deduplicated_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live hourly KPIs in which a message that was delivered again counts once."""
     store = scratch_store(spark, "deduplicated")
     records = TOPIC_LOG.stream(spark, data_dir)
-    boards.start_deduplicated_kpi(records, store, interval_seconds=0).drain()
-    return store.read(boards.DISTINCT_HOURS)
+    deduplication.start_deduplicated_kpi(records, store, interval_seconds=0).drain()
+    return store.read(deduplication.DISTINCT_HOURS)
 
 
 def stream_success_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,6 +177,6 @@ def stream_unconfirmed_payments(spark: SparkSession, data_dir: str) -> DataFrame
 
 def service_log_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the log into a stored log per service and date, and count what each holds."""
-    folder = work_folder(spark, "service-logs")
+    folder = work_folder(spark, "service-logs").path
     service_split.start_service_split(TOPIC_LOG.stream(spark, data_dir), folder).awaitTermination()
-    return service_split.split_sizes(folder)
+    return service_split.split_sizes(spark, folder)

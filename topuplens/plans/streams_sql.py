@@ -12,13 +12,18 @@ from topuplens.plans.inputs_sql import (
     numeric,
     utc,
 )
+from topuplens.plans.stored_sql import STORE_KPI_READ
 
-_NAMED = f"""{LIVE},
-named AS (
-    SELECT * EXCLUDE (province_name), {NAME} FROM live LEFT JOIN provinces USING (province_code))"""
 
+def named(orders: str) -> str:
+    """Defines ``named``: the orders with their province's name."""
+    return f"""named AS (
+    SELECT * EXCLUDE (province_name), {NAME}
+    FROM {orders} LEFT JOIN provinces USING (province_code))"""
 
-def _increments(orders: str) -> str:
+
+def increments(orders: str) -> str:
+    """Defines ``increments``: what each named order adds to each counter."""
     return f"""increments(store_key, field_name, amount) AS (
     SELECT 'kpi:' || day, 'total', 1::DECIMAL(28,2) FROM {orders}
     UNION ALL SELECT 'kpi:' || day, 'success', success FROM {orders}
@@ -33,7 +38,9 @@ def _increments(orders: str) -> str:
     UNION ALL SELECT 'kpi:' || day || ':success:z', province_name, success FROM {orders})"""
 
 
-RECHARGE_KPI_STREAM = f"""WITH {_NAMED}, {_increments("named")}
+_NAMED = f"{LIVE}, {named('live')}"
+
+RECHARGE_KPI_STREAM = f"""WITH {_NAMED}, {increments("named")}
 SELECT store_key, field_name, sum(amount)::DECIMAL(28,2) AS amount FROM increments GROUP BY 1, 2"""
 
 RECHARGE_KPI_RESUME = f"""WITH {_NAMED},
@@ -47,7 +54,7 @@ resume AS (
 unread AS (
     SELECT * FROM named JOIN resume USING (topic, partition_id)
     WHERE stored IS NULL OR msg_offset >= stored),
-{_increments("unread")}
+{increments("unread")}
 SELECT store_key, field_name, sum(amount)::DECIMAL(28,2) AS amount
 FROM (SELECT * FROM increments
       UNION ALL SELECT store_key, field_name, coalesce({numeric("field_value")}, 0)
@@ -63,6 +70,12 @@ SELECT *, total AS hour_total, total AS province_total, success AS minute_succes
     money AS minute_money
 FROM days"""
 
+COMPACTED_STORE_KPIS = f"""
+WITH counter_store AS (
+    SELECT store_key, field_name, regexp_replace(amount::VARCHAR, '[.]00$', '') AS field_value
+    FROM ({RECHARGE_KPI_STREAM}))
+SELECT * FROM ({STORE_KPI_READ})"""
+
 _UNREAD = """own AS (SELECT * FROM stored_offsets WHERE group_id = 'raw-loader'),
 unread AS (
     SELECT * FROM topic_log LEFT JOIN own USING (topic, partition_id)

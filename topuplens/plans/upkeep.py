@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topuplens.jobs import backfill, restatement
-from topuplens.plans.inputs import scratch_store
+from topuplens.operators import counters
+from topuplens.plans.inputs import past_orders, scratch_store
 from topuplens.sources.tables import PROVINCES, RECHARGE_NOTICES, TOPIC_LOG
 from topuplens.streaming import order_status
+from topuplens.streaming.kpi_job import KPI_PREFIX
 
 
 def recharge_kpi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +20,13 @@ def recharge_kpi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(backfill.KPI_HISTORY)
 
 
+def kpi_counter_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's counters as key-value entries, to load into a server that has lost them."""
+    orders, provinces = past_orders(spark, data_dir), PROVINCES.read(spark, data_dir)
+    increments = counters.counter_increments(orders, provinces, KPI_PREFIX)
+    return counters.to_entries(counters.sum_counters(increments))
+
+
 def late_order_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's daily totals, then merge the log's orders into the days they started."""
     store = scratch_store(spark, "restatement")

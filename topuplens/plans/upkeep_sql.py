@@ -1,11 +1,17 @@
 """The results of :mod:`topuplens.plans.upkeep` in DuckDB's SQL."""
 
 from topuplens.plans.inputs_sql import BOTH, MONEY, NAME, PAST, SUCCESS, TIMES, TOTAL
+from topuplens.plans.streams_sql import increments, named
 
 RECHARGE_KPI_BACKFILL = f"""WITH {PAST}
 SELECT day, hour, minute, province_code, {NAME}, {TOTAL}, {SUCCESS}, {MONEY}, {TIMES}
 FROM past LEFT JOIN provinces USING (province_code) GROUP BY 1, 2, 3, 4, 5"""
 
+KPI_COUNTER_REBUILD = f"""WITH {PAST}, {named("past")}, {increments("named")}
+SELECT store_key, field_name,
+    regexp_replace(sum(amount)::DECIMAL(28,2)::VARCHAR, '[.]00$', '') AS field_value
+FROM increments GROUP BY 1, 2"""
+
 LATE_ORDER_RESTATEMENT = f"""WITH {BOTH}
 SELECT day, province_code, {TOTAL}, {SUCCESS}, {MONEY}, {TIMES}, count(*) FILTER (is_new) AS added,
     CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated'

@@ -1 +1 @@
-"""Where results go: Parquet tables that commit together, and the dashboards' key-value server."""
+"""Where results go: Parquet tables that commit together, a key-value server, a SQL database."""

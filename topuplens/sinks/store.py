@@ -1,74 +1,83 @@
-"""Parquet tables whose changes become visible together, and once per batch.
+"""Parquet tables whose changes become visible together.
 
 A job's outputs and its offsets must move together, which plain Parquet folders don't offer. Every
 write therefore goes to a new folder, and one small commit file, written last, lists the folders
 that make up each table::
 
     ROOT/commits/0000000007.json
-    ROOT/TABLE/WRITE_ID/date=20240227/*.parquet
+    ROOT/TABLE/write-ID/date=20240227/*.parquet
 
-Nothing is overwritten or deleted, so an attempt that crashed is simply never listed. A store has
-one writer at a time and any number of readers.
+Nothing is overwritten, so an attempt that crashed is simply never listed. A store has one writing
+application at a time and any number of readers.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
+import math
+import threading
+import time
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topuplens.functions.times import utc_date
-from topuplens.workspace import Location
+from topuplens.functions.times import HOUR, day_text, utc_date
+from topuplens.workspace import Location, OwnFolder
 
 UNDATED = "undated"
-# Folders below this size are folded together as batches pile up. Larger ones wait for `compact`.
+# Folders below this size are merged as batches pile up. Larger ones wait for `compact`.
 SMALL_FOLDER_BYTES = 128 * 1024**2
 
+_PLAUSIBLE_DAY = r"^(19|20)[0-9]{2}(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])\z"
 
-def day_folder(day: str) -> str:
-    """The folder for a ``yyyyMMdd`` text. Junk shares one, so it can't multiply folders."""
-    date = r"^(19|20)[0-9]{2}(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])\z"
-    return f"if({day} RLIKE r'{date}', {day}, '{UNDATED}')"
 
+def by_day(text: str) -> Callable[[], Column]:
+    """Date a table's rows by the ``yyyyMMdd`` that a text column begins with."""
+    return lambda: F.substring(text, 1, 8)
 
-def time_folder(timestamp: str) -> str:
-    """The folder for the UTC date of a timestamp."""
-    return day_folder(f"replace(string({utc_date(timestamp)}), '-', '')")
+
+def by_time(timestamp: str) -> Callable[[], Column]:
+    """Date a table's rows by the UTC date of a timestamp column."""
+    return lambda: day_text(utc_date(timestamp))
 
 
 @dataclass(frozen=True)
 class Table:
     """A table in a store.
 
-    ``date`` is the SQL expression that puts a row in a daily folder; without it, rows are written
-    as they come, with no shuffle. ``combine`` merges rows of the same key and makes adding to the
-    table an upsert. It must not depend on the order of rows or on how they were batched, and a key
-    must stay within one date. A date's small folders are folded once it has ``fold_at`` of them.
+    ``date`` gives the ``yyyyMMdd`` of a row's daily folder; without it, rows are written as they
+    come, with no shuffle. ``combine`` merges rows of the same key and makes adding to the table an
+    upsert. It must not depend on the order of rows or on how they were batched, and a key must stay
+    within one date. A date's small folders are rewritten as one when it has ``merge_at`` of them.
     """
 
     name: str
     schema: str
-    date: str | None = None
+    date: Callable[[], Column] | None = None
     combine: Callable[[DataFrame], DataFrame] | None = None
-    fold_at: int = 16
+    merge_at: int = 16
+
+    def folder_date(self) -> Column:
+        """A row's daily folder. Days that are junk share one, so they can't multiply folders."""
+        day = self.date()
+        return F.when(day.rlike(_PLAUSIBLE_DAY), day).otherwise(UNDATED)
 
     def dates_of(self, rows: DataFrame) -> set[str]:
         """The daily folders that ``rows`` belong to. The calendar bounds their number."""
-        return {date for (date,) in rows.selectExpr(self.date).distinct().collect()}
+        return {date for (date,) in rows.select(self.folder_date()).distinct().collect()}
 
 
 class Folder(NamedTuple):
     """The files that one write added to one date of a table."""
 
+    write: str
     date: str
-    path: str
     size: int
 
 
@@ -94,12 +103,14 @@ class Portion:
         return self._scan(single).unionByName(self.table.combine(self._scan(layered)))
 
     def _scan(self, folders: list[Folder]) -> DataFrame:
-        spark = self.root.spark
-        if not folders:
-            no_rows = f"CAST(array() AS array<struct<{self.table.schema}>>)"
-            return spark.sql(f"SELECT inline({no_rows}) LIMIT 0")
-        paths = [(self.root / folder.path).path for folder in folders]
-        return spark.read.schema(self.table.schema).parquet(*paths)
+        base = (self.root / self.table.name).path
+        paths = [
+            f"{base}/{folder.write}" + (f"/date={folder.date}" if self.table.date else "")
+            for folder in folders
+        ]
+        rows = self.root.spark.read.schema(self.table.schema).parquet(*paths)
+        # The limit lets Catalyst remove the joins and unions that an empty table takes part in.
+        return rows if paths else rows.limit(0)
 
 
 @dataclass
@@ -120,9 +131,12 @@ class Snapshot:
         return self.portion(table, dates).read()
 
 
+@dataclass
 class Transaction(Snapshot):
     """The next commit in the making. It reads its own writes."""
 
+    writes: list[OwnFolder] = field(default_factory=list)
+
     def add(self, table: Table, rows: DataFrame) -> Portion:
         """Append rows, or upsert them if the table combines. Returns what was written.
 
@@ -130,56 +144,66 @@ class Transaction(Snapshot):
         are combined with the new rows when they are read.
         """
         written = self._write(table, table.combine(rows) if table.combine else rows)
-        self._fold(table, written.dates, table.fold_at, SMALL_FOLDER_BYTES)
+        self._merge(table, written.dates, table.merge_at, SMALL_FOLDER_BYTES)
         return written
 
     def replace(self, table: Table, rows: DataFrame, dates: Collection[str] | None = None) -> None:
         """Put ``rows`` in the place of the given daily folders, or of the whole table."""
-        self._drop(self.portion(table, dates))
+        self._unlist(self.portion(table, dates))
         self._write(table, rows)
 
     def compact(self, table: Table, dates: Collection[str] | None = None) -> None:
         """Rewrite every date that has several folders as one. The rows read the same."""
-        self._fold(table, dates, 2, float("inf"))
+        self._merge(table, dates, 2, math.inf)
 
-    def _fold(
+    def _merge(
         self, table: Table, dates: Collection[str] | None, at_least: int, below_bytes: float
     ) -> None:
         small = [f for f in self.portion(table, dates).folders if f.size < below_bytes]
         per_date = Counter(folder.date for folder in small)
         due = Portion(self.root, table, [f for f in small if per_date[f.date] >= at_least])
         if due.folders:
-            self._drop(due)
+            self._unlist(due)
             self._write(table, due.read() if table.date else due.read().hint("rebalance"))
 
-    def _drop(self, portion: Portion) -> None:
+    def _unlist(self, portion: Portion) -> None:
         name, dropped = portion.table.name, set(portion.folders)
         self.tables[name] = [f for f in self.tables.get(name, []) if f not in dropped]
 
     def _write(self, table: Table, rows: DataFrame) -> Portion:
-        path = f"{table.name}/{uuid.uuid4().hex}"
-        target = self.root / path
+        target = OwnFolder(self.root / table.name, "write")
+        self.writes.append(target)
         rows = rows.to(StructType.fromDDL(table.schema))
         if table.date:
             # Rebalancing gathers a date in few files, yet splits a hot date among many tasks.
-            dated = rows.selectExpr("*", f"{table.date} AS date").hint("rebalance", "date")
+            dated = rows.withColumn("date", table.folder_date()).hint("rebalance", "date")
             dated.write.partitionBy("date").parquet(target.path)
-            names = [name for name in target.names() if name.startswith("date=")]
-            paths = {name.removeprefix("date="): f"{path}/{name}" for name in names}
+            folders = [
+                Folder(target.name, name.removeprefix("date="), (target / name).size())
+                for name in target.names()
+                if name.startswith("date=")
+            ]
         else:
             rows.write.parquet(target.path)
-            paths = {UNDATED: path}
-        folders = [Folder(date, path, (self.root / path).size()) for date, path in paths.items()]
+            folders = [Folder(target.name, UNDATED, target.size())]
         self.tables[table.name] = self.tables.get(table.name, []) + folders
         return Portion(self.root, table, folders)
 
 
 class Store:
-    """The tables below one folder of a shared file system."""
+    """The tables below one folder of a shared file system.
 
-    def __init__(self, root: Location) -> None:
-        self.root = root
+    Folders that this object wrote are removed ``keep_seconds`` after its commits stop listing
+    them, so a reader has that long to finish with a snapshot. Those of other runs are never
+    removed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep_seconds: float = 6 * HOUR) -> None:
+        self.root = Location(spark, path)
+        self._keep_seconds = keep_seconds
         self._known_version = 0
+        self._one_writer = threading.Lock()
+        self._unlisted_since: dict[OwnFolder, float] = {}
 
     def snapshot(self) -> Snapshot:
         """The latest commit. Read several tables from one snapshot to see them agree."""
@@ -194,21 +218,34 @@ class Store:
         return Snapshot(self.root, version, tables, commit["batches"])
 
     def read(self, table: Table, dates: Collection[str] | None = None) -> DataFrame:
+        """The committed rows of a table, or of some of its daily folders."""
         return self.snapshot().read(table, dates)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit what the ``with`` block writes, or nothing if it raises."""
-        base = self.snapshot()
-        transaction = Transaction(self.root, base.version + 1, base.tables, base.batches)
-        yield transaction
-        self.commit(transaction)
+        with self._one_writer:
+            base = self.snapshot()
+            transaction = Transaction(self.root, base.version + 1, base.tables, base.batches)
+            yield transaction
+            self.commit(transaction)
+            self._remove_superseded(transaction)
 
     def commit(self, transaction: Transaction) -> None:
         """Publish a transaction. Raises ``FileExistsError`` if another writer came first."""
         commit = {"tables": transaction.tables, "batches": transaction.batches}
         self._commit_file(transaction.version).publish_text(json.dumps(commit))
 
+    def _remove_superseded(self, transaction: Transaction) -> None:
+        now = time.monotonic()
+        listed = {folder.write for folders in transaction.tables.values() for folder in folders}
+        self._unlisted_since.update(dict.fromkeys(transaction.writes, math.inf))
+        for write in [write for write in self._unlisted_since if write.name not in listed]:
+            self._unlisted_since[write] = since = min(self._unlisted_since[write], now)
+            if now - since >= self._keep_seconds:
+                write.remove()
+                del self._unlisted_since[write]
+
     def _commit_file(self, version: int) -> Location:
         return self.root / f"commits/{version:010d}.json"
 

@@ -1 +1 @@
-"""Where records come from: Parquet tables, streams of log files and Kafka topics."""
+"""Where data comes from: Parquet tables, streams of log files, Kafka topics, a key-value server."""

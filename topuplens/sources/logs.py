@@ -6,24 +6,28 @@ Every source yields the columns of ``TOPIC_LOG``, so the jobs run unchanged on a
 from __future__ import annotations
 
 import json
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topuplens.functions.columns import named
+from topuplens.functions.columns import quotient
 from topuplens.operators.offsets import PARTITION, backlog_ranges, unread, with_batch_no
 from topuplens.sources.tables import TOPIC_LOG, stream_files
-from topuplens.workspace import Location
+from topuplens.workspace import Location, OwnFolder
 
 BATCH_SECONDS = 2
 RECORDS_PER_SECOND_AND_PARTITION = 1000
 
 
 class LogSource(ABC):
+    """Delivers log records in micro-batches."""
+
+    # Whether a partition's lower offsets never come in a later batch than its higher ones.
+    in_offset_order = True
+
     @abstractmethod
     def open(self, positions: DataFrame) -> DataFrame:
         """Stream the records at or after ``positions``; all of a partition that has none."""
@@ -33,7 +37,8 @@ class LogSource(ABC):
 
     def with_backlog(self, ranges: DataFrame) -> DataFrame:
         """Add ``backlog_offsets`` and ``offset_limit`` to a batch's ranges; null if not known."""
-        return ranges.select("*", *named(backlog_offsets="bigint(NULL)", offset_limit="bigint(NULL)"))
+        unknown = F.lit(None).cast("bigint")
+        return ranges.withColumns({"backlog_offsets": unknown, "offset_limit": unknown})
 
 
 @dataclass
@@ -43,6 +48,8 @@ class FileLog(LogSource):
     path: str
     files_per_batch: int | None = None
 
+    in_offset_order = False
+
     def open(self, positions: DataFrame) -> DataFrame:
         spark = positions.sparkSession
         records = stream_files(spark, self.path, TOPIC_LOG.schema, self.files_per_batch)
@@ -89,15 +96,14 @@ class KafkaLog(LogSource):
 
     @staticmethod
     def as_log(kafka_rows: DataFrame) -> DataFrame:
+        """The connector's rows with the columns of ``TOPIC_LOG``."""
         return kafka_rows.select(
             "topic",
-            *named(
-                partition_id="bigint(partition)",
-                msg_offset="offset",
-                broker_time="timestamp",
-                msg_key="string(key)",
-                msg_value="string(value)",
-            ),
+            F.col("partition").cast("bigint").alias("partition_id"),
+            F.col("offset").alias("msg_offset"),
+            F.col("timestamp").alias("broker_time"),
+            F.col("key").cast("string").alias("msg_key"),
+            F.col("value").cast("string").alias("msg_value"),
         )
 
 
@@ -107,7 +113,8 @@ class MeteredLog(LogSource):
     Files can't be limited by offsets as a topic can. The unread records are therefore cut into
     slices once, below ``folder``, and slices are moved to the folder that the stream watches
     whenever a batch ends. A slice spans ``offsets_per_slice`` offsets of each partition, or else
-    an equal part of its backlog so that there are ``slices`` in all.
+    an equal part of its backlog so that there are ``slices`` in all. Records that reach the log
+    after the cut need a new ``folder`` and a new checkpoint.
 
     With ``target_seconds`` the intake adapts: a batch takes as many slices as should fit that time
     at the last batch's pace, but no more than twice as many as before.
@@ -116,7 +123,7 @@ class MeteredLog(LogSource):
     def __init__(
         self,
         log: DataFrame,
-        folder: Location,
+        folder: str,
         *,
         offsets_per_slice: int | None = None,
         slices: int | None = None,
@@ -125,16 +132,13 @@ class MeteredLog(LogSource):
         if bool(offsets_per_slice) == bool(slices) or (offsets_per_slice or slices) < 1:
             raise ValueError("give a positive offsets_per_slice or slices, not both")
         self._log = log
-        self._slice_width = (
-            f"{offsets_per_slice:d}L"
-            if offsets_per_slice
-            else f"(end_offset - begin_offset - 1) div {slices:d} + 1"
-        )
+        self._offsets_per_slice = offsets_per_slice
+        self._slices = slices
         self._target_seconds = target_seconds
-        self._intake = 1
-        self._folder = folder
-        self._cut = folder / "cut"
-        self._inbox = folder / "inbox"
+        self._slices_per_batch = 1
+        self._folder = Location(log.sparkSession, folder)
+        self._cut = self._folder / "cut"
+        self._inbox = self._folder / "inbox"
         self._waiting: list[str] = []
 
     def open(self, positions: DataFrame) -> DataFrame:
@@ -142,31 +146,37 @@ class MeteredLog(LogSource):
             self._cut_backlog(positions)
         names = [name for name in (self._cut / "slices").names() if name.startswith("batch_no=")]
         self._waiting = sorted(names, key=lambda name: int(name.partition("=")[2]))
-        if not self._inbox.exists():
+        if not self._inbox.names():
             self._admit()
         pattern = (self._inbox / "*").path
         return unread(stream_files(self._folder.spark, pattern, TOPIC_LOG.schema), positions)
 
     def after_batch(self, seconds: float) -> None:
         if self._target_seconds:
-            fitting = int(self._intake * self._target_seconds / max(seconds, 1e-3))
-            self._intake = max(1, min(fitting, 2 * self._intake))
+            fitting = int(self._slices_per_batch * self._target_seconds / max(seconds, 1e-3))
+            self._slices_per_batch = max(1, min(fitting, 2 * self._slices_per_batch))
         self._admit()
 
     def with_backlog(self, ranges: DataFrame) -> DataFrame:
         return ranges.join(self._read_backlog(self._cut), PARTITION, "left").select(
             *ranges.columns,
-            *named(
-                backlog_offsets="end_offset - until_offset",
-                offset_limit=f"batch_offsets * {self._intake}",
-            ),
+            (F.col("end_offset") - F.col("until_offset")).alias("backlog_offsets"),
+            (F.col("batch_offsets") * self._slices_per_batch).alias("offset_limit"),
         )
 
+    def _slice_width(self) -> Column:
+        if self._offsets_per_slice:
+            return F.lit(self._offsets_per_slice).cast("bigint")
+        return quotient(F.col("end_offset") - F.col("begin_offset") - 1, self._slices) + 1
+
     def _cut_backlog(self, positions: DataFrame) -> None:
-        attempt = self._folder / f"attempt-{uuid.uuid4().hex}"
-        backlog = backlog_ranges(self._log, positions).where("begin_offset < end_offset")
-        widths = backlog.select("*", *named(batch_offsets=self._slice_width))
-        widths.write.parquet((attempt / "backlog").path)
+        attempt = OwnFolder(self._folder, "attempt")
+        backlog = (
+            backlog_ranges(self._log, positions)
+            .where(F.col("begin_offset") < F.col("end_offset"))
+            .withColumn("batch_offsets", self._slice_width())
+        )
+        backlog.write.parquet((attempt / "backlog").path)
         sliced = with_batch_no(self._log, self._read_backlog(attempt))
         writer = sliced.select(*self._log.columns, "batch_no").write.partitionBy("batch_no")
         writer.parquet((attempt / "slices").path)
@@ -181,6 +191,6 @@ class MeteredLog(LogSource):
         return cut.spark.read.schema(schema).parquet((cut / "backlog").path)
 
     def _admit(self) -> None:
-        due, self._waiting = self._waiting[: self._intake], self._waiting[self._intake :]
-        for name in due:
+        for name in self._waiting[: self._slices_per_batch]:
             (self._cut / "slices" / name).move_to(self._inbox / name.replace("=", "-"))
+        del self._waiting[: self._slices_per_batch]

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables up to date.
 
-An order counts under its own day however late it comes, so no job has a watermark. Their state is
-kept in tables with daily folders rather than in executor memory, and a batch touches only the
-dates that its records belong to.
+An order counts under its own day however late it comes, so no job has a watermark. Running sums,
+windows and sessions are kept in tables with daily folders rather than in executor memory, and a
+batch touches only the dates that its records belong to.
 """

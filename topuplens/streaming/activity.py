@@ -7,30 +7,29 @@ from pyspark.sql import functions as F
 
 from topuplens.functions.numbers import MONEY_SUM
 from topuplens.functions.times import MINUTE
-from topuplens.operators.notices import ORDER, judge_records, log_orders, may_name_service
+from topuplens.operators.notices import classify_records, is_order, log_orders, may_name_service
 from topuplens.operators.scaling import spread
 from topuplens.operators.sessions import (
+    as_session,
     join_across_midnight,
     merge_sessions,
     merge_within_dates,
     silences,
 )
-from topuplens.sinks.store import Store, Table, Transaction, time_folder
+from topuplens.sinks.store import Store, Table, Transaction, by_time
 from topuplens.sources.logs import BATCH_SECONDS
-from topuplens.streaming.runner import StreamJob
+from topuplens.streaming.runner import StreamJob, stream_into
 
 SESSION_GAP_SECONDS = 10 * MINUTE
 SILENCE_SECONDS = 30 * MINUTE
 
-_AS_SESSION = ("arrived_at AS session_start", "arrived_at AS session_end")
-
 PAYER_SESSIONS = Table(
     "payer_sessions",
     "payer string, session_start timestamp, session_end timestamp, "
     f"total bigint, success bigint, money {MONEY_SUM}",
-    date=time_folder("session_start"),
+    date=by_time("session_start"),
     combine=lambda sessions: merge_within_dates(sessions, ["payer"], SESSION_GAP_SECONDS),
-    fold_at=2,
+    merge_at=2,
 )
 
 
@@ -40,11 +39,11 @@ def start_payer_sessions(
     """Keep each payer's sessions. An order opens one, extends one, or joins two stored ones."""
 
     def write_batch(batch: DataFrame, transaction: Transaction) -> None:
-        orders = log_orders(spread(batch)).where("payer IS NOT NULL")
-        attempts = orders.selectExpr("payer", *_AS_SESSION, "total", "success", "money")
+        orders = log_orders(spread(batch)).where(F.isnotnull("payer"))
+        attempts = orders.select("payer", *as_session("arrived_at"), "total", "success", "money")
         transaction.add(PAYER_SESSIONS, attempts)
 
-    return StreamJob(PAYER_SESSIONS.name, records, store, write_batch, interval_seconds)
+    return stream_into(store, PAYER_SESSIONS.name, records, write_batch, interval_seconds)
 
 
 def payer_sessions(store: Store) -> DataFrame:
@@ -72,16 +71,16 @@ def start_silence_watch(
     The log's own times are the clock. All other records are kept as the activity of a null code,
     so that they move it too. A late order shortens or removes a stored silence.
     """
-    listed = provinces.selectExpr("province_code AS sender", "province_code")
+    listed = provinces.select(F.col("province_code").alias("sender"), "province_code")
+    worth_parsing = F.when(may_name_service(), F.col("msg_value"))
+    sender = F.when(is_order(), F.col("province_code")).alias("sender")
 
     def write_batch(batch: DataFrame, transaction: Transaction) -> None:
-        candidates = F.when(may_name_service(), F.col("msg_value"))
-        arrivals = judge_records(spread(batch).withColumn("msg_value", candidates)).selectExpr(
-            f"if(verdict = '{ORDER}', province_code, NULL) AS sender", *_AS_SESSION
-        )
+        classified = classify_records(spread(batch).withColumn("msg_value", worth_parsing))
+        arrivals = classified.select(sender, *as_session("arrived_at"))
         by_sender = merge_sessions(arrivals, ["sender"], SILENCE_SECONDS)
         transaction.add(PROVINCE_ACTIVITY, by_sender.join(listed, "sender", "left"))
         pauses = silences(transaction.read(PROVINCE_ACTIVITY), ["province_code"], SILENCE_SECONDS)
         transaction.replace(SILENCES, pauses.join(provinces, "province_code"))
 
-    return StreamJob(SILENCES.name, records, store, write_batch, interval_seconds)
+    return stream_into(store, SILENCES.name, records, write_batch, interval_seconds)

@@ -1,29 +1,31 @@
-"""Live tables for dashboards: the province ranking, KPIs without repeats, and rate alerts."""
+"""Live tables for dashboards: the province ranking, and alerts on the success rate."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from topuplens.functions.columns import named
-from topuplens.functions.numbers import MONEY, MONEY_SUM
 from topuplens.functions.times import MINUTE, period_start
-from topuplens.operators.kpi import SUCCESS_RATE, name_scores, rank_names, tally
+from topuplens.operators.kpi import name_scores, rank_names, success_rate, tally
 from topuplens.operators.notices import log_orders, timed
 from topuplens.operators.scaling import spread
-from topuplens.sinks.store import Store, Table, Transaction, day_folder, time_folder
+from topuplens.sinks.store import Store, Table, Transaction, by_day, by_time
 from topuplens.sources.logs import BATCH_SECONDS
-from topuplens.streaming.runner import StreamJob
+from topuplens.streaming.runner import StreamJob, stream_into
+
+WINDOW_MINUTES = 15
+SLIDE_MINUTES = 5
+ALERT_MIN_ORDERS = 5
+ALERT_BELOW_PERCENT = 80
 
 SCORES = Table(
     "province_scores",
     "day string, province_name string, success bigint",
-    date=day_folder("day"),
+    date=by_day("day"),
     combine=lambda scores: tally(scores, "day", "province_name"),
 )
 LEADERBOARD = Table(
-    "leaderboard",
-    "day string, place int, province_name string, score bigint",
-    date=day_folder("day"),
+    "leaderboard", "day string, place int, province_name string, score bigint", date=by_day("day")
 )
 
 
@@ -37,57 +39,23 @@ def start_leaderboard(
         top = rank_names(transaction.read(SCORES, dates))
         transaction.replace(LEADERBOARD, top.withColumnRenamed("success", "score"), dates)
 
-    return StreamJob(LEADERBOARD.name, records, store, write_batch, interval_seconds)
-
-
-SEEN_MESSAGES = Table(
-    "seen_messages",
-    f"digest binary, day string, hour string, total int, success int, money {MONEY}",
-    date=day_folder("day"),
-)
-DISTINCT_HOURS = Table(
-    "distinct_hours",
-    f"day string, hour string, total bigint, success bigint, money {MONEY_SUM}",
-    date=day_folder("day"),
-    combine=lambda orders: tally(orders, "day", "hour"),
-)
+    return stream_into(store, LEADERBOARD.name, records, write_batch, interval_seconds)
 
 
-def start_deduplicated_kpi(
-    records: DataFrame, store: Store, interval_seconds: float = BATCH_SECONDS
-) -> StreamJob:
-    """Keep hourly totals in which equal messages count once, however far apart they arrive.
+def _rate_windows(counts: DataFrame) -> DataFrame:
+    total, success = F.col("total"), F.col("success")
+    alert = (total >= ALERT_MIN_ORDERS) & (success * 100 < total * ALERT_BELOW_PERCENT)
+    sums = tally(counts, "window_start", "province_code")
+    return sums.select("*", success_rate(), alert.alias("alert"))
 
-    A message is remembered by its SHA-256 digest. Its copies share its day, so a batch is compared
-    only with the digests of its own days. Copies within a task collapse before the shuffle.
-    """
-
-    def write_batch(batch: DataFrame, transaction: Transaction) -> None:
-        messages = log_orders(spread(batch)).selectExpr(
-            "unhex(sha2(msg_value, 256)) AS digest", "day", "hour", "total", "success", "money"
-        )
-        arrived = transaction.add(SEEN_MESSAGES, messages.distinct())
-        committed = store.read(SEEN_MESSAGES, arrived.dates)
-        # In two steps, so that a small batch filters the stored digests without shuffling them.
-        repeats = committed.join(arrived.read(), "digest", "left_semi")
-        transaction.add(DISTINCT_HOURS, arrived.read().join(repeats, "digest", "left_anti"))
-
-    return StreamJob(DISTINCT_HOURS.name, records, store, write_batch, interval_seconds)
-
-
-_WINDOW_MINUTES = 15
-_SLIDE_MINUTES = 5
-_ALERT = "total >= 5 AND success * 5 < total * 4 AS alert"
 
 RATE_WINDOWS = Table(
     "rate_windows",
     "window_start timestamp, province_code string, total bigint, success bigint, "
     "success_rate double, alert boolean",
-    date=time_folder("window_start"),
-    combine=lambda counts: tally(counts, "window_start", "province_code").selectExpr(
-        "*", SUCCESS_RATE, _ALERT
-    ),
-    fold_at=2,
+    date=by_time("window_start"),
+    combine=_rate_windows,
+    merge_at=2,
 )
 
 
@@ -97,18 +65,17 @@ def start_rate_alerts(
     """Keep sliding 15-minute success rates per province code, by the orders' start.
 
     A window alerts if it has five orders or more and under four fifths succeed. Late orders update
-    their old windows, and can raise or clear an alert.
+    their old windows, and can raise or clear an alert. Orders are summed per slide before the sums
+    are copied to their three windows.
     """
-    sliding = f"window(slide, '{_WINDOW_MINUTES} minutes', '{_SLIDE_MINUTES} minutes')"
+    slide = period_start("started_at", SLIDE_MINUTES * MINUTE).alias("slide")
+    window = F.window("slide", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes")
 
     def write_batch(batch: DataFrame, transaction: Transaction) -> None:
-        orders = timed(log_orders(spread(batch)))
-        slides = tally(
-            orders, "province_code", slide=period_start("started_at", _SLIDE_MINUTES * MINUTE)
-        )
-        windows = slides.select("*", *named(span=sliding)).selectExpr(
-            "span.start AS window_start", "province_code", "total", "success"
+        slides = tally(timed(log_orders(spread(batch))), "province_code", slide)
+        counts = slides.select(
+            window["start"].alias("window_start"), "province_code", "total", "success"
         )
-        transaction.add(RATE_WINDOWS, windows)
+        transaction.add(RATE_WINDOWS, counts)
 
-    return StreamJob(RATE_WINDOWS.name, records, store, write_batch, interval_seconds)
+    return stream_into(store, RATE_WINDOWS.name, records, write_batch, interval_seconds)

@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from topuplens.operators.payments import both_sides, confirmed_spans, unconfirmed
-from topuplens.sinks.store import Store, Table, Transaction, time_folder
+from topuplens.sinks.store import Store, Table, Transaction, by_time
 from topuplens.sources.logs import BATCH_SECONDS
-from topuplens.streaming.runner import StreamJob
+from topuplens.streaming.runner import StreamJob, stream_into
 
 CONFIRMED_SPANS = Table(
     "confirmed_spans",
     "request_id string, slot timestamp, confirmed_from timestamp, confirmed_until timestamp",
-    date=time_folder("slot"),
+    date=by_time("slot"),
 )
 UNCONFIRMED = Table(
     "unconfirmed_payments",
     "request_id string, paid_at timestamp, notices bigint",
-    date=time_folder("paid_at"),
+    date=by_time("paid_at"),
 )
 
 
@@ -28,18 +29,24 @@ def start_payment_watch(
 
     A stream-stream outer join would need a watermark, which drops late rows and leaves the last
     ones undecided. Here a payment is listed as soon as it lacks a recharge, and is taken off the
-    list when one arrives. Only the dates that a batch touches are matched again.
+    list when one arrives. Only the dates that a batch touches are matched again, and of their
+    earlier recharges only those that a new payment asks for.
     """
+    is_payment = F.col("is_payment")
 
     def write_batch(batch: DataFrame, transaction: Transaction) -> None:
-        paid = batch.where("is_payment").selectExpr(
-            "request_id", "logged_at AS paid_at", "1L AS notices"
+        paid = batch.where(is_payment).select(
+            "request_id", F.col("logged_at").alias("paid_at"), F.lit(1).alias("notices")
         )
-        spans = transaction.add(CONFIRMED_SPANS, confirmed_spans(batch.where("NOT is_payment")))
-        dates = spans.dates | UNCONFIRMED.dates_of(paid)
+        paid_dates = UNCONFIRMED.dates_of(paid)
+        old_spans = transaction.read(CONFIRMED_SPANS, paid_dates).join(
+            paid.select("request_id").distinct(), "request_id", "left_semi"
+        )
+        new_spans = transaction.add(CONFIRMED_SPANS, confirmed_spans(batch.where(~is_payment)))
+        dates = paid_dates | new_spans.dates
         waiting = transaction.read(UNCONFIRMED, dates).unionByName(paid)
-        still_waiting = unconfirmed(waiting, transaction.read(CONFIRMED_SPANS, dates))
+        still_waiting = unconfirmed(waiting, new_spans.read().unionByName(old_spans))
         transaction.replace(UNCONFIRMED, still_waiting, dates)
 
     notices = both_sides(payments, recharges, "logged_at")
-    return StreamJob(UNCONFIRMED.name, notices, store, write_batch, interval_seconds)
+    return stream_into(store, UNCONFIRMED.name, notices, write_batch, interval_seconds)

@@ -6,39 +6,44 @@ A group keeps its offsets as a relational table (:class:`TableConsumer`) or as k
 
 from __future__ import annotations
 
+import logging
 import time
-import uuid
 from abc import ABC, abstractmethod
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topuplens.functions.columns import named
-from topuplens.functions.numbers import offset_number
-from topuplens.operators.offsets import GROUP_PARTITION, PARTITION, group_positions, offset_ranges
+from topuplens.functions.numbers import offset_number, ratio
+from topuplens.operators.offsets import (
+    GROUP_PARTITION,
+    POSITIONS_SCHEMA,
+    group_positions,
+    hash_field,
+    hash_positions,
+    offset_ranges,
+)
 from topuplens.sinks.store import Snapshot, Store, Table, Transaction
 from topuplens.sources.logs import LogSource
 from topuplens.sources.tables import OFFSET_HASHES, STORED_OFFSETS
-from topuplens.streaming.runner import BatchWriter, StreamJob, checkpoint_folder
-from topuplens.workspace import Location
+from topuplens.streaming.runner import BatchWriter, StreamJob, checkpoint_folder, stream_into
+from topuplens.workspace import Location, OwnFolder
+
+logger = logging.getLogger(__name__)
 
 
 def _furthest_rows(offsets: DataFrame) -> DataFrame:
-    return offsets.groupBy(*GROUP_PARTITION).agg(*named(next_offset="max(next_offset)"))
+    return offsets.groupBy(*GROUP_PARTITION).agg(F.max("next_offset").alias("next_offset"))
 
 
 def _furthest_entries(hashes: DataFrame) -> DataFrame:
-    furthest = named(entry="max(struct(next_offset, field_value))")
-    keys = ["hash_key", "field_name"]
-    return hashes.groupBy(*keys).agg(*furthest).select(*keys, "entry.*")
+    """Junk has no number and sorts lowest, so any commit replaces it."""
+    furthest = F.max(F.struct(offset_number(F.col("field_value")), "field_value"))
+    return hashes.groupBy("hash_key", "field_name").agg(furthest.field_value.alias("field_value"))
 
 
 OFFSET_ROWS = Table(STORED_OFFSETS.name, STORED_OFFSETS.schema, combine=_furthest_rows)
-# next_offset is field_value as a number. It is null for junk, which any commit then replaces.
-OFFSET_ENTRIES = Table(
-    OFFSET_HASHES.name, f"{OFFSET_HASHES.schema}, next_offset bigint", combine=_furthest_entries
-)
+OFFSET_ENTRIES = Table(OFFSET_HASHES.name, OFFSET_HASHES.schema, combine=_furthest_entries)
 LEDGER = Table(
     "ledger",
     "commit_no bigint, group_id string, topic string, partition_id bigint, from_offset bigint, "
@@ -72,7 +77,7 @@ class Consumer(ABC):
         """Start reading. ``write_batch`` must call :meth:`commit` after writing its outputs.
 
         An existing checkpoint continues where it was. A new one starts from the stored offsets,
-        which is exact if the source delivered each partition in offset order.
+        which is exact if the source delivers in offset order or the last run read it to its end.
         """
         name = checkpoint or "group-" + quote(self.group, safe="").replace("%", "~")
         positions = self._starting_positions(checkpoint_folder(self.store, name))
@@ -81,9 +86,13 @@ class Consumer(ABC):
             self._batch_started = time.monotonic()
             write_batch(batch, transaction)
 
-        stream = self.source.open(positions)
-        return StreamJob(
-            name, stream, self.store, timed_batch, interval_seconds, self.source.after_batch
+        return stream_into(
+            self.store,
+            name,
+            self.source.open(positions),
+            timed_batch,
+            interval_seconds,
+            after_batch=self.source.after_batch,
         )
 
     def _starting_positions(self, checkpoint: Location) -> DataFrame:
@@ -94,26 +103,29 @@ class Consumer(ABC):
         """
         kept = checkpoint / "positions"
         if not kept.exists():
-            attempt = checkpoint / f"attempt-{uuid.uuid4().hex}"
+            attempt = OwnFolder(checkpoint, "attempt")
             self.positions(self.store.snapshot()).write.parquet(attempt.path)
             attempt.move_to(kept)
-        schema = "topic string, partition_id bigint, next_offset bigint"
-        return checkpoint.spark.read.schema(schema).parquet(kept.path)
+        return checkpoint.spark.read.schema(POSITIONS_SCHEMA).parquet(kept.path)
 
-    def commit(self, transaction: Transaction, records: DataFrame) -> None:
-        """Enter a batch's offset ranges in the ledger, and move the group's offsets past them."""
+    def commit(self, transaction: Transaction, records: DataFrame) -> DataFrame:
+        """Enter a batch's offset ranges in the ledger, and move the group's offsets past them.
+
+        Returns the rows that were added to the offset table.
+        """
         elapsed_ms = round((time.monotonic() - self._batch_started) * 1000)
         entries = self.source.with_backlog(offset_ranges(records)).select(
             "*",
             F.lit(self.group).alias("group_id"),
-            *named(
-                commit_no=f"{transaction.version}L",
-                batch_time=f"timestamp_micros({time.time_ns() // 1000})",
-                processing_ms=f"{elapsed_ms}L",
-            ),
+            F.lit(transaction.version).alias("commit_no"),
+            F.timestamp_micros(F.lit(time.time_ns() // 1000)).alias("batch_time"),
+            F.lit(elapsed_ms).alias("processing_ms"),
         )
         ranges = transaction.add(LEDGER, entries).read()
-        transaction.add(self.table, self._offset_rows(ranges))
+        if logger.isEnabledFor(logging.INFO):
+            for row in ranges.select(*GROUP_PARTITION, "from_offset", "until_offset").collect():
+                logger.info("%s read %s/%d from offset %d until %d", *row)
+        return transaction.add(self.table, self._offset_rows(ranges)).read()
 
 
 class TableConsumer(Consumer):
@@ -125,7 +137,7 @@ class TableConsumer(Consumer):
         return group_positions(snapshot.read(self.table), self.group)
 
     def _offset_rows(self, ranges: DataFrame) -> DataFrame:
-        return ranges.selectExpr(*GROUP_PARTITION, "until_offset AS next_offset")
+        return ranges.withColumnRenamed("until_offset", "next_offset")
 
 
 class HashConsumer(Consumer):
@@ -134,42 +146,19 @@ class HashConsumer(Consumer):
     table = OFFSET_ENTRIES
 
     def positions(self, snapshot: Snapshot) -> DataFrame:
-        suffix = f"-{self.group}"
-        return (
-            snapshot.read(self.table)
-            .where(F.col("hash_key").endswith(suffix))
-            .selectExpr(
-                "*",
-                f"left(hash_key, length(hash_key) - {len(suffix)}) AS topic",
-                "try_cast(field_name AS bigint) AS partition_id",
-            )
-            .where("string(partition_id) = field_name AND next_offset IS NOT NULL")
-            .select(*PARTITION, "next_offset")
-        )
+        return hash_positions(snapshot.read(self.table), self.group)
 
     def _offset_rows(self, ranges: DataFrame) -> DataFrame:
-        return ranges.selectExpr(
-            "concat(topic, '-', group_id) AS hash_key",
-            "string(partition_id) AS field_name",
-            "string(until_offset) AS field_value",
-            "until_offset AS next_offset",
-        )
-
-
-def import_offset_hashes(transaction: Transaction, hashes: DataFrame) -> None:
-    """Make ``hashes`` the store's key-value offsets."""
-    numbered = hashes.select("*", *named(next_offset=offset_number("field_value")))
-    transaction.replace(OFFSET_ENTRIES, numbered)
+        value = F.col("until_offset").cast("string").alias("field_value")
+        return ranges.select(*hash_field(self.group), value)
 
 
 def batch_health(store: Store) -> DataFrame:
     """Every committed batch's range per partition, with the batch's size, pace and backlog."""
-    batch = "OVER (PARTITION BY commit_no)"
-    return store.read(LEDGER).select(
-        "*",
-        *named(
-            batch_records=f"sum(records) {batch}",
-            batch_backlog=f"sum(backlog_offsets) {batch}",
-            records_per_second=f"1000 * sum(records) {batch} / greatest(processing_ms, 1)",
-        ),
+    batch = Window.partitionBy("commit_no")
+    return (
+        store.read(LEDGER)
+        .withColumn("batch_records", F.sum("records").over(batch))
+        .withColumn("batch_backlog", F.sum("backlog_offsets").over(batch))
+        .withColumn("records_per_second", ratio("batch_records", "processing_ms") * 1000)
     )

@@ -16,7 +16,6 @@ from topuplens.sources.logs import LogSource
 from topuplens.streaming.kpi_job import start_kpi_job
 from topuplens.streaming.landing_job import start_landing_job
 from topuplens.streaming.runner import StreamJob
-from topuplens.workspace import Location
 
 
 class PlannedCrash(Exception):
@@ -26,8 +25,8 @@ class PlannedCrash(Exception):
 class CrashingStore(Store):
     """A store whose writer dies at one commit: with all data written, or just after the commit."""
 
-    def __init__(self, root: Location, version: int, *, after_commit: bool) -> None:
-        super().__init__(root)
+    def __init__(self, store: Store, version: int, *, after_commit: bool) -> None:
+        super().__init__(store.root.spark, store.root.path)
         self._fatal_version = version
         self._after_commit = after_commit
         self.crashed = False
@@ -48,7 +47,7 @@ class CrashingStore(Store):
             if not self.crashed:
                 raise
         expected = self._fatal_version if self._after_commit else self._fatal_version - 1
-        if self.crashed and Store(self.root).snapshot().version != expected:
+        if self.crashed and self.snapshot().version != expected:
             raise RuntimeError(f"after the crash, readers don't see commit {expected}")
 
 
@@ -62,8 +61,8 @@ def kpi_drill(source: LogSource, store: Store, provinces: DataFrame) -> None:
         return start_kpi_job(source, target, provinces, interval_seconds=0)
 
     second_batch = store.snapshot().version + 2
-    CrashingStore(store.root, second_batch, after_commit=False).run(start)
-    CrashingStore(store.root, second_batch, after_commit=True).run(start)
+    CrashingStore(store, second_batch, after_commit=False).run(start)
+    CrashingStore(store, second_batch, after_commit=True).run(start)
     start(store).drain()
 
 
@@ -73,7 +72,7 @@ def landing_drill(source: LogSource, store: Store) -> None:
     The restart gets a new checkpoint, so it has only the stored offsets to go by.
     """
     second_batch = store.snapshot().version + 2
-    CrashingStore(store.root, second_batch, after_commit=False).run(
+    CrashingStore(store, second_batch, after_commit=False).run(
         lambda target: start_landing_job(source, target, interval_seconds=0)
     )
     start_landing_job(source, store, interval_seconds=0, checkpoint="after-crash").drain()

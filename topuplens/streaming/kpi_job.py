@@ -6,17 +6,18 @@ grains still agree, and no batch is lost or counted twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.functions.numbers import MONEY_SUM
 from topuplens.operators.counters import (
-    KEY_DAY,
+    COUNTER_KEY,
     check_prefix,
     counter_increments,
     from_entries,
+    key_day,
     sum_counters,
     to_entries,
 )
@@ -24,16 +25,16 @@ from topuplens.operators.kpi import CUBE_KEYS, MEASURES
 from topuplens.operators.notices import (
     POSITION,
     RECHARGE_SERVICE,
-    REJECT_REASONS,
     accepted,
-    judge_records,
+    classify_records,
+    is_rejected,
     rejected,
 )
 from topuplens.operators.scaling import spread
-from topuplens.sinks.store import Store, Table, Transaction, day_folder
+from topuplens.sinks.store import Store, Table, Transaction
 from topuplens.sources.logs import BATCH_SECONDS, LogSource
 from topuplens.sources.tables import COUNTER_STORE
-from topuplens.streaming.consumer import HashConsumer, import_offset_hashes
+from topuplens.streaming.consumer import OFFSET_ENTRIES, HashConsumer
 from topuplens.streaming.runner import StreamJob
 
 KPI_GROUP = "kpi-main"
@@ -42,7 +43,7 @@ KPI_PREFIX = "kpi"
 COUNTERS = Table(
     "counters",
     f"store_key string, field_name string, amount {MONEY_SUM}",
-    date=day_folder(KEY_DAY),
+    date=key_day,
     combine=sum_counters,
 )
 # Entries of other deployments and applications, which are kept as the text they came as.
@@ -67,32 +68,32 @@ def start_kpi_job(
 ) -> StreamJob:
     """Add the records that ``group`` has not read yet to the counters under ``prefix``.
 
-    ``publish`` receives the new values of the counters that a batch changed, just before the batch
-    commits. It may see a batch twice, with the same values, so it should set them, not add them.
+    ``publish`` receives, as entries, the new values of the counters and offsets that a batch
+    changed, just before the batch commits. It may see a batch twice, with the same values, so it
+    should set them and not add them.
     """
     check_prefix(prefix)
     consumer = HashConsumer(source, store, group)
+    reject_text = F.when(is_rejected(), F.col("msg_value")).alias("msg_value")
 
     def write_batch(batch: DataFrame, transaction: Transaction) -> None:
         # Parsed once for all outputs. Only rejects keep their text.
-        judged = judge_records(spread(batch), service).selectExpr(
-            *POSITION,
-            "verdict",
-            *CUBE_KEYS,
-            *MEASURES,
-            f"if(verdict IN {REJECT_REASONS}, msg_value, NULL) AS msg_value",
+        classified = (
+            classify_records(spread(batch), service=service)
+            .select(*POSITION, "category", *CUBE_KEYS, *MEASURES, reject_text)
+            .persist()
         )
-        judged.persist()
         try:
-            increments = counter_increments(accepted(judged), provinces, prefix)
+            increments = counter_increments(accepted(classified), provinces, prefix)
             added = transaction.add(COUNTERS, increments)
-            transaction.add(QUARANTINE, rejected(judged))
-            if publish:
-                counters = transaction.read(COUNTERS, added.dates)
-                publish(counters.join(added.read(), ["store_key", "field_name"], "left_semi"))
-            consumer.commit(transaction, judged)
+            transaction.add(QUARANTINE, rejected(classified))
+            offsets = consumer.commit(transaction, classified)
         finally:
-            judged.unpersist()
+            classified.unpersist()
+        if publish:
+            counters = transaction.read(COUNTERS, added.dates)
+            changed = counters.join(added.read(), COUNTER_KEY, "left_semi")
+            publish(to_entries(changed).union(offsets))
 
     return consumer.start(write_batch, interval_seconds, checkpoint)
 
@@ -100,15 +101,21 @@ def start_kpi_job(
 def import_kpi_state(
     store: Store, entries: DataFrame, offset_hashes: DataFrame, prefix: str = KPI_PREFIX
 ) -> None:
-    """Fill a store with the counter entries and offsets of an earlier deployment."""
+    """Fill a new store with the counter entries and offsets of an earlier deployment."""
     ours = F.col("store_key").startswith(f"{prefix}:")
     with store.transaction() as transaction:
+        if COUNTERS.name in transaction.tables:
+            raise ValueError(f"{store.root.path} already has counters")
         transaction.replace(COUNTERS, from_entries(entries.where(ours)))
         transaction.replace(OTHER_ENTRIES, entries.where(~ours))
-        import_offset_hashes(transaction, offset_hashes)
+        transaction.replace(OFFSET_ENTRIES, offset_hashes)
+
+
+def counter_entries(store: Store, days: Collection[str] | None = None) -> DataFrame:
+    """The job's counters as entries. With ``days`` (``yyyyMMdd``), only their folders are read."""
+    return to_entries(store.read(COUNTERS, days))
 
 
 def export_entries(store: Store) -> DataFrame:
-    """The whole key-value store as text entries: the job's counters and everything else."""
-    snapshot = store.snapshot()
-    return to_entries(snapshot.read(COUNTERS)).unionByName(snapshot.read(OTHER_ENTRIES))
+    """The whole key-value store as entries: the job's counters and everything else it was given."""
+    return counter_entries(store).unionByName(store.read(OTHER_ENTRIES))

@@ -1,20 +1,22 @@
 """The landing job: append every raw message to a value table exactly once.
 
-A batch's rows and its offsets form one transaction, so readers see both or neither.
+New rows and their offsets form one transaction, so readers see both or neither. The target is a
+store of Parquet tables or a SQL database.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from topuplens.functions.columns import named
-from topuplens.operators.notices import POSITION
-from topuplens.operators.offsets import PARTITION, VALUE_BYTES, group_positions
+from topuplens.operators.offsets import PARTITION, group_positions, value_bytes
+from topuplens.sinks.relational import Database
 from topuplens.sinks.store import Snapshot, Store, Table, Transaction
 from topuplens.sources.logs import BATCH_SECONDS, LogSource
 from topuplens.sources.tables import LANDED_VALUES
 from topuplens.streaming.consumer import OFFSET_ROWS, TableConsumer
 from topuplens.streaming.runner import StreamJob
+from topuplens.workspace import work_folder
 
 LANDING_GROUP = "raw-loader"
 
@@ -41,21 +43,44 @@ def start_landing_job(
     consumer = TableConsumer(source, store, group)
 
     def write_batch(batch: DataFrame, transaction: Transaction) -> None:
-        landed = transaction.add(VALUES, batch.selectExpr("msg_value", "1 AS n", *POSITION))
+        landed = transaction.add(VALUES, batch.withColumn("n", F.lit(1)))
         consumer.commit(transaction, landed.read())
 
     return consumer.start(write_batch, interval_seconds, checkpoint)
 
 
+def start_database_landing(
+    spark: SparkSession,
+    source: LogSource,
+    database: Database,
+    *,
+    group: str = LANDING_GROUP,
+    interval_seconds: float = BATCH_SECONDS,
+) -> StreamJob:
+    """Land the unread records in a SQL database. Its offsets are all that a restart needs."""
+    if not source.in_offset_order:
+        raise ValueError("landing in a database needs a source that delivers in offset order")
+    return StreamJob(
+        source.open(database.positions(spark, group)),
+        work_folder(spark, "database-landing").path,
+        lambda batch, _stream_id, _batch_id: database.land(batch, group),
+        interval_seconds,
+        source.after_batch,
+    )
+
+
 def import_landing_state(store: Store, offsets: DataFrame, values: DataFrame | None = None) -> None:
-    """Fill a store with the offset table, and the value table, of an earlier deployment."""
+    """Fill a new store with the offset table, and the value table, of an earlier deployment."""
     with store.transaction() as transaction:
+        if OFFSET_ROWS.name in transaction.tables:
+            raise ValueError(f"{store.root.path} already has offsets")
         transaction.replace(OFFSET_ROWS, offsets)
         if values is not None:
             transaction.replace(VALUES, values)
 
 
 def landed_values(store: Store) -> DataFrame:
+    """The committed rows of the value table."""
     return store.read(VALUES).select("msg_value", "n")
 
 
@@ -64,19 +89,14 @@ def landing_report(before: Snapshot, after: Snapshot, group: str = LANDING_GROUP
     start = group_positions(before.read(OFFSET_ROWS), group)
     landed = (
         after.read(VALUES)
-        .where("topic IS NOT NULL")
+        .where(F.isnotnull("topic"))
         .groupBy(*PARTITION)
-        .agg(*named(rows_landed="count(*)", value_bytes=VALUE_BYTES))
+        .agg(F.count("*").alias("rows_landed"), value_bytes())
     )
     return (
         group_positions(after.read(OFFSET_ROWS), group)
         .join(landed, PARTITION, "full")
         .join(start.withColumnRenamed("next_offset", "start_offset"), PARTITION, "left")
-        .selectExpr(
-            *PARTITION,
-            "start_offset",
-            "coalesce(rows_landed, 0) AS rows_landed",
-            "coalesce(value_bytes, 0) AS value_bytes",
-            "next_offset",
-        )
+        .fillna(0, ["rows_landed", "value_bytes"])
+        .select(*PARTITION, "start_offset", "rows_landed", "value_bytes", "next_offset")
     )

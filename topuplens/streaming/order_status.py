@@ -8,23 +8,23 @@ from topuplens.functions.numbers import MONEY
 from topuplens.operators.notices import archive_orders, log_orders
 from topuplens.operators.outcomes import current_status, status_updates
 from topuplens.operators.scaling import spread
-from topuplens.sinks.store import Store, Table, Transaction, day_folder
+from topuplens.sinks.store import Store, Table, Transaction, by_day
 from topuplens.sources.logs import BATCH_SECONDS
-from topuplens.streaming.runner import StreamJob
+from topuplens.streaming.runner import StreamJob, stream_into
 
 ORDER_STATUS = Table(
     "order_status",
     f"request_id string, success int, money {MONEY}, times_ms bigint, province_code string, "
     "notices bigint, first_seen timestamp, last_seen timestamp",
-    date=day_folder("substring(request_id, 1, 8)"),
+    date=by_day("request_id"),
     combine=current_status,
-    fold_at=2,
+    merge_at=2,
 )
 
 
 def load_status(store: Store, notices: DataFrame) -> None:
     """Start the table with the archive's requests, unless it has been started."""
-    if not store.snapshot().portion(ORDER_STATUS).folders:
+    if ORDER_STATUS.name not in store.snapshot().tables:
         with store.transaction() as transaction:
             transaction.add(ORDER_STATUS, status_updates(archive_orders(notices)))
 
@@ -37,4 +37,4 @@ def start_status_updates(
     def write_batch(batch: DataFrame, transaction: Transaction) -> None:
         transaction.add(ORDER_STATUS, status_updates(log_orders(spread(batch))))
 
-    return StreamJob(ORDER_STATUS.name, records, store, write_batch, interval_seconds)
+    return stream_into(store, ORDER_STATUS.name, records, write_batch, interval_seconds)

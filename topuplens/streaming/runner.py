@@ -1,4 +1,4 @@
-"""Run a stream so that each micro-batch changes a store exactly once."""
+"""Run a stream so that it stops between batches, and each batch changes a store exactly once."""
 
 from __future__ import annotations
 
@@ -19,29 +19,26 @@ class JobStopping(Exception):
     """Turns away a batch that begins during a stop. The next start runs it."""
 
 
-def checkpoint_folder(store: Store, name: str) -> Location:
-    """Checkpoints lie inside the store, so that progress and data are kept together."""
-    return store.root / "checkpoints" / name
+def trigger_interval(seconds: float) -> str:
+    return f"{round(seconds * 1000)} milliseconds"
 
 
 class StreamJob:
-    """A started stream whose batches ``write_batch`` turns into one transaction each.
+    """A started stream that hands each micro-batch to ``process(batch, stream_id, batch_id)``.
 
-    The transaction records the batch's number. When Spark runs a batch again after a failure, it
-    is either skipped, because it was committed, or starts afresh. An empty batch writes nothing.
+    The stream's id lives in its checkpoint, so a new checkpoint, which counts batches from 0, has
+    a new id. ``after_batch`` is told how many seconds each batch took.
     """
 
     def __init__(
         self,
-        name: str,
         stream: DataFrame,
-        store: Store,
-        write_batch: BatchWriter,
+        checkpoint: str,
+        process: Callable[[DataFrame, str, int], None],
         interval_seconds: float,
         after_batch: Callable[[float], None] | None = None,
     ) -> None:
-        self._store = store
-        self._write_batch = write_batch
+        self._process = process
         self._after_batch = after_batch
         self._stopping = False
         self._turned_away = False
@@ -49,8 +46,9 @@ class StreamJob:
         with self._in_batch:
             self.query = (
                 stream.writeStream.foreachBatch(self._run_batch)
-                .option("checkpointLocation", (checkpoint_folder(store, name) / "stream").path)
-                .trigger(processingTime=f"{round(interval_seconds * 1000)} milliseconds")
+                .outputMode("update")
+                .option("checkpointLocation", checkpoint)
+                .trigger(processingTime=trigger_interval(interval_seconds))
                 .start()
             )
 
@@ -60,13 +58,7 @@ class StreamJob:
                 self._turned_away = True
                 raise JobStopping
             started = time.monotonic()
-            # The id lives in the checkpoint. A new checkpoint, which counts from 0, has a new one.
-            stream_id = self.query.id
-            committed = self._store.snapshot().batches.get(stream_id, -1)
-            if batch_id > committed and not batch.isEmpty():
-                with self._store.transaction() as transaction:
-                    self._write_batch(batch, transaction)
-                    transaction.batches[stream_id] = batch_id
+            self._process(batch, self.query.id, batch_id)
             if self._after_batch:
                 self._after_batch(time.monotonic() - started)
 
@@ -95,3 +87,40 @@ class StreamJob:
         except StreamingQueryException:
             if not self._turned_away:
                 raise
+
+
+def checkpoint_folder(store: Store, name: str) -> Location:
+    """Checkpoints lie inside the store, so that progress and data are kept together."""
+    return store.root / "checkpoints" / name
+
+
+def stream_into(
+    store: Store,
+    name: str,
+    stream: DataFrame,
+    write_batch: BatchWriter,
+    interval_seconds: float,
+    *,
+    after_batch: Callable[[float], None] | None = None,
+    stateful: bool = False,
+) -> StreamJob:
+    """Start a job whose batches ``write_batch`` turns into one transaction each.
+
+    The transaction records the batch's number. When Spark runs a batch again after a failure, it
+    is either skipped, because it was committed, or starts afresh. An empty batch writes nothing.
+
+    A ``stateful`` stream saves its state only if a batch is computed whole, so its batches are
+    neither peeked at nor left out.
+    """
+
+    def process(batch: DataFrame, stream_id: str, batch_id: int) -> None:
+        is_new = batch_id > store.snapshot().batches.get(stream_id, -1)
+        if is_new and (stateful or not batch.isEmpty()):
+            with store.transaction() as transaction:
+                write_batch(batch, transaction)
+                transaction.batches[stream_id] = batch_id
+        elif stateful:
+            batch.write.format("noop").mode("append").save()
+
+    checkpoint = checkpoint_folder(store, name) / "stream"
+    return StreamJob(stream, checkpoint.path, process, interval_seconds, after_batch)

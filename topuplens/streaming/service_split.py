@@ -6,16 +6,17 @@ table or as a stream, with a filter on the ``service`` and ``arrival_date`` fold
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topuplens.functions.columns import named
+from topuplens.functions.columns import computed_once
+from topuplens.functions.messages import declared_members
 from topuplens.functions.times import utc_date
-from topuplens.operators.notices import parse_messages
-from topuplens.operators.offsets import VALUE_BYTES
+from topuplens.operators.notices import MEMBERS
+from topuplens.operators.offsets import value_bytes
 from topuplens.sources.tables import TOPIC_LOG
-from topuplens.workspace import Location
+from topuplens.streaming.runner import trigger_interval
 
 _SCHEMA = f"{TOPIC_LOG.schema}, service_name string, service string, arrival_date date"
 
@@ -26,43 +27,46 @@ def service_folder(service_name: Column) -> Column:
     A hash keeps apart names that differ only in case, in spaces or in other unsafe characters.
     """
     readable = F.regexp_replace(F.substring(service_name, 1, 48), "[^A-Za-z0-9]", "_")
-    return F.coalesce(F.concat(readable, F.lit("-"), F.hex(F.xxhash64(service_name))), F.lit("none"))
+    named = F.concat(readable, F.lit("-"), F.hex(F.xxhash64(service_name)))
+    return F.coalesce(named, F.lit("none"))
 
 
 def start_service_split(
-    records: DataFrame, folder: Location, interval_seconds: float | None = None
+    records: DataFrame, folder: str, interval_seconds: float | None = None
 ) -> StreamingQuery:
     """Store each record once. Without an interval, store what is there now and then stop."""
-    routed = parse_messages(records).select(
-        *records.columns,
-        "service_name",
-        service_folder(F.col("service_name")).alias("service"),
-        *named(arrival_date=utc_date("broker_time")),
+    member = MEMBERS["service_name"]
+    service_name = declared_members(F.col("msg_value"), [member])[member]
+    writer = (
+        records.select("*", computed_once(service_name.alias("service_name")))
+        .withColumn("service", service_folder(F.col("service_name")))
+        .withColumn("arrival_date", utc_date("broker_time"))
+        .writeStream.format("parquet")
+        .partitionBy("service", "arrival_date")
     )
-    writer = routed.writeStream.format("parquet").partitionBy("service", "arrival_date")
     if interval_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{round(interval_seconds * 1000)} milliseconds")
-    return writer.start((folder / "logs").path, checkpointLocation=(folder / "checkpoint").path)
+        writer = writer.trigger(processingTime=trigger_interval(interval_seconds))
+    return writer.start(f"{folder}/logs", checkpointLocation=f"{folder}/checkpoint")
 
 
-def read_split_logs(folder: Location) -> DataFrame:
+def read_split_logs(spark: SparkSession, folder: str) -> DataFrame:
     """All committed records, with their ``service_name``."""
-    return folder.spark.read.schema(_SCHEMA).parquet((folder / "logs").path)
+    return spark.read.schema(_SCHEMA).parquet(f"{folder}/logs")
 
 
-def read_service_log(folder: Location, service_name: str | None) -> DataFrame:
+def read_service_log(spark: SparkSession, folder: str, service_name: str | None) -> DataFrame:
     """The records of one service, or those without any. Only that service's files are opened."""
     name = F.lit(service_name).cast("string")
     own = (F.col("service") == service_folder(name)) & F.col("service_name").eqNullSafe(name)
-    return read_split_logs(folder).where(own)
+    return read_split_logs(spark, folder).where(own)
 
 
-def split_sizes(folder: Location) -> DataFrame:
+def split_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """The records and bytes stored per service and date."""
     return (
-        read_split_logs(folder)
+        read_split_logs(spark, folder)
         .groupBy("service_name", "arrival_date")
-        .agg(*named(records="count(*)", value_bytes=VALUE_BYTES))
+        .agg(F.count("*").alias("records"), value_bytes())
     )

@@ -70,12 +70,20 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def scratch_folder(self, label: str) -> Location:
-        """Make a new, uniquely named folder in this one, which lasts as long as the application."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
-        folder._fs.mkdirs(folder._path)
-        folder._fs.deleteOnExit(folder._path)
-        return folder
+
+class OwnFolder(Location):
+    """A new folder with a unique name. Nothing else can be in it, so it is safe to remove."""
+
+    def __init__(self, parent: Location, label: str) -> None:
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -94,8 +102,10 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def work_folder(spark: SparkSession, label: str) -> Location:
-    """A new folder in the shared folder, for tables that only this application needs."""
-    return shared_folder(spark).scratch_folder(label)
+    """A new folder in the shared folder, which lasts as long as the application."""
+    folder = OwnFolder(shared_folder(spark), label)
+    folder.remove_at_exit()
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
