@@ -1,8 +1,8 @@
-"""Strict readers for message text that should be one JSON object.
+"""Strict readers for message text that should be exactly one JSON object.
 
-Spark's JSON readers stop after the first value and ignore what follows it. The text is therefore
-parsed inside a frame, ``{"body":[TEXT],"closed":true}``, which comes out with one element and its
-last member only if the text is a single complete value.
+Spark's JSON readers stop after the first value and ignore what follows it. One more member,
+``CLOSING_MEMBER``, is therefore put before the text's last brace. A reader finds it at the top
+level only if the first object is complete and reaches to the end of the text.
 """
 
 from __future__ import annotations
@@ -12,39 +12,46 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CLOSING_MEMBER = "topuplens_closed"
+
+_BROKEN = "topuplens_broken"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
+    "columnNameOfCorruptRecord": _BROKEN,
 }
+_SPACE = r"[ \t\n\r]*+"
+_LAST_BRACE = rf"\}}{_SPACE}\z"
+_EMPTY_OBJECT = rf"^{_SPACE}\{{{_SPACE}{_LAST_BRACE}"
 
 
-def _framed(text: Column) -> Column:
-    return F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
+def _with_closing_member(text: Column) -> Column:
+    """Null for text that doesn't end with a brace. The usual message needs no regex."""
+    ending = f'"{CLOSING_MEMBER}":true}}'
+    is_usual = text.startswith('{"') & text.endswith("}")
+    without_brace = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    return (
+        F.when(is_usual, F.concat(without_brace, F.lit("," + ending)))
+        .when(text.rlike(_EMPTY_OBJECT), "{" + ending)
+        .when(text.rlike(_LAST_BRACE), F.regexp_replace(text, _LAST_BRACE, "," + ending))
+    )
 
 
 def declared_members(text: Column, members: Iterable[str]) -> Column:
-    """The given top-level members as a struct of strings; null unless the text is an object."""
-    fields = ", ".join(f"`{member}`: string" for member in members)
-    schema = f"body array<struct<{fields}>>, closed boolean, broken string"
+    """The given top-level members as a struct of strings, to be trusted if it :func:`is_whole`."""
+    fields = ", ".join(f"`{member}` string" for member in (*members, _BROKEN))
+    schema = f"{fields}, {CLOSING_MEMBER} boolean"
+    return F.from_json(_with_closing_member(text), schema, _STRICT_JSON)
 
-    def unwrap(frame: Column) -> Column:
-        whole = frame["closed"] & frame["broken"].isNull() & (F.size(frame["body"]) == 1)
-        return F.when(whole, F.get(frame["body"], 0))
 
-    # As the argument of a lambda, the frame is parsed once for its four uses.
-    return F.transform(F.array(F.from_json(_framed(text), schema, _STRICT_JSON)), unwrap)[0]
+def is_whole(members: Column) -> Column:
+    """Whether a result of :func:`declared_members` came from one complete object. Never null."""
+    return members[CLOSING_MEMBER].isNotNull() & members[_BROKEN].isNull()
 
 
 def all_members(text: Column) -> Column:
-    """Every top-level member in a map to variants; null unless the text is an object."""
-
-    def unwrap(frame: Column) -> Column:
-        closed = F.try_variant_get(frame, "$.closed", "boolean")
-        single = F.try_variant_get(frame, "$.body[1]", "variant").isNull()
-        return F.when(closed & single, F.try_variant_get(frame, "$.body[0]", "map<string,variant>"))
-
-    return F.transform(F.array(F.try_parse_json(_framed(text))), unwrap)[0]
+    """The top-level members in a map to variants. It has ``CLOSING_MEMBER`` only for an object."""
+    return F.try_parse_json(_with_closing_member(text)).try_cast("map<string,variant>")
 
 
 def json_type(variant_schema: Column) -> Column:

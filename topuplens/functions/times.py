@@ -12,13 +12,14 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
-# 17 ASCII digits, without the year 0 and the leap second that Spark's calendar would accept.
-_STAMP = r"^(?!0000)[0-9]{12}[0-5][0-9]{4}\z"
+STAMP_LENGTH = 17
 
 
 def stamp_number(text: Column) -> Column:
-    """A 17-digit time as one number; null for any other text."""
-    return F.when(text.rlike(_STAMP), text.try_cast("bigint"))
+    """Exactly 17 ASCII digits as one number; null for any other text."""
+    # Between two digits, the cast accepts no sign or padding. That is twice as fast as a regex.
+    enclosed = F.concat(F.lit("1"), text, F.lit("0")).try_cast("bigint")
+    return F.when(F.octet_length(text) == STAMP_LENGTH, quotient(enclosed, 10) - 10**STAMP_LENGTH)
 
 
 def stamp_millis(number: Column) -> Column:
@@ -29,9 +30,12 @@ def stamp_millis(number: Column) -> Column:
     """
     year = quotient(number, 10**13)
     month, day, hour, minute = (quotient(number, 10**place) % 100 for place in (11, 9, 7, 5))
-    whole_minute = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_diff("MILLISECOND", epoch, whole_minute) + number % 10**5
+    millis = number % 10**5
+    month_start = F.when((year > 0) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    day_exists = day.between(1, F.dayofmonth(F.last_day(month_start)))
+    clock_exists = (hour < 24) & (minute < 60) & (millis < MINUTE * 1000)
+    seconds = (F.unix_date(month_start) + day - 1) * DAY + hour * HOUR + minute * MINUTE
+    return F.when(day_exists & clock_exists, seconds * 1000 + millis)
 
 
 def period_number(timestamp: Column | str, seconds: int) -> Column:

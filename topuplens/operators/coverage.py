@@ -103,7 +103,7 @@ def replay_effects(orders: DataFrame, records: DataFrame, ranges: DataFrame) ->
         .agg(F.count("*").alias("orders"), money_sum("money").alias("amount"))
     )
     days = sums.where(F.isnull("group_id")).selectExpr("day", "orders AS total", "amount AS money")
-    # The report has a row for every group and day. Groups are sharded, and each shard gets the days.
+    # The report has a row for every group and day. Each shard of the groups gets all days.
     groups = ranges.select("group_id", salt("group_id").alias("shard")).distinct()
     return (
         groups.join(days.withColumn("shard", every_salt()), "shard")

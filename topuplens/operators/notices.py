@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.functions.columns import built_once, computed_once
-from topuplens.functions.messages import declared_members, exact_number
+from topuplens.functions.messages import declared_members, exact_number, is_whole
 from topuplens.functions.numbers import amount
-from topuplens.functions.times import stamp_millis, stamp_number
+from topuplens.functions.times import STAMP_LENGTH, stamp_millis, stamp_number
 
 # The wire format: the service of a recharge notice, the result code of a success, and the
 # member behind each column. The sender spells "bussinessRst" so.
@@ -63,25 +63,29 @@ def _message_columns(*extra_members: str) -> tuple[Column, list[Column]]:
     wanted = MEMBERS | {member: member for member in extra_members}
     fields = {name: members[member] for name, member in wanted.items()}
     fields["chargefee"] = exact_number(fields["chargefee"], text, MEMBERS["chargefee"])
-    return (
-        computed_once(declared_members(text, wanted.values()).alias("_members")),
-        [members.isNotNull().alias("is_object"), *(fields[name].alias(name) for name in fields)],
-    )
+    is_object = is_whole(members)
+    trusted = [F.when(is_object, value).alias(name) for name, value in fields.items()]
+    parsed = computed_once(declared_members(text, wanted.values()).alias("_members"))
+    return parsed, [is_object.alias("is_object"), *trusted]
 
 
 def classify_records(
     records: DataFrame, *extra_members: str, service: str = RECHARGE_SERVICE
 ) -> DataFrame:
     """Add the message's fields, the category and the columns of an order to log records."""
+    classified = classify_fields(parse_messages(records, *extra_members))
+    return classified.withColumns(_record_columns(service))
+
+
+@built_once
+def _record_columns(service: str) -> dict[str, Column]:
     category = (
         F.when(~F.col("is_object"), "malformed_json")
         .when(F.isnull("service_name"), "service_name_missing")
         .when(F.col("service_name") != service, OTHER_SERVICE)
         .otherwise(F.col("category"))
     )
-    return classify_fields(parse_messages(records, *extra_members)).withColumns(
-        {"category": category, "payer": F.col("msg_key"), "arrived_at": F.col("broker_time")}
-    )
+    return {"category": category, "payer": F.col("msg_key"), "arrived_at": F.col("broker_time")}
 
 
 def classify_archive(notices: DataFrame) -> DataFrame:
@@ -91,8 +95,11 @@ def classify_archive(notices: DataFrame) -> DataFrame:
 
 def classify_fields(notices: DataFrame) -> DataFrame:
     """Add the category, calendar keys and measures to recharge notices that are split in fields."""
-    for step in (_stamp_numbers(), _checked_values(), _order_columns()):
-        notices = notices.select("*", *step)
+    notices = notices.select("*", *_stamp_numbers())
+    # One at a time. Together they make a generated method that is too long for the JIT compiler.
+    for value in _checked_values():
+        notices = notices.select("*", value)
+    notices = notices.select("*", *_order_columns())
     return notices.drop("_start", "_notify", "_start_ms", "_notify_ms", "_amount")
 
 
@@ -103,26 +110,27 @@ def _reports_success() -> Column:
 @built_once
 def _stamp_numbers() -> list[Column]:
     return [
-        stamp_number(F.substring("request_id", 1, 17)).alias("_start"),
+        stamp_number(F.substring("request_id", 1, STAMP_LENGTH)).alias("_start"),
         F.when(_reports_success(), stamp_number(F.col("receive_notify_time"))).alias("_notify"),
     ]
 
 
 @built_once
 def _checked_values() -> list[Column]:
-    values = computed_once(
+    values = (
         stamp_millis(F.col("_start")).alias("_start_ms"),
         stamp_millis(F.col("_notify")).alias("_notify_ms"),
         F.when(_reports_success(), amount(F.col("chargefee"))).alias("_amount"),
     )
-    return [values]
+    return [computed_once(value) for value in values]
 
 
 @built_once
 def _order_columns() -> list[Column]:
     succeeded, request_id = _reports_success(), F.col("request_id")
     duration = F.col("_notify_ms") - F.col("_start_ms")
-    too_short = F.zeroifnull(F.length(request_id)) < F.when(succeeded, 17).otherwise(12)
+    needed_length = F.when(succeeded, STAMP_LENGTH).otherwise(len("yyyyMMddHHmm"))
+    too_short = F.zeroifnull(F.length(request_id)) < needed_length
     category = (
         F.when(F.isnull("_start") & too_short, "request_id_too_short")
         .when(~succeeded, ORDER)

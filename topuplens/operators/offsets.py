@@ -31,13 +31,18 @@ def value_bytes() -> Column:
     return F.zeroifnull(F.sum(F.octet_length("msg_value"))).alias("value_bytes")
 
 
-def offset_ranges(records: DataFrame, *keys: Column | str) -> DataFrame:
-    """By ``keys`` and partition: the lowest offset, the highest plus 1 and the records."""
-    return records.groupBy(*keys, *PARTITION).agg(
+def range_aggregates() -> list[Column]:
+    """A group's lowest offset, its highest plus 1, and its number of records."""
+    return [
         F.min("msg_offset").alias("from_offset"),
         (F.max("msg_offset") + 1).alias("until_offset"),
         F.count("*").alias("records"),
-    )
+    ]
+
+
+def offset_ranges(records: DataFrame, *keys: Column | str) -> DataFrame:
+    """The :func:`range_aggregates` by ``keys`` and partition."""
+    return records.groupBy(*keys, *PARTITION).agg(*range_aggregates())
 
 
 def ranges_by_batch(records: DataFrame, batch_seconds: int = 2) -> DataFrame:

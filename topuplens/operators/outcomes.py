@@ -104,8 +104,9 @@ def current_status(statuses: DataFrame) -> DataFrame:
     The latest arrival wins. Ties go to a success, then to the greater money, duration and code.
     """
     precedence = F.struct("last_seen", "success", "money", "times_ms", "province_code")
+    # Spark sorts for this aggregate. Ids all begin alike, and a hash before them speeds that up.
     return (
-        statuses.groupBy("request_id")
+        statuses.groupBy(F.xxhash64("request_id"), "request_id")
         .agg(
             F.max(precedence).alias("latest"),
             F.sum("notices").alias("notices"),

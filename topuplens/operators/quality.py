@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topuplens.functions.columns import computed_once
-from topuplens.functions.messages import all_members, json_type
+from topuplens.functions.messages import CLOSING_MEMBER, all_members, json_type
 from topuplens.functions.numbers import as_money, money_sum, ratio
 from topuplens.functions.times import DAY, HOUR, MINUTE, period_start
 from topuplens.operators.kpi import tally
@@ -47,29 +47,29 @@ def intake_by_hour(classified: DataFrame) -> DataFrame:
 
 def member_profile(records: DataFrame) -> DataFrame:
     """Which top-level members each service sends, with which JSON type, how often and when."""
-    parsed = computed_once(all_members(F.col("msg_value")).alias("members"))
-    service = F.try_variant_get(F.col("members")[MEMBERS["service_name"]], "$", "string")
-    members = (
-        records.select("broker_time", parsed)
-        .where(F.isnotnull("members"))
+    members = F.col("members")
+    service = members[MEMBERS["service_name"]].try_cast("string")
+    keys = ["service_name", "member_name", "json_type"]
+    counts = materialize(
+        records.select("*", computed_once(all_members(F.col("msg_value")).alias("members")))
+        .where(F.map_contains_key(members, CLOSING_MEMBER))
         .select("*", computed_once(service.alias("service_name")))
-        .select("*", F.posexplode_outer("members").alias("position", "member_name", "member"))
+        .select("*", F.explode(members).alias("member_name", "member"))
         .withColumn("variant_schema", F.schema_of_variant("member"))
         .withColumn("json_type", json_type(F.col("variant_schema")))
-    )
-    keys = ["service_name", "member_name", "json_type"]
-    counts = materialize(
-        members.groupBy(*keys).agg(
+        .groupBy(*keys)
+        .agg(
             F.count("*").alias("records"),
-            # An object counts at its first member, or at the null row that an empty one leaves.
-            F.count_if(F.zeroifnull("position") == 0).alias("opened"),
             F.min("broker_time").alias("first_seen"),
             F.max("broker_time").alias("last_seen"),
         )
     )
+    # Every object, even an empty one, has the closing member exactly once.
+    is_closing = F.col("member_name") == CLOSING_MEMBER
+    objects = F.sum(F.when(is_closing, F.col("records"))).alias("objects")
     return (
-        with_group_totals(counts, ["service_name"], F.sum("opened").alias("objects"))
-        .where(F.isnotnull("member_name"))
+        with_group_totals(counts, ["service_name"], objects)
+        .where(~is_closing)
         .withColumn("share", ratio("records", "objects"))
         .select(*keys, "records", "share", "first_seen", "last_seen")
     )

@@ -29,7 +29,15 @@ from topuplens.plans import (
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (intake, kpis, analysis, positions, stored, upkeep, streams, estimates, learning)
-_SQL_MODULES = (intake_sql, kpis_sql, analysis_sql, positions_sql, stored_sql, upkeep_sql, streams_sql)
+_SQL_MODULES = (
+    intake_sql,
+    kpis_sql,
+    analysis_sql,
+    positions_sql,
+    stored_sql,
+    upkeep_sql,
+    streams_sql,
+)
 
 QUERIES: dict[str, Query] = {
     name: function

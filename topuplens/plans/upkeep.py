@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topuplens.jobs import backfill, restatement
-from topuplens.operators import counters
+from topuplens.operators import counters, kpi
 from topuplens.plans.inputs import past_orders, scratch_store
 from topuplens.sources.tables import PROVINCES, RECHARGE_NOTICES, TOPIC_LOG
 from topuplens.streaming import order_status
@@ -23,7 +23,7 @@ def recharge_kpi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_counter_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's counters as key-value entries, to load into a server that has lost them."""
     orders, provinces = past_orders(spark, data_dir), PROVINCES.read(spark, data_dir)
-    increments = counters.counter_increments(orders, provinces, KPI_PREFIX)
+    increments = counters.counter_increments(kpi.cube(orders), provinces, KPI_PREFIX)
     return counters.to_entries(counters.sum_counters(increments))
 
 

@@ -50,8 +50,8 @@ class Database:
     def land(self, records: DataFrame, group: str) -> None:
         """Insert ``(msg_value, 1)`` for each record beyond the group's offsets, and move these.
 
-        An offset is only right if its partition is written in order, so each partition of the log
-        is streamed through one task. Bound its share of a batch with the source's intake limit.
+        An offset is only right if its partition is written in order, so one task streams each
+        partition's records. They must be one batch of a source whose intake limit bounds them.
         """
 
         def write(rows: Iterator[Row]) -> None:

@@ -115,12 +115,13 @@ class Portion:
 
 @dataclass
 class Snapshot:
-    """The tables as of one commit, and the last batch that each stream had committed by then."""
+    """The tables as of one commit, with each stream's last batch and each group's checkpoint."""
 
     root: Location
     version: int
-    tables: dict[str, list[Folder]]
-    batches: dict[str, int]
+    tables: dict[str, list[Folder]] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
+    checkpoints: dict[str, str] = field(default_factory=dict)
 
     def portion(self, table: Table, dates: Collection[str] | None = None) -> Portion:
         folders = self.tables.get(table.name, [])
@@ -209,13 +210,13 @@ class Store:
         """The latest commit. Read several tables from one snapshot to see them agree."""
         version = self._latest_version()
         if version == 0:
-            return Snapshot(self.root, 0, {}, {})
+            return Snapshot(self.root, 0)
         commit = json.loads(self._commit_file(version).read_text())
         tables = {
             name: [Folder(*folder) for folder in folders]
             for name, folders in commit["tables"].items()
         }
-        return Snapshot(self.root, version, tables, commit["batches"])
+        return Snapshot(self.root, version, tables, commit["batches"], commit["checkpoints"])
 
     def read(self, table: Table, dates: Collection[str] | None = None) -> DataFrame:
         """The committed rows of a table, or of some of its daily folders."""
@@ -226,14 +227,20 @@ class Store:
         """Commit what the ``with`` block writes, or nothing if it raises."""
         with self._one_writer:
             base = self.snapshot()
-            transaction = Transaction(self.root, base.version + 1, base.tables, base.batches)
+            transaction = Transaction(
+                self.root, base.version + 1, base.tables, base.batches, base.checkpoints
+            )
             yield transaction
             self.commit(transaction)
             self._remove_superseded(transaction)
 
     def commit(self, transaction: Transaction) -> None:
         """Publish a transaction. Raises ``FileExistsError`` if another writer came first."""
-        commit = {"tables": transaction.tables, "batches": transaction.batches}
+        commit = {
+            "tables": transaction.tables,
+            "batches": transaction.batches,
+            "checkpoints": transaction.checkpoints,
+        }
         self._commit_file(transaction.version).publish_text(json.dumps(commit))
 
     def _remove_superseded(self, transaction: Transaction) -> None:

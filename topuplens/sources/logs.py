@@ -25,8 +25,15 @@ RECORDS_PER_SECOND_AND_PARTITION = 1000
 class LogSource(ABC):
     """Delivers log records in micro-batches."""
 
-    # Whether a partition's lower offsets never come in a later batch than its higher ones.
-    in_offset_order = True
+    @property
+    @abstractmethod
+    def address(self) -> str:
+        """Names what is read. A checkpoint is only continued with the same address."""
+
+    @property
+    def has_intake_limit(self) -> bool:
+        """Whether batches come in offset order, each with a bounded number of offsets."""
+        return False
 
     @abstractmethod
     def open(self, positions: DataFrame) -> DataFrame:
@@ -48,7 +55,9 @@ class FileLog(LogSource):
     path: str
     files_per_batch: int | None = None
 
-    in_offset_order = False
+    @property
+    def address(self) -> str:
+        return self.path
 
     def open(self, positions: DataFrame) -> DataFrame:
         spark = positions.sparkSession
@@ -71,6 +80,14 @@ class KafkaLog(LogSource):
 
     EARLIEST = -2
 
+    @property
+    def address(self) -> str:
+        return f"kafka://{self.servers}/{','.join(sorted(self.partitions))}"
+
+    @property
+    def has_intake_limit(self) -> bool:
+        return bool(self.offsets_per_batch)
+
     def open(self, positions: DataFrame) -> DataFrame:
         reader = positions.sparkSession.readStream.format("kafka")
         return self.as_log(reader.options(**self.options(positions)).load())
@@ -114,7 +131,7 @@ class MeteredLog(LogSource):
     slices once, below ``folder``, and slices are moved to the folder that the stream watches
     whenever a batch ends. A slice spans ``offsets_per_slice`` offsets of each partition, or else
     an equal part of its backlog so that there are ``slices`` in all. Records that reach the log
-    after the cut need a new ``folder`` and a new checkpoint.
+    after the cut need a new ``folder``.
 
     With ``target_seconds`` the intake adapts: a batch takes as many slices as should fit that time
     at the last batch's pace, but no more than twice as many as before.
@@ -141,6 +158,14 @@ class MeteredLog(LogSource):
         self._inbox = self._folder / "inbox"
         self._waiting: list[str] = []
 
+    @property
+    def address(self) -> str:
+        return self._inbox.path
+
+    @property
+    def has_intake_limit(self) -> bool:
+        return bool(self._offsets_per_slice)
+
     def open(self, positions: DataFrame) -> DataFrame:
         if not self._cut.exists():
             self._cut_backlog(positions)

@@ -6,10 +6,11 @@ A group keeps its offsets as a relational table (:class:`TableConsumer`) or as k
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import time
+import uuid
 from abc import ABC, abstractmethod
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,13 +22,12 @@ from topuplens.operators.offsets import (
     group_positions,
     hash_field,
     hash_positions,
-    offset_ranges,
 )
 from topuplens.sinks.store import Snapshot, Store, Table, Transaction
 from topuplens.sources.logs import LogSource
 from topuplens.sources.tables import OFFSET_HASHES, STORED_OFFSETS
 from topuplens.streaming.runner import BatchWriter, StreamJob, checkpoint_folder, stream_into
-from topuplens.workspace import Location, OwnFolder
+from topuplens.workspace import Location
 
 logger = logging.getLogger(__name__)
 
@@ -61,6 +61,7 @@ class Consumer(ABC):
         self.source = source
         self.store = store
         self.group = group
+        self._owner = f"{self.table.name}/{group}"
         self._batch_started = 0.0
 
     @abstractmethod
@@ -72,18 +73,20 @@ class Consumer(ABC):
         """The rows of ``table`` that commit the ends of ``ranges``."""
 
     def start(
-        self, write_batch: BatchWriter, interval_seconds: float, checkpoint: str | None = None
+        self, write_batch: BatchWriter, interval_seconds: float, from_offsets: bool = False
     ) -> StreamJob:
         """Start reading. ``write_batch`` must call :meth:`commit` after writing its outputs.
 
-        An existing checkpoint continues where it was. A new one starts from the stored offsets,
-        which is exact if the source delivers in offset order or the last run read it to its end.
+        The group continues from the checkpoint of its last commit. With another source, or with
+        ``from_offsets``, it gets a new checkpoint that starts from the stored offsets. That is
+        exact if the last source delivered in offset order or was read to its end.
         """
-        name = checkpoint or "group-" + quote(self.group, safe="").replace("%", "~")
+        name = self._checkpoint_name(from_offsets)
         positions = self._starting_positions(checkpoint_folder(self.store, name))
 
         def timed_batch(batch: DataFrame, transaction: Transaction) -> None:
             self._batch_started = time.monotonic()
+            transaction.checkpoints[self._owner] = name
             write_batch(batch, transaction)
 
         return stream_into(
@@ -95,6 +98,14 @@ class Consumer(ABC):
             after_batch=self.source.after_batch,
         )
 
+    def _checkpoint_name(self, from_offsets: bool) -> str:
+        """Never an older checkpoint than the last: it would not know what was read after it."""
+        of_source = f"source-{hashlib.sha256(self.source.address.encode()).hexdigest()[:16]}-"
+        last = self.store.snapshot().checkpoints.get(self._owner, "")
+        if last.startswith(of_source) and not from_offsets:
+            return last
+        return of_source + uuid.uuid4().hex
+
     def _starting_positions(self, checkpoint: Location) -> DataFrame:
         """The positions at the checkpoint's first start.
 
@@ -103,29 +114,27 @@ class Consumer(ABC):
         """
         kept = checkpoint / "positions"
         if not kept.exists():
-            attempt = OwnFolder(checkpoint, "attempt")
-            self.positions(self.store.snapshot()).write.parquet(attempt.path)
-            attempt.move_to(kept)
+            self.positions(self.store.snapshot()).write.parquet(kept.path)
         return checkpoint.spark.read.schema(POSITIONS_SCHEMA).parquet(kept.path)
 
-    def commit(self, transaction: Transaction, records: DataFrame) -> DataFrame:
+    def commit(self, transaction: Transaction, ranges: DataFrame) -> DataFrame:
         """Enter a batch's offset ranges in the ledger, and move the group's offsets past them.
 
         Returns the rows that were added to the offset table.
         """
         elapsed_ms = round((time.monotonic() - self._batch_started) * 1000)
-        entries = self.source.with_backlog(offset_ranges(records)).select(
+        entries = self.source.with_backlog(ranges).select(
             "*",
             F.lit(self.group).alias("group_id"),
             F.lit(transaction.version).alias("commit_no"),
             F.timestamp_micros(F.lit(time.time_ns() // 1000)).alias("batch_time"),
             F.lit(elapsed_ms).alias("processing_ms"),
         )
-        ranges = transaction.add(LEDGER, entries).read()
+        entered = transaction.add(LEDGER, entries).read()
         if logger.isEnabledFor(logging.INFO):
-            for row in ranges.select(*GROUP_PARTITION, "from_offset", "until_offset").collect():
+            for row in entered.select(*GROUP_PARTITION, "from_offset", "until_offset").collect():
                 logger.info("%s read %s/%d from offset %d until %d", *row)
-        return transaction.add(self.table, self._offset_rows(ranges)).read()
+        return transaction.add(self.table, self._offset_rows(entered)).read()
 
 
 class TableConsumer(Consumer):

@@ -75,4 +75,4 @@ def landing_drill(source: LogSource, store: Store) -> None:
     CrashingStore(store, second_batch, after_commit=False).run(
         lambda target: start_landing_job(source, target, interval_seconds=0)
     )
-    start_landing_job(source, store, interval_seconds=0, checkpoint="after-crash").drain()
+    start_landing_job(source, store, interval_seconds=0, from_offsets=True).drain()

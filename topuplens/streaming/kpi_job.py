@@ -21,15 +21,8 @@ from topuplens.operators.counters import (
     sum_counters,
     to_entries,
 )
-from topuplens.operators.kpi import CUBE_KEYS, MEASURES
-from topuplens.operators.notices import (
-    POSITION,
-    RECHARGE_SERVICE,
-    accepted,
-    classify_records,
-    is_rejected,
-    rejected,
-)
+from topuplens.operators.digest import digested
+from topuplens.operators.notices import RECHARGE_SERVICE
 from topuplens.operators.scaling import spread
 from topuplens.sinks.store import Store, Table, Transaction
 from topuplens.sources.logs import BATCH_SECONDS, LogSource
@@ -63,7 +56,7 @@ def start_kpi_job(
     prefix: str = KPI_PREFIX,
     interval_seconds: float = BATCH_SECONDS,
     service: str = RECHARGE_SERVICE,
-    checkpoint: str | None = None,
+    from_offsets: bool = False,
     publish: Callable[[DataFrame], None] | None = None,
 ) -> StreamJob:
     """Add the records that ``group`` has not read yet to the counters under ``prefix``.
@@ -74,28 +67,18 @@ def start_kpi_job(
     """
     check_prefix(prefix)
     consumer = HashConsumer(source, store, group)
-    reject_text = F.when(is_rejected(), F.col("msg_value")).alias("msg_value")
 
     def write_batch(batch: DataFrame, transaction: Transaction) -> None:
-        # Parsed once for all outputs. Only rejects keep their text.
-        classified = (
-            classify_records(spread(batch), service=service)
-            .select(*POSITION, "category", *CUBE_KEYS, *MEASURES, reject_text)
-            .persist()
-        )
-        try:
-            increments = counter_increments(accepted(classified), provinces, prefix)
-            added = transaction.add(COUNTERS, increments)
-            transaction.add(QUARANTINE, rejected(classified))
-            offsets = consumer.commit(transaction, classified)
-        finally:
-            classified.unpersist()
+        with digested(spread(batch), service) as digest:
+            added = transaction.add(COUNTERS, counter_increments(digest.sums, provinces, prefix))
+            transaction.add(QUARANTINE, digest.rejects)
+            offsets = consumer.commit(transaction, digest.ranges)
         if publish:
             counters = transaction.read(COUNTERS, added.dates)
             changed = counters.join(added.read(), COUNTER_KEY, "left_semi")
             publish(to_entries(changed).union(offsets))
 
-    return consumer.start(write_batch, interval_seconds, checkpoint)
+    return consumer.start(write_batch, interval_seconds, from_offsets)
 
 
 def import_kpi_state(

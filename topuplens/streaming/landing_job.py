@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topuplens.operators.offsets import PARTITION, group_positions, value_bytes
+from topuplens.operators.offsets import PARTITION, group_positions, offset_ranges, value_bytes
 from topuplens.sinks.relational import Database
 from topuplens.sinks.store import Snapshot, Store, Table, Transaction
 from topuplens.sources.logs import BATCH_SECONDS, LogSource
@@ -33,7 +33,7 @@ def start_landing_job(
     *,
     group: str = LANDING_GROUP,
     interval_seconds: float = BATCH_SECONDS,
-    checkpoint: str | None = None,
+    from_offsets: bool = False,
 ) -> StreamJob:
     """Land each record that ``group`` has not read yet as ``(msg_value, 1)``, with no shuffle.
 
@@ -44,9 +44,9 @@ def start_landing_job(
 
     def write_batch(batch: DataFrame, transaction: Transaction) -> None:
         landed = transaction.add(VALUES, batch.withColumn("n", F.lit(1)))
-        consumer.commit(transaction, landed.read())
+        consumer.commit(transaction, offset_ranges(landed.read()))
 
-    return consumer.start(write_batch, interval_seconds, checkpoint)
+    return consumer.start(write_batch, interval_seconds, from_offsets)
 
 
 def start_database_landing(
@@ -58,8 +58,8 @@ def start_database_landing(
     interval_seconds: float = BATCH_SECONDS,
 ) -> StreamJob:
     """Land the unread records in a SQL database. Its offsets are all that a restart needs."""
-    if not source.in_offset_order:
-        raise ValueError("landing in a database needs a source that delivers in offset order")
+    if not source.has_intake_limit:
+        raise ValueError("landing in a database needs a source with a limit on offsets per batch")
     return StreamJob(
         source.open(database.positions(spark, group)),
         work_folder(spark, "database-landing").path,

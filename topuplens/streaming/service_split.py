@@ -10,10 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topuplens.functions.columns import computed_once
-from topuplens.functions.messages import declared_members
 from topuplens.functions.times import utc_date
-from topuplens.operators.notices import MEMBERS
+from topuplens.operators.notices import parse_messages
 from topuplens.operators.offsets import value_bytes
 from topuplens.sources.tables import TOPIC_LOG
 from topuplens.streaming.runner import trigger_interval
@@ -35,10 +33,9 @@ def start_service_split(
     records: DataFrame, folder: str, interval_seconds: float | None = None
 ) -> StreamingQuery:
     """Store each record once. Without an interval, store what is there now and then stop."""
-    member = MEMBERS["service_name"]
-    service_name = declared_members(F.col("msg_value"), [member])[member]
     writer = (
-        records.select("*", computed_once(service_name.alias("service_name")))
+        parse_messages(records)
+        .select(*records.columns, "service_name")
         .withColumn("service", service_folder(F.col("service_name")))
         .withColumn("arrival_date", utc_date("broker_time"))
         .writeStream.format("parquet")
