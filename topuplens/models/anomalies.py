@@ -4,13 +4,16 @@ History gives each province code a normal value and a variance for every metric.
 arrivals is then scored in standard deviations. The variance of a score has a sampling part, which
 shrinks with the hour's orders, and a tolerance, which doesn't: without it, every small drift would
 be significant in a very large province.
+
+Volume is judged at the platform's present ``traffic_level``. If all traffic has doubled since the
+history, that one number says so, and a province stands out only by departing from it.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topuplens.functions.numbers import ratio
@@ -27,6 +30,8 @@ STRETCH_THRESHOLD = 4.5
 _BURSTINESS = 1.5
 # An hour of day's success rate starts from this many orders at its province's rate.
 _PRIOR_ORDERS = 20
+# An hour of history is an outage if its successes are this many deviations too few.
+_OUTAGE_SCORE = 3
 # Drift that is normal: relative for volume, money and duration, absolute for the success rate.
 _TOLERANCE = {"volume": 0.15, "success_rate": 0.03, "money": 0.10, "duration": 0.10}
 # Weekdays are 0 to 6. The first of a month, when prepaid balances are topped up, is a kind apart.
@@ -71,9 +76,22 @@ def _arrival_hours(orders: DataFrame) -> DataFrame:
     return materialize(hours.select(code, "*").drop("province_code"))
 
 
+def _with_calm_counts(hours: DataFrame) -> DataFrame:
+    """Add ``calm_total`` and ``calm_success``, which leave out the hours of an outage.
+
+    Past outages would lower the normal rate, and make every ordinary hour look too good.
+    """
+    own_hours = Window.partitionBy("code")
+    total, rate = F.col("total"), F.col("rate")
+    calm = F.col("success") >= total * rate - _OUTAGE_SCORE * F.sqrt(total * rate * (1 - rate))
+    counts = {f"calm_{n}": F.when(calm, F.col(n)).otherwise(0) for n in ("total", "success")}
+    code_rate = F.sum("success").over(own_hours) / F.sum(total).over(own_hours)
+    return hours.withColumn("rate", code_rate).withColumns(counts)
+
+
 def learn_normals(orders: DataFrame) -> Normals:
     """Summarise the history of every code that has ``MIN_HISTORY_ORDERS``."""
-    hours = _arrival_hours(orders)
+    hours = _with_calm_counts(_arrival_hours(orders))
     kinds = (
         hours.groupBy(_day_kind().alias("kind"))
         .agg(F.sum("total").alias("orders"), F.count_distinct(_date()).alias("dates"))
@@ -90,7 +108,7 @@ def learn_normals(orders: DataFrame) -> Normals:
         hours.groupBy("code")
         .agg(
             F.sum("total").alias("history"),
-            ((F.sum("success") + 1) / (F.sum("total") + 2)).alias("overall_rate"),
+            ((F.sum("calm_success") + 1) / (F.sum("calm_total") + 2)).alias("overall_rate"),
             mean("money").alias("usual_money"),
             (mean("money_squares") - mean("money") ** 2).alias("money_variance"),
             mean("log_ms").alias("usual_log_ms"),
@@ -100,14 +118,16 @@ def learn_normals(orders: DataFrame) -> Normals:
         .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
     )
     by_hour = hours.groupBy("code", _hour_of_day()).agg(
-        F.sum("total").alias("seen"), F.sum("success").alias("passed")
+        F.sum("total").alias("seen"),
+        F.sum("calm_total").alias("tried"),
+        F.sum("calm_success").alias("passed"),
     )
-    seen, passed = F.zeroifnull("seen"), F.zeroifnull("passed")
-    usual_rate = (passed + _PRIOR_ORDERS * F.col("overall_rate")) / (seen + _PRIOR_ORDERS)
+    seen, tried, passed = map(F.zeroifnull, ("seen", "tried", "passed"))
+    usual_rate = (passed + _PRIOR_ORDERS * F.col("overall_rate")) / (tried + _PRIOR_ORDERS)
     profile = (
         provinces.join(by_hour, ["code", "hour_of_day"], "left")
         .withColumns({"usual_orders": (seen + 1) / dates, "usual_rate": usual_rate})
-        .drop("seen", "passed", "history", "overall_rate")
+        .drop("seen", "tried", "passed", "history", "overall_rate")
     )
     return Normals(profile, [factors.get(kind, 1.0) for kind in range(_FIRST_OF_MONTH + 1)])
 
@@ -147,7 +167,7 @@ def _scored(
 
 def _volume_score() -> Column:
     """On the square root scale, where the noise of a count doesn't depend on its size."""
-    total, due = F.col("total"), F.col("usual_orders") * F.col("exposure")
+    total, due = F.col("total"), F.col("usual_orders") * F.col("traffic_level")
     return _scored(
         "volume",
         total,
@@ -196,18 +216,28 @@ def _duration_score() -> Column:
     )
 
 
+def _traffic_level(hours: DataFrame) -> float:
+    """All codes' orders as a multiple of the usual, on the median date."""
+    dates = hours.groupBy(_date()).agg(ratio(F.sum("total"), F.sum("usual_orders")).alias("level"))
+    return dates.agg(F.median("level")).first()[0] or 1.0
+
+
 def score_hours(orders: DataFrame, normals: Normals) -> DataFrame:
     """Per code, hour and metric: the ``observed`` and ``expected`` value and their ``score``.
 
     Hours without orders are scored for volume too.
     """
-    hours = _arrival_hours(orders)
+    busy = _arrival_hours(orders)
+    hours = materialize(
+        normals.profile.join(_watched_hours(busy, normals.day_factors), "hour_of_day")
+        .join(busy, ["code", "hour_no"], "left")
+        .fillna(0, ["total", "success"])
+        .withColumn("usual_orders", F.col("usual_orders") * F.col("exposure"))
+    )
     scores = F.array(_volume_score(), _rate_score(), _money_score(), _duration_score())
     return (
-        normals.profile.join(_watched_hours(hours, normals.day_factors), "hour_of_day")
-        .join(hours, ["code", "hour_no"], "left")
-        .fillna(0, ["total", "success"])
-        .select("code.province_code", "hour_no", "total", F.inline(scores))
+        hours.withColumn("traffic_level", F.lit(_traffic_level(hours)))
+        .select("code.province_code", "hour_no", "total", "traffic_level", F.inline(scores))
         .where(F.isnotnull("score"))
     )
 
@@ -234,6 +264,7 @@ def unusual_stretches(orders: DataFrame, normals: Normals) -> DataFrame:
             F.avg("observed").alias("observed"),
             F.avg("expected").alias("expected"),
             (F.abs(F.sum(score)) / F.sqrt(F.count("*"))).alias("score"),
+            F.max("traffic_level").alias("traffic_level"),
         )
         .where(score >= STRETCH_THRESHOLD)
         .drop("run")

@@ -87,8 +87,8 @@ def _fit_by_aggregation(bins: DataFrame, iterations: int) -> DataFrame:
         F.when(F.count("*") == 1, F.min(x)).otherwise(_mean(x, orders)).alias("centre"),
     )
     spread = F.sqrt(_mean((x - centre) ** 2, orders))
-    first = _component(1, F.lit(0.5), centre - spread, spread**2)
-    second = _component(2, F.lit(0.5), centre + spread, spread**2)
+    first = _component(1, F.lit(0.5), F.max(centre) - spread, spread**2)
+    second = _component(2, F.lit(0.5), F.max(centre) + spread, spread**2)
     model = refit(model, first + second)
     updates = _updated_component(1, other=2) + _updated_component(2, other=1)
     for _ in range(iterations):

@@ -21,6 +21,8 @@ from topuplens.workspace import materialize
 
 WEEKS = 4
 MAX_WEEKLY_GROWTH = 0.15
+# A weekday with orders in fewer weeks has no robust median, and keeps the baseline's level.
+MIN_TREND_WEEKS = 3
 _SLOTS = WEEK // HOUR
 
 
@@ -79,10 +81,11 @@ def _weekday_factors(days: dict[tuple[int, int], int]) -> tuple[list[float], lis
     pattern, scale = [], []
     for weekday in range(7):
         past = {age: orders for (day, age), orders in days.items() if day == weekday}
-        projected = [past.get(age, 0) * math.exp(growth * age) for age in range(1, WEEKS + 1)]
+        projected = [orders * math.exp(growth * age) for age, orders in past.items()]
         total = sum(past.values())
         pattern.append(7 * total / sum(days.values()) if total else 0.0)
-        scale.append(statistics.median(projected) * WEEKS / total if total else 0.0)
+        has_trend = len(past) >= MIN_TREND_WEEKS
+        scale.append(statistics.median(projected) * WEEKS / total if has_trend else 1.0)
     return pattern, scale
 
 

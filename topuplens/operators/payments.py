@@ -77,7 +77,7 @@ def fulfilment_delays(payments: DataFrame, recharges: DataFrame) -> DataFrame:
         )
         .where(F.isnotnull("paid_at"))
     )
-    delay_ms = F.unix_millis("recharged_at") - F.unix_millis("paid_at")
+    delay_ms = (F.unix_micros("recharged_at") - F.unix_micros("paid_at")) / 1000
     return requests.groupBy(utc_date("paid_at").alias("paid_date")).agg(
         F.count("*").alias("paid_requests"),
         F.count(delay_ms).alias("recharged"),

@@ -87,8 +87,9 @@ def heavy_payers(orders: DataFrame, min_share: float = 0.005) -> DataFrame:
         .select("payer", (F.spark_partition_id() % _MERGE_SHARDS).alias("shard"))
         .groupBy("shard")
         .agg(F.count("*").alias("orders"), sketch.alias("sketch"))
+        # Merging no sketches at all fails, and with a key an empty input has no group to merge.
+        .groupBy(F.lit("all shards"))
         .agg(F.sum("orders").alias("all_orders"), merged.alias("sketch"))
-        .where(F.col("all_orders") > 0)
         .select("all_orders", F.inline(leaders).alias("payer", "payer_orders"))
         .where(F.col("payer_orders") >= F.col("all_orders") * cut)
         .select("payer", "all_orders", "payer_orders")

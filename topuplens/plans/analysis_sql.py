@@ -151,7 +151,8 @@ def _first_success(table: str) -> str:
 
 PAYMENT_FULFILMENT_DELAY = f"""
 WITH delays AS (
-    SELECT p.logged_at::DATE AS paid_date, epoch_ms(r.logged_at) - epoch_ms(p.logged_at) AS ms
+    SELECT p.logged_at::DATE AS paid_date,
+        (epoch_us(r.logged_at) - epoch_us(p.logged_at)) / 1000 AS ms
     FROM ({_first_success("payment_notices")}) p
     LEFT JOIN ({_first_success("recharge_notices")}) r USING (request_id))
 SELECT paid_date, count(*) AS paid_requests, count(ms) AS recharged,
