@@ -10,11 +10,17 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topuplens.functions.columns import quotient
-from topuplens.operators.offsets import PARTITION, backlog_ranges, unread, with_batch_no
+from topuplens.operators.offsets import (
+    PARTITION,
+    POSITIONS_SCHEMA,
+    backlog_ranges,
+    unread,
+    with_batch_no,
+)
 from topuplens.sources.tables import TOPIC_LOG, stream_files
 from topuplens.workspace import Location, OwnFolder
 
@@ -39,6 +45,10 @@ class LogSource(ABC):
     def open(self, positions: DataFrame) -> DataFrame:
         """Stream the records at or after ``positions``; all of a partition that has none."""
 
+    def open_all(self, spark: SparkSession) -> DataFrame:
+        """Stream from the earliest records, for jobs that keep no offsets of their own."""
+        return self.open(spark.createDataFrame([], POSITIONS_SCHEMA).limit(0))
+
     def after_batch(self, seconds: float) -> None:
         """Learn that a batch has ended and how long it took. Most sources need not know."""
 
