@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from topuplens.plans.inputs_sql import LIVE, PAST
 from topuplens.sources.tables import ALL_TABLES
 
 
@@ -23,6 +24,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def from_orders(select: str, data_dir: str) -> list[tuple]:
+    """Run a DuckDB query over ``live`` and ``past``, the orders of the log and of the archive."""
+    result = run_sql(f"WITH {LIVE}, {PAST} {select}", data_dir)
+    return list(zip(*(column.to_pylist() for column in result.columns)))
+
+
 def _plain(result: DataFrame | pa.Table) -> pa.Table:
     """An Arrow table whose times are UTC without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
