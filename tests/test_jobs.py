@@ -34,6 +34,14 @@ def test_a_backfill_replaces_the_days_it_covers_and_keeps_the_rest(spark, store,
     )
 
 
+def test_identical_rejects_are_quarantined_whole_with_their_number(spark, store, provinces):
+    reject = notice(chargefee="?")
+    archive = frame(spark, RECHARGE_NOTICES, [reject] * 3)
+    backfill.backfill(store, archive, provinces)
+    quarantined = rows(store.read(backfill.ARCHIVE_QUARANTINE))
+    assert quarantined == [(*rows(archive)[0], "20240228", "money_invalid", 3)]
+
+
 def test_restating_adds_each_record_once_and_leaves_other_days_alone(spark, store):
     table = restatement.DAY_TOTALS
     archive = [notice(at(days=-1)), notice(provinceCode=None)]

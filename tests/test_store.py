@@ -4,6 +4,8 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.comparing import rows
 from topuplens import workspace
@@ -49,6 +51,13 @@ def test_a_failed_transaction_changes_nothing_and_its_folder_is_reported(spark,
     assert unlisted_folders(store) == [write.path for write in transaction.writes]
 
 
+def test_one_failure_among_concurrent_writes_commits_none_of_them(spark, store):
+    broken = ones(spark, "a").withColumn("total", F.raise_error(F.lit("no space")).cast("bigint"))
+    with pytest.raises(PySparkException, match="no space"), store.transaction() as transaction:
+        transaction.add_all({SUMS: ones(spark, "20240228"), EVENTS: broken})
+    assert store.snapshot().version == 0
+
+
 def test_the_second_of_two_writers_fails_instead_of_overwriting(spark, store):
     with pytest.raises(FileExistsError), store.transaction() as transaction:
         transaction.add(SUMS, ones(spark, "20240228"))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.functions.numbers import MONEY_SUM
-from topuplens.operators.kpi import cube, with_province_name
-from topuplens.operators.notices import accepted, classify_archive, rejected
+from topuplens.operators.kpi import CUBE_KEYS, tally, with_province_name
+from topuplens.operators.notices import accepted, classify_archive, is_rejected, rejected
 from topuplens.sinks.store import UNDATED, Store, Table, by_day
 from topuplens.sources.tables import RECHARGE_NOTICES
+from topuplens.workspace import materialize
 
 KPI_HISTORY = Table(
     "kpi_history",
@@ -19,19 +20,25 @@ KPI_HISTORY = Table(
 )
 ARCHIVE_QUARANTINE = Table(
     "archive_quarantine",
-    f"{RECHARGE_NOTICES.schema}, day string, reason string",
+    f"{RECHARGE_NOTICES.schema}, day string, reason string, copies bigint",
     date=by_day("day"),
 )
 
 
 def backfill(store: Store, notices: DataFrame, provinces: DataFrame) -> None:
-    """Replace the sums and the rejects of each day that ``notices`` cover. Other days stay."""
+    """Replace the sums and the rejects of each day that ``notices`` cover. Other days stay.
+
+    The archive is read once. Orders are summed by their cell, and rejects by their whole row.
+    """
     classified = classify_archive(notices)
+    reject = F.when(is_rejected(), F.struct(*notices.columns)).alias("reject")
+    groups = materialize(tally(classified, "category", *CUBE_KEYS, reject))
+    copies = F.col("total").alias("copies")
     outputs = {
-        KPI_HISTORY: with_province_name(cube(accepted(classified)), provinces),
-        ARCHIVE_QUARANTINE: rejected(classified),
+        KPI_HISTORY: with_province_name(accepted(groups), provinces),
+        ARCHIVE_QUARANTINE: rejected(groups).select("reject.*", "day", "reason", copies),
     }
-    covered = notices.select(F.substring("request_id", 1, 8).alias("day")).distinct()
+    covered = groups.select("day").distinct()
     dates = KPI_HISTORY.dates_of(covered)
     with store.transaction() as transaction:
         for table, rows in outputs.items():

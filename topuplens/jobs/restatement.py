@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topuplens.functions.numbers import MONEY_SUM
 from topuplens.operators.kpi import measure_sums
 from topuplens.operators.notices import archive_orders, log_orders
-from topuplens.operators.offsets import group_positions, offset_ranges, unread
+from topuplens.operators.offsets import committed_offsets, group_positions, offset_ranges, unread
 from topuplens.operators.scaling import spread
 from topuplens.sinks.store import Store, Table, by_day
 from topuplens.streaming.consumer import OFFSET_ROWS
@@ -53,5 +53,4 @@ def restate(store: Store, records: DataFrame) -> None:
     with store.transaction() as transaction:
         new = unread(records, group_positions(transaction.read(OFFSET_ROWS), RESTATEMENT_GROUP))
         transaction.add(DAY_TOTALS, log_orders(spread(new)).withColumn("added", F.lit(1)))
-        ends = offset_ranges(new).withColumnRenamed("until_offset", "next_offset")
-        transaction.add(OFFSET_ROWS, ends.withColumn("group_id", F.lit(RESTATEMENT_GROUP)))
+        transaction.add(OFFSET_ROWS, committed_offsets(offset_ranges(new), RESTATEMENT_GROUP))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from topuplens.functions.numbers import ratio
 from topuplens.operators.notices import timed
 from topuplens.operators.scaling import with_group_totals
-from topuplens.workspace import materialize
+from topuplens.workspace import materialize, no_rows
 
 ITERATIONS = 20
 DIMENSIONS = ("province", "hour", "day")
@@ -43,7 +43,7 @@ def fit_failure_factors(
     )
     count, rate = cells.agg(F.count("*"), ratio(F.sum("failures"), F.sum("total"))).first()
     if count == 0:
-        return orders.sparkSession.createDataFrame([], _SCHEMA)
+        return no_rows(orders.sparkSession, _SCHEMA)
     fit = _fit_in_memory if count <= max_local_cells else _fit_by_aggregation
     return fit(cells, rate, iterations)
 

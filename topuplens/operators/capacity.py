@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topuplens.functions.numbers import ratio
+from topuplens.functions.times import HOUR, period_start
 from topuplens.operators.offsets import (
     FINE_BLOCK_BITS,
     GROUP_PARTITION,
@@ -102,6 +103,27 @@ def group_lag(offsets: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def group_throughput(ranges: DataFrame) -> DataFrame:
+    """Per group and hour, its batches and the offsets that they took. Identical rows count once.
+
+    ``widest_range`` is the most that one batch took of one partition, which an intake limit bounds.
+    """
+    width, offsets = F.col("until_offset") - F.col("from_offset"), F.col("offsets")
+    batches = (
+        ranges.distinct()
+        .withColumn("offsets", F.greatest(width, F.lit(0)))
+        .groupBy("group_id", "batch_time")
+        .agg(F.sum(offsets).alias("offsets"), F.max(offsets).alias("widest_range"))
+    )
+    return batches.groupBy("group_id", period_start("batch_time", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("batches"),
+        F.count_if(offsets == 0).alias("empty_batches"),
+        F.sum(offsets).alias("offsets"),
+        F.max(offsets).alias("largest_batch"),
+        F.max("widest_range").alias("widest_range"),
+    )
+
+
 def retention_plan(offsets: DataFrame, records: DataFrame) -> DataFrame:
     """Per partition, the records and bytes that every group has read and that may be dropped.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topuplens.functions.numbers import as_money, money_sum
+from topuplens.functions.numbers import money_sum
 from topuplens.operators.offsets import (
     FINE_BLOCK_BITS,
     GROUP_PARTITION,

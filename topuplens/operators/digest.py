@@ -6,9 +6,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topuplens.functions.columns import built_once
 from topuplens.operators.kpi import CUBE_KEYS, MEASURES, measure_sums
 from topuplens.operators.notices import (
     POSITION,
@@ -20,6 +21,7 @@ from topuplens.operators.notices import (
     rejected,
 )
 from topuplens.operators.offsets import PARTITION, range_aggregates
+from topuplens.workspace import cached
 
 
 class Digest(NamedTuple):
@@ -37,21 +39,20 @@ def digested(records: DataFrame, service: str = RECHARGE_SERVICE) -> Iterator[Di
     The parts are grouping sets of one aggregation. Only its result is shuffled and cached, and
     apart from the rejects its size does not follow the traffic.
     """
-    own_keys = {key: F.when(is_order(), F.col(key)) for key in CUBE_KEYS}
-    own_keys["reject"] = F.when(is_rejected(), F.struct(*POSITION, "msg_value"))
-    outcome = ["category", *own_keys]
-    classified = classify_records(records, service=service).withColumns(own_keys)
-    groups = (
-        classified.groupingSets([outcome, PARTITION], *outcome, *PARTITION)
-        .agg(*measure_sums(classified), *range_aggregates())
-        .persist()
-    )
-    ranges = groups.where(F.isnull("category"))
-    try:
+    outcome = ["category", *_own_keys()]
+    classified = classify_records(records, service=service).withColumns(_own_keys())
+    grouped = classified.groupingSets([outcome, PARTITION], *outcome, *PARTITION)
+    with cached(grouped.agg(*measure_sums(classified), *range_aggregates())) as groups:
+        ranges = groups.where(F.isnull("category"))
         yield Digest(
             accepted(groups).select(*CUBE_KEYS, *MEASURES),
             rejected(groups).select("reject.*", "reason"),
             ranges.select(*PARTITION, "from_offset", "until_offset", "records"),
         )
-    finally:
-        groups.unpersist()
+
+
+@built_once
+def _own_keys() -> dict[str, Column]:
+    """Orders are grouped by their cell, and each reject is a group. Other records have no key."""
+    keys = {key: F.when(is_order(), F.col(key)) for key in CUBE_KEYS}
+    return keys | {"reject": F.when(is_rejected(), F.struct(*POSITION, "msg_value"))}

@@ -186,6 +186,12 @@ def log_orders(
     return accepted(classify_records(candidates, *extra_members, service=service))
 
 
+def landed_orders(values: DataFrame) -> DataFrame:
+    """The orders in landed raw messages, whose payer and time of arrival are no longer known."""
+    unknown = {"msg_key": F.lit(None).cast("string"), "broker_time": F.lit(None).cast("timestamp")}
+    return log_orders(values.withColumns(unknown))
+
+
 def archive_orders(notices: DataFrame) -> DataFrame:
     """The orders in archived recharge notices. Repeated notices are separate orders."""
     return accepted(classify_archive(notices))

@@ -55,6 +55,12 @@ def group_positions(offsets: DataFrame, group: str) -> DataFrame:
     return offsets.where(F.col("group_id") == group).select(*PARTITION, "next_offset")
 
 
+def committed_offsets(ranges: DataFrame, group: str) -> DataFrame:
+    """The rows of a relational offset table for a group that has read :func:`offset_ranges`."""
+    next_offset = F.col("until_offset").alias("next_offset")
+    return ranges.select(*PARTITION, next_offset, F.lit(group).alias("group_id"))
+
+
 def hash_field(group: str) -> list[Column]:
     """The ``hash_key`` and ``field_name`` under which a group keeps its offset in a partition."""
     return [

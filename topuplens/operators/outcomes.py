@@ -115,3 +115,9 @@ def current_status(statuses: DataFrame) -> DataFrame:
         .select("request_id", "notices", "first_seen", "latest.*")
         .select(*statuses.columns)
     )
+
+
+def settled_orders(orders: DataFrame) -> DataFrame:
+    """One order per request, with its ``day`` and the measures of its :func:`current_status`."""
+    statuses = current_status(status_updates(orders))
+    return statuses.withColumns({"day": F.substring("request_id", 1, 8), "total": F.lit(1)})

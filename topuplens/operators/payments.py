@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.functions.numbers import amount, money_sum
-from topuplens.functions.times import (
-    MINUTE,
-    period_number,
-    period_start,
-    period_time,
-    shifted,
-    utc_date,
-)
+from topuplens.functions.times import MINUTE, period_number, shifted, utc_date
 from topuplens.operators.notices import successes
 
 CONFIRM_SECONDS = 10 * MINUTE
 # Payments meet recharges within slots of the clock. A day holds a whole number of them.
-_SLOT_SECONDS = 6 * CONFIRM_SECONDS
+SLOT_SECONDS = 6 * CONFIRM_SECONDS
 
 
 def both_sides(payments: DataFrame, recharges: DataFrame, *columns: str) -> DataFrame:
@@ -88,6 +81,11 @@ def fulfilment_delays(payments: DataFrame, recharges: DataFrame) -> DataFrame:
     )
 
 
+def slot_of(timestamp: str) -> Column:
+    """The number of the slot that a time lies in."""
+    return period_number(timestamp, SLOT_SECONDS)
+
+
 def confirmed_spans(recharges: DataFrame) -> DataFrame:
     """The stretches of time in which a payment for a request counts as confirmed.
 
@@ -95,18 +93,14 @@ def confirmed_spans(recharges: DataFrame) -> DataFrame:
     Each stretch is listed under every ``slot`` it touches, which leaves at most eight per request
     and slot, however often the request was notified.
     """
-    slots = F.sequence(
-        period_number("confirmed_from", _SLOT_SECONDS),
-        period_number("confirmed_until", _SLOT_SECONDS),
-    )
+    slots = F.sequence(slot_of("confirmed_from"), slot_of("confirmed_until"))
     return (
         recharges.groupBy("request_id", period_number("logged_at", CONFIRM_SECONDS))
         .agg(
             shifted(F.min("logged_at"), -CONFIRM_SECONDS).alias("confirmed_from"),
             shifted(F.max("logged_at"), CONFIRM_SECONDS).alias("confirmed_until"),
         )
-        .withColumn("slot_no", F.explode(slots))
-        .withColumn("slot", period_time("slot_no", _SLOT_SECONDS))
+        .withColumn("slot", F.explode(slots))
         .select("request_id", "slot", "confirmed_from", "confirmed_until")
     )
 
@@ -115,7 +109,7 @@ def unconfirmed(payments: DataFrame, spans: DataFrame) -> DataFrame:
     """Sum ``notices`` per ``request_id`` and ``paid_at``, and keep those outside all ``spans``."""
     confirms = (
         (F.col("payment.request_id") == F.col("span.request_id"))
-        & (period_start("paid_at", _SLOT_SECONDS) == F.col("slot"))
+        & (slot_of("paid_at") == F.col("slot"))
         & F.col("paid_at").between(F.col("confirmed_from"), F.col("confirmed_until"))
     )
     counted = payments.groupBy("request_id", "paid_at").agg(F.sum("notices").alias("notices"))

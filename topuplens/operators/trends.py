@@ -34,7 +34,7 @@ from topuplens.operators.kpi import (
     tally,
     with_province_name,
 )
-from topuplens.operators.notices import timed
+from topuplens.operators.notices import successes, timed
 from topuplens.workspace import materialize
 
 _MINUTES_A_DAY = DAY // MINUTE
@@ -206,6 +206,21 @@ def rate_change_effects(orders: DataFrame) -> DataFrame:
     )
 
 
+def payer_cohorts(orders: DataFrame) -> DataFrame:
+    """Payers by the week of their first success, and how many of them recharge in later weeks."""
+    week = F.trunc(utc_date("started_at"), "week").alias("week")
+    weeks = tally(successes(orders).where(F.isnotnull("payer")), "payer", week)
+    weeks_later = quotient(F.date_diff("week", "cohort_week"), 7).alias("weeks_later")
+    cohort_size = F.max("payers").over(Window.partitionBy("cohort_week"))
+    return (
+        weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("payer")))
+        .groupBy("cohort_week", weeks_later)
+        .agg(F.count("*").alias("payers"), *measure_sums(weeks))
+        .withColumn("retention", ratio("payers", cohort_size))
+        .select("cohort_week", "weeks_later", "payers", "success", "money", "retention")
+    )
+
+
 def outage_episodes(orders: DataFrame, min_orders: int = 3) -> DataFrame:
     """Runs of hours in which a code has ``min_orders`` or more, and fewer than half succeed."""
     total, success = F.col("total"), F.col("success")

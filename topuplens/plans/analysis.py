@@ -24,6 +24,11 @@ def recharge_amount_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.amount_mix(past_orders(spark, data_dir))
 
 
+def payer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new payers recharge again in later weeks, and for how much."""
+    return trends.payer_cohorts(past_orders(spark, data_dir))
+
+
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median and tail of recharge durations per day and province."""
     return durations.exact_percentiles(past_orders(spark, data_dir))

@@ -35,6 +35,17 @@ SELECT *, success / sum(success) OVER whole AS order_share,
     money::DOUBLE / nullif(sum(money) OVER whole, 0)::DOUBLE AS money_share
 FROM amounts WINDOW whole AS (PARTITION BY month, province_code)"""
 
+PAYER_RETENTION_COHORTS = f"""WITH {PAST},
+paid AS (
+    SELECT payer, success, money, date_trunc('week', started_at)::DATE AS week
+    FROM past WHERE ok AND payer IS NOT NULL),
+cohorts AS (
+    SELECT payer, min(week) AS cohort_week, count(*) OVER (PARTITION BY min(week)) AS size
+    FROM paid GROUP BY 1)
+SELECT cohort_week, (week - cohort_week) // 7 AS weeks_later, count(DISTINCT payer) AS payers,
+    {SUCCESS}, {MONEY}, payers / max(size) AS retention
+FROM paid JOIN cohorts USING (payer) GROUP BY 1, 2"""
+
 DURATION_PERCENTILES = f"""WITH {PAST},
 sorted AS (
     SELECT day, province_code, count(*) AS n, list(times_ms ORDER BY times_ms) AS ms,

@@ -26,6 +26,12 @@ def past_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_orders(RECHARGE_NOTICES.read(spark, data_dir))
 
 
+def all_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders in the archive and in the log."""
+    past, live = past_orders(spark, data_dir), live_orders(spark, data_dir)
+    return past.unionByName(live, allowMissingColumns=True)
+
+
 def scratch_store(spark: SparkSession, label: str) -> Store:
     """An empty store in the shared folder, for one run of a job."""
     return Store(spark, work_folder(spark, label).path)

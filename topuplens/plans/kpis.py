@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topuplens.operators import kpi, trends
-from topuplens.plans.inputs import live_orders, past_orders
+from topuplens.operators import kpi, notices, outcomes, trends
+from topuplens.plans.inputs import all_orders, live_orders, past_orders
 from topuplens.sources.logs import BATCH_SECONDS
-from topuplens.sources.tables import PROVINCES
+from topuplens.sources.tables import LANDED_VALUES, PROVINCES
 
 
 def kpi_day_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,16 @@ def kpi_channel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.overview(live_orders(spark, data_dir, "channel"), "day", "channel")
 
 
+def kpi_settled_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily overview of archive and log if each request counts once, by its latest notice."""
+    return kpi.overview(outcomes.settled_orders(all_orders(spark, data_dir)), "day")
+
+
+def kpi_landed_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily overview recounted from landed raw messages, which outlive the broker's log."""
+    return kpi.overview(notices.landed_orders(LANDED_VALUES.read(spark, data_dir)), "day")
+
+
 def kpi_all_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's day, hour, minute and province sums in one report, from one pass."""
     return kpi.all_grains(past_orders(spark, data_dir))
@@ -62,7 +72,4 @@ def kpi_minute_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_week_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly KPIs per province and nationwide, over the archive and the log."""
-    orders = past_orders(spark, data_dir).unionByName(
-        live_orders(spark, data_dir), allowMissingColumns=True
-    )
-    return trends.week_month_rollup(orders, PROVINCES.read(spark, data_dir))
+    return trends.week_month_rollup(all_orders(spark, data_dir), PROVINCES.read(spark, data_dir))

@@ -11,6 +11,8 @@ from topuplens.plans.inputs_sql import (
     SUCCESS,
     TIMES,
     TOTAL,
+    orders,
+    parsed,
 )
 
 _SUMS = f"{TOTAL}, {SUCCESS}, {MONEY}, {TIMES}"
@@ -30,6 +32,15 @@ FROM live LEFT JOIN provinces USING (province_code) GROUP BY 1, 2, 3"""
 KPI_CHANNEL_OVERVIEW = f"""WITH {LIVE}
 SELECT day, body ->> '$.channel' AS channel, {_SUMS}, {RATE}, {AVG_MS} FROM live GROUP BY 1, 2"""
 
+KPI_SETTLED_OVERVIEW = f"""WITH {BOTH},
+settled AS (
+    SELECT DISTINCT ON (request_id) * FROM every_order
+    ORDER BY arrived_at DESC, success DESC, money DESC, times_ms DESC)
+SELECT day, {_SUMS}, {RATE}, {AVG_MS} FROM settled GROUP BY 1"""
+
+KPI_LANDED_OVERVIEW = f"""WITH {parsed("landed_values", "parsed")}, {orders("parsed", "landed")}
+SELECT day, {_SUMS}, {RATE}, {AVG_MS} FROM landed GROUP BY 1"""
+
 KPI_ALL_GRAINS = f"""WITH {PAST}
 SELECT 'minute' AS grain, day, hour, minute, NULL::VARCHAR AS province_code, {_SUMS}
 FROM past GROUP BY day, hour, minute

@@ -49,6 +49,11 @@ def consumer_starting_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return points(KPI_GROUP, main).unionByName(points(LANDING_GROUP, landing))
 
 
+def consumer_throughput_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many batches each group ran per hour and how large they were, to size intake limits."""
+    return capacity.group_throughput(BATCH_RANGES.read(spark, data_dir))
+
+
 def log_retention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each partition all groups have read, and which group holds the rest back."""
     return capacity.retention_plan(

@@ -67,6 +67,17 @@ SELECT group_id, topic, partition_id, stored_offset,
     if(stored_offset < lowest, lowest - stored_offset, 0) AS expired_offsets
 FROM stored"""
 
+CONSUMER_THROUGHPUT_BY_HOUR = f"""
+WITH ranges AS (
+    SELECT *, greatest(until_offset - from_offset, 0) AS width,
+        sum(width) OVER (PARTITION BY group_id, batch_time)::BIGINT AS batch_size
+    FROM (SELECT DISTINCT * FROM batch_ranges))
+SELECT group_id, date_trunc('hour', {utc("batch_time")}) AS hour_start,
+    count(DISTINCT batch_time) AS batches,
+    count(DISTINCT batch_time) FILTER (batch_size = 0) AS empty_batches,
+    sum(width)::BIGINT AS offsets, max(batch_size) AS largest_batch, max(width) AS widest_range
+FROM ranges GROUP BY 1, 2"""
+
 LOG_RETENTION_PLAN = f"""
 WITH slowest AS (
     SELECT DISTINCT ON (topic, partition_id) * FROM stored_offsets ORDER BY next_offset, group_id)

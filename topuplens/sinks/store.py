@@ -18,17 +18,19 @@ import math
 import threading
 import time
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topuplens.functions.times import HOUR, day_text, utc_date
-from topuplens.workspace import Location, OwnFolder
+from topuplens.workspace import Location, OwnFolder, no_rows
 
 UNDATED = "undated"
 # Folders below this size are merged as batches pile up. Larger ones wait for `compact`.
@@ -103,14 +105,14 @@ class Portion:
         return self._scan(single).unionByName(self.table.combine(self._scan(layered)))
 
     def _scan(self, folders: list[Folder]) -> DataFrame:
+        if not folders:
+            return no_rows(self.root.spark, self.table.schema)
         base = (self.root / self.table.name).path
         paths = [
             f"{base}/{folder.write}" + (f"/date={folder.date}" if self.table.date else "")
             for folder in folders
         ]
-        rows = self.root.spark.read.schema(self.table.schema).parquet(*paths)
-        # The limit lets Catalyst remove the joins and unions that an empty table takes part in.
-        return rows if paths else rows.limit(0)
+        return self.root.spark.read.schema(self.table.schema).parquet(*paths)
 
 
 @dataclass
@@ -148,6 +150,15 @@ class Transaction(Snapshot):
         self._merge(table, written.dates, table.merge_at, SMALL_FOLDER_BYTES)
         return written
 
+    def add_all(self, additions: Mapping[Table, DataFrame]) -> list[Portion]:
+        """Like :meth:`add` for each table, with the Spark jobs running side by side."""
+        with ThreadPoolExecutor(len(additions)) as threads:
+            running = [
+                threads.submit(inheritable_thread_target(self.root.spark)(self.add), table, rows)
+                for table, rows in additions.items()
+            ]
+        return [write.result() for write in running]
+
     def replace(self, table: Table, rows: DataFrame, dates: Collection[str] | None = None) -> None:
         """Put ``rows`` in the place of the given daily folders, or of the whole table."""
         self._unlist(self.portion(table, dates))

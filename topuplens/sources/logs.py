@@ -22,7 +22,7 @@ from topuplens.operators.offsets import (
     with_batch_no,
 )
 from topuplens.sources.tables import TOPIC_LOG, stream_files
-from topuplens.workspace import Location, OwnFolder
+from topuplens.workspace import Location, OwnFolder, no_rows
 
 BATCH_SECONDS = 2
 RECORDS_PER_SECOND_AND_PARTITION = 1000
@@ -47,7 +47,7 @@ class LogSource(ABC):
 
     def open_all(self, spark: SparkSession) -> DataFrame:
         """Stream from the earliest records, for jobs that keep no offsets of their own."""
-        return self.open(spark.createDataFrame([], POSITIONS_SCHEMA).limit(0))
+        return self.open(no_rows(spark, POSITIONS_SCHEMA))
 
     def after_batch(self, seconds: float) -> None:
         """Learn that a batch has ended and how long it took. Most sources need not know."""

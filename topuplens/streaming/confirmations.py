@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topuplens.operators.payments import both_sides, confirmed_spans, unconfirmed
+from topuplens.functions.times import day_text, period_time, utc_date
+from topuplens.operators.payments import (
+    SLOT_SECONDS,
+    both_sides,
+    confirmed_spans,
+    slot_of,
+    unconfirmed,
+)
 from topuplens.sinks.store import Store, Table, Transaction, by_time
 from topuplens.sources.logs import BATCH_SECONDS
 from topuplens.streaming.runner import StreamJob, stream_into
 
 CONFIRMED_SPANS = Table(
     "confirmed_spans",
-    "request_id string, slot timestamp, confirmed_from timestamp, confirmed_until timestamp",
-    date=by_time("slot"),
+    "request_id string, slot bigint, confirmed_from timestamp, confirmed_until timestamp",
+    date=lambda: day_text(utc_date(period_time("slot", SLOT_SECONDS))),
 )
 UNCONFIRMED = Table(
     "unconfirmed_payments",
@@ -30,7 +37,7 @@ def start_payment_watch(
     A stream-stream outer join would need a watermark, which drops late rows and leaves the last
     ones undecided. Here a payment is listed as soon as it lacks a recharge, and is taken off the
     list when one arrives. Only the dates that a batch touches are matched again, and of their
-    earlier recharges only those that a new payment asks for.
+    earlier recharges only the hours that its payments span are read.
     """
     is_payment = F.col("is_payment")
 
@@ -38,9 +45,11 @@ def start_payment_watch(
         paid = batch.where(is_payment).select(
             "request_id", F.col("logged_at").alias("paid_at"), F.lit(1).alias("notices")
         )
-        paid_dates = UNCONFIRMED.dates_of(paid)
-        old_spans = transaction.read(CONFIRMED_SPANS, paid_dates).join(
-            paid.select("request_id").distinct(), "request_id", "left_semi"
+        paid_dates, paid_slots = _dates_and_slots(paid)
+        old_spans = (
+            transaction.read(CONFIRMED_SPANS, paid_dates)
+            .where(F.col("slot").between(*paid_slots))
+            .join(paid.select("request_id").distinct(), "request_id", "left_semi")
         )
         new_spans = transaction.add(CONFIRMED_SPANS, confirmed_spans(batch.where(~is_payment)))
         dates = paid_dates | new_spans.dates
@@ -50,3 +59,11 @@ def start_payment_watch(
 
     notices = both_sides(payments, recharges, "logged_at")
     return stream_into(store, UNCONFIRMED.name, notices, write_batch, interval_seconds)
+
+
+def _dates_and_slots(paid: DataFrame) -> tuple[set[str], tuple[int, int]]:
+    """The dates of payments, and their first and last slot."""
+    slot = slot_of("paid_at")
+    days = paid.groupBy(UNCONFIRMED.folder_date()).agg(F.min(slot), F.max(slot)).collect()
+    slots = [end for _, *ends in days for end in ends]
+    return {date for date, *_ in days}, (min(slots, default=0), max(slots, default=0))

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from topuplens.functions.numbers import offset_number, ratio
 from topuplens.operators.offsets import (
     GROUP_PARTITION,
+    PARTITION,
     POSITIONS_SCHEMA,
+    committed_offsets,
     group_positions,
     hash_field,
     hash_positions,
 )
-from topuplens.sinks.store import Snapshot, Store, Table, Transaction
+from topuplens.sinks.store import Portion, Snapshot, Store, Table, Transaction
 from topuplens.sources.logs import LogSource
 from topuplens.sources.tables import OFFSET_HASHES, STORED_OFFSETS
 from topuplens.streaming.runner import BatchWriter, StreamJob, checkpoint_folder, stream_into
@@ -117,10 +119,10 @@ class Consumer(ABC):
             self.positions(self.store.snapshot()).write.parquet(kept.path)
         return checkpoint.spark.read.schema(POSITIONS_SCHEMA).parquet(kept.path)
 
-    def commit(self, transaction: Transaction, ranges: DataFrame) -> DataFrame:
+    def commit(self, transaction: Transaction, ranges: DataFrame) -> Portion:
         """Enter a batch's offset ranges in the ledger, and move the group's offsets past them.
 
-        Returns the rows that were added to the offset table.
+        ``ranges`` are read twice, so should be cached. Returns what was added to the offset table.
         """
         elapsed_ms = round((time.monotonic() - self._batch_started) * 1000)
         entries = self.source.with_backlog(ranges).select(
@@ -130,11 +132,12 @@ class Consumer(ABC):
             F.timestamp_micros(F.lit(time.time_ns() // 1000)).alias("batch_time"),
             F.lit(elapsed_ms).alias("processing_ms"),
         )
-        entered = transaction.add(LEDGER, entries).read()
+        offsets = self._offset_rows(ranges)
+        _, moved = transaction.add_all({LEDGER: entries, self.table: offsets})
         if logger.isEnabledFor(logging.INFO):
-            for row in entered.select(*GROUP_PARTITION, "from_offset", "until_offset").collect():
-                logger.info("%s read %s/%d from offset %d until %d", *row)
-        return transaction.add(self.table, self._offset_rows(entered)).read()
+            for row in ranges.select(*PARTITION, "from_offset", "until_offset").collect():
+                logger.info("%s read %s/%d from offset %d until %d", self.group, *row)
+        return moved
 
 
 class TableConsumer(Consumer):
@@ -146,7 +149,7 @@ class TableConsumer(Consumer):
         return group_positions(snapshot.read(self.table), self.group)
 
     def _offset_rows(self, ranges: DataFrame) -> DataFrame:
-        return ranges.withColumnRenamed("until_offset", "next_offset")
+        return committed_offsets(ranges, self.group)
 
 
 class HashConsumer(Consumer):

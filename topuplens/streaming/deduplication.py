@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.functions.numbers import MONEY_SUM
@@ -14,6 +11,7 @@ from topuplens.operators.notices import log_orders
 from topuplens.sinks.store import Store, Table, Transaction, by_day
 from topuplens.sources.logs import BATCH_SECONDS
 from topuplens.streaming.runner import StreamJob, stream_into
+from topuplens.workspace import settings_unless_set
 
 DISTINCT_HOURS = Table(
     "distinct_hours",
@@ -22,6 +20,7 @@ DISTINCT_HOURS = Table(
     combine=lambda orders: tally(orders, "day", "hour"),
 )
 
+# Digests never expire, so they go to RocksDB rather than the executors' heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -57,20 +56,7 @@ def start_deduplicated_kpi(
         transaction.add(DISTINCT_HOURS, batch)
 
     stream = first_deliveries(log_orders(records))
-    with _state_on_disk(records.sparkSession):
+    with settings_unless_set(records.sparkSession, _STATE_ON_DISK):
         return stream_into(
             store, DISTINCT_HOURS.name, stream, write_batch, interval_seconds, stateful=True
         )
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Digests never expire, so they go to RocksDB unless the session chooses otherwise."""
-    unset = [setting for setting in _STATE_ON_DISK if spark.conf.get(setting, None) is None]
-    for setting in unset:
-        spark.conf.set(setting, _STATE_ON_DISK[setting])
-    try:
-        yield
-    finally:
-        for setting in unset:
-            spark.conf.unset(setting)

@@ -70,13 +70,13 @@ def start_kpi_job(
 
     def write_batch(batch: DataFrame, transaction: Transaction) -> None:
         with digested(spread(batch), service) as digest:
-            added = transaction.add(COUNTERS, counter_increments(digest.sums, provinces, prefix))
-            transaction.add(QUARANTINE, digest.rejects)
+            increments = counter_increments(digest.sums, provinces, prefix)
+            added, _ = transaction.add_all({COUNTERS: increments, QUARANTINE: digest.rejects})
             offsets = consumer.commit(transaction, digest.ranges)
         if publish:
             counters = transaction.read(COUNTERS, added.dates)
             changed = counters.join(added.read(), COUNTER_KEY, "left_semi")
-            publish(to_entries(changed).union(offsets))
+            publish(to_entries(changed).union(offsets.read()))
 
     return consumer.start(write_batch, interval_seconds, from_offsets)
 
@@ -89,9 +89,13 @@ def import_kpi_state(
     with store.transaction() as transaction:
         if COUNTERS.name in transaction.tables:
             raise ValueError(f"{store.root.path} already has counters")
-        transaction.replace(COUNTERS, from_entries(entries.where(ours)))
-        transaction.replace(OTHER_ENTRIES, entries.where(~ours))
-        transaction.replace(OFFSET_ENTRIES, offset_hashes)
+        transaction.add_all(
+            {
+                COUNTERS: from_entries(entries.where(ours)),
+                OTHER_ENTRIES: entries.where(~ours),
+                OFFSET_ENTRIES: offset_hashes,
+            }
+        )
 
 
 def counter_entries(store: Store, days: Collection[str] | None = None) -> DataFrame:

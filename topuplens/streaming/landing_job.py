@@ -16,7 +16,7 @@ from topuplens.sources.logs import BATCH_SECONDS, LogSource
 from topuplens.sources.tables import LANDED_VALUES
 from topuplens.streaming.consumer import OFFSET_ROWS, TableConsumer
 from topuplens.streaming.runner import StreamJob
-from topuplens.workspace import work_folder
+from topuplens.workspace import cached, work_folder
 
 LANDING_GROUP = "raw-loader"
 
@@ -44,7 +44,8 @@ def start_landing_job(
 
     def write_batch(batch: DataFrame, transaction: Transaction) -> None:
         landed = transaction.add(VALUES, batch.withColumn("n", F.lit(1)))
-        consumer.commit(transaction, offset_ranges(landed.read()))
+        with cached(offset_ranges(landed.read())) as ranges:
+            consumer.commit(transaction, ranges)
 
     return consumer.start(write_batch, interval_seconds, from_offsets)
 

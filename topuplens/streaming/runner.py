@@ -14,8 +14,6 @@ from topuplens.workspace import Location
 
 BatchWriter = Callable[[DataFrame, Transaction], None]
 
-_ADAPT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-
 
 class JobStopping(Exception):
     """Turns away a batch that begins during a stop. The next start runs it."""
@@ -60,8 +58,6 @@ class StreamJob:
                 self._turned_away = True
                 raise JobStopping
             started = time.monotonic()
-            # The stream has a session of its own. This sizes what a batch caches by its data.
-            batch.sparkSession.conf.set(_ADAPT_CACHED_PARTITIONS, "true")
             self._process(batch, self.query.id, batch_id)
             if self._after_batch:
                 self._after_batch(time.monotonic() - started)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_ADAPT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 class Location:
@@ -96,7 +99,9 @@ def shared_folder(spark: SparkSession) -> Location:
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="topuplens-")
+        own = OwnFolder(Location(spark, f"file:{tempfile.gettempdir()}"), "topuplens")
+        own.remove_at_exit()
+        path = own.path
         spark.sparkContext.setCheckpointDir(path)
     return Location(spark, path)
 
@@ -108,9 +113,41 @@ def work_folder(spark: SparkSession, label: str) -> Location:
     return folder
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. The limit lets Catalyst remove the joins and unions that it takes part in."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once for several uses, in a way that survives the loss of executors."""
     context = rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_folder(rows.sparkSession).path)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the ``with`` block. Unlike :func:`materialize`, this leaves no files.
+
+    What an executor loses is computed again. The partitions are sized by their data.
+    """
+    with settings_unless_set(rows.sparkSession, {_ADAPT_CACHED_PARTITIONS: "true"}):
+        rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def settings_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the ``with`` block, except those that the session chose itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
