@@ -175,8 +175,8 @@ def _counter_entries(rng: random.Random) -> list[tuple]:
     }
     values = ["0", "1", "2", "2", "-3", "007", "+1", "1.0", "39.700000000000003", "", "9" * 19]
     return [
-        (f"{prefix}:{day}{suffix}", field, rng.choice(values))
-        for prefix in ("kpi", "kpi2", "", "a:b")
+        (f"{prefix}{day}{suffix}", field, rng.choice(values))
+        for prefix in ("kpi:", "kpi2:", ":", "a:b:", "")
         for day in ("20240228", "20249999", "2024022", "202402281", "2024022x")
         for suffix in fields
         for field in fields[suffix]

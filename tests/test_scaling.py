@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tests.builders import at, frame, notice, orders_of, plain, record
 from tests.comparing import assert_same, records, rows, run_sql
 from topuplens.functions.times import DAY, HOUR, MINUTE
-from topuplens.operators import coverage, offsets, payments, scaling, sessions, trends
+from topuplens.operators import capacity, coverage, offsets, payments, scaling, sessions, trends
 from topuplens.plans.catalog import QUERIES, SQL
-from topuplens.sources.tables import BATCH_RANGES, TOPIC_LOG
+from topuplens.sources.tables import BATCH_RANGES, STORED_OFFSETS, TOPIC_LOG
 
 
 @pytest.mark.parametrize(
@@ -51,6 +51,18 @@ def test_running_aggregates_in_blocks_equal_one_window(spark):
     assert_same(got.drop("block"), table.select("*", F.sum("x").over(group).alias("all"), *running))
 
 
+def test_lag_is_exact_wherever_groups_stand_among_the_records(spark):
+    rng = random.Random(11)
+    held = {offset: at(seconds=rng.randrange(999)) for offset in rng.sample(range(-70, 400), 300)}
+    stands = {*range(-66, -60), *range(60, 131), *rng.sample(range(-80, 410), 20)}
+    log = frame(spark, TOPIC_LOG, [record(n, None, time=time) for n, time in held.items()])
+    groups = frame(spark, STORED_OFFSETS, [("notices", 0, n, f"g{n}") for n in stands])
+
+    ahead = {n: [plain(time) for offset, time in held.items() if offset >= n] for n in stands}
+    lag = capacity.group_lag(groups, log).select("next_offset", "unread", "oldest_unread")
+    assert rows(lag) == [(n, len(ahead[n]), min(ahead[n], default=None)) for n in sorted(stands)]
+
+
 def test_a_fault_that_spans_many_blocks_is_one_run(spark):
     block = 2**offsets.WINDOW_BLOCK_BITS
     spans = [(0, 9 * block), (5, 7 * block), (2 * block, 3 * block + 1), (2**62, 2**62 + 1)]

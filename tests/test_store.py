@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows
 from topuplens import workspace
-from topuplens.jobs.compaction import unlisted_folders
 from topuplens.operators.kpi import tally
-from topuplens.sinks.store import UNDATED, Store, Table, by_day
+from topuplens.sinks.store import KEPT_COMMITS, UNDATED, Store, Table, by_day
 
 SCHEMA = "day string, total bigint"
 SUMS = Table("sums", SCHEMA, by_day("day"), lambda sums: tally(sums, "day"), merge_at=3)
@@ -48,7 +47,7 @@ def test_a_failed_transaction_changes_nothing_and_its_folder_is_reported(spark,
         transaction.replace(SUMS, ones(spark, "20240301"))
         raise ZeroDivisionError
     assert rows(store.read(SUMS)) == [("20240228", 1)]
-    assert unlisted_folders(store) == [write.path for write in transaction.writes]
+    assert store.unused_paths() == [write.path for write in transaction.writes]
 
 
 def test_one_failure_among_concurrent_writes_commits_none_of_them(spark, store):
@@ -100,6 +99,21 @@ def test_a_new_reader_finds_the_last_of_many_commits(spark, store):
         assert Store(spark, store.root.path).snapshot().version == version
 
 
+def test_commit_files_do_not_pile_up_and_a_writer_far_behind_still_fails(spark, store):
+    ahead = Store(spark, store.root.path)
+    with pytest.raises(FileExistsError), store.transaction():
+        for _ in range(3 * KEPT_COMMITS):
+            with ahead.transaction():
+                pass
+    assert store.snapshot().version == 3 * KEPT_COMMITS
+    assert len((store.root / "commits").names()) == KEPT_COMMITS
+
+
+def test_a_path_that_reads_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        Store(spark, tmp_path / "kpi[1]")
+
+
 def test_work_folders_lie_in_the_folder_that_the_session_names(spark):
     folder = Path(workspace.work_folder(spark, "job").path)
     assert folder.parent == Path(spark.conf.get(workspace.SHARED_FOLDER_SETTING))

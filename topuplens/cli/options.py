@@ -16,16 +16,21 @@ def add_command(commands, name: str, run: Callable[[Namespace], None]) -> Argume
     description = inspect.getdoc(run)
     parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
     parser.set_defaults(run=run, refuse=parser.error)
+    add_settings(parser, "--conf", "a Spark setting")
+    parser.add_argument("--verbose", action="store_true", help="log each batch's offset ranges")
+    return parser
+
+
+def add_settings(parser: ArgumentParser, flag: str, meaning: str) -> None:
+    """Add an option that collects ``(key, value)`` pairs."""
     parser.add_argument(
-        "--conf",
+        flag,
         type=_setting,
         action="append",
         default=[],
         metavar="KEY=VALUE",
-        help="a Spark setting; may be repeated",
+        help=f"{meaning}; may be repeated",
     )
-    parser.add_argument("--verbose", action="store_true", help="log progress and offset ranges")
-    return parser
 
 
 def _setting(text: str) -> tuple[str, str]:

@@ -12,7 +12,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from topuplens.cli.options import add_command, add_data, add_store, open_store, session
+from topuplens.cli.options import (
+    add_command,
+    add_data,
+    add_settings,
+    add_store,
+    open_store,
+    session,
+)
 from topuplens.operators.notices import RECHARGE_SERVICE
 from topuplens.sinks.keyvalue import publish_entries
 from topuplens.sources.keyvalue import redis_at
@@ -108,7 +115,8 @@ def _source(options: Namespace, offsets_per_batch: int | None = None) -> LogSour
         return FileLog(options.files, options.files_per_batch)
     if not options.topics:
         options.refuse("--kafka needs at least one --topic")
-    return KafkaLog(options.kafka, dict(options.topics), offsets_per_batch)
+    topics, extra_options = dict(options.topics), dict(options.kafka_option)
+    return KafkaLog(options.kafka, topics, offsets_per_batch, extra_options)
 
 
 def _limited_source(options: Namespace) -> LogSource:
@@ -212,6 +220,7 @@ def _add_source(parser: ArgumentParser) -> None:
         metavar="NAME:PARTITIONS",
         help="a Kafka topic and its number of partitions; may be repeated",
     )
+    add_settings(parser, "--kafka-option", "an option of Spark's Kafka connector")
     parser.add_argument("--files-per-batch", type=int, help="files that one batch takes, at most")
     _add_pace(parser)
 

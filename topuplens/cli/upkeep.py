@@ -75,13 +75,13 @@ def apply_commits(options: Namespace) -> None:
 
 
 def compact(options: Namespace) -> None:
-    """Merge each day's folders, and print the folders that are no longer used.
+    """Merge each day's folders, and print the paths that are no longer used.
 
     Run it while no job writes to the store. It deletes nothing.
     """
     store = open_store(options)
     compaction.compact(store, options.days)
-    for path in compaction.unlisted_folders(store):
+    for path in store.unused_paths():
         print(path)
 
 

@@ -22,6 +22,11 @@ def quotient(dividend: Column | str, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def first_bytes(text: Column | str, count: Column | int) -> Column:
+    """The beginning of a text. Unlike ``substring`` it need not count the text's characters."""
+    return F.substring(as_column(text).cast("binary"), 1, count).cast("string")
+
+
 def computed_once(*columns: Column) -> Column:
     """Select named columns that are costly to compute and that later steps filter on.
 

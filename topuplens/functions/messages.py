@@ -12,6 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from topuplens.functions.columns import first_bytes
+
 CLOSING_MEMBER = "topuplens_closed"
 
 _BROKEN = "topuplens_broken"
@@ -29,7 +31,7 @@ def _with_closing_member(text: Column) -> Column:
     """Null for text that doesn't end with a brace. The usual message needs no regex."""
     ending = f'"{CLOSING_MEMBER}":true}}'
     is_usual = text.startswith('{"') & text.endswith("}")
-    without_brace = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    without_brace = first_bytes(text, F.octet_length(text) - 1)
     return (
         F.when(is_usual, F.concat(without_brace, F.lit("," + ending)))
         .when(text.rlike(_EMPTY_OBJECT), "{" + ending)

@@ -32,15 +32,3 @@ def compact(store: Store, dates: Collection[str] | None = None) -> None:
     with store.transaction() as transaction:
         for table in UPSERTED_TABLES:
             transaction.compact(table, dates)
-
-
-def unlisted_folders(store: Store) -> list[str]:
-    """The paths that crashed or earlier runs left behind, and that the latest commit doesn't use.
-
-    They may be deleted once no job is writing and no reader holds an older snapshot.
-    """
-    unlisted = []
-    for table, folders in store.snapshot().tables.items():
-        names = set((store.root / table).names()) - {folder.write for folder in folders}
-        unlisted += [(store.root / table / name).path for name in sorted(names)]
-    return unlisted

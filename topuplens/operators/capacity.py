@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from topuplens.functions.numbers import ratio
 from topuplens.functions.times import HOUR, period_start
 from topuplens.operators.offsets import (
-    FINE_BLOCK_BITS,
     GROUP_PARTITION,
     PARTITION,
     WINDOW_BLOCK_BITS,
+    range_aggregates,
     value_bytes,
 )
-from topuplens.operators.scaling import lookup, with_preceding
+from topuplens.operators.scaling import broadcast_if_small, lookup, with_preceding
 from topuplens.workspace import materialize
 
+_WORD_BITS = 6
+_LAST_BIT = 2**_WORD_BITS - 1
+
 
 def _most_records(column: str) -> Column:
     """The value with the most ``records``, the lowest on ties, beside that count negated."""
@@ -61,29 +64,38 @@ def partition_load(records: DataFrame) -> DataFrame:
     )
 
 
+def _stretches_between(offsets: DataFrame, records: DataFrame) -> DataFrame:
+    """Sum the records in stretches that no stored offset divides, each at its first ``position``.
+
+    One number tells for a word of 64 offsets at which of them some group stands. The records of a
+    word that have passed equally many of those offsets form a stretch.
+    """
+
+    def word(offset: str) -> Column:
+        return F.shiftright(offset, _WORD_BITS).alias("word")
+
+    def bit(offset: str) -> Column:
+        return F.col(offset).bitwiseAND(_LAST_BIT).cast("int")
+
+    stands = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit("next_offset")))
+    words = offsets.groupBy(*PARTITION, word("next_offset")).agg(stands.alias("stands"))
+    passed = F.bit_count(F.call_function("shiftleft", "stands", _LAST_BIT - bit("msg_offset")))
+    return (
+        records.select("*", word("msg_offset"))
+        .join(broadcast_if_small(materialize(words)), [*PARTITION, "word"], "left")
+        .groupBy(*PARTITION, "word", passed.alias("passed"))
+        .agg(*range_aggregates(), F.min("broker_time").alias("oldest"))
+        .withColumnRenamed("from_offset", "position")
+    )
+
+
 def group_lag(offsets: DataFrame, records: DataFrame) -> DataFrame:
     """For each stored offset, the offsets and records still ahead of it, and the oldest of those.
 
-    Records are never paired with groups. They are summed in small blocks, except in the blocks
-    that some group stands in. One sweep from the end of each partition then serves all groups.
+    Records are never paired with groups. They are summed in short stretches, and one sweep from
+    the end of each partition then serves all groups.
     """
-    occupied = offsets.select(
-        *PARTITION,
-        F.shiftright("next_offset", FINE_BLOCK_BITS).alias("fine_block"),
-        F.lit(True).alias("occupied"),
-    ).distinct()
-    blocked = records.withColumn("fine_block", F.shiftright("msg_offset", FINE_BLOCK_BITS))
-    block_start = F.shiftleft("fine_block", FINE_BLOCK_BITS)
-    position = F.when(F.col("occupied"), F.col("msg_offset")).otherwise(block_start)
-    steps = (
-        lookup(blocked, materialize(occupied), [*PARTITION, "fine_block"], salt_by=["msg_offset"])
-        .groupBy(*PARTITION, position.alias("position"))
-        .agg(
-            F.count("*").alias("records"),
-            F.min("broker_time").alias("oldest"),
-            (F.max("msg_offset") + 1).alias("until_offset"),
-        )
-    )
+    steps = materialize(_stretches_between(offsets, records))
     marks = offsets.select(*GROUP_PARTITION, F.col("next_offset").alias("position"))
     swept = with_preceding(
         steps.unionByName(marks, allowMissingColumns=True),

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topuplens.functions.columns import built_once, computed_once
+from topuplens.functions.columns import built_once, computed_once, first_bytes
 from topuplens.functions.messages import declared_members, exact_number, is_whole
 from topuplens.functions.numbers import amount
 from topuplens.functions.times import STAMP_LENGTH, stamp_millis, stamp_number
@@ -110,7 +110,7 @@ def _reports_success() -> Column:
 @built_once
 def _stamp_numbers() -> list[Column]:
     return [
-        stamp_number(F.substring("request_id", 1, STAMP_LENGTH)).alias("_start"),
+        stamp_number(first_bytes("request_id", STAMP_LENGTH)).alias("_start"),
         F.when(_reports_success(), stamp_number(F.col("receive_notify_time"))).alias("_notify"),
     ]
 

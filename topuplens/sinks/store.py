@@ -17,7 +17,7 @@ import json
 import math
 import threading
 import time
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -30,11 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topuplens.functions.times import HOUR, day_text, utc_date
-from topuplens.workspace import Location, OwnFolder, no_rows
+from topuplens.workspace import Location, OwnFolder, OwnPath, no_rows
 
 UNDATED = "undated"
 # Folders below this size are merged as batches pile up. Larger ones wait for `compact`.
 SMALL_FOLDER_BYTES = 128 * 1024**2
+# A reader needs a commit file only between finding and opening it.
+KEPT_COMMITS = 20
 
 _PLAUSIBLE_DAY = r"^(19|20)[0-9]{2}(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])\z"
 
@@ -206,15 +208,18 @@ class Store:
     """The tables below one folder of a shared file system.
 
     Folders that this object wrote are removed ``keep_seconds`` after its commits stop listing
-    them, so a reader has that long to finish with a snapshot. Those of other runs are never
+    them, so a reader has that long to finish with a snapshot. What other runs wrote is never
     removed.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep_seconds: float = 6 * HOUR) -> None:
         self.root = Location(spark, path)
+        if set(self.root.path) & set("*?[]{}\\"):
+            raise ValueError(f"Spark would read this path as a pattern: {path}")
+        self._commits = self.root / "commits"
         self._keep_seconds = keep_seconds
-        self._known_version = 0
         self._one_writer = threading.Lock()
+        self._own_commits: deque[OwnPath] = deque()
         self._unlisted_since: dict[OwnFolder, float] = {}
 
     def snapshot(self) -> Snapshot:
@@ -247,14 +252,32 @@ class Store:
 
     def commit(self, transaction: Transaction) -> None:
         """Publish a transaction. Raises ``FileExistsError`` if another writer came first."""
+        if self._latest_version() >= transaction.version:
+            raise FileExistsError(f"another writer has committed to {self.root.path}")
         commit = {
             "tables": transaction.tables,
             "batches": transaction.batches,
             "checkpoints": transaction.checkpoints,
         }
-        self._commit_file(transaction.version).publish_text(json.dumps(commit))
+        commit_file = self._commit_file(transaction.version)
+        self._own_commits.append(commit_file.publish_text(json.dumps(commit)))
+
+    def unused_paths(self) -> list[str]:
+        """What crashed or earlier runs left behind, and the latest commit doesn't need.
+
+        These paths may be deleted once no job is writing and no reader holds an older snapshot.
+        """
+        latest = self.snapshot()
+        paths = {(self._commits / name).path for name in self._commits.names()}
+        paths.discard(self._commit_file(latest.version).path)
+        for table, folders in latest.tables.items():
+            names = set((self.root / table).names()) - {folder.write for folder in folders}
+            paths |= {(self.root / table / name).path for name in names}
+        return sorted(paths)
 
     def _remove_superseded(self, transaction: Transaction) -> None:
+        while len(self._own_commits) > KEPT_COMMITS:
+            self._own_commits.popleft().remove()
         now = time.monotonic()
         listed = {folder.write for folders in transaction.tables.values() for folder in folders}
         self._unlisted_since.update(dict.fromkeys(transaction.writes, math.inf))
@@ -265,15 +288,8 @@ class Store:
                 del self._unlisted_since[write]
 
     def _commit_file(self, version: int) -> Location:
-        return self.root / f"commits/{version:010d}.json"
+        return self._commits / f"{version:010d}.json"
 
     def _latest_version(self) -> int:
-        """Versions have no gaps, so a few probes find the last without listing them all."""
-        version, step = self._known_version, 1
-        while step:
-            if self._commit_file(version + step).exists():
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        self._known_version = version
-        return version
+        name = self._commits.last_name("[0-9]*.json")
+        return int(name.removesuffix(".json")) if name else 0

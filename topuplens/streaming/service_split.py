@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from topuplens.functions.columns import computed_once
+from topuplens.functions.messages import declared_members, is_whole
 from topuplens.functions.times import utc_date
-from topuplens.operators.notices import parse_messages
+from topuplens.operators.notices import MEMBERS
 from topuplens.operators.offsets import value_bytes
 from topuplens.sources.tables import TOPIC_LOG
 from topuplens.streaming.runner import trigger_interval
@@ -33,9 +35,11 @@ def start_service_split(
     records: DataFrame, folder: str, interval_seconds: float | None = None
 ) -> StreamingQuery:
     """Store each record once. Without an interval, store what is there now and then stop."""
+    member, parsed = MEMBERS["service_name"], F.col("parsed")
+    parse = computed_once(declared_members(F.col("msg_value"), [member]).alias("parsed"))
     writer = (
-        parse_messages(records)
-        .select(*records.columns, "service_name")
+        records.select("*", parse)
+        .select(*records.columns, F.when(is_whole(parsed), parsed[member]).alias("service_name"))
         .withColumn("service", service_folder(F.col("service_name")))
         .withColumn("arrival_date", utc_date("broker_time"))
         .writeStream.format("parquet")

@@ -48,6 +48,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern."""
+        matches = self._fs.globStatus((self / pattern)._path)
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -55,8 +60,8 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
-        """Create this file so that it appears whole or not at all."""
+    def publish_text(self, text: str) -> OwnPath:
+        """Create this file, which must not exist, so that it appears whole or not at all."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft._path, False)
         try:
@@ -64,6 +69,7 @@ class Location:
         finally:
             stream.close()
         draft.move_to(self)
+        return OwnPath(self.spark, self.path)
 
     def move_to(self, target: Location) -> None:
         """Rename to ``target``, which must not exist."""
@@ -74,16 +80,20 @@ class Location:
             raise OSError(f"could not move {self.path} to {target.path}")
 
 
-class OwnFolder(Location):
-    """A new folder with a unique name. Nothing else can be in it, so it is safe to remove."""
+class OwnPath(Location):
+    """A file or folder that this run has created. Nothing else is ever removed."""
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+
+class OwnFolder(OwnPath):
+    """A new folder with a unique name."""
 
     def __init__(self, parent: Location, label: str) -> None:
         self.name = f"{label}-{uuid.uuid4().hex}"
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
 
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
-
     def remove_at_exit(self) -> None:
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
