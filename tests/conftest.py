@@ -6,10 +6,10 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.builders import PROVINCE_NAMES, frame, write_tables
+from topuplens.session import session_builder
 from topuplens.sinks.store import Store
 from topuplens.sources.tables import PROVINCES
 
@@ -21,16 +21,13 @@ def spark(tmp_path_factory):
     """A session in a zone with a half-hour offset and summer time, which no result may show."""
     root = str(Path(__file__).resolve().parents[1])
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.executorEnv.PYTHONPATH", root)
         .config("spark.driver.memory", "4g")
-        # The tests run many small plans, so planning and compiling take most of their time.
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

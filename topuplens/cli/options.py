@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from topuplens.session import session_builder
 from topuplens.sinks.store import Store
 
 
@@ -56,9 +57,8 @@ def add_days(parser: ArgumentParser) -> None:
 
 def session(options: Namespace) -> SparkSession:
     """The application's session. Its web page stays off unless ``--conf`` turns it on."""
-    settings = {"spark.ui.enabled": "false", **dict(options.conf)}
-    builder = SparkSession.builder.appName(f"topuplens {options.command}")
-    return builder.config(map=settings).getOrCreate()
+    builder = session_builder(f"topuplens {options.command}")
+    return builder.config(map=dict(options.conf)).getOrCreate()
 
 
 def open_store(options: Namespace) -> Store:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topuplens.functions.numbers import MONEY_SUM
@@ -55,8 +55,15 @@ def start_deduplicated_kpi(
     def write_batch(batch: DataFrame, transaction: Transaction) -> None:
         transaction.add(DISTINCT_HOURS, batch)
 
-    stream = first_deliveries(log_orders(records))
-    with settings_unless_set(records.sparkSession, _STATE_ON_DISK):
+    spark, stream = records.sparkSession, first_deliveries(log_orders(records))
+    with settings_unless_set(spark, _STATE_ON_DISK | _state_partitions(spark)):
         return stream_into(
             store, DISTINCT_HOURS.name, stream, write_batch, interval_seconds, stateful=True
         )
+
+
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """One state store per core, if the number of cores is fixed."""
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return {}
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}

@@ -124,8 +124,8 @@ def work_folder(spark: SparkSession, label: str) -> Location:
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty table. The limit lets Catalyst remove the joins and unions that it takes part in."""
-    return spark.createDataFrame([], schema).limit(0)
+    """An empty table. The filter lets Catalyst remove the joins and unions that it is part of."""
+    return spark.createDataFrame([], schema).where("false")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
