@@ -20,7 +20,6 @@ from topuplens.models import (
     volume_forecast,
 )
 from topuplens.plans import learning
-from topuplens.plans.inputs import past_orders
 from topuplens.sources.tables import PROVINCES
 
 
@@ -86,12 +85,12 @@ def test_failure_factors_equal_a_fit_on_single_orders(spark, data_dir):
     }
 
 
-def test_the_distributed_factor_fit_gives_the_same_factors(spark, awkward_dir):
-    orders = past_orders(spark, awkward_dir)
-    assert_same(
-        failure_factors.fit_failure_factors(orders, iterations=2, max_local_cells=0),
-        failure_factors.fit_failure_factors(orders, iterations=2),
-    )
+def test_without_any_failure_all_factors_are_zero(spark):
+    assert rows(failure_factors.fit_failure_factors(orders_of(spark, [notice()]), 2)) == [
+        ("day", "20240228", 1, 0, 0.0),
+        ("hour", "12", 1, 0, 0.0),
+        ("province", "100", 1, 0, 0.0),
+    ]
 
 
 def test_clusters_are_stable_and_no_worse_than_grouping_by_peak(spark, data_dir):

@@ -1,98 +1,109 @@
 """How much province, hour of day and day each multiply the failure rate.
 
 The factors are found by iterative proportional fitting on the counts per province, hour and day.
-That table grows by about 750 rows a day, whatever the traffic.
+Each iteration is one aggregation. The tasks refit their provinces and return a sum per hour of the
+calendar, from which the factors of the hours and the days follow.
 """
 
 from __future__ import annotations
 
-import math
+import json
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.functions.numbers import ratio
 from topuplens.operators.notices import timed
-from topuplens.operators.scaling import with_group_totals
-from topuplens.workspace import materialize, no_rows
+from topuplens.workspace import materialize
 
 ITERATIONS = 20
-DIMENSIONS = ("province", "hour", "day")
-MAX_LOCAL_CELLS = 1_000_000
 
-_SCHEMA = "dimension string, level string, total bigint, failures bigint, factor double"
 
-
-def fit_failure_factors(
-    orders: DataFrame, iterations: int = ITERATIONS, max_local_cells: int = MAX_LOCAL_CELLS
-) -> DataFrame:
+def fit_failure_factors(orders: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """One row per dimension and level, with its orders, its failures and its ``factor``.
 
     An order's expected failures are the overall rate times its three factors. In each iteration,
-    every dimension in turn scales its factors so that its levels expect the failures they had.
-
-    A table of up to ``max_local_cells`` counts, several years' worth, is fitted in memory. A larger
-    one is fitted by one aggregation per step, with the same result.
+    every dimension in turn sets its factors so that its levels expect the failures they had.
     """
+    if iterations < 1:
+        raise ValueError("the fit needs at least one iteration")
+    provinces, days = _cells_by_province(orders)
+    cells = provinces.select(F.inline("cells"))
+    total, failures = _calendar_sums(cells, days, F.col("total"), F.col("failures"))
+
+    hour_factors, day_factors = np.ones(24), np.ones(days)
+    province_rate = _province_rate()
+    for _ in range(iterations):
+        refitted = _with_factors(provinces, hour_factors, day_factors).select("*", province_rate)
+        cells = refitted.select("province", "province_rate", F.inline("cells"))
+        (expected,) = _calendar_sums(cells, days, F.col("total") * F.col("province_rate"))
+        hour_factors = _scale(failures.sum(axis=1), expected @ day_factors)
+        day_factors = _scale(failures.sum(axis=0), hour_factors @ expected)
+
+    overall_rate = float(failures.sum() / max(total.sum(), 1))
+    return _levels(_with_factors(cells, hour_factors, day_factors), overall_rate)
+
+
+def _cells_by_province(orders: DataFrame) -> tuple[DataFrame, int]:
+    """One row per province with its ``cells``, at most 24 a day; and the number of days."""
     cells = materialize(
         timed(orders)
         .groupBy(F.col("province_code").alias("province"), "hour", "day")
         .agg(F.count("*").alias("total"), F.count_if(F.col("success") == 0).alias("failures"))
+        .withColumn("hour_no", F.col("hour").cast("int"))
     )
-    count, rate = cells.agg(F.count("*"), ratio(F.sum("failures"), F.sum("total"))).first()
-    if count == 0:
-        return no_rows(orders.sparkSession, _SCHEMA)
-    fit = _fit_in_memory if count <= max_local_cells else _fit_by_aggregation
-    return fit(cells, rate, iterations)
-
-
-def _fit_in_memory(cells: DataFrame, rate: float, iterations: int) -> DataFrame:
-    table = cells.toArrow().combine_chunks()
-    total, failures = table["total"].to_numpy(), table["failures"].to_numpy()
-    encoded = {name: table[name].chunk(0).dictionary_encode("encode") for name in DIMENSIONS}
-    level_of = {name: levels.indices.to_numpy() for name, levels in encoded.items()}
-    observed = {name: np.bincount(level_of[name], failures) for name in DIMENSIONS}
-    factors = {name: np.ones_like(observed[name]) for name in DIMENSIONS}
-
-    expected = total * rate
-    for name in DIMENSIONS * iterations:
-        sums = np.bincount(level_of[name], expected)
-        step = np.divide(observed[name], sums, out=np.zeros_like(sums), where=observed[name] > 0)
-        factors[name] *= step
-        expected *= step[level_of[name]]
-
-    levels = [
-        pa.table(
-            {
-                "dimension": pa.repeat(name, len(factors[name])),
-                "level": encoded[name].dictionary,
-                "total": np.bincount(level_of[name], total).astype("int64"),
-                "failures": observed[name].astype("int64"),
-                "factor": factors[name],
-            }
-        )
-        for name in DIMENSIONS
-    ]
-    return cells.sparkSession.createDataFrame(pa.concat_tables(levels), _SCHEMA)
-
-
-def _fit_by_aggregation(cells: DataFrame, rate: float, iterations: int) -> DataFrame:
-    factors = {name: f"{name}_factor" for name in DIMENSIONS}
-    expected = math.prod(map(F.col, factors.values()), start=F.col("total") * rate)
-    totals = [F.sum("failures").alias("observed"), F.sum(expected).alias("expected")]
-    step = F.when(F.col("observed") > 0, F.col("observed") / F.col("expected")).otherwise(0.0)
-
-    cells = cells.withColumns(dict.fromkeys(factors.values(), F.lit(1.0)))
-    for name in DIMENSIONS * iterations:
-        cells = materialize(
-            with_group_totals(cells, [name], *totals)
-            .withColumn(factors[name], F.col(factors[name]) * step)
-            .drop("observed", "expected")
-        )
-    triples = [part for name in DIMENSIONS for part in (F.lit(name), name, factors[name])]
-    levels = F.stack(F.lit(len(DIMENSIONS)), *triples).alias("dimension", "level", "factor")
+    days = cells.select("day").distinct().toArrow()
+    numbered = days.append_column("day_no", pa.array(range(len(days)), pa.int32()))
+    cell = F.struct("hour", "day", "hour_no", "day_no", "total", "failures")
+    provinces = (
+        cells.join(orders.sparkSession.createDataFrame(numbered), "day")
+        .groupBy("province")
+        .agg(F.sum("failures").alias("province_failures"), F.collect_list(cell).alias("cells"))
+    )
+    return materialize(provinces), len(days)
+
+
+def _calendar_sums(cells: DataFrame, days: int, *values: Column) -> np.ndarray:
+    """For each value, its sums over all provinces as a matrix of hours by days."""
+    sums = np.zeros((len(values), 24, days))
+    for hour, day, *row in cells.groupBy("hour_no", "day_no").agg(*map(F.sum, values)).collect():
+        sums[:, hour, day] = row
+    return sums
+
+
+def _with_factors(rows: DataFrame, hour_factors: np.ndarray, day_factors: np.ndarray) -> DataFrame:
+    def literal(factors: np.ndarray) -> Column:
+        # As JSON, the array reaches the JVM in one call instead of one per element.
+        return F.from_json(F.lit(json.dumps(factors.tolist())), "array<double>")
+
+    return rows.withColumns({"by_hour": literal(hour_factors), "by_day": literal(day_factors)})
+
+
+def _province_rate() -> Column:
+    """The failure rate at which a province expects its failures, given the other factors."""
+
+    def add_exposure(so_far: Column, cell: Column) -> Column:
+        factor = F.col("by_hour")[cell["hour_no"]] * F.col("by_day")[cell["day_no"]]
+        return so_far + cell["total"] * factor
+
+    exposure = F.aggregate("cells", F.lit(0.0), add_exposure)
+    return F.zeroifnull(ratio("province_failures", exposure)).alias("province_rate")
+
+
+def _scale(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    return np.divide(observed, expected, out=np.zeros_like(expected), where=observed > 0)
+
+
+def _levels(cells: DataFrame, overall_rate: float) -> DataFrame:
+    factors = {
+        "province": F.zeroifnull(ratio("province_rate", F.lit(overall_rate))),
+        "hour": F.col("by_hour")[F.col("hour_no")],
+        "day": F.col("by_day")[F.col("day_no")],
+    }
+    triples = [part for name, factor in factors.items() for part in (F.lit(name), name, factor)]
+    levels = F.stack(F.lit(len(factors)), *triples).alias("dimension", "level", "factor")
     return (
         cells.select(levels, "total", "failures")
         .groupBy("dimension", "level")
