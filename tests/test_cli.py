@@ -95,6 +95,14 @@ def test_what_a_command_stores_can_be_read(run, read, command, view, count):
     assert read(view).count() == count
 
 
+def test_orders_are_scored_once_a_model_is_stored(run, capsys):
+    with pytest.raises(ValueError, match="no risk model"):
+        run("score-risk --store STORE --data DATA")
+    run("train-risk --store STORE --data DATA")
+    run("score-risk --store STORE --data DATA")
+    assert capsys.readouterr().out.count("|notices|") == 3
+
+
 def test_a_stop_file_ends_a_job(spark, run, tmp_path):
     (tmp_path / "stop").touch()
     run(f"split --files LOG --output STORE --stop-file {tmp_path / 'stop'}")

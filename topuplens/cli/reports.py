@@ -8,9 +8,10 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import DataFrame
 
 from topuplens.cli.options import add_command, add_data, add_days, add_store, open_store, session
-from topuplens.jobs import backfill, payer_summaries, restatement
+from topuplens.jobs import backfill, payer_summaries, restatement, risk_scoring
 from topuplens.operators import counters, sketches
 from topuplens.plans.catalog import QUERIES
+from topuplens.plans.inputs import live_orders
 from topuplens.streaming import (
     activity,
     boards,
@@ -74,6 +75,12 @@ def read(options: Namespace) -> None:
     _deliver(rows, options)
 
 
+def score_risk(options: Namespace) -> None:
+    """Score the log's orders with the model that train-risk has stored."""
+    orders = live_orders(session(options), options.data)
+    _deliver(risk_scoring.score(open_store(options), orders), options)
+
+
 def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.save(options.output, options.format, header=True)
@@ -96,6 +103,11 @@ def add_commands(commands) -> None:
     add_days(parser)
     _add_output(parser)
 
+    parser = add_command(commands, "score-risk", score_risk)
+    add_store(parser)
+    add_data(parser)
+    _add_output(parser)
+
 
 def _add_output(parser: ArgumentParser) -> None:
     parser.add_argument("--output", metavar="PATH", help="new folder to save all rows in")

@@ -5,8 +5,15 @@ from __future__ import annotations
 from argparse import Namespace
 
 from topuplens.cli.options import add_command, add_data, add_days, add_store, open_store, session
-from topuplens.jobs import backfill, compaction, offset_commits, payer_summaries, restatement
-from topuplens.operators.notices import archive_orders
+from topuplens.jobs import (
+    backfill,
+    compaction,
+    offset_commits,
+    payer_summaries,
+    restatement,
+    risk_scoring,
+)
+from topuplens.plans.inputs import past_orders
 from topuplens.sources.keyvalue import read_entries, redis_at
 from topuplens.sources.tables import (
     BATCH_RANGES,
@@ -64,10 +71,15 @@ def restate(options: Namespace) -> None:
 
 def summarise_payers(options: Namespace) -> None:
     """Store a sketch of each archived day's payers, for rolling distinct counts."""
-    orders = archive_orders(RECHARGE_NOTICES.read(session(options), options.data))
+    orders = past_orders(session(options), options.data)
     payer_summaries.summarise_payers(open_store(options), orders)
 
 
+def train_risk(options: Namespace) -> None:
+    """Learn from the archive how likely a recharge is to fail, and store the model."""
+    risk_scoring.train(open_store(options), past_orders(session(options), options.data))
+
+
 def apply_commits(options: Namespace) -> None:
     """Move the stored offsets to the last processed batch range of each group and partition."""
     ranges = BATCH_RANGES.read(session(options), options.data)
@@ -100,6 +112,7 @@ def add_commands(commands) -> None:
         "backfill": rebuild_history,
         "restate": restate,
         "summarise-payers": summarise_payers,
+        "train-risk": train_risk,
         "apply-commits": apply_commits,
     }
     for name, run in from_tables.items():

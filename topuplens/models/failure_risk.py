@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from topuplens.operators.kpi import tally
 from topuplens.operators.notices import timed
 from topuplens.operators.scaling import lookup
-from topuplens.sinks.store import Table
 from topuplens.workspace import materialize
 
-RISK_MODEL = Table("failure_risk_model", "feature string, level string, weight double")
+MODEL_SCHEMA = "feature string, level string, weight double"
 
 FEATURES = ("province_code", "hour", "payer")
 # A province's rate starts from this many orders at the overall rate.
@@ -43,7 +42,7 @@ def _probability(log_odds: Column) -> Column:
 
 
 def train_failure_risk(orders: DataFrame) -> DataFrame:
-    """Fit the rows of ``RISK_MODEL`` to the orders that have a valid start, in two passes."""
+    """Fit the rows of the model to the orders that have a valid start, in two passes."""
     levels = [_level(feature).alias(feature) for feature in FEATURES]
     examples = timed(orders).select(*levels, "total", "success")
     cell = ["province_code", "hour"]

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from topuplens.jobs import risk_scoring
 from topuplens.models import (
     anomalies,
     duration_mixture,
     failure_factors,
-    failure_risk,
     load_clusters,
     volume_forecast,
 )
-from topuplens.operators.notices import POSITION
 from topuplens.plans.inputs import live_orders, past_orders, scratch_store
 from topuplens.sources.tables import PROVINCES, RECHARGE_NOTICES
 
@@ -37,12 +35,8 @@ def province_load_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def recharge_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the risk of failure from the archive, store the model, and score the log's orders."""
     store = scratch_store(spark, "failure-risk")
-    with store.transaction() as transaction:
-        model = failure_risk.train_failure_risk(past_orders(spark, data_dir))
-        transaction.replace(failure_risk.RISK_MODEL, model)
-    stored = store.read(failure_risk.RISK_MODEL)
-    scored = failure_risk.score_failure_risk(live_orders(spark, data_dir), stored)
-    return scored.select(*POSITION, (1 - F.col("success")).alias("failed"), "failure_probability")
+    risk_scoring.train(store, past_orders(spark, data_dir))
+    return risk_scoring.score(store, live_orders(spark, data_dir))
 
 
 def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

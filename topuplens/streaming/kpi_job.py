@@ -62,8 +62,8 @@ def start_kpi_job(
     """Add the records that ``group`` has not read yet to the counters under ``prefix``.
 
     ``publish`` receives, as entries, the new values of the counters and offsets that a batch
-    changed, just before the batch commits. It may see a batch twice, with the same values, so it
-    should set them and not add them.
+    changed, just before the batch commits. After a crash it sees them again, so it should set
+    them and not add them.
     """
     check_prefix(prefix)
     consumer = HashConsumer(source, store, group)
