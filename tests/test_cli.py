@@ -83,6 +83,7 @@ def test_the_landing_job_keeps_to_its_rate(run, read):
         ("watch leaderboard --files LOG --interval 0 --drain", "leaderboard", 1),
         ("watch payer-sessions --files LOG --interval 0 --drain", "payer-sessions", 3),
         ("watch-payments --data DATA --interval 0 --drain", "unconfirmed-payments", 1),
+        ("land --files LOG --adapt-from 4 --interval 0.5 --drain", "values", 3),
         ("load-status --data DATA", "order-status", 1),
         ("backfill --data DATA", "history", 1),
         ("restate --data DATA", "day-totals", 1),
@@ -127,6 +128,8 @@ def test_a_termination_signal_ends_a_job_with_its_work_committed(spark, run, rea
         "kpi --store STORE --kafka broker:9092",
         "kpi --store STORE --kafka broker:9092 --topic notices",
         "land --store STORE --files LOG --max-rate 1000",
+        "land --store STORE --files LOG --max-rate 0 --drain",
+        "kpi --store STORE --kafka broker:9092 --topic notices:1 --adapt-from 1000",
         "read offsets --store STORE --day 20240228",
         "query no_such_query --data DATA",
     ],

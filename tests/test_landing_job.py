@@ -66,6 +66,17 @@ def test_no_batch_exceeds_the_intake_limit_and_holes_use_it_up(spark, store, tmp
     ]
 
 
+def test_intake_doubles_while_batches_are_quick_and_shrinks_when_they_are_slow(spark, tmp_path):
+    log = frame(spark, TOPIC_LOG, [record(n, "a") for n in range(12)])
+    source = MeteredLog(log, tmp_path, offsets_per_slice=1, target_seconds=2)
+    source.open_all(spark)
+    admitted = []
+    for seconds in (0.1, 0.1, 4, 60):
+        source.after_batch(seconds)
+        admitted.append(spark.read.parquet(f"{source.address}/*").count())
+    assert admitted == [1 + 2, 3 + 4, 7 + 2, 9 + 1]
+
+
 @pytest.fixture
 def database(tmp_path):
     connect = partial(sqlite3.connect, tmp_path / "landing.db", timeout=60)

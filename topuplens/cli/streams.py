@@ -120,18 +120,26 @@ def _source(options: Namespace, offsets_per_batch: int | None = None) -> LogSour
 
 
 def _limited_source(options: Namespace) -> LogSource:
-    if not options.max_rate:
+    adapts = options.adapt_from is not None
+    rate = options.adapt_from if adapts else options.max_rate
+    if rate is None:
         return _source(options)
-    offsets = math.ceil(options.max_rate * options.interval)
-    if offsets < 1:
-        options.refuse("--max-rate and --interval must be positive")
+    if rate <= 0 or options.interval <= 0:
+        options.refuse("an intake rate and its --interval must be positive")
+    offsets = math.ceil(rate * options.interval)
     if options.kafka:
+        if adapts:
+            options.refuse("Spark's Kafka source can't adapt its intake; use --max-rate")
         return _source(options, offsets)
     if not options.drain:
-        options.refuse("--max-rate on --files works off the present backlog, and needs --drain")
+        options.refuse("an intake rate on --files works off the present backlog, and needs --drain")
     spark = session(options)
-    log = spark.read.schema(TOPIC_LOG.schema).parquet(options.files)
-    return MeteredLog(log, work_folder(spark, "intake").path, offsets_per_slice=offsets)
+    return MeteredLog(
+        spark.read.schema(TOPIC_LOG.schema).parquet(options.files),
+        work_folder(spark, "intake").path,
+        offsets_per_slice=offsets,
+        target_seconds=options.interval if adapts else None,
+    )
 
 
 def _provinces(options: Namespace) -> DataFrame:
@@ -202,7 +210,14 @@ def add_commands(commands) -> None:
 def _add_consumer(parser: ArgumentParser, group: str) -> None:
     _add_source(parser)
     parser.add_argument("--group", default=group, help="consumer group (default: %(default)s)")
-    parser.add_argument("--max-rate", type=int, help="records per second and partition, at most")
+    rate = parser.add_mutually_exclusive_group()
+    rate.add_argument("--max-rate", type=int, help="records per second and partition, at most")
+    rate.add_argument(
+        "--adapt-from",
+        type=int,
+        metavar="RATE",
+        help="begin at this rate, and take more while batches fit the interval",
+    )
     parser.add_argument(
         "--from-offsets", action="store_true", help="resume from stored offsets, not the checkpoint"
     )
