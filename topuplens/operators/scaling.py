@@ -7,8 +7,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topuplens.workspace import materialize
+
 MAX_BROADCAST_ROWS = 200_000
 SALTS = 32
+ROWS_PER_SALT = 100_000
+# Any further key holds at most one row in 50,000, and is joined without a salt.
+MAX_HOT_KEYS = 50_000
 
 # Output column -> (F.sum, F.min or F.max, input column).
 Aggregates = Mapping[str, tuple[Callable[[str], Column], str]]
@@ -31,18 +36,30 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str]
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    salt_by: Sequence[str],
+    how: str = "left",
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
-    """Left-join many rows to a table with one row per key, however hot some keys are.
+    """Join many rows to a table with few rows per key, however hot some keys are.
 
     The table is counted, so it should be stored or materialized. If it is small it is broadcast.
-    Otherwise each key's rows are salted by the columns ``salt_by``.
+    Otherwise ``rows`` is read once more to find its hot keys. Only those are salted, by the
+    columns ``salt_by``, and each into as many parts as its rows need.
     """
-    if table.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), list(keys), "left")
-    salted = rows.withColumn("_salt", salt(*salt_by))
-    copies = table.withColumn("_salt", every_salt())
-    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+    keys = list(keys)
+    if table.count() <= (max_broadcast_rows or MAX_BROADCAST_ROWS):
+        return rows.join(F.broadcast(table), keys, how)
+    parts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_parts"))
+    hottest = parts.where("_parts > 1").orderBy(F.desc("_parts")).limit(MAX_HOT_KEYS)
+    hot = F.broadcast(materialize(hottest))
+    n_parts = F.coalesce("_parts", F.lit(1))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(*salt_by), n_parts))
+    every_part = F.explode(F.sequence(F.lit(0), n_parts - 1))
+    copies = table.join(hot, keys, "left").withColumn("_salt", every_part)
+    return salted.drop("_parts").join(copies.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
 
 
 def salt(*columns: str) -> Column:

@@ -53,6 +53,11 @@ class Location:
         matches = self._fs.globStatus((self / pattern)._path)
         return matches[-1].getPath().getName() if matches else None
 
+    def make_folder(self) -> str:
+        """Create this folder unless it exists, and return its path with scheme and authority."""
+        self._fs.mkdirs(self._path)
+        return self._fs.makeQualified(self._path).toString()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
