@@ -5,8 +5,11 @@ The corrupted text here is made up for the tests.
 
 import json
 import random
+import subprocess
+import sys
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -63,6 +66,34 @@ def test_all_members_are_closed_only_for_one_whole_object(spark):
             assert set(got) == {*body, messages.CLOSING_MEMBER}, text
 
 
+def test_numbers_keep_the_digits_that_were_sent(spark):
+    written = ["39.700000000000003", "0.0001", "20240228120000000.5", "-0.5", "12345678.9", "7"]
+    texts = {f'{{"note": "x\\": 1.5", "in": {{"n": 0.1}}, "n" :\n{n} }}': n for n in written}
+    got = evaluate(spark, lambda text: messages.declared_members(text, ["n", "note"]), texts)
+    assert {text: row[:2] for text, row in got.items()} == {
+        text: (number, 'x": 1.5') for text, number in texts.items()
+    }
+
+
+def test_a_message_cannot_guess_the_closing_member():
+    program = "from topuplens.functions.messages import CLOSING_MEMBER; print(CLOSING_MEMBER)"
+    root = Path(__file__).parents[1]
+    elsewhere = subprocess.check_output([sys.executable, "-c", program], cwd=root, text=True)
+    assert elsewhere.strip() != messages.CLOSING_MEMBER
+
+
+def test_other_members_and_broken_fractions_do_not_change_what_is_an_object(spark):
+    texts = ['{"topuplens_closed":"x","a":"b"}', '{"topuplens_closed":true} junk }']
+    texts += ['{"topuplens_broken":"x"}', '{"a":01.5}', '{"a":1.5.2}', '{"a":1.5e}', '{"a":1.}']
+    texts.append(json.dumps({"note": 'long ": 1.5 \\' * 50_000, "a": 0.5}))
+
+    def is_whole(text):
+        return messages.is_whole(messages.declared_members(text, ["a"]))
+
+    got = evaluate(spark, is_whole, texts)
+    assert got == {text: parsed_object(text) is not None for text in texts}
+
+
 def test_amounts_round_half_away_from_zero(spark):
     expected = {
         "50": "50.00",

@@ -7,6 +7,7 @@ level only if the first object is complete and reaches to the end of the text.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 
 from topuplens.functions.columns import first_bytes
 
-CLOSING_MEMBER = "topuplens_closed"
+# Both names are drawn anew in each process and never stored, so no message can use them.
+CLOSING_MEMBER = f"c{secrets.token_hex(8)}"
+_BROKEN = f"b{secrets.token_hex(8)}"
 
-_BROKEN = "topuplens_broken"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -26,6 +28,19 @@ _SPACE = r"[ \t\n\r]*+"
 _LAST_BRACE = rf"\}}{_SPACE}\z"
 _EMPTY_OBJECT = rf"^{_SPACE}\{{{_SPACE}{_LAST_BRACE}"
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_FRACTION = r"-?(?:0|[1-9][0-9]*+)[.][0-9]++(?:[eE][+-]?[0-9]++)?"
+_UP_TO_FRACTION = rf'\G((?:{_STRING}|[^":]++|:(?!{_SPACE}{_FRACTION}))*+:{_SPACE})({_FRACTION})'
+
+
+def _with_quoted_fractions(text: Column) -> Column:
+    """Turn members that are fractions into strings, which ``from_json`` would pass through doubles.
+
+    The text stays as valid or invalid as it was. Most messages have no fraction and are not copied.
+    """
+    has_fraction = text.contains(".") & text.rlike(f":{_SPACE}{_FRACTION}")
+    return F.when(has_fraction, F.regexp_replace(text, _UP_TO_FRACTION, '$1"$2"')).otherwise(text)
+
 
 def _with_closing_member(text: Column) -> Column:
     """Null for text that doesn't end with a brace. The usual message needs no regex."""
@@ -40,10 +55,15 @@ def _with_closing_member(text: Column) -> Column:
 
 
 def declared_members(text: Column, members: Iterable[str]) -> Column:
-    """The given top-level members as a struct of strings, to be trusted if it :func:`is_whole`."""
+    """The given top-level members as a struct of strings, to be trusted if it :func:`is_whole`.
+
+    Numbers keep the digits that the sender wrote.
+    """
     fields = ", ".join(f"`{member}` string" for member in (*members, _BROKEN))
     schema = f"{fields}, {CLOSING_MEMBER} boolean"
-    return F.from_json(_with_closing_member(text), schema, _STRICT_JSON)
+    # As the argument of a lambda, the closed text is built once for all its uses.
+    prepared = F.transform(F.array(_with_closing_member(text)), _with_quoted_fractions)[0]
+    return F.from_json(prepared, schema, _STRICT_JSON)
 
 
 def is_whole(members: Column) -> Column:
@@ -66,14 +86,3 @@ def json_type(variant_schema: Column) -> Column:
         .when(variant_schema.startswith("ARRAY"), "array")
         .otherwise("number")
     )
-
-
-def exact_number(value: Column, text: Column, member: str) -> Column:
-    """A member of :func:`declared_members` with the digits that the sender wrote.
-
-    ``from_json`` passes a fraction through a double. That is harmless for ordinary prices; the
-    rare value that comes out with an exponent or more than two decimals is read again exactly.
-    """
-    doubtful = value.contains(".") & value.rlike("[.]([0-9]{3}|[0-9]+E)")
-    reread = F.try_variant_get(F.try_parse_json(text), f"$.{member}", "string")
-    return F.coalesce(F.when(doubtful, reread), value)

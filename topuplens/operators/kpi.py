@@ -34,6 +34,11 @@ def measure_sums(rows: DataFrame) -> list[Column]:
     ]
 
 
+def weighted(orders: DataFrame, times: str) -> DataFrame:
+    """Let each row count as often as its column ``times`` says."""
+    return orders.withColumns({measure: F.col(measure) * F.col(times) for measure in MEASURES})
+
+
 def tally(orders: DataFrame, *keys: Column | str) -> DataFrame:
     """Sum the measures by ``keys``. Tasks sum their own rows first, so no key is ever hot."""
     return orders.groupBy(*keys).agg(*measure_sums(orders))

@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.functions.columns import built_once, computed_once, first_bytes
-from topuplens.functions.messages import declared_members, exact_number, is_whole
+from topuplens.functions.messages import declared_members, is_whole
 from topuplens.functions.numbers import amount
 from topuplens.functions.times import STAMP_LENGTH, stamp_millis, stamp_number
+from topuplens.operators.kpi import weighted
 
 # The wire format: the service of a recharge notice, the result code of a success, and the
 # member behind each column. The sender spells "bussinessRst" so.
@@ -62,7 +63,6 @@ def _message_columns(*extra_members: str) -> tuple[Column, list[Column]]:
     text, members = F.col("msg_value"), F.col("_members")
     wanted = MEMBERS | {member: member for member in extra_members}
     fields = {name: members[member] for name, member in wanted.items()}
-    fields["chargefee"] = exact_number(fields["chargefee"], text, MEMBERS["chargefee"])
     is_object = is_whole(members)
     trusted = [F.when(is_object, value).alias(name) for name, value in fields.items()]
     parsed = computed_once(declared_members(text, wanted.values()).alias("_members"))
@@ -187,9 +187,9 @@ def log_orders(
 
 
 def landed_orders(values: DataFrame) -> DataFrame:
-    """The orders in landed raw messages, whose payer and time of arrival are no longer known."""
+    """The orders in landed raw messages, each weighing ``n``. Payer and arrival are not known."""
     unknown = {"msg_key": F.lit(None).cast("string"), "broker_time": F.lit(None).cast("timestamp")}
-    return log_orders(values.withColumns(unknown))
+    return weighted(log_orders(values.withColumns(unknown)), "n")
 
 
 def archive_orders(notices: DataFrame) -> DataFrame:

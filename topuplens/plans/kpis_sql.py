@@ -38,7 +38,9 @@ settled AS (
     ORDER BY arrived_at DESC, success DESC, money DESC, times_ms DESC)
 SELECT day, {_SUMS}, {RATE}, {AVG_MS} FROM settled GROUP BY 1"""
 
-KPI_LANDED_OVERVIEW = f"""WITH {parsed("landed_values", "parsed")}, {orders("parsed", "landed")}
+KPI_LANDED_OVERVIEW = f"""
+WITH copies AS (SELECT msg_value, unnest(range(n)) FROM landed_values),
+{parsed("copies", "parsed")}, {orders("parsed", "landed")}
 SELECT day, {_SUMS}, {RATE}, {AVG_MS} FROM landed GROUP BY 1"""
 
 KPI_ALL_GRAINS = f"""WITH {PAST}
