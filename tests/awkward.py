@@ -57,7 +57,8 @@ def awkward_tables(seed: int = 7) -> dict[tables.InputTable, list[tuple]]:
         tables.OFFSET_HASHES: _offset_hashes(rng),
         tables.BATCH_RANGES: _batch_ranges(rng),
         tables.COUNTER_STORE: _counter_entries(rng),
-        tables.LANDED_VALUES: [(row[-1], 1) for row in rng.choices(log, k=60)],
+        tables.LANDED_VALUES: [(row[-1], rng.choice([1, 1, 3])) for row in rng.choices(log, k=60)],
+        tables.RECENT_NOTICES: recharges[::2],
     }
 
 

@@ -19,6 +19,7 @@ from topuplens.models import (
     load_clusters,
     volume_forecast,
 )
+from topuplens.operators import scaling
 from topuplens.plans import learning
 from topuplens.sources.tables import PROVINCES
 
@@ -50,14 +51,15 @@ def test_duration_modes_equal_a_fit_on_single_orders(spark, data_dir):
     assert {row[0]: row[1:] for row in got} == expected
 
 
-def test_the_distributed_mixture_fit_gives_the_same_modes(spark):
+def test_a_mixture_too_large_to_broadcast_gives_the_same_modes(spark, monkeypatch):
     rng = random.Random(8)
     archive = [notice(provinceCode=None, ms=round(rng.lognormvariate(8, 1))) for _ in range(200)]
     archive += [notice(provinceCode="same", ms=700)] * 30 + [notice(provinceCode="few")] * 29
     orders = orders_of(spark, archive)
-    in_tasks = duration_mixture.fit_duration_modes(orders, iterations=4)
-    assert rows(in_tasks)[1:] == [("same", 30, pytest.approx(700), pytest.approx(700), 0.5)]
-    assert_same(duration_mixture.fit_duration_modes(orders, 4, max_task_bins=0), in_tasks)
+    modes = duration_mixture.fit_duration_modes(orders, iterations=4)
+    assert rows(modes)[1:] == [("same", 30, pytest.approx(700), pytest.approx(700), 0.5)]
+    monkeypatch.setattr(scaling, "MAX_BROADCAST_ROWS", 0)
+    assert_same(duration_mixture.fit_duration_modes(orders, 4), modes)
 
 
 def test_failure_factors_equal_a_fit_on_single_orders(spark, data_dir):
@@ -166,6 +168,12 @@ def test_failure_risk_learns_a_bad_payer_and_ignores_the_outcome(spark):
     assert good[1] < unseen[1] < 0.5 < bad[1]
 
 
+def test_even_a_payer_with_one_order_gets_a_weight(spark):
+    archive = [notice(payer="once", bussinessRst="1001"), *[notice(payer="often")] * 99]
+    model = failure_risk.train_failure_risk(orders_of(spark, archive))
+    assert 0 < model.where("level = '=once'").first().weight < 0.1
+
+
 def test_the_forecast_holds_up_against_the_four_week_mean(spark, data_dir):
     actual = Counter(
         from_orders("SELECT province_code, date_trunc('hour', started_at) FROM past", data_dir)
@@ -221,6 +229,55 @@ def traffic(rng, days, changes_at=lambda hour, code: {}):
     return archive
 
 
+@pytest.fixture(scope="module")
+def unusual(spark):
+    """Finds the stretches of some live traffic, bounded in hours from its first midnight."""
+    normals = anomalies.learn_normals(orders_of(spark, traffic(random.Random(11), range(-14, 0))))
+
+    def find(live):
+        stretches = rows(anomalies.unusual_stretches(orders_of(spark, live), normals))
+        midnight, hour = plain(at(hours=-12)), timedelta(hours=1)
+        return {(*row[:4], *((time - midnight) // hour for time in row[4:6])) for row in stretches}
+
+    return find
+
+
+def test_ordinary_traffic_stays_quiet(unusual):
+    assert unusual(traffic(random.Random(12), range(3))) == set()
+
+
+@pytest.mark.parametrize(
+    ("days", "orders", "hours"),
+    [(3, 0, range(24, 48)), (2, 4, range(48)), (4, 4, range(24, 72)), (2, 4, range(6, 18))],
+)
+def test_a_nationwide_drop_is_one_stretch_even_without_any_order(unusual, days, orders, hours):
+    def changes_at(hour, _code):
+        return {"orders": orders} if hour in hours else {}
+
+    assert unusual(traffic(random.Random(13), range(days), changes_at)) == {
+        ("nation", None, "volume", "low", hours.start, hours.stop)
+    }
+
+
+def test_a_code_without_history_is_judged_by_the_nation(unusual):
+    failing = [notice(at(minutes=n), provinceCode="new", bussinessRst="1001") for n in range(9)]
+    found = unusual([*traffic(random.Random(14), range(1)), *failing, notice(provinceCode="stray")])
+    assert ("province", "new", "success_rate", "low", 12, 13) in found
+    assert {code for _, code, *_ in found} == {"new"}
+
+
+def test_recent_orders_set_the_level_of_a_thin_history(spark):
+    def tripled(_hour, _code):
+        return {"orders": 120}
+
+    rng = random.Random(15)
+    history, recent = traffic(rng, range(-14, 0)), traffic(rng, range(-2, 0), tripled)
+    normals = anomalies.learn_normals(orders_of(spark, history), orders_of(spark, recent))
+    live = orders_of(spark, traffic(rng, range(1), tripled))
+    assert normals.level == pytest.approx(3, rel=0.05)
+    assert rows(anomalies.unusual_stretches(live, normals)) == []
+
+
 def test_planted_anomalies_are_found_and_nothing_else(spark):
     planted = {
         ("100", "success_rate", "low", 5): {"rate": 0.3},
@@ -238,9 +295,13 @@ def test_planted_anomalies_are_found_and_nothing_else(spark):
     rng = random.Random(9)
     normals = anomalies.learn_normals(orders_of(spark, traffic(rng, range(-14, 0))))
     live = orders_of(spark, traffic(rng, range(2), changes_at))
-    assert {row[:5] for row in rows(anomalies.unusual_stretches(live, normals))} == {
+    found = rows(anomalies.unusual_stretches(live, normals))
+    expected = {
         (*what, plain(at(hours=first - 12)), plain(at(hours=first - 9))) for *what, first in planted
     }
+    assert {row[1:6] for row in found if row[0] == anomalies.PROVINCE} == expected
+    # Each province is half of this nation, which may therefore show the same stretches.
+    assert {row[2:6] for row in found} == {row[1:] for row in expected}
 
 
 def test_growth_of_the_whole_platform_does_not_hide_a_stalled_feed(spark):
@@ -250,7 +311,10 @@ def test_growth_of_the_whole_platform_does_not_hide_a_stalled_feed(spark):
     rng = random.Random(10)
     normals = anomalies.learn_normals(orders_of(spark, traffic(rng, range(-14, 0))))
     live = orders_of(spark, traffic(rng, range(2), changes_at))
-    [stall] = records(anomalies.unusual_stretches(live, normals))
+    *growth, stall = records(anomalies.unusual_stretches(live, normals).orderBy("scope"))
+    assert {(row["scope"], row["metric"], row["direction"]) for row in growth} == {
+        (anomalies.NATION, "volume", "high")
+    }
     assert (stall["metric"], stall["direction"], stall["hours"]) == ("volume", "low", 2)
     assert stall["traffic_level"] == pytest.approx(3, rel=0.05)
 

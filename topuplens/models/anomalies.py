@@ -1,12 +1,14 @@
-"""Unusual stretches in a province's volume, success rate, money and duration.
+"""Unusual stretches in the volume, success rate, money and duration of a province or the nation.
 
-History gives each province code a normal value and a variance for every metric. Each hour of live
-arrivals is then scored in standard deviations. The variance of a score has a sampling part, which
-shrinks with the hour's orders, and a tolerance, which doesn't: without it, every small drift would
-be significant in a very large province.
+History gives each province code, and the nation as a whole, a normal value and a variance for every
+metric. A code's normals start from the nation's, so a thin or new code is judged too. Each hour of
+live arrivals, with or without orders, is then scored in standard deviations. The variance of a
+score has a sampling part, which shrinks with the hour's orders, and a tolerance, which doesn't:
+without it, every small drift would be significant in a very large province.
 
-Volume is judged at the platform's present ``traffic_level``. If all traffic has doubled since the
-history, that one number says so, and a province stands out only by departing from it.
+The nation's volume is judged against history. A province's is judged at the present
+``traffic_level``: if all traffic halves, one nationwide stretch says so, and a province stands out
+only by departing from that.
 """
 
 from __future__ import annotations
@@ -18,17 +20,19 @@ from pyspark.sql import functions as F
 
 from topuplens.functions.numbers import ratio
 from topuplens.functions.times import HOUR, period_number, period_time, utc_date
+from topuplens.operators.scaling import broadcast_if_small
 from topuplens.operators.trends import hour_run
 from topuplens.workspace import materialize
 
-MIN_HISTORY_ORDERS = 30
+NATION = "nation"
+PROVINCE = "province"
 # An hour joins a stretch from this score on, and a stretch is reported from this combined score.
 HOUR_THRESHOLD = 2.0
 STRETCH_THRESHOLD = 4.5
 
 # Retries come in bursts, so counts vary more than independent orders would.
 _BURSTINESS = 1.5
-# An hour of day's success rate starts from this many orders at its province's rate.
+# A code's normals start from so many of the nation's orders, and an hour's rate from its code's.
 _PRIOR_ORDERS = 20
 # An hour of history is an outage if its successes are this many deviations too few.
 _OUTAGE_SCORE = 3
@@ -39,10 +43,18 @@ _FIRST_OF_MONTH = 7
 
 
 class Normals(NamedTuple):
-    """What history teaches: a row per code and hour of day, and a volume factor per kind of day."""
+    """What history teaches: a row per code and hour of day, and a volume factor per kind of day.
+
+    ``level`` is the usual traffic as a multiple of that in the profile.
+    """
 
     profile: DataFrame
     day_factors: list[float]
+    level: float = 1.0
+
+
+def _is_nation() -> Column:
+    return F.col("code.scope") == NATION
 
 
 def _date() -> Column:
@@ -62,18 +74,29 @@ def _arrival_hours(orders: DataFrame) -> DataFrame:
     """Sums per hour of arrival and ``code``, which is a struct so that the null code joins too."""
     money = F.col("money").cast("double")
     log_ms = F.ln(F.greatest("times_ms", F.lit(1)))
-    code = F.struct("province_code").alias("code")
+    summed = {
+        "total": F.col("total"),
+        "success": F.col("success"),
+        "money": money,
+        "money_squares": money * money,
+        "log_ms": log_ms,
+        "log_ms_squares": log_ms * log_ms,
+    }
     hours = orders.groupBy("province_code", period_number("arrived_at", HOUR).alias("hour_no")).agg(
-        F.count("*").alias("total"),
-        F.sum("success").alias("success"),
-        F.sum(money).alias("money"),
-        F.sum(money * money).alias("money_squares"),
-        F.sum(log_ms).alias("log_ms"),
-        F.sum(log_ms * log_ms).alias("log_ms_squares"),
+        *(F.sum(value).alias(name) for name, value in summed.items()),
         F.unix_seconds(F.min("arrived_at")).alias("first_second"),
         F.unix_seconds(F.max("arrived_at")).alias("last_second"),
     )
-    return materialize(hours.select(code, "*").drop("province_code"))
+    scope = F.when(F.grouping("province_code") == 1, NATION).otherwise(PROVINCE)
+    keys = ["hour_no", "province_code"]
+    with_nation = hours.groupingSets([keys, ["hour_no"]], *keys).agg(
+        scope.alias("scope"),
+        *(F.sum(name).alias(name) for name in summed),
+        F.min("first_second").alias("first_second"),
+        F.max("last_second").alias("last_second"),
+    )
+    coded = with_nation.withColumn("code", F.struct("scope", "province_code"))
+    return materialize(coded.drop("scope", "province_code"))
 
 
 def _with_calm_counts(hours: DataFrame) -> DataFrame:
@@ -89,11 +112,15 @@ def _with_calm_counts(hours: DataFrame) -> DataFrame:
     return hours.withColumn("rate", code_rate).withColumns(counts)
 
 
-def learn_normals(orders: DataFrame) -> Normals:
-    """Summarise the history of every code that has ``MIN_HISTORY_ORDERS``."""
+def learn_normals(orders: DataFrame, recent_orders: DataFrame | None = None) -> Normals:
+    """Summarise the history of every code.
+
+    If ``orders`` carry only a part of today's traffic, ``recent_orders`` tell the usual level.
+    """
     hours = _with_calm_counts(_arrival_hours(orders))
+    nation = hours.where(_is_nation())
     kinds = (
-        hours.groupBy(_day_kind().alias("kind"))
+        nation.groupBy(_day_kind().alias("kind"))
         .agg(F.sum("total").alias("orders"), F.count_distinct(_date()).alias("dates"))
         .collect()
     )
@@ -101,20 +128,25 @@ def learn_normals(orders: DataFrame) -> Normals:
     daily_orders = sum(kind.orders for kind in kinds) / dates
     factors = {kind.kind: kind.orders / kind.dates / daily_orders for kind in kinds}
 
-    def mean(column: str) -> Column:
-        return ratio(F.sum(column), F.sum("success"))
+    moments = ("money", "money_squares", "log_ms", "log_ms_squares")
+    pooled = nation.agg(
+        ((F.sum("calm_success") + 1) / (F.sum("calm_total") + 2)).alias("calm_success"),
+        *(ratio(F.sum(name), F.sum("success")).alias(name) for name in moments),
+    ).first()
+
+    def mean(column: str, over: str = "success") -> Column:
+        prior = F.lit(pooled[column]).cast("double") * _PRIOR_ORDERS
+        return (F.sum(column) + prior) / (F.sum(over) + _PRIOR_ORDERS)
 
     provinces = (
         hours.groupBy("code")
         .agg(
-            F.sum("total").alias("history"),
-            ((F.sum("calm_success") + 1) / (F.sum("calm_total") + 2)).alias("overall_rate"),
+            mean("calm_success", over="calm_total").alias("overall_rate"),
             mean("money").alias("usual_money"),
             (mean("money_squares") - mean("money") ** 2).alias("money_variance"),
             mean("log_ms").alias("usual_log_ms"),
             (mean("log_ms_squares") - mean("log_ms") ** 2).alias("log_ms_variance"),
         )
-        .where(F.col("history") >= MIN_HISTORY_ORDERS)
         .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
     )
     by_hour = hours.groupBy("code", _hour_of_day()).agg(
@@ -127,24 +159,47 @@ def learn_normals(orders: DataFrame) -> Normals:
     profile = (
         provinces.join(by_hour, ["code", "hour_of_day"], "left")
         .withColumns({"usual_orders": (seen + 1) / dates, "usual_rate": usual_rate})
-        .drop("seen", "tried", "passed", "history", "overall_rate")
+        .drop("seen", "tried", "passed", "overall_rate")
     )
-    return Normals(profile, [factors.get(kind, 1.0) for kind in range(_FIRST_OF_MONTH + 1)])
-
-
-def _watched_hours(hours: DataFrame, day_factors: list[float]) -> DataFrame:
-    """Every hour that the live log covers, with the ``exposure`` that scales its usual volume."""
-    first, last = hours.agg(F.min("first_second"), F.max("last_second") + 1).first()
-    midnight, begin = F.col("midnight"), F.col("hour_no") * HOUR
-    covered = F.least(begin + HOUR, F.lit(last or 0)) - F.greatest(begin, F.lit(first or 0))
-    exposure = covered / HOUR * F.lit(day_factors)[_day_kind()]
-    return (
-        hours.select((F.floor(F.col("hour_no") / 24) * 24).alias("midnight"))
-        .distinct()
-        .withColumn("hour_no", F.explode(F.sequence(midnight, midnight + 23)))
-        .select("hour_no", _hour_of_day(), exposure.alias("exposure"))
-        .where(F.col("exposure") > 0)
+    day_factors = [factors.get(kind, 1.0) for kind in range(_FIRST_OF_MONTH + 1)]
+    normals = Normals(materialize(profile), day_factors)
+    if recent_orders is None:
+        return normals
+    recent = _against_normals(recent_orders, normals).where(_is_nation())
+    levels = recent.groupBy(_date()).agg(_level().alias("level")).where("level > 0")
+    return normals._replace(level=levels.agg(F.median("level")).first()[0] or 1.0)
+
+
+def _watched_hours(hours: DataFrame, normals: Normals) -> DataFrame:
+    """Every hour from the first order to the last, with the ``exposure`` that scales its volume."""
+    first, end = hours.agg(F.min("first_second"), F.max("last_second") + 1).first()
+    first, end, begin = first or 0, end or 0, F.col("hour_no") * HOUR
+    covered = F.least(begin + HOUR, F.lit(end)) - F.greatest(begin, F.lit(first))
+    exposure = covered / HOUR * F.lit(normals.day_factors)[_day_kind()] * normals.level
+    span = hours.sparkSession.range(first // HOUR, (end - 1) // HOUR + 1).toDF("hour_no")
+    return span.select("hour_no", _hour_of_day(), exposure.alias("exposure"))
+
+
+def _against_normals(orders: DataFrame, normals: Normals) -> DataFrame:
+    """The sums of each code's watched hours beside its normals.
+
+    A code without history has only the hours of its orders. It gets the nation's normals, except
+    for the volume, of which nothing can be expected.
+    """
+    busy = _arrival_hours(orders)
+    known = (
+        normals.profile.join(broadcast_if_small(_watched_hours(busy, normals)), "hour_of_day")
+        .join(busy, ["code", "hour_no"], "left")
+        .fillna(0, ["total", "success"])
+        .withColumn("usual_orders", F.col("usual_orders") * F.col("exposure"))
+    )
+    pooled = normals.profile.where(_is_nation()).drop("code", "usual_orders")
+    new = (
+        busy.join(normals.profile, "code", "left_anti")
+        .select("*", _hour_of_day(), F.lit(0.0).alias("usual_orders"))
+        .join(F.broadcast(pooled), "hour_of_day")
     )
+    return materialize(known.unionByName(new, allowMissingColumns=True))
 
 
 def _scored(
@@ -166,8 +221,14 @@ def _scored(
 
 
 def _volume_score() -> Column:
-    """On the square root scale, where the noise of a count doesn't depend on its size."""
-    total, due = F.col("total"), F.col("usual_orders") * F.col("traffic_level")
+    """On the square root scale, where the noise of a count doesn't depend on its size.
+
+    A province is due anything between the date's median level and the nation's level in the hour.
+    """
+    total, usual = F.col("total"), F.col("usual_orders")
+    levels = "median_level", "hour_level"
+    nearest = F.least(F.greatest(total, usual * F.least(*levels)), usual * F.greatest(*levels))
+    due = F.when(_is_nation(), usual).otherwise(nearest)
     return _scored(
         "volume",
         total,
@@ -216,39 +277,51 @@ def _duration_score() -> Column:
     )
 
 
-def _traffic_level(hours: DataFrame) -> float:
-    """All codes' orders as a multiple of the usual, on the median date."""
-    dates = hours.groupBy(_date()).agg(ratio(F.sum("total"), F.sum("usual_orders")).alias("level"))
-    return dates.agg(F.median("level")).first()[0] or 1.0
+def _level() -> Column:
+    """A group's orders as a multiple of the usual."""
+    return ratio(F.sum("total"), F.sum("usual_orders"))
+
+
+def _with_levels(hours: DataFrame) -> DataFrame:
+    """Add the nation's ``hour_level``, its ``traffic_level`` on the date, and a ``median_level``.
+
+    That is the median of the provinces' levels on the date, weighted by their usual volume. The
+    outage of one large province doesn't move it.
+    """
+    dated = hours.withColumn("date", _date())
+    nation = dated.where(_is_nation())
+    by_hour = nation.groupBy("hour_no").agg(_level().alias("hour_level"))
+    by_date = nation.groupBy("date").agg(_level().alias("traffic_level"))
+    medians = (
+        dated.where(~_is_nation())
+        .groupBy("date", "code")
+        .agg(_level().alias("level"), F.ceil(F.sum("usual_orders")).alias("weight"))
+        .groupBy("date")
+        .agg(F.percentile("level", 0.5, F.col("weight")).alias("median_level"))
+    )
+    return dated.join(by_hour, "hour_no").join(by_date, "date").join(medians, "date")
 
 
 def score_hours(orders: DataFrame, normals: Normals) -> DataFrame:
-    """Per code, hour and metric: the ``observed`` and ``expected`` value and their ``score``.
+    """Per scope, code, hour and metric: the ``observed`` and ``expected`` value, and a ``score``.
 
     Hours without orders are scored for volume too.
     """
-    busy = _arrival_hours(orders)
-    hours = materialize(
-        normals.profile.join(_watched_hours(busy, normals.day_factors), "hour_of_day")
-        .join(busy, ["code", "hour_no"], "left")
-        .fillna(0, ["total", "success"])
-        .withColumn("usual_orders", F.col("usual_orders") * F.col("exposure"))
-    )
     scores = F.array(_volume_score(), _rate_score(), _money_score(), _duration_score())
     return (
-        hours.withColumn("traffic_level", F.lit(_traffic_level(hours)))
-        .select("code.province_code", "hour_no", "total", "traffic_level", F.inline(scores))
-        .where(F.isnotnull("score"))
+        _with_levels(_against_normals(orders, normals))
+        .select("code.*", "hour_no", "total", "traffic_level", F.inline(scores))
+        .where(F.isnotnull("score") & ~F.isnan("score"))
     )
 
 
 def unusual_stretches(orders: DataFrame, normals: Normals) -> DataFrame:
-    """Runs of hours in which one metric of a province is too high, or too low, throughout.
+    """Runs of hours in which one metric of a ``scope`` is too high, or too low, throughout.
 
     ``observed`` and ``expected`` are means over the hours: orders an hour, the success rate, money
     per success, or the geometric mean of the duration in milliseconds.
     """
-    keys = ["province_code", "metric", "direction"]
+    keys = ["scope", "province_code", "metric", "direction"]
     score = F.col("score")
     return (
         score_hours(orders, normals)

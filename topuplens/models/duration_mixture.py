@@ -6,94 +6,63 @@ exact histogram of durations, whose size follows their range and not the traffic
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.operators.durations import duration_histogram
-from topuplens.operators.scaling import lookup
+from topuplens.operators.scaling import is_small, lookup
 from topuplens.workspace import materialize
 
 ITERATIONS = 20
 MIN_SAMPLES = 30
 MIN_DEVIATION = 0.01
-MAX_TASK_BINS = 2_000_000
+_ROUNDS_PER_CHECKPOINT = 4
 
 
-def fit_duration_modes(
-    orders: DataFrame, iterations: int = ITERATIONS, max_task_bins: int = MAX_TASK_BINS
-) -> DataFrame:
+def fit_duration_modes(orders: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """Per province code with enough positive durations: both modes, and the slow one's share.
 
     The components start one standard deviation to either side of the mean, with equal weights.
-    While no code has more than ``max_task_bins`` distinct durations, one task runs all iterations
-    for a code. Beyond that, each iteration is a distributed aggregation. The result is the same.
+    Each round is one aggregation of the histogram, so no code has to fit a task.
     """
+    x, count, centre = F.col("x"), F.col("orders"), F.col("centre")
     histogram = duration_histogram(orders.where(F.col("times_ms") > 0), ["province_code"])
-    bins = materialize(histogram.select("province_code", F.ln("times_ms").alias("x"), "orders"))
-    oversized = bins.groupBy("province_code").count().where(F.col("count") > max_task_bins)
-    fit = _fit_in_tasks if oversized.isEmpty() else _fit_by_aggregation
-    second_is_slow = F.col("mean2") >= F.col("mean1")
-    return fit(bins, iterations).select(
-        "province_code",
-        "samples",
-        F.exp(F.least("mean1", "mean2")).alias("fast_ms"),
-        F.exp(F.greatest("mean1", "mean2")).alias("slow_ms"),
-        F.when(second_is_slow, F.col("weight2")).otherwise(F.col("weight1")).alias("slow_share"),
-    )
-
-
-def _fit_in_tasks(bins: DataFrame, iterations: int) -> DataFrame:
-    def fit(key: tuple, histogram: pd.DataFrame) -> pd.DataFrame:
-        x, orders = histogram["x"].to_numpy(), histogram["orders"].to_numpy()
-        samples = orders.sum()
-        if samples < MIN_SAMPLES:
-            return pd.DataFrame()
-        centre = x[0] + np.average(x - x[0], weights=orders)
-        spread = np.sqrt(np.average((x - centre) ** 2, weights=orders))
-        weight = np.full((2, 1), 0.5)
-        mean = np.array([[centre - spread], [centre + spread]])
-        deviation = np.full((2, 1), max(spread, MIN_DEVIATION))
-        for _ in range(iterations):
-            log_density = np.log(weight / deviation) - ((x - mean) / deviation) ** 2 / 2
-            density = np.exp(log_density - log_density.max(axis=0))
-            claimed = density * (orders / density.sum(axis=0))
-            mass = claimed.sum(axis=1, keepdims=True)
-            weight = mass / samples
-            mean = (claimed * x).sum(axis=1, keepdims=True) / mass
-            variance = (claimed * (x - mean) ** 2).sum(axis=1, keepdims=True) / mass
-            deviation = np.maximum(np.sqrt(variance), MIN_DEVIATION)
-        return pd.DataFrame([(*key, samples, *weight.ravel(), *mean.ravel())])
-
-    schema = (
-        "province_code string, samples bigint, "
-        "weight1 double, weight2 double, mean1 double, mean2 double"
-    )
-    return bins.groupBy("province_code").applyInPandas(fit, schema)
-
-
-def _fit_by_aggregation(bins: DataFrame, iterations: int) -> DataFrame:
     # A struct key lets the null code join like any other.
-    bins = bins.select(F.struct("province_code").alias("code"), "x", "orders")
-    x, orders, centre = F.col("x"), F.col("orders"), F.col("centre")
+    code = F.struct("province_code").alias("code")
+    bins = materialize(histogram.select(code, F.ln("times_ms").alias("x"), count))
+    codes = bins.groupBy("code").agg(
+        F.sum(count).alias("samples"),
+        F.when(F.count("*") == 1, F.min(x)).otherwise(_mean(x, count)).alias("centre"),
+    )
+    model = materialize(codes.where(F.col("samples") >= MIN_SAMPLES))
+    # Every round has one row for each of these codes, so one count serves them all.
+    can_broadcast = is_small(model)
 
     def refit(model: DataFrame, parameters: list[Column]) -> DataFrame:
-        joined = lookup(bins, materialize(model), ["code"], salt_by=["x"])
+        if can_broadcast:
+            joined = bins.join(F.broadcast(model), "code")
+        else:
+            joined = lookup(bins, materialize(model), ["code"], ["x"], "inner")
         return joined.groupBy("code", "samples").agg(*parameters)
 
-    model = bins.groupBy("code").agg(
-        F.sum(orders).alias("samples"),
-        F.when(F.count("*") == 1, F.min(x)).otherwise(_mean(x, orders)).alias("centre"),
-    )
-    spread = F.sqrt(_mean((x - centre) ** 2, orders))
+    spread = F.sqrt(_mean((x - centre) ** 2, count))
     first = _component(1, F.lit(0.5), F.max(centre) - spread, spread**2)
     second = _component(2, F.lit(0.5), F.max(centre) + spread, spread**2)
     model = refit(model, first + second)
     updates = _updated_component(1, other=2) + _updated_component(2, other=1)
-    for _ in range(iterations):
+    for done in range(1, iterations + 1):
         model = refit(model, updates)
-    return model.where(F.col("samples") >= MIN_SAMPLES).select("*", "code.province_code")
+        if done % _ROUNDS_PER_CHECKPOINT == 0:
+            model = materialize(model)
+
+    second_is_slow = F.col("mean2") >= F.col("mean1")
+    return model.select(
+        "code.province_code",
+        "samples",
+        F.exp(F.least("mean1", "mean2")).alias("fast_ms"),
+        F.exp(F.greatest("mean1", "mean2")).alias("slow_ms"),
+        F.when(second_is_slow, F.col("weight2")).otherwise(F.col("weight1")).alias("slow_share"),
+    )
 
 
 def _mean(value: Column, weight: Column) -> Column:

@@ -2,7 +2,7 @@
 
 The model adds log odds and is a table of ``feature``, ``level`` and ``weight``. It is fitted in
 stages: smoothed failure rates of the province codes first, then one damped Newton step for the
-hours, then one for the frequent payers. A level that it has not seen weighs 0.
+hours, then one for the payers. A level that it has not seen weighs 0.
 """
 
 from __future__ import annotations
@@ -22,11 +22,8 @@ MODEL_SCHEMA = "feature string, level string, weight double"
 FEATURES = ("province_code", "hour", "payer")
 # A province's rate starts from this many orders at the overall rate.
 PRIOR_ORDERS = 20
-# The ridge penalty on the weights of hours and payers.
+# The ridge penalty on the weights of hours and payers. It keeps those of rare payers near 0.
 PENALTY = 10
-# A payer gets a weight from this many orders and this share of all, so at most 10,000 do.
-MIN_PAYER_ORDERS = 50
-MIN_PAYER_SHARE = 1e-4
 # Keeps a probability strictly between 0 and 1 in double precision.
 _MAX_LOG_ODDS = 30.0
 
@@ -59,8 +56,7 @@ def train_failure_risk(orders: DataFrame) -> DataFrame:
     cells = _add_weights(cells.withColumn("log_odds", F.lit(intercept)), provinces, "province_code")
     hours = _newton_step(cells, "hour")
     cell_odds = materialize(_add_weights(cells, hours, "hour").select(*cell, "log_odds"))
-    frequent = max(MIN_PAYER_ORDERS, math.ceil(MIN_PAYER_SHARE * total))
-    payers = _newton_step(lookup(examples, cell_odds, cell, salt_by=["payer"]), "payer", frequent)
+    payers = _newton_step(lookup(examples, cell_odds, cell, salt_by=["payer"]), "payer")
 
     model = orders.sparkSession.range(1).select(F.lit("intercept"), F.lit(""), F.lit(intercept))
     for feature, weights in zip(FEATURES, (provinces, hours, payers)):
@@ -73,7 +69,7 @@ def _add_weights(cells: DataFrame, weights: DataFrame, feature: str) -> DataFram
     return cells.join(weights, feature).withColumn("log_odds", moved).drop("weight")
 
 
-def _newton_step(counts: DataFrame, feature: str, min_orders: int = 0) -> DataFrame:
+def _newton_step(counts: DataFrame, feature: str) -> DataFrame:
     """Per level, the ``weight`` that moves ``log_odds`` towards the failures that were seen."""
     total, risk = F.col("total"), F.col("risk")
     gradient = F.sum(total - F.col("success") - total * risk)
@@ -81,9 +77,7 @@ def _newton_step(counts: DataFrame, feature: str, min_orders: int = 0) -> DataFr
     return (
         counts.withColumn("risk", _probability(F.col("log_odds")))
         .groupBy(feature)
-        .agg(F.sum(total).alias("orders"), (gradient / (curvature + PENALTY)).alias("weight"))
-        .where(F.col("orders") >= min_orders)
-        .drop("orders")
+        .agg((gradient / (curvature + PENALTY)).alias("weight"))
     )
 
 

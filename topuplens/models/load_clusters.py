@@ -10,7 +10,6 @@ from topuplens.operators.notices import timed
 from topuplens.workspace import materialize
 
 CLUSTERS = 3
-MAX_ITERATIONS = 100
 _HOURS = range(24)
 
 Centres = dict[int, list[float]]
@@ -46,7 +45,7 @@ def cluster_load_curves(orders: DataFrame, provinces: DataFrame) -> DataFrame:
     # Rounded, so that the order of summing can't keep the loop from ending.
     mean_curve = F.array(*(F.round(F.avg(F.col("curve")[hour]), 12) for hour in _HOURS))
     centres: Centres = {}
-    for _ in range(MAX_ITERATIONS):
+    while True:
         means = _fill_empty(curves, dict(assigned.groupBy("cluster").agg(mean_curve).collect()))
         if means == centres:
             break

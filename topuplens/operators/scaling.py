@@ -30,9 +30,13 @@ def spread(records: DataFrame) -> DataFrame:
     return records.repartition(cores, "msg_offset")
 
 
+def is_small(table: DataFrame, max_rows: int | None = None) -> bool:
+    """Count a stored or materialized table, and tell whether it may be broadcast."""
+    return table.count() <= (max_rows or MAX_BROADCAST_ROWS)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Count a stored or materialized table, and mark it for broadcast if it is small."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def lookup(
@@ -47,11 +51,16 @@ def lookup(
 
     The table is counted, so it should be stored or materialized. If it is small it is broadcast.
     Otherwise ``rows`` is read once more to find its hot keys. Only those are salted, by the
-    columns ``salt_by``, and each into as many parts as its rows need.
+    columns ``salt_by``, and each into as many parts as its rows need. A stream can't be read ahead,
+    so all of its keys are salted alike.
     """
     keys = list(keys)
-    if table.count() <= (max_broadcast_rows or MAX_BROADCAST_ROWS):
+    if is_small(table, max_broadcast_rows):
         return rows.join(F.broadcast(table), keys, how)
+    if rows.isStreaming:
+        salted = rows.withColumn("_salt", salt(*salt_by))
+        copies = table.withColumn("_salt", every_salt())
+        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
     parts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_parts"))
     hottest = parts.where("_parts > 1").orderBy(F.desc("_parts")).limit(MAX_HOT_KEYS)
     hot = F.broadcast(materialize(hottest))

@@ -12,8 +12,9 @@ from topuplens.models import (
     load_clusters,
     volume_forecast,
 )
+from topuplens.operators.notices import archive_orders
 from topuplens.plans.inputs import live_orders, past_orders, scratch_store
-from topuplens.sources.tables import PROVINCES, RECHARGE_NOTICES
+from topuplens.sources.tables import PROVINCES, RECENT_NOTICES, RECHARGE_NOTICES
 
 
 def duration_mixture_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,7 @@ def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of the log in which a province departs from what the archive shows as normal."""
-    normals = anomalies.learn_normals(past_orders(spark, data_dir))
+    """Stretches of the log in which a province or the nation departs from its normal."""
+    last_week = archive_orders(RECENT_NOTICES.read(spark, data_dir))
+    normals = anomalies.learn_normals(past_orders(spark, data_dir), last_week)
     return anomalies.unusual_stretches(live_orders(spark, data_dir), normals)

@@ -59,6 +59,7 @@ TOPIC_LOG = InputTable(
     "msg_key string, msg_value string",
 )
 RECHARGE_NOTICES = InputTable("recharge_notices", _NOTICE_FIELDS)
+RECENT_NOTICES = InputTable("recent_notices", _NOTICE_FIELDS)
 PAYMENT_NOTICES = InputTable("payment_notices", _NOTICE_FIELDS)
 PROVINCES = InputTable("provinces", "province_code string, province_name string")
 STORED_OFFSETS = InputTable(
@@ -80,6 +81,7 @@ LANDED_VALUES = InputTable("landed_values", "msg_value string, n int")
 ALL_TABLES = (
     TOPIC_LOG,
     RECHARGE_NOTICES,
+    RECENT_NOTICES,
     PAYMENT_NOTICES,
     PROVINCES,
     STORED_OFFSETS,
