@@ -2,6 +2,7 @@
 
 import json
 import signal
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -9,9 +10,12 @@ from pyspark.errors import AnalysisException
 from tests.builders import at, message, notice, record, write_tables
 from tests.comparing import assert_same, rows, run_sql
 from topuplens.cli import main
+from topuplens.operators.offsets import POSITIONS_SCHEMA
 from topuplens.plans.catalog import QUERIES, SQL
 from topuplens.sources import tables
+from topuplens.streaming import landing_job
 from topuplens.streaming.runner import StreamJob
+from topuplens.workspace import no_rows
 
 
 @pytest.fixture
@@ -61,7 +65,7 @@ def test_the_kpi_job_takes_over_from_imported_state(run, read, tmp_path, capsys)
     run("import-kpi --store STORE --data DATA --prefix shop")
     run("kpi --store STORE --files LOG --prefix shop --group night --interval 0 --drain")
     run("compact --store STORE")
-    assert "counters/write-" in capsys.readouterr().out
+    assert "counters/20240228/" in capsys.readouterr().out
 
     day = read("kpis", "--day 20240228").where("grain = 'day'")
     assert rows(day.select("prefix", "total", "success")) == [("shop", 42, 2)]
@@ -70,11 +74,21 @@ def test_the_kpi_job_takes_over_from_imported_state(run, read, tmp_path, capsys)
     assert (top["province_name"], top["success"]) == ("北京", 2)
 
 
-def test_the_landing_job_keeps_to_its_rate(run, read):
+def test_the_landing_job_keeps_to_its_limit(run, read):
     run("import-landing --store STORE --data DATA")
-    run("land --store STORE --files LOG --max-rate 2 --interval 0.5 --drain")
+    run("land --store STORE --files LOG --commit-limit 1 --interval 0 --drain")
     assert rows(read("values").select("msg_offset")) == [(1,), (2,)]
-    assert rows(read("batch-health").select("records")) == [(1,), (1,)]
+    health = read("batch-health", "--files LOG")
+    assert rows(health.select("records", "backlog_offsets")) == [(1, 0), (1, 1)]
+
+
+def test_a_kafka_topic_needs_only_its_name(spark, run, monkeypatch):
+    start = mock.Mock()
+    monkeypatch.setattr(landing_job, "start_landing_job", start)
+    run("land --store STORE --kafka broker:9092 --topic notices --max-rate 500 --drain")
+    options = start.call_args.args[0].options(no_rows(spark, POSITIONS_SCHEMA))
+    assert (options["subscribe"], options["startingOffsets"]) == ("notices", "earliest")
+    assert options["maxOffsetsPerTrigger"] == "1000"
 
 
 @pytest.mark.parametrize(
@@ -83,10 +97,11 @@ def test_the_landing_job_keeps_to_its_rate(run, read):
         ("watch leaderboard --files LOG --interval 0 --drain", "leaderboard", 1),
         ("watch payer-sessions --files LOG --interval 0 --drain", "payer-sessions", 3),
         ("watch-payments --data DATA --interval 0 --drain", "unconfirmed-payments", 1),
-        ("land --files LOG --adapt-from 4 --interval 0.5 --drain", "values", 3),
+        ("land --files LOG --topic notices --interval 0 --drain", "values", 3),
         ("load-status --data DATA", "order-status", 1),
         ("backfill --data DATA", "history", 1),
         ("restate --data DATA", "day-totals", 1),
+        ("repair-counters --data DATA --day 20240228", "corrections", 11),
         ("summarise-payers --data DATA", "rolling-payers", 1),
         ("apply-commits --data DATA", "offsets", 1),
     ],
@@ -126,10 +141,10 @@ def test_a_termination_signal_ends_a_job_with_its_work_committed(spark, run, rea
     "line",
     [
         "kpi --store STORE --kafka broker:9092",
-        "kpi --store STORE --kafka broker:9092 --topic notices",
+        "kpi --store STORE --kafka broker:9092 --topic notices:0",
         "land --store STORE --files LOG --max-rate 1000",
-        "land --store STORE --files LOG --max-rate 0 --drain",
-        "kpi --store STORE --kafka broker:9092 --topic notices:1 --adapt-from 1000",
+        "land --store STORE --files LOG --commit-limit 0 --drain",
+        "kpi --store STORE --kafka broker:9092 --topic notices:1 --max-rate 1000 --interval 0",
         "read offsets --store STORE --day 20240228",
         "query no_such_query --data DATA",
     ],

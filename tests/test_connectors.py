@@ -4,6 +4,9 @@ import json
 import sqlite3
 from functools import partial
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tests.builders import NOON, add_file, frame, message, plain, record
 from tests.comparing import assert_same, rows
 from topuplens.operators.offsets import POSITIONS_SCHEMA
@@ -78,9 +81,41 @@ def test_the_server_mirrors_the_store_although_a_batch_is_published_twice(
         assert client.type("kpi:20240228:success:z") == "zset"
 
 
+def test_published_offsets_follow_the_counters_and_never_go_back(spark, store, provinces, tmp_path):
+    connect = partial(RedisInFile, tmp_path / "server.db")
+
+    def count(*offsets, counters_fail=False):
+        def publish(entries):
+            if counters_fail and entries.first().store_key.startswith("kpi:"):
+                raise ConnectionError("counters refused")
+            publish_entries(entries, connect)
+
+        source = FileLog(add_file(tmp_path, TOPIC_LOG, [record(n, message()) for n in offsets]))
+        kpi_job.start_kpi_job(source, store, provinces, interval_seconds=0, publish=publish).drain()
+
+    count(8, 9)
+    count(3)
+    with pytest.raises(StreamingQueryException, match="counters refused"):
+        count(20, counters_fail=True)
+    assert_same(read_entries(spark, connect, "kpi:*"), kpi_job.counter_entries(store))
+    assert rows(read_entries(spark, connect, "*-kpi-main")) == [("notices-kpi-main", "0", "10")]
+
+
+def test_kafka_partitions_follow_from_stored_offsets_where_there_are_any(spark):
+    stored = spark.createDataFrame([("notices", 1, 7)], POSITIONS_SCHEMA)
+
+    def starts(*topics):
+        return KafkaLog("broker:9092", topics).options(stored)["startingOffsets"]
+
+    assert starts("resend") == "earliest"
+    assert json.loads(starts("notices")) == {"notices": {"0": -2, "1": 7}}
+    with pytest.raises(ValueError, match="partitions of resend"):
+        starts("notices", "resend")
+
+
 def test_kafka_starts_at_stored_offsets_and_else_at_the_earliest(spark):
     stored = [("notices", 1, 2**40), ("notices", 9, 5), ("retired", 0, 5)]
-    source = KafkaLog("broker:9092", {"notices": 2, "resend": 1}, offsets_per_batch=2000)
+    source = KafkaLog("broker:9092", ["notices", "resend"], {"notices": 2, "resend": 1}, 6000)
     options = source.options(spark.createDataFrame(stored, POSITIONS_SCHEMA))
     assert json.loads(options["startingOffsets"]) == {
         "notices": {"0": -2, "1": 2**40},

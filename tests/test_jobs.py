@@ -4,10 +4,18 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame, message, notice, orders_of, record
 from tests.comparing import rows
-from topuplens.jobs import backfill, offset_commits, payer_summaries, restatement
+from topuplens.jobs import backfill, counter_repair, offset_commits, payer_summaries, restatement
+from topuplens.operators.counters import from_entries
 from topuplens.operators.sketches import rolling_payers
-from topuplens.sources.tables import BATCH_RANGES, RECHARGE_NOTICES, STORED_OFFSETS, TOPIC_LOG
+from topuplens.sources.tables import (
+    BATCH_RANGES,
+    COUNTER_STORE,
+    RECHARGE_NOTICES,
+    STORED_OFFSETS,
+    TOPIC_LOG,
+)
 from topuplens.streaming.consumer import OFFSET_ROWS
+from topuplens.streaming.kpi_job import COUNTERS, counter_entries
 from topuplens.streaming.landing_job import import_landing_state
 
 
@@ -60,6 +68,41 @@ def test_restating_adds_each_record_once_and_leaves_other_days_alone(spark, stor
     assert store.read(table, ["20240227"]).inputFiles() == closed_day
 
 
+def test_restating_takes_records_below_those_merged_before(spark, store):
+    added = []
+    for offsets in ([8, 9, 200], [3, 8, 9, 200], [3, 8, 9, 200], [63, 64], [9, 63, 127, 2**40]):
+        restatement.restate(store, frame(spark, TOPIC_LOG, [record(n, message()) for n in offsets]))
+        added.append(store.read(restatement.DAY_TOTALS).first().added)
+    assert added == [3, 4, 4, 6, 8]
+
+
+def test_a_repair_corrects_the_chosen_days_once_and_leaves_the_rest(spark, store, provinces):
+    spoiled = {"total": "5", "success": "1", "money": "20", "total-03": "4"}
+    others = [("kpi:20240229", "total", "9"), ("shop:20240228", "total", "9")]
+    entries = [("kpi:20240228", *field) for field in spoiled.items()] + others
+    with store.transaction() as transaction:
+        transaction.add(COUNTERS, from_entries(frame(spark, COUNTER_STORE, entries)))
+    orders = orders_of(spark, [notice(), notice(), notice(at(days=1))])
+
+    def repair():
+        report = counter_repair.repair_counters(store, orders, provinces, days=["20240228"])
+        return {field: tuple(rest) for key, field, *rest in rows(report) if key == "kpi:20240228"}
+
+    assert repair() == {
+        "total": (5, 2, -3, "too_high"),
+        "success": (1, 2, 1, "too_low"),
+        "money": (20, 20, 0, "equal"),
+        "times": (None, 2000, 2000, "missing"),
+        "total-03": (4, 0, -4, "too_high"),
+        "total-12": (None, 2, 2, "missing"),
+        "success-12": (None, 2, 2, "missing"),
+    }
+    repaired = store.snapshot().portion(COUNTERS).folders
+    assert {state for *_, state in repair().values()} == {"equal"}
+    assert store.snapshot().portion(COUNTERS).folders == repaired
+    assert set(others) < set(rows(counter_entries(store)))
+
+
 def test_the_last_commit_wins_even_if_it_rewinds_and_however_often_it_is_applied(spark, store):
     import_landing_state(store, frame(spark, STORED_OFFSETS, [("t", 0, 50, "g"), ("t", 1, 7, "g")]))
     ranges = [("g", "t", 0, 50, 90, at()), ("g", "t", 0, 10, 20, at(seconds=2))]

@@ -7,15 +7,16 @@ from decimal import Decimal
 
 import pytest
 
-from tests.builders import add_file, frame, message, record
+from tests.builders import add_file, at, frame, message, record
 from tests.comparing import assert_same, records, rows, run_sql
 from topuplens.operators.offsets import hash_positions
 from topuplens.plans import streams
 from topuplens.plans.catalog import SQL
-from topuplens.sources.logs import FileLog, MeteredLog
+from topuplens.sources.logs import FileLog
 from topuplens.sources.tables import COUNTER_STORE, OFFSET_HASHES, PROVINCES, TOPIC_LOG
 from topuplens.streaming import consumer, kpi_job
-from topuplens.streaming.drills import CrashingStore
+from topuplens.streaming.cuts import Cuts
+from topuplens.streaming.drills import CrashingStore, kpi_drill
 
 
 @pytest.fixture
@@ -85,16 +86,66 @@ def test_a_file_of_lower_offsets_that_comes_after_a_restart_counts(store, count,
     assert (orders_counted(store), next_offsets(store)) == (3, [10])
 
 
-def test_going_back_to_an_earlier_source_counts_nothing_again(spark, store, count, tmp_path):
+def test_going_back_to_an_earlier_source_counts_nothing_again(store, count, tmp_path):
     files = FileLog(add_file(tmp_path, TOPIC_LOG, orders_at(0)))
     count(files)
     add_file(tmp_path, TOPIC_LOG, orders_at(1, 2))
-    count(MeteredLog(TOPIC_LOG.read(spark, tmp_path), tmp_path / "intake", slices=1))
+    count(FileLog(files.path, topics=["notices"]))
     add_file(tmp_path, TOPIC_LOG, orders_at(3))
     count(files)
     assert (orders_counted(store), next_offsets(store)) == (4, [4])
 
 
+def test_stored_offsets_are_refused_while_unread_files_lie_below_them(store, count, tmp_path):
+    count(FileLog(add_file(tmp_path, TOPIC_LOG, orders_at(8, 9))))
+    source = FileLog(add_file(tmp_path, TOPIC_LOG, orders_at(3)))
+    with pytest.raises(ValueError, match="unread records"):
+        count(source, from_offsets=True)
+    with pytest.raises(ValueError, match="unread records"):
+        count(FileLog(str(tmp_path / "elsewhere")))
+    count(source)
+    count(source, from_offsets=True)
+    assert orders_counted(store) == 3
+
+
+def test_a_half_committed_batch_is_finished_under_other_cuts(store, provinces, count, tmp_path):
+    source = FileLog(add_file(tmp_path, TOPIC_LOG, orders_at(0, 1, 2, 3, 4)))
+
+    def start(target):
+        cuts = Cuts(max_offsets=2)
+        return kpi_job.start_kpi_job(source, target, provinces, interval_seconds=0, cuts=cuts)
+
+    CrashingStore(store, 1, after_commit=True).run(start)
+    assert orders_counted(store) == 2
+    count(source)
+    assert (store.snapshot().version, orders_counted(store)) == (2, 5)
+
+
+@pytest.mark.parametrize(("offsets", "commits"), [((0, 1, 2), 3), ((7,), 1)])
+def test_the_drill_crashes_twice_however_the_log_is_filed(
+    store, provinces, tmp_path, offsets, commits
+):
+    for log in ([], orders_at(*offsets), []):
+        source = FileLog(add_file(tmp_path, TOPIC_LOG, log))
+    assert kpi_drill(source, store, provinces) == 2
+    assert (store.snapshot().version, orders_counted(store)) == (commits, len(offsets))
+
+
+def test_a_crash_that_does_not_happen_fails_the_drill(store, provinces, tmp_path):
+    source = FileLog(add_file(tmp_path, TOPIC_LOG, []))
+    with pytest.raises(RuntimeError, match="ended before commit 1"):
+        CrashingStore(store, 1, after_commit=False).run(
+            lambda target: kpi_job.start_kpi_job(source, target, provinces, interval_seconds=0)
+        )
+
+
+def test_the_backlog_leaves_out_records_that_came_after_the_commit(spark, store, count, tmp_path):
+    count(FileLog(add_file(tmp_path, TOPIC_LOG, orders_at(0, 1))))
+    log = frame(spark, TOPIC_LOG, [*orders_at(0, 1, 4), record(9, None, time=at(weeks=9000))])
+    [commit] = records(consumer.batch_health(store, log))
+    assert commit["backlog_offsets"] == 3
+
+
 def test_imported_state_is_continued_and_other_owners_keep_theirs(spark, store, count, tmp_path):
     foreign = ("kpi2:20240228", "money", "39.700000000000003")
     entries = frame(spark, COUNTER_STORE, [("kpi:20240228", *foreign[1:]), foreign])
@@ -140,6 +191,7 @@ def test_batch_health_accounts_for_every_record(spark, awkward_dir):
     log = rows(TOPIC_LOG.read(spark, awkward_dir).select("topic", "partition_id", "msg_offset"))
     assert len({row["commit_no"] for row in health}) > 1
     assert sum(row["records"] for row in health) == len(log)
+    assert health[0]["batch_backlog"] > health[-1]["batch_backlog"] == 0
 
     read_until = {}
     for row in health:
@@ -148,7 +200,7 @@ def test_batch_health_accounts_for_every_record(spark, awkward_dir):
         taken = range(row["from_offset"], row["until_offset"])
         assert row["records"] == sum(offset in taken for offset in held)
         assert row["backlog_offsets"] == max(held) + 1 - taken.stop
-        assert len(taken) <= row["offset_limit"]
+        assert len(taken) <= (max(held) - min(held)) // 3 + 1
         assert taken.start >= read_until.get(place, 0)
         assert row["processing_ms"] > 0
         read_until[place] = taken.stop

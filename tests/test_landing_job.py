@@ -8,12 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import add_file, frame, record
-from tests.comparing import rows
+from tests.comparing import rows, run_sql
+from topuplens.plans import streams
 from topuplens.sinks.relational import Database
-from topuplens.sources.logs import FileLog, MeteredLog
+from topuplens.sinks.store import UNDATED
+from topuplens.sources.logs import FileLog
 from topuplens.sources.tables import STORED_OFFSETS, TOPIC_LOG
 from topuplens.streaming import consumer, landing_job
-from topuplens.streaming.drills import CrashingStore
+from topuplens.streaming.cuts import Cuts
+from topuplens.streaming.drills import CrashingStore, landing_drill
 
 # Made up for the test: values that a parser or a careless writer would change.
 VALUES = [None, "", " \n", "{cut", "same", "same", "é\x01😀", "x" * 100_000]
@@ -39,24 +42,23 @@ def test_values_land_unchanged_and_other_groups_keep_their_offsets(spark, store,
 
 
 def test_rows_of_a_crashed_batch_stay_invisible_until_the_restart(numbered, store, tmp_path):
-    def start(target, folder="first"):
-        source = MeteredLog(numbered, tmp_path / folder, offsets_per_slice=2)
-        return landing_job.start_landing_job(source, target, interval_seconds=0)
+    source = FileLog(add_file(tmp_path, TOPIC_LOG, rows(numbered)))
+    start = partial(landing_job.start_landing_job, source, interval_seconds=0, cuts=Cuts(parts=3))
 
     before = store.snapshot()
     CrashingStore(store, 2, after_commit=False).run(start)
-    assert len((store.root / landing_job.VALUES.name).names()) == 2
+    assert len((store.root / landing_job.VALUES.name / UNDATED).names()) == 2
     assert rows(landing_job.landing_report(before, store.snapshot())) == [
         ("notices", 0, None, 2, 2, 2)
     ]
-    start(store, "second").drain()
+    start(store, from_offsets=True).drain()
     assert rows(landing_job.landed_values(store)) == [(str(n), 1) for n in range(6)]
 
 
-def test_no_batch_exceeds_the_intake_limit_and_holes_use_it_up(spark, store, tmp_path):
+def test_no_batch_exceeds_the_intake_limit_and_holes_use_it_up(store, tmp_path):
     log = [record(n, "a") for n in (10, 11, 13, 14, 30)] + [record(0, "b", partition=1)]
-    source = MeteredLog(frame(spark, TOPIC_LOG, log), tmp_path / "intake", offsets_per_slice=4)
-    landing_job.start_landing_job(source, store, interval_seconds=0).drain()
+    source, cuts = FileLog(add_file(tmp_path, TOPIC_LOG, log)), Cuts(max_offsets=4)
+    landing_job.start_landing_job(source, store, interval_seconds=0, cuts=cuts).drain()
     ledger = store.read(consumer.LEDGER)
     assert rows(ledger.select("commit_no", "partition_id", "from_offset", "until_offset")) == [
         (1, 0, 10, 14),
@@ -66,15 +68,33 @@ def test_no_batch_exceeds_the_intake_limit_and_holes_use_it_up(spark, store, tmp
     ]
 
 
-def test_intake_doubles_while_batches_are_quick_and_shrinks_when_they_are_slow(spark, tmp_path):
-    log = frame(spark, TOPIC_LOG, [record(n, "a") for n in range(12)])
-    source = MeteredLog(log, tmp_path, offsets_per_slice=1, target_seconds=2)
-    source.open_all(spark)
-    admitted = []
-    for seconds in (0.1, 0.1, 4, 60):
-        source.after_batch(seconds)
-        admitted.append(spark.read.parquet(f"{source.address}/*").count())
-    assert admitted == [1 + 2, 3 + 4, 7 + 2, 9 + 1]
+def test_the_drill_crashes_on_a_single_file(numbered, store, tmp_path):
+    assert landing_drill(FileLog(add_file(tmp_path, TOPIC_LOG, rows(numbered))), store) == 1
+    assert rows(landing_job.landed_values(store)) == [(str(n), 1) for n in range(6)]
+
+
+def test_a_subscriber_reads_its_topic_alone_and_finds_new_partitions(store, tmp_path):
+    def report_after(*log):
+        source = FileLog(add_file(tmp_path, TOPIC_LOG, log))
+        landing_job.subscribe(source, store, "notices", "g", 2, interval_seconds=0).drain()
+        return rows(landing_job.subscription_report(store.snapshot(), "g"))
+
+    others = [record(0, "x", topic=topic) for topic in ("Notices", "notices-resend")]
+    first = report_after(record(5, "é"), record(6, None), record(8, "é"), *others)
+    assert first == report_after() == [("notices", 0, 5, 9, 3, 4, 2, 2)]
+    assert report_after(record(3, "a", partition=7)) == [*first, ("notices", 7, 3, 4, 1, 1, 1, 1)]
+    assert {topic for topic, *_ in rows(store.read(consumer.OFFSET_ROWS))} == {"notices"}
+
+
+def test_the_subscription_query_lands_the_topic_under_its_limit(spark, data_dir):
+    expected = run_sql(
+        """SELECT partition_id, min(msg_offset), max(msg_offset) + 1, count(*),
+        sum(strlen(msg_value))::BIGINT FROM topic_log WHERE topic = 'notices' GROUP BY 1""",
+        data_dir,
+    )
+    report = rows(streams.topic_subscription_landing(spark, data_dir))
+    assert [row[:5] for row in report] == rows(expected)
+    assert all(records / commits <= most <= 2000 for *_, records, _, commits, most in report)
 
 
 @pytest.fixture
@@ -108,9 +128,11 @@ def test_a_batch_that_runs_again_adds_only_its_new_records(spark, numbered, data
 
 
 def test_a_failed_insert_takes_its_offset_back(spark, numbered, database, tmp_path):
-    def land(folder):
-        source = MeteredLog(numbered, tmp_path / folder, offsets_per_slice=4)
-        landing_job.start_database_landing(spark, source, database, interval_seconds=0).drain()
+    source = FileLog(add_file(tmp_path, TOPIC_LOG, rows(numbered)), in_offset_order=True)
+
+    def land():
+        pace = {"interval_seconds": 0, "records_per_commit": 4}
+        landing_job.start_database_landing(spark, source, database, **pace).drain()
 
     execute(
         database,
@@ -118,13 +140,13 @@ def test_a_failed_insert_takes_its_offset_back(spark, numbered, database, tmp_pa
         BEGIN SELECT RAISE(ABORT, 'refused'); END""",
     )
     with pytest.raises(StreamingQueryException, match="refused"):
-        land("first")
+        land()
     assert landed_in(database) == ("01", [2])
     execute(database, "DROP TRIGGER refuse")
-    land("second")
+    land()
     assert landed_in(database) == ("012345", [6])
 
 
-def test_a_database_refuses_a_source_without_an_intake_limit(spark, database, tmp_path):
-    with pytest.raises(ValueError, match="limit"):
+def test_a_database_refuses_a_source_in_any_order(spark, database, tmp_path):
+    with pytest.raises(ValueError, match="offset order"):
         landing_job.start_database_landing(spark, FileLog(str(tmp_path)), database)

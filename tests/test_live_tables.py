@@ -8,18 +8,21 @@ import pytest
 from tests.builders import add_file, at, message, notice, plain, record
 from tests.comparing import assert_same, rows, run_sql
 from topuplens.jobs.compaction import compact
+from topuplens.operators.counters import read_kpis
 from topuplens.plans.catalog import SQL
-from topuplens.sinks import store as store_module
 from topuplens.sinks.store import Store
+from topuplens.sources.logs import FileLog
 from topuplens.sources.tables import PAYMENT_NOTICES, PROVINCES, RECHARGE_NOTICES, TOPIC_LOG
 from topuplens.streaming import (
     activity,
     boards,
     confirmations,
     deduplication,
+    kpi_job,
     order_status,
     service_split,
 )
+from topuplens.streaming.cuts import Cuts
 from topuplens.streaming.drills import CrashingStore
 
 
@@ -89,11 +92,8 @@ def test_unconfirmed_payments(store, feed, expected):
     assert_same(store.read(confirmations.UNCONFIRMED), expected("stream_unconfirmed_payments"))
 
 
-def test_order_status_with_folders_too_large_to_merge_in_a_batch(
-    spark, awkward_dir, store, feed, expected, monkeypatch
-):
+def test_order_status_before_and_after_compaction(spark, awkward_dir, store, feed, expected):
     table = order_status.ORDER_STATUS
-    monkeypatch.setattr(store_module, "SMALL_FOLDER_BYTES", 0)
     for _ in range(2):
         order_status.load_status(store, RECHARGE_NOTICES.read(spark, awkward_dir))
     feed(order_status.start_status_updates)
@@ -106,6 +106,28 @@ def test_order_status_with_folders_too_large_to_merge_in_a_batch(
     assert_same(compacted.read(), expected("order_status_upsert"))
 
 
+def test_compacted_counters_read_as_the_same_kpis(spark, awkward_dir, store):
+    source, provinces = FileLog(TOPIC_LOG.path(awkward_dir)), PROVINCES.read(spark, awkward_dir)
+    kpi_job.start_kpi_job(source, store, provinces, interval_seconds=0, cuts=Cuts(3)).drain()
+    compact(store)
+    expected = f"""
+    WITH counter_store AS (
+        SELECT store_key, field_name, regexp_replace(amount::VARCHAR, '[.]00$', '') AS field_value
+        FROM ({SQL["recharge_kpi_stream"]}))
+    SELECT * FROM ({SQL["store_kpi_read"]})"""
+    assert_same(read_kpis(kpi_job.counter_entries(store)), run_sql(expected, awkward_dir))
+
+
+def test_one_recharge_writes_one_row_however_many_payments_wait(spark, store, tmp_path):
+    add_file(tmp_path, PAYMENT_NOTICES, [notice(serial=n) for n in range(50)])
+    for recharges in ([], [notice(serial=7)], [notice(serial=7)]):
+        add_file(tmp_path, RECHARGE_NOTICES, recharges)
+        streams = [side.stream(spark, tmp_path) for side in (PAYMENT_NOTICES, RECHARGE_NOTICES)]
+        confirmations.start_payment_watch(*streams, store, interval_seconds=0).drain()
+    waiting = store.read(confirmations.UNCONFIRMED)
+    assert (waiting.count(), spark.read.parquet(*waiting.inputFiles()).count()) == (49, 51)
+
+
 def test_service_split(spark, awkward_dir, tmp_path, expected):
     folder = str(tmp_path / "split")
     for third in shuffled_thirds(spark, TOPIC_LOG, awkward_dir):

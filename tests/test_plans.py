@@ -62,3 +62,9 @@ def test_stored_offsets_reach_the_scan(session, sample_dir, explain):
     stored_positions = group_positions(STORED_OFFSETS.read(session, sample_dir), "raw-loader")
     plan = explain(unread(TOPIC_LOG.read(session, sample_dir), stored_positions))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(msg_offset", plan)
+
+
+def test_offsets_of_a_thousand_partitions_bound_the_scan(session, sample_dir, explain):
+    many = session.sql("FROM range(1000) SELECT 't' topic, id partition_id, id + 7 next_offset")
+    plan = explain(unread(TOPIC_LOG.read(session, sample_dir), many))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(msg_offset,7\)", plan)

@@ -19,6 +19,7 @@ from topuplens.sources.tables import BATCH_RANGES, STORED_OFFSETS, TOPIC_LOG
     [
         "catch_up_batch_plan",
         "consumer_group_lag",
+        "consumer_processing_delay",
         "log_retention_plan",
         "raw_value_landing",
         "replay_double_count",
@@ -27,12 +28,23 @@ from topuplens.sources.tables import BATCH_RANGES, STORED_OFFSETS, TOPIC_LOG
 )
 def test_tables_too_large_to_broadcast_give_the_same_result(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(scaling, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(offsets, "MAX_FILTER_POSITIONS", 0)
+    monkeypatch.setattr(scaling, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(offsets, "MAX_FILTER_TERMS", 1)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_same(QUERIES[name](session, awkward_dir), run_sql(SQL[name], awkward_dir))
 
 
+def test_many_positions_leave_exactly_the_unread_records(spark):
+    rng = random.Random(2)
+    places = [(topic, partition) for topic in "ab" for partition in range(90)]
+    stored = {place: rng.randrange(2, 9) for place in rng.sample(places, 150)}
+    log = [record(n, None, topic=topic, partition=p) for topic, p in places for n in range(8)]
+    positions = frame(spark, STORED_OFFSETS, [(*place, n) for place, n in stored.items()])
+    got = offsets.unread(frame(spark, TOPIC_LOG, log), positions.drop("group_id"))
+    assert [row[:3] for row in rows(got)] == [r[:3] for r in log if r[2] >= stored.get(r[:2], 0)]
+
+
 def test_running_aggregates_in_blocks_equal_one_window(spark):
     rng = random.Random(3)
     values = [(rng.choice(["hot", "hot", "b", None]), n, rng.choice([None, n])) for n in range(300)]

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows
 from topuplens import workspace
+from topuplens.jobs import compaction
+from topuplens.jobs.compaction import Housekeeping, unused_paths
 from topuplens.operators.kpi import tally
 from topuplens.sinks.store import KEPT_COMMITS, UNDATED, Store, Table, by_day
 
 SCHEMA = "day string, total bigint"
-SUMS = Table("sums", SCHEMA, by_day("day"), lambda sums: tally(sums, "day"), merge_at=3)
+SUMS = Table("sums", SCHEMA, by_day("day"), lambda sums: tally(sums, "day"))
 EVENTS = Table("events", SCHEMA)
 
 
@@ -27,7 +29,12 @@ def add(store, *days):
 
 
 def writes_on_disk(store):
-    return set((store.root / SUMS.name).names())
+    return {str(path) for path in Path(store.root.path, SUMS.name).glob("*/*")}
+
+
+def current_folders(store):
+    portion = store.snapshot().portion(SUMS)
+    return {portion.location(folder).path for folder in portion.folders}
 
 
 def test_tables_of_a_transaction_appear_together(spark, store):
@@ -47,7 +54,9 @@ def test_a_failed_transaction_changes_nothing_and_its_folder_is_reported(spark,
         transaction.replace(SUMS, ones(spark, "20240301"))
         raise ZeroDivisionError
     assert rows(store.read(SUMS)) == [("20240228", 1)]
-    assert store.unused_paths() == [write.path for write in transaction.writes]
+    assert unused_paths(store) == sorted(writes_on_disk(store) - current_folders(store)) != []
+    add(store, "20240229")
+    assert rows(store.read(SUMS)) == [("20240228", 1), ("20240229", 1)]
 
 
 def test_one_failure_among_concurrent_writes_commits_none_of_them(spark, store):
@@ -72,24 +81,77 @@ def test_junk_days_share_one_folder_and_keep_their_text(store):
     assert len(store.read(SUMS, ["20240228"]).inputFiles()) == 1
 
 
-def test_small_folders_are_merged_while_old_snapshots_stay_readable(store):
+def test_a_batch_of_one_row_leaves_earlier_files_in_place(store):
+    add(store, "20240227", "20240228")
+    earlier_files = set(store.read(SUMS).inputFiles())
+    add(store, "20240228")
+    [new_file] = set(store.read(SUMS).inputFiles()) ^ earlier_files
+    assert rows(store.root.spark.read.parquet(new_file)) == [("20240228", 1)]
+
+
+def test_the_commit_file_does_not_grow_with_the_data(spark, store):
+    sizes = set()
+    for version in range(1, 6):
+        with store.transaction() as transaction:
+            transaction.add_all({EVENTS: ones(spark, "a"), SUMS: ones(spark, f"2024020{version}")})
+        sizes.add(store.commit_file(version).size())
+    assert len(sizes) == 1
+
+
+def test_replacing_dates_empties_those_without_new_rows_and_touches_no_others(spark, store):
+    add(store, "20240227", "20240228", "20240229")
+    with store.transaction() as transaction:
+        transaction.replace(SUMS, ones(spark, "20240228"), ["20240228", "20240229"])
+    with pytest.raises(ValueError, match="outside"), store.transaction() as transaction:
+        transaction.replace(SUMS, ones(spark, "20240227"), ["20240228"])
+    assert rows(store.read(SUMS)) == [("20240227", 1), ("20240228", 1)]
+
+
+def test_small_folders_are_merged_during_a_batch_and_old_snapshots_stay(store, monkeypatch):
+    monkeypatch.setattr(compaction, "MERGE_AT", 3)
+    housekeeping = Housekeeping(store, [SUMS])
     add(store, "20240227", "20240228")
     first = store.snapshot()
-    for _ in range(4):
-        add(store, "20240228")
-        assert len(store.snapshot().portion(SUMS, ["20240228"]).folders) < SUMS.merge_at
-    assert rows(store.read(SUMS)) == [("20240227", 1), ("20240228", 5)]
+    for _ in range(5):
+        with store.transaction() as transaction:
+            transaction.add(SUMS, ones(store.root.spark, "20240228"))
+            housekeeping.run()
+            assert len(store.snapshot().portion(SUMS, ["20240228"]).folders) < 3
+    assert rows(store.read(SUMS)) == [("20240227", 1), ("20240228", 6)]
     assert rows(first.read(SUMS)) == [("20240227", 1), ("20240228", 1)]
 
 
+def test_a_large_folder_is_not_rewritten_for_a_few_small_ones(spark, store, monkeypatch):
+    monkeypatch.setattr(compaction, "MERGE_AT", 3)
+    for days in (map(str, range(5000)), "a", "b", "c"):
+        with store.transaction() as transaction:
+            transaction.add(EVENTS, ones(spark, *days))
+    Housekeeping(store, [EVENTS]).run()
+    portion = store.snapshot().portion(EVENTS)
+    assert [(folder.first, folder.last) for folder in portion.folders] == [(1, 1), (2, 4)]
+    assert portion.read().count() == 5003
+
+
 def test_only_superseded_folders_of_the_same_run_are_removed(spark, store):
     add(store, "20240228")
     of_earlier_run = writes_on_disk(store)
-    later = Store(spark, store.root.path, keep_seconds=0)
+    later = Store(spark, store.root.path)
+    housekeeping = Housekeeping(later, [SUMS], keep_seconds=0)
     for day in ("20240229", "20240301"):
         with later.transaction() as transaction:
             transaction.replace(SUMS, ones(spark, day))
-    assert writes_on_disk(store) == of_earlier_run | {transaction.writes[0].name}
+            housekeeping.run()
+    assert writes_on_disk(store) > of_earlier_run | current_folders(store)
+    housekeeping.run()
+    assert writes_on_disk(store) == of_earlier_run | current_folders(store)
+    assert rows(store.read(SUMS)) == [("20240301", 1)]
+
+
+def test_names_are_listed_whole(spark, tmp_path):
+    names = ["a,b", "c, {d}", "é %20"]
+    for name in names:
+        (tmp_path / "x,y" / name).mkdir(parents=True)
+    assert workspace.Location(spark, tmp_path / "x,y").names() == names
 
 
 def test_a_new_reader_finds_the_last_of_many_commits(spark, store):

@@ -8,10 +8,11 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import DataFrame
 
 from topuplens.cli.options import add_command, add_data, add_days, add_store, open_store, session
-from topuplens.jobs import backfill, payer_summaries, restatement, risk_scoring
+from topuplens.jobs import backfill, counter_repair, payer_summaries, restatement, risk_scoring
 from topuplens.operators import counters, sketches
 from topuplens.plans.catalog import QUERIES
 from topuplens.plans.inputs import live_orders
+from topuplens.sources.logs import FileLog
 from topuplens.streaming import (
     activity,
     boards,
@@ -38,6 +39,7 @@ _TABLES = {
     "history": backfill.KPI_HISTORY,
     "archive-quarantine": backfill.ARCHIVE_QUARANTINE,
     "day-totals": restatement.DAY_TOTALS,
+    "corrections": counter_repair.CORRECTIONS,
 }
 _COUNTER_VIEWS = {"kpis": counters.read_kpis, "top-provinces": counters.read_top_provinces}
 _STORE_VIEWS = {
@@ -70,6 +72,8 @@ def read(options: Namespace) -> None:
         options.refuse(f"{options.view} can't be read by --day")
     elif table:
         rows = store.read(table, options.days)
+    elif options.view == "batch-health" and options.files:
+        rows = consumer.batch_health(store, FileLog(options.files).records(session(options)))
     else:
         rows = _STORE_VIEWS[options.view](store)
     _deliver(rows, options)
@@ -101,6 +105,7 @@ def add_commands(commands) -> None:
     parser.add_argument("view", choices=views, metavar="VIEW", help="one of %(choices)s")
     add_store(parser)
     add_days(parser)
+    parser.add_argument("--files", metavar="PATH", help="the log, for the backlog in batch-health")
     _add_output(parser)
 
     parser = add_command(commands, "score-risk", score_risk)

@@ -6,6 +6,7 @@ import math
 import pkgutil
 import signal
 import threading
+import time
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 from functools import partial
@@ -20,20 +21,25 @@ from topuplens.cli.options import (
     open_store,
     session,
 )
+from topuplens.functions.times import MINUTE
+from topuplens.jobs.compaction import Housekeeping
 from topuplens.operators.notices import RECHARGE_SERVICE
 from topuplens.sinks.keyvalue import publish_entries
+from topuplens.sinks.store import Store
 from topuplens.sources.keyvalue import redis_at
-from topuplens.sources.logs import BATCH_SECONDS, FileLog, KafkaLog, LogSource, MeteredLog
+from topuplens.sources.logs import BATCH_SECONDS, FileLog, KafkaLog, LogSource
 from topuplens.sources.provinces import standard_provinces
-from topuplens.sources.tables import PAYMENT_NOTICES, PROVINCES, RECHARGE_NOTICES, TOPIC_LOG
+from topuplens.sources.tables import PAYMENT_NOTICES, PROVINCES, RECHARGE_NOTICES
 from topuplens.streaming import activity, boards, kpi_job, landing_job
 from topuplens.streaming.confirmations import start_payment_watch
+from topuplens.streaming.cuts import Cuts
 from topuplens.streaming.deduplication import start_deduplicated_kpi
 from topuplens.streaming.order_status import start_status_updates
 from topuplens.streaming.runner import StreamJob
 from topuplens.streaming.service_split import start_service_split
-from topuplens.workspace import Location, work_folder
+from topuplens.workspace import Location
 
+HOUSEKEEPING_SECONDS = MINUTE
 _WATCHES = {
     "rate-alerts": boards.start_rate_alerts,
     "distinct-hours": start_deduplicated_kpi,
@@ -52,32 +58,35 @@ def count(options: Namespace) -> None:
     Each batch's counters, rejected records and offsets are committed together.
     """
     publish = partial(publish_entries, connect=redis_at(options.redis)) if options.redis else None
+    store = open_store(options)
     job = kpi_job.start_kpi_job(
-        _limited_source(options),
-        open_store(options),
+        _source(options),
+        store,
         _provinces(options),
         group=options.group,
         prefix=options.prefix,
         interval_seconds=options.interval,
         service=options.service,
         from_offsets=options.from_offsets,
+        cuts=Cuts(max_offsets=options.commit_limit),
         publish=publish,
     )
-    _supervise(job, options)
+    _supervise(job, options, store)
 
 
 def land(options: Namespace) -> None:
     """Append every unread raw message to a value table exactly once."""
-    source = _limited_source(options)
+    source, limit = _source(options), options.commit_limit
     reading = {"group": options.group, "interval_seconds": options.interval}
     if options.database:
         database = pkgutil.resolve_name(options.database)
+        reading["records_per_commit"] = limit or landing_job.RECORDS_PER_COMMIT
         job = landing_job.start_database_landing(session(options), source, database, **reading)
+        _supervise(job, options)
     else:
-        job = landing_job.start_landing_job(
-            source, open_store(options), from_offsets=options.from_offsets, **reading
-        )
-    _supervise(job, options)
+        store = open_store(options)
+        reading |= {"from_offsets": options.from_offsets, "cuts": Cuts(max_offsets=limit)}
+        _supervise(landing_job.start_landing_job(source, store, **reading), options, store)
 
 
 def watch(options: Namespace) -> None:
@@ -88,7 +97,7 @@ def watch(options: Namespace) -> None:
     else:
         start = _WATCHES_WITH_NAMES[options.table]
         job = start(records, store, _provinces(options), options.interval)
-    _supervise(job, options)
+    _supervise(job, options, store)
 
 
 def watch_payments(options: Namespace) -> None:
@@ -96,8 +105,8 @@ def watch_payments(options: Namespace) -> None:
     spark = session(options)
     payments = PAYMENT_NOTICES.stream(spark, options.data)
     recharges = RECHARGE_NOTICES.stream(spark, options.data)
-    job = start_payment_watch(payments, recharges, open_store(options), options.interval)
-    _supervise(job, options)
+    store = open_store(options)
+    _supervise(start_payment_watch(payments, recharges, store, options.interval), options, store)
 
 
 def split(options: Namespace) -> None:
@@ -110,36 +119,19 @@ def split(options: Namespace) -> None:
         _run_until_told(query.awaitTermination, query.stop, options)
 
 
-def _source(options: Namespace, offsets_per_batch: int | None = None) -> LogSource:
+def _source(options: Namespace) -> LogSource:
+    topics = [name for name, _ in options.topics]
     if options.files:
-        return FileLog(options.files, options.files_per_batch)
-    if not options.topics:
+        if options.max_rate:
+            options.refuse("files are limited by --files-per-batch, not by --max-rate")
+        return FileLog(options.files, options.files_per_batch, topics, options.in_offset_order)
+    if not topics:
         options.refuse("--kafka needs at least one --topic")
-    topics, extra_options = dict(options.topics), dict(options.kafka_option)
-    return KafkaLog(options.kafka, topics, offsets_per_batch, extra_options)
-
-
-def _limited_source(options: Namespace) -> LogSource:
-    adapts = options.adapt_from is not None
-    rate = options.adapt_from if adapts else options.max_rate
-    if rate is None:
-        return _source(options)
-    if rate <= 0 or options.interval <= 0:
-        options.refuse("an intake rate and its --interval must be positive")
-    offsets = math.ceil(rate * options.interval)
-    if options.kafka:
-        if adapts:
-            options.refuse("Spark's Kafka source can't adapt its intake; use --max-rate")
-        return _source(options, offsets)
-    if not options.drain:
-        options.refuse("an intake rate on --files works off the present backlog, and needs --drain")
-    spark = session(options)
-    return MeteredLog(
-        spark.read.schema(TOPIC_LOG.schema).parquet(options.files),
-        work_folder(spark, "intake").path,
-        offsets_per_slice=offsets,
-        target_seconds=options.interval if adapts else None,
-    )
+    if options.max_rate and options.interval <= 0:
+        options.refuse("--max-rate needs a positive --interval")
+    partitions = {name: count for name, count in options.topics if count}
+    offsets = options.max_rate and math.ceil(options.max_rate * options.interval)
+    return KafkaLog(options.kafka, topics, partitions, offsets, dict(options.kafka_option))
 
 
 def _provinces(options: Namespace) -> DataFrame:
@@ -149,11 +141,23 @@ def _provinces(options: Namespace) -> DataFrame:
     return standard_provinces(spark)
 
 
-def _supervise(job: StreamJob, options: Namespace) -> None:
+def _supervise(job: StreamJob, options: Namespace, store: Store | None = None) -> None:
+    """Run a job to its end. Meanwhile this thread, which is otherwise idle, tidies its store."""
+    tidy = Housekeeping(store).run if store else lambda: None
+    last_tidied = time.monotonic()
+
+    def ends_within(seconds: int) -> bool:
+        nonlocal last_tidied
+        if time.monotonic() - last_tidied >= HOUSEKEEPING_SECONDS:
+            tidy()
+            last_tidied = time.monotonic()
+        return job.wait(seconds)
+
     if options.drain:
         job.drain()
+        tidy()
     else:
-        _run_until_told(job.wait, job.stop, options)
+        _run_until_told(ends_within, job.stop, options)
 
 
 def _run_until_told(
@@ -210,13 +214,11 @@ def add_commands(commands) -> None:
 def _add_consumer(parser: ArgumentParser, group: str) -> None:
     _add_source(parser)
     parser.add_argument("--group", default=group, help="consumer group (default: %(default)s)")
-    rate = parser.add_mutually_exclusive_group()
-    rate.add_argument("--max-rate", type=int, help="records per second and partition, at most")
-    rate.add_argument(
-        "--adapt-from",
-        type=int,
-        metavar="RATE",
-        help="begin at this rate, and take more while batches fit the interval",
+    parser.add_argument(
+        "--commit-limit",
+        type=_positive,
+        metavar="RECORDS",
+        help="most records of one partition in one commit; a larger batch takes several",
     )
     parser.add_argument(
         "--from-offsets", action="store_true", help="resume from stored offsets, not the checkpoint"
@@ -232,11 +234,23 @@ def _add_source(parser: ArgumentParser) -> None:
         dest="topics",
         type=_topic,
         action="append",
-        metavar="NAME:PARTITIONS",
-        help="a Kafka topic and its number of partitions; may be repeated",
+        default=[],
+        metavar="NAME[:PARTITIONS]",
+        help="a topic to read; may be repeated. Its number of partitions is needed only if the "
+        "group has Kafka offsets, but none for the topic's last partition",
+    )
+    parser.add_argument(
+        "--max-rate",
+        type=_positive,
+        help="most Kafka records per second, of all partitions together",
     )
     add_settings(parser, "--kafka-option", "an option of Spark's Kafka connector")
     parser.add_argument("--files-per-batch", type=int, help="files that one batch takes, at most")
+    parser.add_argument(
+        "--in-offset-order",
+        action="store_true",
+        help="promise that no file has lower offsets than an older one",
+    )
     _add_pace(parser)
 
 
@@ -256,8 +270,14 @@ def _add_provinces(parser: ArgumentParser) -> None:
     parser.add_argument("--provinces", metavar="PATH", help="Parquet table of province names")
 
 
-def _topic(text: str) -> tuple[str, int]:
-    name, _, partitions = text.rpartition(":")
-    if not (name and partitions.isdecimal() and int(partitions) > 0):
-        raise ArgumentTypeError(f"expected NAME:PARTITIONS, got {text!r}")
-    return name, int(partitions)
+def _positive(text: str) -> int:
+    if not (text.isdecimal() and int(text) > 0):
+        raise ArgumentTypeError(f"expected a positive number, got {text!r}")
+    return int(text)
+
+
+def _topic(text: str) -> tuple[str, int | None]:
+    name, colon, partitions = text.partition(":")
+    if not name:
+        raise ArgumentTypeError(f"expected NAME or NAME:PARTITIONS, got {text!r}")
+    return name, _positive(partitions) if colon else None

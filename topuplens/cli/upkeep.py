@@ -8,12 +8,13 @@ from topuplens.cli.options import add_command, add_data, add_days, add_store, op
 from topuplens.jobs import (
     backfill,
     compaction,
+    counter_repair,
     offset_commits,
     payer_summaries,
     restatement,
     risk_scoring,
 )
-from topuplens.plans.inputs import past_orders
+from topuplens.plans.inputs import live_orders, past_orders
 from topuplens.sources.keyvalue import read_entries, redis_at
 from topuplens.sources.tables import (
     BATCH_RANGES,
@@ -86,14 +87,23 @@ def apply_commits(options: Namespace) -> None:
     offset_commits.apply_commits(open_store(options), ranges)
 
 
+def repair_counters(options: Namespace) -> None:
+    """Set some days' counters to a recount of the log, which must hold all their orders."""
+    if not options.days:
+        options.refuse("name the days to repair with --day")
+    spark, store = session(options), open_store(options)
+    orders, provinces = live_orders(spark, options.data), PROVINCES.read(spark, options.data)
+    counter_repair.repair_counters(store, orders, provinces, options.days, options.prefix)
+
+
 def compact(options: Namespace) -> None:
     """Merge each day's folders, and print the paths that are no longer used.
 
-    Run it while no job writes to the store. It deletes nothing.
+    It deletes nothing. If a job is writing, the list includes its unfinished batch.
     """
     store = open_store(options)
     compaction.compact(store, options.days)
-    for path in store.unused_paths():
+    for path in compaction.unused_paths(store):
         print(path)
 
 
@@ -120,6 +130,12 @@ def add_commands(commands) -> None:
         add_store(parser)
         add_data(parser)
 
+    parser = add_command(commands, "repair-counters", repair_counters)
+    add_store(parser)
+    add_data(parser)
+    add_days(parser)
+    parser.add_argument("--prefix", default=kpi_job.KPI_PREFIX, help="start of the counters' keys")
+
     parser = add_command(commands, "compact", compact)
     add_store(parser)
     add_days(parser)

@@ -1,34 +1,159 @@
-"""Rewrite a store's tables with one folder per date, so that readers have nothing to combine.
+"""Merge the folders that batches pile up in a store, so that readers have less to combine.
 
-Streams merge their small folders as they go. This job also merges the large ones. Run it while no
-other application writes to the store.
+A merged folder holds the same rows as those that it stands for, and appears by one rename. It needs
+no commit, so all of this is safe while a job writes to the store.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import time
+import uuid
+from collections.abc import Collection, Iterator, Sequence
+from itertools import groupby
+from operator import attrgetter
 
-from topuplens.jobs.restatement import DAY_TOTALS
-from topuplens.sinks.store import Store
-from topuplens.streaming import activity, boards, consumer, deduplication, kpi_job, order_status
+from pyspark.sql.types import StructType
 
-# The tables that combine rows when they are read. Those that only append gain nothing.
+from topuplens.functions.times import HOUR
+from topuplens.jobs.restatement import DAY_TOTALS, MERGED_OFFSETS
+from topuplens.sinks.store import Folder, Portion, Snapshot, Store, Table
+from topuplens.streaming import (
+    activity,
+    boards,
+    confirmations,
+    consumer,
+    deduplication,
+    kpi_job,
+    landing_job,
+    order_status,
+)
+from topuplens.workspace import OwnFolder, OwnPath
+
+# The tables that combine rows when they are read.
 UPSERTED_TABLES = (
     kpi_job.COUNTERS,
     consumer.OFFSET_ENTRIES,
     consumer.OFFSET_ROWS,
     boards.SCORES,
     boards.RATE_WINDOWS,
+    confirmations.UNCONFIRMED,
     deduplication.DISTINCT_HOURS,
     activity.PAYER_SESSIONS,
     activity.PROVINCE_ACTIVITY,
     order_status.ORDER_STATUS,
     DAY_TOTALS,
+    MERGED_OFFSETS,
+)
+APPENDED_TABLES = (
+    consumer.LEDGER,
+    kpi_job.QUARANTINE,
+    landing_job.VALUES,
+    confirmations.CONFIRMED_SPANS,
 )
+MERGE_AT = 16
+SMALL_FOLDER_BYTES = 128 * 1024**2
 
 
 def compact(store: Store, dates: Collection[str] | None = None) -> None:
-    """Compact all upserted tables, or only their given dates (``yyyyMMdd``), in one commit."""
-    with store.transaction() as transaction:
-        for table in UPSERTED_TABLES:
-            transaction.compact(table, dates)
+    """Give each date (``yyyyMMdd``) of the upserted tables a single folder."""
+    for portion in _by_date(store, UPSERTED_TABLES, dates):
+        if len(portion.folders) > 1:
+            _merge(portion)
+
+
+def unused_paths(store: Store) -> list[str]:
+    """What crashed attempts left behind, and what later folders and commits have superseded.
+
+    These paths may be deleted once no job is writing and no reader holds an older snapshot.
+    """
+    latest = store.snapshot()
+    others = [store.root / "commits", store.root / "drafts"]
+    paths = {(place / name).path for place in others for name in place.names()}
+    paths.discard(store.commit_file(latest.version).path)
+    return sorted(paths | _unused_folders(latest).keys())
+
+
+class Housekeeping:
+    """Looks after a store beside the stream that writes to it, outside of its batches.
+
+    Only folders that this run made are removed, once they have been unused for ``keep_seconds``.
+    A reader has that long to finish with a snapshot.
+    """
+
+    def __init__(
+        self,
+        store: Store,
+        tables: Sequence[Table] = UPSERTED_TABLES + APPENDED_TABLES,
+        keep_seconds: float = HOUR,
+    ) -> None:
+        self._store = store
+        self._tables = tables
+        self._keep_seconds = keep_seconds
+        self._merged: set[str] = set()
+        self._unused_since: dict[str, float] = {}
+
+    def run(self) -> None:
+        for portion in _by_date(self._store, self._tables):
+            if len(portion.folders) >= MERGE_AT and len((due := _newest_tier(portion)).folders) > 1:
+                self._merged.add(_merge(due))
+        now, earlier = time.monotonic(), self._unused_since
+        self._unused_since = {path: earlier.get(path, now) for path in self._superseded()}
+        for path, since in self._unused_since.items():
+            if now - since >= self._keep_seconds:
+                OwnPath(self._store.root.spark, path).remove()
+                self._merged.discard(path)
+
+    def _superseded(self) -> Iterator[str]:
+        """This run's unused folders, without those of the batch that is being written."""
+        latest = self._store.snapshot()
+        for path, folder in _unused_folders(latest).items():
+            is_own = path in self._merged if folder.merge else folder.run in self._store.own_runs
+            if is_own and folder.last <= latest.runs.get(folder.run, 0):
+                yield path
+
+
+def _unused_folders(snapshot: Snapshot) -> dict[str, Folder]:
+    unused = {}
+    for table in snapshot.tables:
+        place = snapshot.root / table
+        for date in place.names():
+            stored = {Folder.named(date, name) for name in (place / date).names()}
+            for folder in stored - set(snapshot.folders(table, date)):
+                unused[(place / folder.path).path] = folder
+    return unused
+
+
+def _by_date(
+    store: Store, tables: Sequence[Table], dates: Collection[str] | None = None
+) -> Iterator[Portion]:
+    snapshot = store.snapshot()
+    for table in tables:
+        for _, folders in groupby(snapshot.portion(table, dates).folders, attrgetter("date")):
+            yield Portion(store.root, table, list(folders))
+
+
+def _newest_tier(portion: Portion) -> Portion:
+    """The last small folders, from the oldest that is no larger than all later ones together.
+
+    A row's folder thus doubles with each merge, so it is rewritten only a few times.
+    """
+    later_bytes = n_due = 0
+    for n_seen, folder in enumerate(reversed(portion.folders), 1):
+        size = portion.location(folder).size()
+        if size >= SMALL_FOLDER_BYTES:
+            break
+        if size <= later_bytes:
+            n_due = n_seen
+        later_bytes += size
+    return Portion(portion.root, portion.table, portion.folders[len(portion.folders) - n_due :])
+
+
+def _merge(portion: Portion) -> str:
+    """Write consecutive folders of a date as one, and return its path."""
+    draft = OwnFolder(portion.root / "drafts", portion.table.name)
+    rows = portion.read().to(StructType.fromDDL(portion.table.schema))
+    rows.hint("rebalance").write.parquet(draft.path)
+    oldest, newest = portion.folders[0], portion.folders[-1]
+    merged = portion.location(newest._replace(first=oldest.first, merge=uuid.uuid4().hex))
+    draft.move_to(merged)
+    return merged.path

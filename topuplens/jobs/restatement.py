@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.functions.numbers import MONEY_SUM
 from topuplens.operators.kpi import measure_sums
 from topuplens.operators.notices import archive_orders, log_orders
-from topuplens.operators.offsets import committed_offsets, group_positions, offset_ranges, unread
-from topuplens.operators.scaling import spread
+from topuplens.operators.offsets import PARTITION, WORD_BITS, offset_bit, offset_word, unread
+from topuplens.operators.scaling import lookup, spread
 from topuplens.sinks.store import Store, Table, by_day
-from topuplens.streaming.consumer import OFFSET_ROWS
-
-RESTATEMENT_GROUP = "restatement"
+from topuplens.workspace import materialize
 
 
 def _merge_totals(rows: DataFrame) -> DataFrame:
@@ -33,7 +31,18 @@ DAY_TOTALS = Table(
     "times_ms bigint, added bigint, change string",
     date=by_day("day"),
     combine=_merge_totals,
-    merge_at=2,
+)
+
+
+def _join_bits(words: DataFrame) -> DataFrame:
+    return words.groupBy(*PARTITION, "word").agg(F.bit_or("bits").alias("bits"))
+
+
+# Exactly which records were merged: one bit for each offset, in words of 64.
+MERGED_OFFSETS = Table(
+    "merged_offsets",
+    "topic string, partition_id bigint, word bigint, bits bigint",
+    combine=_join_bits,
 )
 
 
@@ -47,10 +56,31 @@ def load_totals(store: Store, notices: DataFrame) -> None:
 def restate(store: Store, records: DataFrame) -> None:
     """Add the orders in log records to their days. The folders of other days are not touched.
 
-    The log's offsets are committed with the totals, so records that were merged before are left
-    out: the same log changes nothing, and a grown one adds just its new part.
+    The offsets of the merged records are committed with the totals, each on its own. So the same
+    log changes nothing, and a record that was not merged before counts however low its offset is.
+    Only the records from a partition's first new one on are parsed.
     """
+    word, bit, key = offset_word("msg_offset"), offset_bit("msg_offset"), [*PARTITION, "word"]
     with store.transaction() as transaction:
-        new = unread(records, group_positions(transaction.read(OFFSET_ROWS), RESTATEMENT_GROUP))
-        transaction.add(DAY_TOTALS, log_orders(spread(new)).withColumn("added", F.lit(1)))
-        transaction.add(OFFSET_ROWS, committed_offsets(offset_ranges(new), RESTATEMENT_GROUP))
+        merged = transaction.read(MERGED_OFFSETS).withColumnRenamed("bits", "merged")
+        held = _join_bits(records.select(*PARTITION, word, bit.alias("bits")))
+        words = materialize(held.join(merged, key, "left").withColumn("bits", _new(F.col("bits"))))
+
+        first_new = F.min(F.when(F.col("bits") != 0, F.col("word")))
+        start = F.shiftleft(F.coalesce(first_new, F.max("word") + 1), WORD_BITS)
+        starts = materialize(words.groupBy(*PARTITION).agg(start.alias("next_offset")))
+        is_reread = F.isnotnull("merged") & (F.col("word") >= offset_word("next_offset"))
+        reread = words.join(starts, PARTITION).where(is_reread).select(*key, "merged")
+
+        orders = log_orders(spread(unread(records, starts))).select("*", word)
+        new = lookup(orders, materialize(reread), key, ["msg_offset"]).where(_new(bit) != 0)
+        transaction.add_all(
+            {
+                DAY_TOTALS: new.withColumn("added", F.lit(1)),
+                MERGED_OFFSETS: words.where("bits != 0"),
+            }
+        )
+
+
+def _new(bits: Column) -> Column:
+    return bits.bitwiseAND(F.bitwise_not(F.zeroifnull("merged")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,14 +13,18 @@ from topuplens.operators.offsets import (
     GROUP_PARTITION,
     PARTITION,
     WINDOW_BLOCK_BITS,
+    WORD_BITS,
+    check_hash_offsets,
+    offset_bit,
+    offset_ranges,
+    offset_word,
     range_aggregates,
     value_bytes,
 )
 from topuplens.operators.scaling import broadcast_if_small, lookup, with_preceding
 from topuplens.workspace import materialize
 
-_WORD_BITS = 6
-_LAST_BIT = 2**_WORD_BITS - 1
+_LAST_BIT = 2**WORD_BITS - 1
 
 
 def _most_records(column: str) -> Column:
@@ -67,25 +73,28 @@ def partition_load(records: DataFrame) -> DataFrame:
 def _stretches_between(offsets: DataFrame, records: DataFrame) -> DataFrame:
     """Sum the records in stretches that no stored offset divides, each at its first ``position``.
 
-    One number tells for a word of 64 offsets at which of them some group stands. The records of a
-    word that have passed equally many of those offsets form a stretch.
+    A block of offsets in which no group stands is one stretch. In the other blocks, one number
+    tells for a word of 64 offsets at which of them some group stands, and the records of a word
+    that have passed equally many of those offsets form a stretch.
     """
 
-    def word(offset: str) -> Column:
-        return F.shiftright(offset, _WORD_BITS).alias("word")
-
-    def bit(offset: str) -> Column:
-        return F.col(offset).bitwiseAND(_LAST_BIT).cast("int")
+    def block(offset: str) -> Column:
+        return F.shiftright(offset, WINDOW_BLOCK_BITS).alias("block")
 
-    stands = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit("next_offset")))
-    words = offsets.groupBy(*PARTITION, word("next_offset")).agg(stands.alias("stands"))
-    passed = F.bit_count(F.call_function("shiftleft", "stands", _LAST_BIT - bit("msg_offset")))
+    stands = F.bit_or(offset_bit("next_offset")).alias("stands")
+    words = offsets.groupBy(*PARTITION, block("next_offset"), offset_word("next_offset"))
+    words = materialize(words.agg(stands))
+    divided = words.select(*PARTITION, "block", F.lit(True).alias("divided")).distinct()
+    later_bits = (_LAST_BIT - F.col("msg_offset").bitwiseAND(_LAST_BIT)).cast("int")
+    passed = F.bit_count(F.call_function("shiftleft", "stands", later_bits))
     return (
-        records.select("*", word("msg_offset"))
-        .join(broadcast_if_small(materialize(words)), [*PARTITION, "word"], "left")
-        .groupBy(*PARTITION, "word", passed.alias("passed"))
+        records.select("*", block("msg_offset"), offset_word("msg_offset"))
+        .join(broadcast_if_small(divided), [*PARTITION, "block"], "left")
+        .join(broadcast_if_small(words), [*PARTITION, "block", "word"], "left")
+        .groupBy(*PARTITION, "block", F.when(F.col("divided"), F.col("word")), passed)
         .agg(*range_aggregates(), F.min("broker_time").alias("oldest"))
         .withColumnRenamed("from_offset", "position")
+        .select(*PARTITION, "position", "until_offset", "records", "oldest")
     )
 
 
@@ -136,15 +145,46 @@ def group_throughput(ranges: DataFrame) -> DataFrame:
     )
 
 
-def retention_plan(offsets: DataFrame, records: DataFrame) -> DataFrame:
+def _readers(offsets: DataFrame, hashes: DataFrame, records: DataFrame) -> DataFrame:
+    """The entries of both kinds of offset store. One that no job could read has no partition."""
+    decoded = check_hash_offsets(hashes, records)
+    is_readable = F.col("partition_id").cast("string") == F.col("field_name")
+    in_hashes = decoded.withColumn("partition_id", F.when(is_readable, F.col("partition_id")))
+    columns = [*GROUP_PARTITION, "next_offset"]
+    return offsets.select(*columns, F.lit(False).alias("in_hash")).union(
+        in_hashes.select(*columns, F.lit(True))
+    )
+
+
+def retention_plan(
+    offsets: DataFrame, hashes: DataFrame, records: DataFrame, read_all: Collection[str] = ()
+) -> DataFrame:
     """Per partition, the records and bytes that every group has read and that may be dropped.
 
-    ``keep_from`` is the offset of the ``slowest_group``, the first by name on ties. Both are null,
-    and nothing may be dropped, while no group has an offset in the partition.
+    A group reads the topics for which it has any entry in ``offsets`` or ``hashes``. If it is among
+    ``read_all``, one entry makes it a reader of every topic. A reader whose position in a partition
+    is missing or unreadable would start at the earliest record, so it holds back all of them.
+
+    ``keep_from`` is where the ``slowest_group`` would start, the first by name on ties. Both are
+    null, and nothing may be dropped, while no group reads the topic.
     """
-    slowest = F.min(F.struct(F.col("next_offset").alias("keep_from"), "group_id"))
-    limits = offsets.groupBy(*PARTITION).agg(
-        slowest["group_id"].alias("slowest_group"), slowest["keep_from"].alias("keep_from")
+    entries = materialize(_readers(offsets, hashes, records))
+    held = materialize(offset_ranges(records))
+    reader = ["group_id", "in_hash"]
+    every_topic = held.agg(F.collect_set("topic")).scalar()
+    topics = F.when(F.col("group_id").isin(*read_all), every_topic).otherwise(F.array("topic"))
+    subscriptions = (
+        entries.withColumn("topics", topics)
+        .select(*reader, F.explode("topics").alias("topic"))
+        .distinct()
+    )
+    start = F.coalesce("next_offset", "from_offset").alias("keep_from")
+    slowest = F.min(F.struct(start, "group_id"))
+    limits = (
+        lookup(subscriptions, held, ["topic"], reader, "inner")
+        .join(entries, [*reader, *PARTITION], "left")
+        .groupBy(*PARTITION)
+        .agg(slowest["group_id"].alias("slowest_group"), slowest["keep_from"].alias("keep_from"))
     )
     droppable = F.col("msg_offset") < F.col("keep_from")
     droppable_bytes = F.sum(F.when(droppable, F.octet_length("msg_value")))

@@ -88,25 +88,40 @@ def _join_adjacent(faults: DataFrame) -> DataFrame:
     )
 
 
-def replay_effects(orders: DataFrame, records: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Each day's true counters beside those of each group, had it added every batch it read.
+def with_reads(orders: DataFrame, records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each order once for every ``group_id`` that read it, with its number of ``reads``.
 
-    ``orders`` are those in ``records``. They are read once, for all groups and the true sums.
+    ``orders`` are those in ``records``. The null group read each of them once.
     """
-    offset, reads = F.col("msg_offset"), F.col("reads")
+    offset = F.col("msg_offset")
     pieces = broadcast_if_small(materialize(_pieces(records, ranges)))
-    sums = materialize(
+    return (
         orders.withColumn("fine_block", F.shiftright(offset, FINE_BLOCK_BITS))
         .join(pieces, [*PARTITION, "fine_block"])
         .where((offset >= F.col("from_offset")) & (offset < F.col("until_offset")))
+    )
+
+
+def for_every_group(periods: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The rows of a report per group and period. Each shard of the groups gets all periods."""
+    groups = ranges.select("group_id", salt("group_id").alias("shard")).distinct()
+    return groups.join(periods.withColumn("shard", every_salt()), "shard").drop("shard")
+
+
+def replay_effects(orders: DataFrame, records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each day's true counters beside those of each group, had it added every batch it read.
+
+    ``orders`` are those in ``records``. They are read once, for all groups and the true sums.
+    """
+    reads = F.col("reads")
+    sums = materialize(
+        with_reads(orders, records, ranges)
         .groupBy("group_id", "day", "reads")
         .agg(F.count("*").alias("orders"), money_sum("money").alias("amount"))
     )
     days = sums.where(F.isnull("group_id")).selectExpr("day", "orders AS total", "amount AS money")
-    # The report has a row for every group and day. Each shard of the groups gets all days.
-    groups = ranges.select("group_id", salt("group_id").alias("shard")).distinct()
     return (
-        groups.join(days.withColumn("shard", every_salt()), "shard")
+        for_every_group(days, ranges)
         .join(sums, ["group_id", "day"], "left")
         .groupBy("group_id", "day", "total", "money")
         .agg(

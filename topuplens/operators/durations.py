@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.operators.kpi import TOP_PLACES, ranked
@@ -20,31 +20,38 @@ def duration_histogram(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
     return successes(orders).groupBy(*keys, "times_ms").agg(F.count("*").alias("orders"))
 
 
-def exact_percentiles(
-    orders: DataFrame, keys: Sequence[str] = ("day", "province_code")
-) -> DataFrame:
-    """Nearest-rank percentiles of the duration, with its extremes and the count of negatives.
+def with_ranks(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+    """Add each bin's ``last_rank`` among the ``samples`` of its group.
 
-    Ranks are running sums over a histogram in blocks of 16 seconds, so no group is sorted whole.
+    Ranks are running sums in blocks of 16 seconds, so no group is sorted whole.
     """
-    duration = F.col("times_ms")
     bins = with_preceding(
-        duration_histogram(orders, keys),
+        histogram,
         keys,
-        order=[duration],
-        block=F.shiftright(duration, _BLOCK_BITS),
-        preceding={"faster": (F.sum, "orders")},
-        overall={"samples": (F.sum, "orders")},
+        order=[value],
+        block=F.shiftright(value, _BLOCK_BITS),
+        preceding={"faster": (F.sum, count)},
+        overall={"samples": (F.sum, count)},
     )
-    last_rank = F.zeroifnull("faster") + F.col("orders")
-    percentiles = [
-        F.min(F.when(last_rank * 100 >= F.col("samples") * p, duration)).alias(f"p{p}_ms")
-        for p in PERCENTILES
-    ]
+    return bins.withColumn("last_rank", F.zeroifnull("faster") + F.col(count))
+
+
+def percentile(value: str, percent: int) -> Column:
+    """The nearest-rank percentile of a group of bins from :func:`with_ranks`."""
+    reached = F.col("last_rank") * 100 >= F.col("samples") * percent
+    return F.min(F.when(reached, F.col(value))).alias(f"p{percent}_ms")
+
+
+def exact_percentiles(
+    orders: DataFrame, keys: Sequence[str] = ("day", "province_code")
+) -> DataFrame:
+    """Nearest-rank percentiles of the duration, with its extremes and the count of negatives."""
+    duration = F.col("times_ms")
+    bins = with_ranks(duration_histogram(orders, keys), keys, "times_ms", "orders")
     return bins.groupBy(*keys).agg(
         F.sum("orders").alias("success"),
         F.min(duration).alias("min_ms"),
-        *percentiles,
+        *(percentile("times_ms", percent) for percent in PERCENTILES),
         F.max(duration).alias("max_ms"),
         F.sum(F.when(duration < 0, F.col("orders")).otherwise(0)).alias("negative"),
     )

@@ -6,7 +6,10 @@ the first offset not yet read. A partition without one is read from its earliest
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from topuplens.functions.columns import quotient
@@ -22,8 +25,23 @@ POSITIONS_SCHEMA = "topic string, partition_id bigint, next_offset bigint"
 # Offsets are unique in a partition, so a block of 2**bits offsets holds at most as many records.
 FINE_BLOCK_BITS = 10
 WINDOW_BLOCK_BITS = 18
+# A word is a long with one bit for each of 64 offsets.
+WORD_BITS = 6
+
+# A longer filter would be too much for the generated code.
+MAX_FILTER_TERMS = 32
+MAX_FILTER_POSITIONS = 10_000
+
 
-MAX_FILTER_POSITIONS = 32
+def offset_word(offset: str) -> Column:
+    """The number of the ``word`` that an offset lies in."""
+    return F.shiftright(offset, WORD_BITS).alias("word")
+
+
+def offset_bit(offset: str) -> Column:
+    """A word in which only the bit of this offset is set."""
+    place = F.col(offset).bitwiseAND(2**WORD_BITS - 1).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
 
 def value_bytes() -> Column:
@@ -88,20 +106,33 @@ def hash_positions(hashes: DataFrame, group: str) -> DataFrame:
 def unread(records: DataFrame, positions: DataFrame) -> DataFrame:
     """The records, static or streaming, at or after the positions.
 
-    A few positions become a filter, with which the Parquet scan skips what was read. Many are
-    joined instead.
+    The positions become a filter, with which the Parquet scan skips what was read. If they are
+    many, neighbouring partitions share the lowest of their bounds in it, and a join does the rest.
     """
     offset = F.col("msg_offset")
-    few = positions.take(MAX_FILTER_POSITIONS + 1)
-    if len(few) > MAX_FILTER_POSITIONS:
-        marked = lookup(records, positions, PARTITION, salt_by=["msg_offset"])
-        return marked.where(offset >= F.coalesce("next_offset", offset)).drop("next_offset")
     topic, partition_id = map(F.col, PARTITION)
+    known = positions.select(*PARTITION, "next_offset").take(MAX_FILTER_POSITIONS)
+    bands = _bands(known)[:MAX_FILTER_TERMS]
     was_read = F.lit(False)
-    for position in few:
-        same_partition = (partition_id == position.partition_id) & (topic == position.topic)
-        was_read |= same_partition & (offset < position.next_offset)
-    return records.where(~was_read)
+    for band in bands:
+        in_band = partition_id.between(band[0].partition_id, band[-1].partition_id)
+        floor = min(position.next_offset for position in band)
+        was_read |= in_band & (topic == band[0].topic) & (offset < floor)
+    records = records.where(~was_read)
+    if len(known) <= MAX_FILTER_TERMS:
+        return records
+    marked = lookup(records, positions, PARTITION, salt_by=["msg_offset"])
+    return marked.where(offset >= F.coalesce("next_offset", offset)).drop("next_offset")
+
+
+def _bands(positions: list[Row]) -> list[list[Row]]:
+    """Cut the positions into runs of consecutive partitions of a topic, the longest first."""
+    size = math.ceil(len(positions) / MAX_FILTER_TERMS)
+    runs = groupby(
+        enumerate(sorted(positions)),
+        lambda placed: (placed[0] // size, placed[1].topic, placed[1].partition_id - placed[0]),
+    )
+    return sorted(([position for _, position in run] for _, run in runs), key=len, reverse=True)
 
 
 def backlog_ranges(records: DataFrame, positions: DataFrame) -> DataFrame:

@@ -105,12 +105,26 @@ def confirmed_spans(recharges: DataFrame) -> DataFrame:
     )
 
 
+def sum_notices(payments: DataFrame) -> DataFrame:
+    """Sum ``notices`` per ``request_id`` and ``paid_at``, and drop the sums that are 0."""
+    sums = payments.groupBy("request_id", "paid_at").agg(F.sum("notices").alias("notices"))
+    return sums.where(F.col("notices") != 0)
+
+
+def confirmed(payments: DataFrame, spans: DataFrame) -> DataFrame:
+    """The payments within one of their request's ``spans``."""
+    return _against_spans(payments, spans, "left_semi")
+
+
 def unconfirmed(payments: DataFrame, spans: DataFrame) -> DataFrame:
-    """Sum ``notices`` per ``request_id`` and ``paid_at``, and keep those outside all ``spans``."""
+    """The payments outside all of their request's ``spans``."""
+    return _against_spans(payments, spans, "left_anti")
+
+
+def _against_spans(payments: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     confirms = (
         (F.col("payment.request_id") == F.col("span.request_id"))
         & (slot_of("paid_at") == F.col("slot"))
         & F.col("paid_at").between(F.col("confirmed_from"), F.col("confirmed_until"))
     )
-    counted = payments.groupBy("request_id", "paid_at").agg(F.sum("notices").alias("notices"))
-    return counted.alias("payment").join(spans.alias("span"), confirms, "left_anti")
+    return payments.alias("payment").join(spans.alias("span"), confirms, how)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topuplens.jobs.offset_commits import apply_commits
-from topuplens.operators import capacity, coverage, offsets
+from topuplens.operators import capacity, coverage, delays, offsets
 from topuplens.plans.inputs import live_orders, scratch_store
 from topuplens.sources.logs import BATCH_SECONDS, RECORDS_PER_SECOND_AND_PARTITION
 from topuplens.sources.tables import BATCH_RANGES, OFFSET_HASHES, STORED_OFFSETS, TOPIC_LOG
@@ -57,7 +57,10 @@ def consumer_throughput_by_hour(spark: SparkSession, data_dir: str) -> DataFrame
 def log_retention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each partition all groups have read, and which group holds the rest back."""
     return capacity.retention_plan(
-        STORED_OFFSETS.read(spark, data_dir), TOPIC_LOG.read(spark, data_dir)
+        STORED_OFFSETS.read(spark, data_dir),
+        OFFSET_HASHES.read(spark, data_dir),
+        TOPIC_LOG.read(spark, data_dir),
+        read_all=(KPI_GROUP, LANDING_GROUP),
     )
 
 
@@ -85,6 +88,12 @@ def replay_double_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.replay_effects(live_orders(spark, data_dir), log, ranges)
 
 
+def consumer_processing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each hour's records waited for their first batch in each group."""
+    log, ranges = TOPIC_LOG.read(spark, data_dir), BATCH_RANGES.read(spark, data_dir)
+    return delays.processing_delays(log, ranges, on_time_ms=BATCH_SECONDS * 1000)
+
+
 def offset_commit_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit the processed batch ranges to a copy of the offset table, and show what changed."""
     store = scratch_store(spark, "offsets")

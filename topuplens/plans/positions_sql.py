@@ -78,9 +78,19 @@ SELECT group_id, date_trunc('hour', {utc("batch_time")}) AS hour_start,
     sum(width)::BIGINT AS offsets, max(batch_size) AS largest_batch, max(width) AS widest_range
 FROM ranges GROUP BY 1, 2"""
 
-LOG_RETENTION_PLAN = f"""
-WITH slowest AS (
-    SELECT DISTINCT ON (topic, partition_id) * FROM stored_offsets ORDER BY next_offset, group_id)
+LOG_RETENTION_PLAN = f"""WITH {_HELD},
+entries AS (
+    SELECT 'table' AS store, group_id, topic, partition_id::VARCHAR AS field_name, next_offset
+    FROM stored_offsets
+    UNION ALL SELECT 'hash', group_id, topic, field_name, next_offset
+    FROM ({RESUME_OFFSETS_FROM_HASHES})),
+starts AS (
+    SELECT group_id, held.topic, partition_id, coalesce(max(next_offset) FILTER (
+        entries.topic = held.topic AND field_name = partition_id::VARCHAR), lowest) AS next_offset
+    FROM held JOIN entries ON entries.topic = held.topic OR group_id IN ('kpi-main', 'raw-loader')
+    GROUP BY store, group_id, held.topic, partition_id, lowest),
+slowest AS (
+    SELECT DISTINCT ON (topic, partition_id) * FROM starts ORDER BY next_offset, group_id)
 SELECT topic, partition_id, group_id AS slowest_group, next_offset AS keep_from,
     count(*) AS records, {VALUE_BYTES},
     count(*) FILTER (msg_offset < next_offset) AS droppable_records,
@@ -141,6 +151,25 @@ SELECT group_id, day, {TOTAL}, {MONEY}, sum(reads)::BIGINT AS counted_total,
     count(*) FILTER (reads = 0) AS missed, count(*) FILTER (reads > 1) AS replayed
 FROM weighed GROUP BY 1, 2"""
 
+CONSUMER_PROCESSING_DELAY = f"""
+WITH offered AS (
+    SELECT *, unnest((SELECT list(DISTINCT group_id) FROM batch_ranges)) AS group_id
+    FROM topic_log),
+waited AS (
+    SELECT *, floor(((SELECT epoch_us(min(batch_time)) FROM batch_ranges r
+        WHERE r.group_id = o.group_id AND r.topic = o.topic AND r.partition_id = o.partition_id
+            AND r.from_offset <= o.msg_offset AND o.msg_offset < r.until_offset)
+        - epoch_us(broker_time)) / 1000)::BIGINT AS delay
+    FROM offered o),
+hours AS (
+    SELECT group_id, date_trunc('hour', {utc("broker_time")}) AS arrival_hour, count(*) AS records,
+        count(delay) AS processed, count(*) FILTER (delay <= 2000) AS on_time,
+        list(delay ORDER BY delay) FILTER (delay IS NOT NULL) AS delays
+    FROM waited GROUP BY 1, 2)
+SELECT * EXCLUDE (delays), delays[(50 * processed + 99) // 100] AS p50_ms,
+    delays[(95 * processed + 99) // 100] AS p95_ms, delays[processed] AS max_ms
+FROM hours"""
+
 OFFSET_COMMIT_UPSERT = f"""
 WITH commits AS (
     SELECT DISTINCT ON (group_id, topic, partition_id) *

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topuplens.functions.numbers import MONEY_SUM
-from topuplens.jobs.compaction import compact
-from topuplens.operators.counters import grain_sums, read_kpis
+from topuplens.operators.counters import grain_sums
 from topuplens.operators.offsets import PARTITION, hash_field
 from topuplens.plans.inputs import scratch_store
 from topuplens.sinks.store import Store
-from topuplens.sources.logs import FileLog, LogSource, MeteredLog
+from topuplens.sources.logs import FileLog
 from topuplens.sources.tables import (
     COUNTER_STORE,
     LANDED_VALUES,
@@ -33,37 +32,28 @@ from topuplens.streaming import (
     landing_job,
     service_split,
 )
+from topuplens.streaming.cuts import UNCUT, Cuts
 from topuplens.workspace import work_folder
 
-# One batch before a drill's crash, the one that crashes, and one after.
-_DRILL_BATCHES = 3
-# Intake that doubles from one slice gets through these in three batches, if it keeps the pace.
-_ADAPTIVE_SLICES = 7
-_ADAPTIVE_BATCH_SECONDS = 30
+NOTICES_TOPIC = "notices"
+SUBSCRIBER_GROUP = "notices-loader"
+# A large batch is committed in steps, so its progress shows while it is worked off.
+_HEALTH_CUTS = Cuts(parts=3)
 
 
-def _count(spark: SparkSession, data_dir: str, source: LogSource, store: Store) -> None:
-    provinces = PROVINCES.read(spark, data_dir)
-    kpi_job.start_kpi_job(source, store, provinces, interval_seconds=0).drain()
-
+def _log(data_dir: str) -> FileLog:
+    return FileLog(TOPIC_LOG.path(data_dir))
 
-def _in_slices(spark: SparkSession, data_dir: str, slices: int, **options: float) -> MeteredLog:
-    folder = work_folder(spark, "intake").path
-    return MeteredLog(TOPIC_LOG.read(spark, data_dir), folder, slices=slices, **options)
 
-
-def _in_several_batches(spark: SparkSession, data_dir: str) -> LogSource:
-    """The log's own files if there are enough of them, which saves cutting a copy into slices."""
-    files = len(TOPIC_LOG.read(spark, data_dir).inputFiles())
-    if files < _DRILL_BATCHES:
-        return _in_slices(spark, data_dir, _DRILL_BATCHES)
-    return FileLog(TOPIC_LOG.path(data_dir), files_per_batch=files // _DRILL_BATCHES)
+def _count(spark: SparkSession, data_dir: str, store: Store, cuts: Cuts = UNCUT) -> None:
+    provinces = PROVINCES.read(spark, data_dir)
+    kpi_job.start_kpi_job(_log(data_dir), store, provinces, interval_seconds=0, cuts=cuts).drain()
 
 
 def recharge_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job on an empty store: running counters in the layout that dashboards read."""
     store = scratch_store(spark, "kpi")
-    _count(spark, data_dir, FileLog(TOPIC_LOG.path(data_dir)), store)
+    _count(spark, data_dir, store)
     return store.read(kpi_job.COUNTERS)
 
 
@@ -73,7 +63,7 @@ def recharge_kpi_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     kpi_job.import_kpi_state(
         store, COUNTER_STORE.read(spark, data_dir), OFFSET_HASHES.read(spark, data_dir)
     )
-    _count(spark, data_dir, FileLog(TOPIC_LOG.path(data_dir)), store)
+    _count(spark, data_dir, store)
 
     partitions = TOPIC_LOG.read(spark, data_dir).select(*PARTITION).distinct()
     own_fields = partitions.select(*hash_field(kpi_job.KPI_GROUP))
@@ -87,24 +77,15 @@ def recharge_kpi_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def recharge_kpi_crash_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash and restart the main job twice, then sum each grain of its counters per day."""
     store = scratch_store(spark, "kpi-drill")
-    drills.kpi_drill(_in_several_batches(spark, data_dir), store, PROVINCES.read(spark, data_dir))
+    drills.kpi_drill(_log(data_dir), store, PROVINCES.read(spark, data_dir))
     return grain_sums(store.read(kpi_job.COUNTERS))
 
 
-def compacted_store_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the log in several batches, compact the store, and read it as a dashboard would."""
-    store = scratch_store(spark, "kpi-compacted")
-    _count(spark, data_dir, _in_several_batches(spark, data_dir), store)
-    compact(store)
-    return read_kpis(kpi_job.counter_entries(store))
-
-
 def stream_batch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranges, rows, processing time and backlog of the main job's batches as its intake adapts."""
+    """Offset ranges, rows, processing time and backlog of each commit of the main job."""
     store = scratch_store(spark, "kpi-health")
-    source = _in_slices(spark, data_dir, _ADAPTIVE_SLICES, target_seconds=_ADAPTIVE_BATCH_SECONDS)
-    _count(spark, data_dir, source, store)
-    return consumer.batch_health(store)
+    _count(spark, data_dir, store, _HEALTH_CUTS)
+    return consumer.batch_health(store, TOPIC_LOG.read(spark, data_dir))
 
 
 def raw_value_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +94,7 @@ def raw_value_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     landing_job.import_landing_state(
         store, STORED_OFFSETS.read(spark, data_dir), LANDED_VALUES.read(spark, data_dir)
     )
-    source = FileLog(TOPIC_LOG.path(data_dir))
-    landing_job.start_landing_job(source, store, interval_seconds=0).drain()
+    landing_job.start_landing_job(_log(data_dir), store, interval_seconds=0).drain()
     return landing_job.landed_values(store)
 
 
@@ -123,10 +103,19 @@ def raw_value_landing_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, "landing-drill")
     landing_job.import_landing_state(store, STORED_OFFSETS.read(spark, data_dir))
     before = store.snapshot()
-    drills.landing_drill(_in_slices(spark, data_dir, _DRILL_BATCHES), store)
+    drills.landing_drill(_log(data_dir), store)
     return landing_job.landing_report(before, store.snapshot())
 
 
+def topic_subscription_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new group lands a topic that it knows only by name, with a limit for each partition."""
+    store = scratch_store(spark, "subscription")
+    landing_job.subscribe(
+        _log(data_dir), store, NOTICES_TOPIC, SUBSCRIBER_GROUP, interval_seconds=0
+    ).drain()
+    return landing_job.subscription_report(store.snapshot(), SUBSCRIBER_GROUP).drop("topic")
+
+
 def stream_province_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's live top ten provinces by successful recharges."""
     store = scratch_store(spark, "leaderboard")

@@ -12,7 +12,6 @@ from topuplens.plans.inputs_sql import (
     numeric,
     utc,
 )
-from topuplens.plans.stored_sql import STORE_KPI_READ
 
 
 def named(orders: str) -> str:
@@ -70,12 +69,6 @@ SELECT *, total AS hour_total, total AS province_total, success AS minute_succes
     money AS minute_money
 FROM days"""
 
-COMPACTED_STORE_KPIS = f"""
-WITH counter_store AS (
-    SELECT store_key, field_name, regexp_replace(amount::VARCHAR, '[.]00$', '') AS field_value
-    FROM ({RECHARGE_KPI_STREAM}))
-SELECT * FROM ({STORE_KPI_READ})"""
-
 _UNREAD = """own AS (SELECT * FROM stored_offsets WHERE group_id = 'raw-loader'),
 unread AS (
     SELECT * FROM topic_log LEFT JOIN own USING (topic, partition_id)

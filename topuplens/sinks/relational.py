@@ -51,7 +51,7 @@ class Database:
         """Insert ``(msg_value, 1)`` for each record beyond the group's offsets, and move these.
 
         An offset is only right if its partition is written in order, so one task streams each
-        partition's records. They must be one batch of a source whose intake limit bounds them.
+        partition's records. No source limits a single partition, so the caller must cut them.
         """
 
         def write(rows: Iterator[Row]) -> None:

@@ -1,22 +1,21 @@
 """Parquet tables whose changes become visible together.
 
 A job's outputs and its offsets must move together, which plain Parquet folders don't offer. Every
-write therefore goes to a new folder, and one small commit file, written last, lists the folders
-that make up each table::
+write therefore gets a number and new folders, named for that number and for the writer's run. A
+commit file, written last, says up to which number each run's folders count::
 
     ROOT/commits/0000000007.json
-    ROOT/TABLE/write-ID/date=20240227/*.parquet
+    ROOT/TABLE/20240227/FIRST-LAST-RUN/*.parquet
 
-Nothing is overwritten, so an attempt that crashed is simply never listed. A store has one writing
-application at a time and any number of readers.
+So a commit costs the same however much is stored, and what a crashed attempt wrote never counts.
+A store has one writing application at a time and any number of readers.
 """
 
 from __future__ import annotations
 
 import json
-import math
 import threading
-import time
+import uuid
 from collections import Counter, deque
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -29,16 +28,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topuplens.functions.times import HOUR, day_text, utc_date
+from topuplens.functions.times import day_text, utc_date
 from topuplens.workspace import Location, OwnFolder, OwnPath, no_rows
 
 UNDATED = "undated"
-# Folders below this size are merged as batches pile up. Larger ones wait for `compact`.
-SMALL_FOLDER_BYTES = 128 * 1024**2
 # A reader needs a commit file only between finding and opening it.
 KEPT_COMMITS = 20
 
 _PLAUSIBLE_DAY = r"^(19|20)[0-9]{2}(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])\z"
+_COMMITTED_FIELDS = ("runs", "tables", "batches", "checkpoints")
 
 
 def by_day(text: str) -> Callable[[], Column]:
@@ -58,14 +56,13 @@ class Table:
     ``date`` gives the ``yyyyMMdd`` of a row's daily folder; without it, rows are written as they
     come, with no shuffle. ``combine`` merges rows of the same key and makes adding to the table an
     upsert. It must not depend on the order of rows or on how they were batched, and a key must stay
-    within one date. A date's small folders are rewritten as one when it has ``merge_at`` of them.
+    within one date.
     """
 
     name: str
     schema: str
     date: Callable[[], Column] | None = None
     combine: Callable[[DataFrame], DataFrame] | None = None
-    merge_at: int = 16
 
     def folder_date(self) -> Column:
         """A row's daily folder. Days that are junk share one, so they can't multiply folders."""
@@ -78,11 +75,25 @@ class Table:
 
 
 class Folder(NamedTuple):
-    """The files that one write added to one date of a table."""
+    """Files that stand for all the writes ``first`` to ``last`` to one date of a table.
+
+    ``run`` made the last of them. Files that were merged later also name that ``merge``.
+    """
 
-    write: str
     date: str
-    size: int
+    first: int
+    last: int
+    run: str
+    merge: str = ""
+
+    @classmethod
+    def named(cls, date: str, name: str) -> Folder:
+        first, last, *makers = name.split("-")
+        return cls(date, int(first), int(last), *makers)
+
+    @property
+    def path(self) -> str:
+        return f"{self.date}/{self.first:010d}-{self.last:010d}-{self.run}-{self.merge}".rstrip("-")
 
 
 @dataclass(frozen=True)
@@ -97,6 +108,9 @@ class Portion:
     def dates(self) -> set[str]:
         return {folder.date for folder in self.folders}
 
+    def location(self, folder: Folder) -> Location:
+        return self.root / self.table.name / folder.path
+
     def read(self) -> DataFrame:
         """Their rows. Only dates that have several folders need combining."""
         per_date = Counter(folder.date for folder in self.folders)
@@ -109,11 +123,7 @@ class Portion:
     def _scan(self, folders: list[Folder]) -> DataFrame:
         if not folders:
             return no_rows(self.root.spark, self.table.schema)
-        base = (self.root / self.table.name).path
-        paths = [
-            f"{base}/{folder.write}" + (f"/date={folder.date}" if self.table.date else "")
-            for folder in folders
-        ]
+        paths = [self.location(folder).path for folder in folders]
         return self.root.spark.read.schema(self.table.schema).parquet(*paths)
 
 
@@ -123,116 +133,107 @@ class Snapshot:
 
     root: Location
     version: int
-    tables: dict[str, list[Folder]] = field(default_factory=dict)
+    runs: dict[str, int] = field(default_factory=dict)
+    tables: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
-    checkpoints: dict[str, str] = field(default_factory=dict)
+    checkpoints: dict[str, dict] = field(default_factory=dict)
+
+    def folders(self, table_name: str, date: str) -> list[Folder]:
+        """A date's committed folders that no other one stands for, the oldest first."""
+        stored = (Folder.named(date, name) for name in (self.root / table_name / date).names())
+        current = []
+        for folder in sorted(stored, key=lambda folder: (-folder.last, folder.first)):
+            is_committed = folder.last <= self.runs.get(folder.run, 0)
+            if is_committed and (not current or folder.last < current[-1].first):
+                current.append(folder)
+        return current[::-1]
 
     def portion(self, table: Table, dates: Collection[str] | None = None) -> Portion:
-        folders = self.tables.get(table.name, [])
-        return Portion(self.root, table, [f for f in folders if dates is None or f.date in dates])
+        dates = (self.root / table.name).names() if dates is None else sorted(set(dates))
+        folders = [folder for date in dates for folder in self.folders(table.name, date)]
+        return Portion(self.root, table, folders)
 
     def read(self, table: Table, dates: Collection[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its daily folders."""
         return self.portion(table, dates).read()
 
 
-@dataclass
+@dataclass(kw_only=True)
 class Transaction(Snapshot):
     """The next commit in the making. It reads its own writes."""
 
-    writes: list[OwnFolder] = field(default_factory=list)
+    run: str
 
     def add(self, table: Table, rows: DataFrame) -> Portion:
         """Append rows, or upsert them if the table combines. Returns what was written.
 
-        The cost follows the new rows, not the table: large stored folders stay as they are, and
-        are combined with the new rows when they are read.
+        Stored rows are neither read nor rewritten. They meet the new ones when the table is read.
         """
-        written = self._write(table, table.combine(rows) if table.combine else rows)
-        self._merge(table, written.dates, table.merge_at, SMALL_FOLDER_BYTES)
-        return written
+        return self._append(table, rows, self._begin_write(table))
 
     def add_all(self, additions: Mapping[Table, DataFrame]) -> list[Portion]:
         """Like :meth:`add` for each table, with the Spark jobs running side by side."""
+        spark, number = self.root.spark, self._begin_write(*additions)
         with ThreadPoolExecutor(len(additions)) as threads:
             running = [
-                threads.submit(inheritable_thread_target(self.root.spark)(self.add), table, rows)
+                threads.submit(inheritable_thread_target(spark)(self._append), table, rows, number)
                 for table, rows in additions.items()
             ]
         return [write.result() for write in running]
 
     def replace(self, table: Table, rows: DataFrame, dates: Collection[str] | None = None) -> None:
         """Put ``rows`` in the place of the given daily folders, or of the whole table."""
-        self._unlist(self.portion(table, dates))
-        self._write(table, rows)
-
-    def compact(self, table: Table, dates: Collection[str] | None = None) -> None:
-        """Rewrite every date that has several folders as one. The rows read the same."""
-        self._merge(table, dates, 2, math.inf)
-
-    def _merge(
-        self, table: Table, dates: Collection[str] | None, at_least: int, below_bytes: float
-    ) -> None:
-        small = [f for f in self.portion(table, dates).folders if f.size < below_bytes]
-        per_date = Counter(folder.date for folder in small)
-        due = Portion(self.root, table, [f for f in small if per_date[f.date] >= at_least])
-        if due.folders:
-            self._unlist(due)
-            self._write(table, due.read() if table.date else due.read().hint("rebalance"))
-
-    def _unlist(self, portion: Portion) -> None:
-        name, dropped = portion.table.name, set(portion.folders)
-        self.tables[name] = [f for f in self.tables.get(name, []) if f not in dropped]
-
-    def _write(self, table: Table, rows: DataFrame) -> Portion:
-        target = OwnFolder(self.root / table.name, "write")
-        self.writes.append(target)
+        earlier_dates = self.portion(table, dates).dates
+        number = self._begin_write(table)
+        written = self._write(table, rows, 0, number)
+        if dates is not None and not written.dates <= set(dates):
+            raise ValueError(f"rows for {table.name} lie outside the dates that they replace")
+        for date in earlier_dates - written.dates:
+            written.location(Folder(date, 0, number, self.run)).make_folder()
+
+    def _begin_write(self, *tables: Table) -> int:
+        self.tables = sorted({*self.tables, *(table.name for table in tables)})
+        self.runs[self.run] = max(self.runs.values(), default=0) + 1
+        return self.runs[self.run]
+
+    def _append(self, table: Table, rows: DataFrame, number: int) -> Portion:
+        return self._write(table, table.combine(rows) if table.combine else rows, number, number)
+
+    def _write(self, table: Table, rows: DataFrame, first: int, last: int) -> Portion:
         rows = rows.to(StructType.fromDDL(table.schema))
-        if table.date:
-            # Rebalancing gathers a date in few files, yet splits a hot date among many tasks.
-            dated = rows.withColumn("date", table.folder_date()).hint("rebalance", "date")
-            dated.write.partitionBy("date").parquet(target.path)
-            folders = [
-                Folder(target.name, name.removeprefix("date="), (target / name).size())
-                for name in target.names()
-                if name.startswith("date=")
-            ]
-        else:
-            rows.write.parquet(target.path)
-            folders = [Folder(target.name, UNDATED, target.size())]
-        self.tables[table.name] = self.tables.get(table.name, []) + folders
-        return Portion(self.root, table, folders)
+        if not table.date:
+            written = Portion(self.root, table, [Folder(UNDATED, first, last, self.run)])
+            rows.write.parquet(written.location(written.folders[0]).path)
+            return written
+        draft = OwnFolder(self.root / "drafts", table.name)
+        # Rebalancing gathers a date in few files, yet splits a hot date among many tasks.
+        dated = rows.withColumn("date", table.folder_date()).hint("rebalance", "date")
+        dated.write.partitionBy("date").parquet(draft.path)
+        dates = [name.removeprefix("date=") for name in draft.names() if name.startswith("date=")]
+        written = Portion(self.root, table, [Folder(date, first, last, self.run) for date in dates])
+        for folder in written.folders:
+            (draft / f"date={folder.date}").move_to(written.location(folder))
+        draft.remove()
+        return written
 
 
 class Store:
-    """The tables below one folder of a shared file system.
+    """The tables below one folder of a shared file system."""
 
-    Folders that this object wrote are removed ``keep_seconds`` after its commits stop listing
-    them, so a reader has that long to finish with a snapshot. What other runs wrote is never
-    removed.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keep_seconds: float = 6 * HOUR) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.root = Location(spark, path)
         if set(self.root.path) & set("*?[]{}\\"):
             raise ValueError(f"Spark would read this path as a pattern: {path}")
-        self._commits = self.root / "commits"
-        self._keep_seconds = keep_seconds
+        # The runs under which this object has written. The last is the present one.
+        self.own_runs = [uuid.uuid4().hex]
         self._one_writer = threading.Lock()
         self._own_commits: deque[OwnPath] = deque()
-        self._unlisted_since: dict[OwnFolder, float] = {}
 
     def snapshot(self) -> Snapshot:
         """The latest commit. Read several tables from one snapshot to see them agree."""
         version = self._latest_version()
-        if version == 0:
-            return Snapshot(self.root, 0)
-        commit = json.loads(self._commit_file(version).read_text())
-        tables = {
-            name: [Folder(*folder) for folder in folders]
-            for name, folders in commit["tables"].items()
-        }
-        return Snapshot(self.root, version, tables, commit["batches"], commit["checkpoints"])
+        commit = json.loads(self.commit_file(version).read_text()) if version else {}
+        return Snapshot(self.root, version, **commit)
 
     def read(self, table: Table, dates: Collection[str] | None = None) -> DataFrame:
         """The committed rows of a table, or of some of its daily folders."""
@@ -242,54 +243,28 @@ class Store:
     def transaction(self) -> Iterator[Transaction]:
         """Commit what the ``with`` block writes, or nothing if it raises."""
         with self._one_writer:
-            base = self.snapshot()
-            transaction = Transaction(
-                self.root, base.version + 1, base.tables, base.batches, base.checkpoints
-            )
-            yield transaction
-            self.commit(transaction)
-            self._remove_superseded(transaction)
+            transaction = Transaction(**vars(self.snapshot()), run=self.own_runs[-1])
+            transaction.version += 1
+            try:
+                yield transaction
+                self.commit(transaction)
+            except BaseException:
+                # A later commit of the same run would make this attempt's folders count.
+                self.own_runs.append(uuid.uuid4().hex)
+                raise
 
     def commit(self, transaction: Transaction) -> None:
         """Publish a transaction. Raises ``FileExistsError`` if another writer came first."""
         if self._latest_version() >= transaction.version:
             raise FileExistsError(f"another writer has committed to {self.root.path}")
-        commit = {
-            "tables": transaction.tables,
-            "batches": transaction.batches,
-            "checkpoints": transaction.checkpoints,
-        }
-        commit_file = self._commit_file(transaction.version)
-        self._own_commits.append(commit_file.publish_text(json.dumps(commit)))
-
-    def unused_paths(self) -> list[str]:
-        """What crashed or earlier runs left behind, and the latest commit doesn't need.
-
-        These paths may be deleted once no job is writing and no reader holds an older snapshot.
-        """
-        latest = self.snapshot()
-        paths = {(self._commits / name).path for name in self._commits.names()}
-        paths.discard(self._commit_file(latest.version).path)
-        for table, folders in latest.tables.items():
-            names = set((self.root / table).names()) - {folder.write for folder in folders}
-            paths |= {(self.root / table / name).path for name in names}
-        return sorted(paths)
-
-    def _remove_superseded(self, transaction: Transaction) -> None:
-        while len(self._own_commits) > KEPT_COMMITS:
+        commit = json.dumps({name: getattr(transaction, name) for name in _COMMITTED_FIELDS})
+        self._own_commits.append(self.commit_file(transaction.version).publish_text(commit))
+        if len(self._own_commits) > KEPT_COMMITS:
             self._own_commits.popleft().remove()
-        now = time.monotonic()
-        listed = {folder.write for folders in transaction.tables.values() for folder in folders}
-        self._unlisted_since.update(dict.fromkeys(transaction.writes, math.inf))
-        for write in [write for write in self._unlisted_since if write.name not in listed]:
-            self._unlisted_since[write] = since = min(self._unlisted_since[write], now)
-            if now - since >= self._keep_seconds:
-                write.remove()
-                del self._unlisted_since[write]
-
-    def _commit_file(self, version: int) -> Location:
-        return self._commits / f"{version:010d}.json"
+
+    def commit_file(self, version: int) -> Location:
+        return self.root / "commits" / f"{version:010d}.json"
 
     def _latest_version(self) -> int:
-        name = self._commits.last_name("[0-9]*.json")
+        name = (self.root / "commits").last_name("[0-9]*.json")
         return int(name.removesuffix(".json")) if name else 0

@@ -7,40 +7,34 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topuplens.functions.columns import quotient
-from topuplens.operators.offsets import (
-    PARTITION,
-    POSITIONS_SCHEMA,
-    backlog_ranges,
-    unread,
-    with_batch_no,
-)
+from topuplens.operators.offsets import POSITIONS_SCHEMA, unread
 from topuplens.sources.tables import TOPIC_LOG, stream_files
-from topuplens.workspace import Location, OwnFolder, no_rows
+from topuplens.workspace import no_rows
 
 BATCH_SECONDS = 2
 RECORDS_PER_SECOND_AND_PARTITION = 1000
 
 
 class LogSource(ABC):
-    """Delivers log records in micro-batches."""
+    """Delivers the log records of ``topics`` in micro-batches.
+
+    It is ``in_offset_order`` if no batch brings a lower offset than an earlier batch did.
+    """
+
+    topics: Sequence[str]
+    in_offset_order: bool
 
     @property
     @abstractmethod
     def address(self) -> str:
         """Names what is read. A checkpoint is only continued with the same address."""
 
-    @property
-    def has_intake_limit(self) -> bool:
-        """Whether batches come in offset order, each with a bounded number of offsets."""
-        return False
-
     @abstractmethod
     def open(self, positions: DataFrame) -> DataFrame:
         """Stream the records at or after ``positions``; all of a partition that has none."""
@@ -49,54 +43,54 @@ class LogSource(ABC):
         """Stream from the earliest records, for jobs that keep no offsets of their own."""
         return self.open(no_rows(spark, POSITIONS_SCHEMA))
 
-    def after_batch(self, seconds: float) -> None:
-        """Learn that a batch has ended and how long it took. Most sources need not know."""
-
-    def with_backlog(self, ranges: DataFrame) -> DataFrame:
-        """Add ``backlog_offsets`` and ``offset_limit`` to a batch's ranges; null if not known."""
-        unknown = F.lit(None).cast("bigint")
-        return ranges.withColumns({"backlog_offsets": unknown, "offset_limit": unknown})
-
 
 @dataclass
 class FileLog(LogSource):
-    """Parquet files of log records, taken as they arrive. Their order doesn't matter."""
+    """Parquet files of log records, taken as they arrive. Without ``topics``, all are read."""
 
     path: str
     files_per_batch: int | None = None
+    topics: Sequence[str] = ()
+    in_offset_order: bool = False
 
     @property
     def address(self) -> str:
-        return self.path
+        return "#".join([self.path, *sorted(self.topics)])
 
     def open(self, positions: DataFrame) -> DataFrame:
         spark = positions.sparkSession
         records = stream_files(spark, self.path, TOPIC_LOG.schema, self.files_per_batch)
-        return unread(records, positions)
+        return unread(self._of_topics(records), positions)
+
+    def records(self, spark: SparkSession) -> DataFrame:
+        """What the files hold now, as a table."""
+        return self._of_topics(spark.read.schema(TOPIC_LOG.schema).parquet(self.path))
+
+    def _of_topics(self, records: DataFrame) -> DataFrame:
+        return records.where(F.col("topic").isin(*self.topics)) if self.topics else records
 
 
 @dataclass
 class KafkaLog(LogSource):
-    """Kafka topics, through Spark's ``spark-sql-kafka`` connector.
+    """Kafka topics, through Spark's ``spark-sql-kafka`` connector, which finds their partitions.
 
-    ``partitions`` gives each topic's number of partitions, since starting offsets must name them
-    all. ``offsets_per_batch`` is the intake limit per partition, on average.
+    Once offsets are stored, Spark wants a start for every partition. A topic is then taken to end
+    at its highest stored one, unless ``partitions`` gives its number. ``offsets_per_batch`` limits
+    a batch as a whole, and Spark shares it among the partitions by their backlog.
     """
 
     servers: str
-    partitions: Mapping[str, int]
+    topics: Sequence[str] = ()
+    partitions: Mapping[str, int] = field(default_factory=dict)
     offsets_per_batch: int | None = None
     extra_options: Mapping[str, str] = field(default_factory=dict)
 
+    in_offset_order = True
     EARLIEST = -2
 
     @property
     def address(self) -> str:
-        return f"kafka://{self.servers}/{','.join(sorted(self.partitions))}"
-
-    @property
-    def has_intake_limit(self) -> bool:
-        return bool(self.offsets_per_batch)
+        return f"kafka://{self.servers}/{','.join(sorted(self.topics))}"
 
     def open(self, positions: DataFrame) -> DataFrame:
         reader = positions.sparkSession.readStream.format("kafka")
@@ -104,23 +98,31 @@ class KafkaLog(LogSource):
 
     def options(self, positions: DataFrame) -> dict[str, str]:
         """The connector's options. It never commits offsets itself; the jobs do."""
-        starts = {}
-        for topic, count in self.partitions.items():
-            own = (F.col("topic") == topic) & F.col("partition_id").between(0, count - 1)
-            stored = {row.partition_id: row.next_offset for row in positions.where(own).collect()}
-            starts[topic] = {number: stored.get(number, self.EARLIEST) for number in range(count)}
         options = {
             "kafka.bootstrap.servers": self.servers,
-            "subscribe": ",".join(self.partitions),
-            "startingOffsets": json.dumps(starts),
+            "subscribe": ",".join(self.topics),
+            "startingOffsets": self._starting_offsets(positions),
             # Lets several tasks share a hot partition.
             "minPartitions": str(positions.sparkSession.sparkContext.defaultParallelism),
         }
         if self.offsets_per_batch:
-            limit = self.offsets_per_batch * sum(self.partitions.values())
-            options["maxOffsetsPerTrigger"] = str(limit)
+            options["maxOffsetsPerTrigger"] = str(self.offsets_per_batch)
         return {**options, **self.extra_options}
 
+    def _starting_offsets(self, positions: DataFrame) -> str:
+        stored = {topic: {} for topic in self.topics}
+        for row in positions.where(F.col("topic").isin(*self.topics)).collect():
+            stored[row.topic][row.partition_id] = row.next_offset
+        if not any(stored.values()):
+            return "earliest"
+        starts = {}
+        for topic, offsets in stored.items():
+            count = self.partitions.get(topic, max(offsets, default=-1) + 1)
+            if not count:
+                raise ValueError(f"other topics have offsets, so give the partitions of {topic}")
+            starts[topic] = {number: offsets.get(number, self.EARLIEST) for number in range(count)}
+        return json.dumps(starts)
+
     @staticmethod
     def as_log(kafka_rows: DataFrame) -> DataFrame:
         """The connector's rows with the columns of ``TOPIC_LOG``."""
@@ -132,100 +134,3 @@ class KafkaLog(LogSource):
             F.col("key").cast("string").alias("msg_key"),
             F.col("value").cast("string").alias("msg_value"),
         )
-
-
-class MeteredLog(LogSource):
-    """The backlog of a stored log, let into the stream a slice at a time and in offset order.
-
-    Files can't be limited by offsets as a topic can. The unread records are therefore cut into
-    slices once, below ``folder``, and slices are moved to the folder that the stream watches
-    whenever a batch ends. A slice spans ``offsets_per_slice`` offsets of each partition, or else
-    an equal part of its backlog so that there are ``slices`` in all. Records that reach the log
-    after the cut need a new ``folder``.
-
-    With ``target_seconds`` the intake adapts: a batch takes as many slices as should fit that time
-    at the last batch's pace, but no more than twice as many as before.
-    """
-
-    def __init__(
-        self,
-        log: DataFrame,
-        folder: str,
-        *,
-        offsets_per_slice: int | None = None,
-        slices: int | None = None,
-        target_seconds: float | None = None,
-    ) -> None:
-        if bool(offsets_per_slice) == bool(slices) or (offsets_per_slice or slices) < 1:
-            raise ValueError("give a positive offsets_per_slice or slices, not both")
-        self._log = log
-        self._offsets_per_slice = offsets_per_slice
-        self._slices = slices
-        self._target_seconds = target_seconds
-        self._slices_per_batch = 1
-        self._folder = Location(log.sparkSession, folder)
-        self._cut = self._folder / "cut"
-        self._inbox = self._folder / "inbox"
-        self._waiting: list[str] = []
-
-    @property
-    def address(self) -> str:
-        return self._inbox.path
-
-    @property
-    def has_intake_limit(self) -> bool:
-        return bool(self._offsets_per_slice)
-
-    def open(self, positions: DataFrame) -> DataFrame:
-        if not self._cut.exists():
-            self._cut_backlog(positions)
-        names = [name for name in (self._cut / "slices").names() if name.startswith("batch_no=")]
-        self._waiting = sorted(names, key=lambda name: int(name.partition("=")[2]))
-        if not self._inbox.names():
-            self._admit()
-        pattern = (self._inbox / "*").path
-        return unread(stream_files(self._folder.spark, pattern, TOPIC_LOG.schema), positions)
-
-    def after_batch(self, seconds: float) -> None:
-        if self._target_seconds:
-            fitting = int(self._slices_per_batch * self._target_seconds / max(seconds, 1e-3))
-            self._slices_per_batch = max(1, min(fitting, 2 * self._slices_per_batch))
-        self._admit()
-
-    def with_backlog(self, ranges: DataFrame) -> DataFrame:
-        return ranges.join(self._read_backlog(self._cut), PARTITION, "left").select(
-            *ranges.columns,
-            (F.col("end_offset") - F.col("until_offset")).alias("backlog_offsets"),
-            (F.col("batch_offsets") * self._slices_per_batch).alias("offset_limit"),
-        )
-
-    def _slice_width(self) -> Column:
-        if self._offsets_per_slice:
-            return F.lit(self._offsets_per_slice).cast("bigint")
-        return quotient(F.col("end_offset") - F.col("begin_offset") - 1, self._slices) + 1
-
-    def _cut_backlog(self, positions: DataFrame) -> None:
-        attempt = OwnFolder(self._folder, "attempt")
-        backlog = (
-            backlog_ranges(self._log, positions)
-            .where(F.col("begin_offset") < F.col("end_offset"))
-            .withColumn("batch_offsets", self._slice_width())
-        )
-        backlog.write.parquet((attempt / "backlog").path)
-        sliced = with_batch_no(self._log, self._read_backlog(attempt))
-        writer = sliced.select(*self._log.columns, "batch_no").write.partitionBy("batch_no")
-        writer.parquet((attempt / "slices").path)
-        attempt.move_to(self._cut)
-
-    @staticmethod
-    def _read_backlog(cut: Location) -> DataFrame:
-        schema = (
-            "topic string, partition_id bigint, "
-            "begin_offset bigint, end_offset bigint, batch_offsets bigint"
-        )
-        return cut.spark.read.schema(schema).parquet((cut / "backlog").path)
-
-    def _admit(self) -> None:
-        for name in self._waiting[: self._slices_per_batch]:
-            (self._cut / "slices" / name).move_to(self._inbox / name.replace("=", "-"))
-        del self._waiting[: self._slices_per_batch]

@@ -29,7 +29,6 @@ PAYER_SESSIONS = Table(
     f"total bigint, success bigint, money {MONEY_SUM}",
     date=by_time("session_start"),
     combine=lambda sessions: merge_within_dates(sessions, ["payer"], SESSION_GAP_SECONDS),
-    merge_at=2,
 )
 
 

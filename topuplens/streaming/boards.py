@@ -55,7 +55,6 @@ RATE_WINDOWS = Table(
     "success_rate double, alert boolean",
     date=by_time("window_start"),
     combine=_rate_windows,
-    merge_at=2,
 )
 
 

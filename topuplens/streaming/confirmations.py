@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.functions.times import day_text, period_time, utc_date
 from topuplens.operators.payments import (
     SLOT_SECONDS,
     both_sides,
+    confirmed,
     confirmed_spans,
     slot_of,
+    sum_notices,
     unconfirmed,
 )
 from topuplens.sinks.store import Store, Table, Transaction, by_time
 from topuplens.sources.logs import BATCH_SECONDS
 from topuplens.streaming.runner import StreamJob, stream_into
+from topuplens.workspace import cached
 
 CONFIRMED_SPANS = Table(
     "confirmed_spans",
     "request_id string, slot bigint, confirmed_from timestamp, confirmed_until timestamp",
     date=lambda: day_text(utc_date(period_time("slot", SLOT_SECONDS))),
 )
+# A payment is taken off the list by adding its notices again with a minus.
 UNCONFIRMED = Table(
     "unconfirmed_payments",
     "request_id string, paid_at timestamp, notices bigint",
     date=by_time("paid_at"),
+    combine=sum_notices,
 )
 
 
@@ -36,34 +41,45 @@ def start_payment_watch(
 
     A stream-stream outer join would need a watermark, which drops late rows and leaves the last
     ones undecided. Here a payment is listed as soon as it lacks a recharge, and is taken off the
-    list when one arrives. Only the dates that a batch touches are matched again, and of their
-    earlier recharges only the hours that its payments span are read.
+    list when one arrives. A batch writes only its own changes. It reads earlier recharges just in
+    the hours of its payments, and waiting payments just in the hours of its recharges.
     """
-    is_payment = F.col("is_payment")
+    is_payment, span_slot, paid_slot = F.col("is_payment"), F.col("slot"), slot_of("paid_at")
 
     def write_batch(batch: DataFrame, transaction: Transaction) -> None:
-        paid = batch.where(is_payment).select(
-            "request_id", F.col("logged_at").alias("paid_at"), F.lit(1).alias("notices")
-        )
-        paid_dates, paid_slots = _dates_and_slots(paid)
-        old_spans = (
-            transaction.read(CONFIRMED_SPANS, paid_dates)
-            .where(F.col("slot").between(*paid_slots))
-            .join(paid.select("request_id").distinct(), "request_id", "left_semi")
-        )
-        new_spans = transaction.add(CONFIRMED_SPANS, confirmed_spans(batch.where(~is_payment)))
-        dates = paid_dates | new_spans.dates
-        waiting = transaction.read(UNCONFIRMED, dates).unionByName(paid)
-        still_waiting = unconfirmed(waiting, new_spans.read().unionByName(old_spans))
-        transaction.replace(UNCONFIRMED, still_waiting, dates)
+        with cached(batch):
+            paid = batch.where(is_payment).select(
+                "request_id", F.col("logged_at").alias("paid_at"), F.lit(1).alias("notices")
+            )
+            new_spans = transaction.add(CONFIRMED_SPANS, confirmed_spans(batch.where(~is_payment)))
+
+            dates, slots = _dates_and_slots(UNCONFIRMED, paid, paid_slot)
+            spans = transaction.read(CONFIRMED_SPANS, dates).where(span_slot.isin(slots))
+            listed = unconfirmed(sum_notices(paid), _of_requests(spans, paid))
+
+            dates, slots = _dates_and_slots(CONFIRMED_SPANS, new_spans.read(), span_slot)
+            waiting = transaction.read(UNCONFIRMED, dates).where(_paid_in(slots))
+            settled = confirmed(_of_requests(waiting, new_spans.read()), new_spans.read())
+            taken_off = settled.withColumn("notices", -F.col("notices"))
+            transaction.add(UNCONFIRMED, listed.unionByName(taken_off))
 
     notices = both_sides(payments, recharges, "logged_at")
     return stream_into(store, UNCONFIRMED.name, notices, write_batch, interval_seconds)
 
 
-def _dates_and_slots(paid: DataFrame) -> tuple[set[str], tuple[int, int]]:
-    """The dates of payments, and their first and last slot."""
-    slot = slot_of("paid_at")
-    days = paid.groupBy(UNCONFIRMED.folder_date()).agg(F.min(slot), F.max(slot)).collect()
-    slots = [end for _, *ends in days for end in ends]
-    return {date for date, *_ in days}, (min(slots, default=0), max(slots, default=0))
+def _dates_and_slots(table: Table, rows: DataFrame, slot: Column) -> tuple[set[str], list[int]]:
+    """The daily folders and the slots of some rows of a table. The calendar bounds their number."""
+    found = rows.select(table.folder_date(), slot).distinct().collect()
+    return {date for date, _ in found}, sorted(number for _, number in found)
+
+
+def _paid_in(slots: list[int]) -> Column:
+    """Whether a payment lies in one of the slots, with bounds that reach the Parquet scan."""
+    bounds = (min(slots, default=0), max(slots, default=0) + 1)
+    begin, end = (period_time(F.lit(number).cast("long"), SLOT_SECONDS) for number in bounds)
+    return F.col("paid_at").between(begin, end) & slot_of("paid_at").isin(slots)
+
+
+def _of_requests(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored rows of the batch's requests. A small batch sifts them before they are shuffled."""
+    return stored.join(new.select("request_id").distinct(), "request_id", "left_semi")

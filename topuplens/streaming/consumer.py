@@ -6,16 +6,18 @@ A group keeps its offsets as a relational table (:class:`TableConsumer`) or as k
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import time
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topuplens.functions.numbers import offset_number, ratio
+from topuplens.functions.times import period_start
 from topuplens.operators.offsets import (
     GROUP_PARTITION,
     PARTITION,
@@ -24,11 +26,14 @@ from topuplens.operators.offsets import (
     group_positions,
     hash_field,
     hash_positions,
+    unread,
 )
+from topuplens.operators.scaling import lookup
 from topuplens.sinks.store import Portion, Snapshot, Store, Table, Transaction
-from topuplens.sources.logs import LogSource
+from topuplens.sources.logs import FileLog, LogSource
 from topuplens.sources.tables import OFFSET_HASHES, STORED_OFFSETS
-from topuplens.streaming.runner import BatchWriter, StreamJob, checkpoint_folder, stream_into
+from topuplens.streaming.cuts import UNCUT, Cuts
+from topuplens.streaming.runner import BatchWriter, StreamJob, checkpoint_folder
 from topuplens.workspace import Location
 
 logger = logging.getLogger(__name__)
@@ -49,11 +54,20 @@ OFFSET_ENTRIES = Table(OFFSET_HASHES.name, OFFSET_HASHES.schema, combine=_furthe
 LEDGER = Table(
     "ledger",
     "commit_no bigint, group_id string, topic string, partition_id bigint, from_offset bigint, "
-    "until_offset bigint, records bigint, backlog_offsets bigint, offset_limit bigint, "
-    "batch_time timestamp, processing_ms bigint",
+    "until_offset bigint, records bigint, batch_time timestamp, processing_ms bigint, "
+    "stream_id string, batch_id bigint",
 )
 
 
+class _Checkpoint(NamedTuple):
+    """A group's reading of one source. ``files`` is their path if they may come in any order."""
+
+    name: str
+    address: str
+    files: str | None
+    first_commit: int
+
+
 class Consumer(ABC):
     """One group's reading of a source into a store."""
 
@@ -64,7 +78,8 @@ class Consumer(ABC):
         self.store = store
         self.group = group
         self._owner = f"{self.table.name}/{group}"
-        self._batch_started = 0.0
+        self._batch: dict[str, object] = {}
+        self._started = 0.0
 
     @abstractmethod
     def positions(self, snapshot: Snapshot) -> DataFrame:
@@ -75,69 +90,115 @@ class Consumer(ABC):
         """The rows of ``table`` that commit the ends of ``ranges``."""
 
     def start(
-        self, write_batch: BatchWriter, interval_seconds: float, from_offsets: bool = False
+        self,
+        write_batch: BatchWriter,
+        interval_seconds: float,
+        from_offsets: bool = False,
+        cuts: Cuts = UNCUT,
     ) -> StreamJob:
-        """Start reading. ``write_batch`` must call :meth:`commit` after writing its outputs.
+        """Start reading. Each part of a batch is a transaction, which must call :meth:`commit`.
 
-        The group continues from the checkpoint of its last commit. With another source, or with
-        ``from_offsets``, it gets a new checkpoint that starts from the stored offsets. That is
-        exact if the last source delivered in offset order or was read to its end.
+        The group continues from the checkpoint of its last commit. Of a batch that Spark runs
+        again, it takes what lies beyond the offsets stored for that batch.
+
+        With another source, or with ``from_offsets``, it gets a new checkpoint that starts from
+        the stored offsets. That is refused while its last files hold unread records below them.
         """
-        name = self._checkpoint_name(from_offsets)
-        positions = self._starting_positions(checkpoint_folder(self.store, name))
-
-        def timed_batch(batch: DataFrame, transaction: Transaction) -> None:
-            self._batch_started = time.monotonic()
-            transaction.checkpoints[self._owner] = name
-            write_batch(batch, transaction)
-
-        return stream_into(
-            self.store,
-            name,
-            self.source.open(positions),
-            timed_batch,
-            interval_seconds,
-            after_batch=self.source.after_batch,
-        )
+        checkpoint = self._checkpoint(from_offsets)
+
+        def write_part(part: DataFrame) -> None:
+            self._started = time.monotonic()
+            with self.store.transaction() as transaction:
+                transaction.checkpoints[self._owner] = checkpoint._asdict()
+                write_batch(part, transaction)
+
+        def process(batch: DataFrame, stream_id: str, batch_id: int) -> None:
+            # Only the first batch after a start can have run before.
+            if not self._batch:
+                batch = unread(batch, self._reached_in(stream_id, batch_id))
+            self._batch = {"stream_id": stream_id, "batch_id": batch_id}
+            cuts.for_each_part(batch, write_part)
+
+        self._batch = {}
+        stream = self.source.open(self._starting_positions(checkpoint))
+        folder = checkpoint_folder(self.store, checkpoint.name) / "stream"
+        return StreamJob(stream, folder.path, process, interval_seconds)
+
+    def commit(
+        self,
+        transaction: Transaction,
+        ranges: DataFrame,
+        outputs: Mapping[Table, DataFrame] | None = None,
+    ) -> list[Portion]:
+        """Add ``outputs``, move the group's offsets past ``ranges``, and enter these in the ledger.
+
+        ``ranges`` are read twice, so should be cached. Returns what was added to each of the
+        outputs, and last to the offset table.
+        """
+        written = transaction.add_all({**(outputs or {}), self.table: self._offset_rows(ranges)})
+        facts = self._batch | {
+            "group_id": self.group,
+            "commit_no": transaction.version,
+            "processing_ms": round((time.monotonic() - self._started) * 1000),
+        }
+        entries = ranges.withColumns({name: F.lit(value) for name, value in facts.items()})
+        now = F.timestamp_micros(F.lit(time.time_ns() // 1000))
+        transaction.add(LEDGER, entries.withColumn("batch_time", now))
+        if logger.isEnabledFor(logging.INFO):
+            for row in ranges.select(*PARTITION, "from_offset", "until_offset").collect():
+                logger.info("%s read %s/%d from offset %d until %d", self.group, *row)
+        return written
 
-    def _checkpoint_name(self, from_offsets: bool) -> str:
+    def _checkpoint(self, from_offsets: bool) -> _Checkpoint:
         """Never an older checkpoint than the last: it would not know what was read after it."""
-        of_source = f"source-{hashlib.sha256(self.source.address.encode()).hexdigest()[:16]}-"
-        last = self.store.snapshot().checkpoints.get(self._owner, "")
-        if last.startswith(of_source) and not from_offsets:
-            return last
-        return of_source + uuid.uuid4().hex
+        snapshot = self.store.snapshot()
+        if self._owner in snapshot.checkpoints:
+            last = _Checkpoint(**snapshot.checkpoints[self._owner])
+            if last.address == self.source.address and not from_offsets:
+                return last
+            if self._has_gaps(last, snapshot):
+                raise ValueError(
+                    f"{last.files} has unread records below the offsets of {self.group}; "
+                    "read it to its end first"
+                )
+        files = None if self.source.in_offset_order else self.source.path
+        return _Checkpoint(uuid.uuid4().hex, self.source.address, files, snapshot.version + 1)
+
+    def _has_gaps(self, last: _Checkpoint, snapshot: Snapshot) -> bool:
+        """Whether the last files hold more records below the stored offsets than were read."""
+        spark = self.store.root.spark
+        if not (last.files and Location(spark, last.files).exists()):
+            return False
+        due = unread(FileLog(last.files).records(spark), self._starting_positions(last))
+        passed = lookup(due, self.positions(snapshot), PARTITION, ["msg_offset"])
+        held = passed.where("msg_offset < next_offset").groupBy(*PARTITION).count()
+        read = (
+            snapshot.read(LEDGER)
+            .where((F.col("group_id") == self.group) & (F.col("commit_no") >= last.first_commit))
+            .groupBy(*PARTITION)
+            .agg(F.sum("records").alias("records"))
+        )
+        return not held.join(read, PARTITION).where("count > records").isEmpty()
 
-    def _starting_positions(self, checkpoint: Location) -> DataFrame:
+    def _starting_positions(self, checkpoint: _Checkpoint) -> DataFrame:
         """The positions at the checkpoint's first start.
 
         They are kept with it because files may arrive out of offset order. Filtering by later
         commits would lose the records of such a file after a restart.
         """
-        kept = checkpoint / "positions"
+        kept = checkpoint_folder(self.store, checkpoint.name) / "positions"
         if not kept.exists():
             self.positions(self.store.snapshot()).write.parquet(kept.path)
-        return checkpoint.spark.read.schema(POSITIONS_SCHEMA).parquet(kept.path)
-
-    def commit(self, transaction: Transaction, ranges: DataFrame) -> Portion:
-        """Enter a batch's offset ranges in the ledger, and move the group's offsets past them.
-
-        ``ranges`` are read twice, so should be cached. Returns what was added to the offset table.
-        """
-        elapsed_ms = round((time.monotonic() - self._batch_started) * 1000)
-        entries = self.source.with_backlog(ranges).select(
-            "*",
-            F.lit(self.group).alias("group_id"),
-            F.lit(transaction.version).alias("commit_no"),
-            F.timestamp_micros(F.lit(time.time_ns() // 1000)).alias("batch_time"),
-            F.lit(elapsed_ms).alias("processing_ms"),
+        return kept.spark.read.schema(POSITIONS_SCHEMA).parquet(kept.path)
+
+    def _reached_in(self, stream_id: str, batch_id: int) -> DataFrame:
+        """The positions that the committed parts of a batch have reached."""
+        return (
+            self.store.read(LEDGER)
+            .where((F.col("stream_id") == stream_id) & (F.col("batch_id") == batch_id))
+            .groupBy(*PARTITION)
+            .agg(F.max("until_offset").alias("next_offset"))
         )
-        offsets = self._offset_rows(ranges)
-        _, moved = transaction.add_all({LEDGER: entries, self.table: offsets})
-        if logger.isEnabledFor(logging.INFO):
-            for row in ranges.select(*PARTITION, "from_offset", "until_offset").collect():
-                logger.info("%s read %s/%d from offset %d until %d", self.group, *row)
-        return moved
 
 
 class TableConsumer(Consumer):
@@ -165,12 +226,30 @@ class HashConsumer(Consumer):
         return ranges.select(*hash_field(self.group), value)
 
 
-def batch_health(store: Store) -> DataFrame:
-    """Every committed batch's range per partition, with the batch's size, pace and backlog."""
+def batch_health(store: Store, log: DataFrame | None = None) -> DataFrame:
+    """Every commit's range per partition, with the commit's size and pace.
+
+    Given the ``log`` that was read, it also has the backlog: the offsets that had arrived by the
+    second of the commit and lay beyond the group's position.
+    """
     batch = Window.partitionBy("commit_no")
+    entries = store.read(LEDGER).drop("stream_id")
+    if log is not None:
+        behind = F.sum("backlog_offsets").over(batch)
+        entries = _with_backlog(entries, log).withColumn("batch_backlog", behind)
+    sized = entries.withColumn("batch_records", F.sum("records").over(batch))
+    return sized.withColumn("records_per_second", ratio("batch_records", "processing_ms") * 1000)
+
+
+def _with_backlog(entries: DataFrame, log: DataFrame) -> DataFrame:
+    """Sweep each partition's commits together with its end offsets, one for each second."""
+    second = period_start("broker_time", 1).alias("batch_time")
+    ends = log.groupBy(*PARTITION, second).agg((F.max("msg_offset") + 1).alias("end_offset"))
+    so_far = Window.partitionBy(*PARTITION).orderBy("batch_time")
+    reached = F.max("until_offset").over(Window.partitionBy(*GROUP_PARTITION).orderBy("commit_no"))
     return (
-        store.read(LEDGER)
-        .withColumn("batch_records", F.sum("records").over(batch))
-        .withColumn("batch_backlog", F.sum("backlog_offsets").over(batch))
-        .withColumn("records_per_second", ratio("batch_records", "processing_ms") * 1000)
+        entries.unionByName(ends, allowMissingColumns=True)
+        .withColumn("end_offset", F.max(F.greatest("end_offset", "until_offset")).over(so_far))
+        .where(F.isnotnull("commit_no"))
+        .withColumn("backlog_offsets", F.col("end_offset") - reached)
     )

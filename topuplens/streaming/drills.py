@@ -1,7 +1,7 @@
 """Recovery drills: crash a job at its most delicate moments, restart it, and let it finish.
 
 Run them against a scratch folder to show that a cluster's file system gives the guarantees that
-the jobs rely on. The source must deliver several batches.
+the jobs rely on. A drill fails if a planned crash does not happen.
 """
 
 from __future__ import annotations
@@ -10,13 +10,20 @@ from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from topuplens.operators.offsets import PARTITION, unread
 from topuplens.sinks.store import Store, Transaction
-from topuplens.sources.logs import LogSource
-from topuplens.streaming.kpi_job import start_kpi_job
-from topuplens.streaming.landing_job import start_landing_job
+from topuplens.sources.logs import FileLog
+from topuplens.streaming.consumer import Consumer, HashConsumer, TableConsumer
+from topuplens.streaming.cuts import Cuts
+from topuplens.streaming.kpi_job import KPI_GROUP, start_kpi_job
+from topuplens.streaming.landing_job import LANDING_GROUP, start_landing_job
 from topuplens.streaming.runner import StreamJob
 
+# One commit before the crash, the one that crashes, and one after, even for a single file.
+_THIRDS = Cuts(parts=3)
+
 
 class PlannedCrash(Exception):
     """The failure that a drill causes."""
@@ -46,33 +53,44 @@ class CrashingStore(Store):
         except StreamingQueryException:
             if not self.crashed:
                 raise
+        if not self.crashed:
+            raise RuntimeError(f"the job ended before commit {self._fatal_version}")
         expected = self._fatal_version if self._after_commit else self._fatal_version - 1
-        if self.crashed and self.snapshot().version != expected:
+        if self.snapshot().version != expected:
             raise RuntimeError(f"after the crash, readers don't see commit {expected}")
 
 
-def kpi_drill(source: LogSource, store: Store, provinces: DataFrame) -> None:
-    """Crash the KPI job in its second batch, first before the commit and then just after it.
+def kpi_drill(source: FileLog, store: Store, provinces: DataFrame) -> int:
+    """Crash the KPI job at its second commit, first before it and then just after it.
 
-    Each restart uses the same checkpoint, so Spark runs that batch three times. It counts once.
+    Spark runs that batch three times, and it counts once. Returns the number of crashes.
     """
 
     def start(target: Store) -> StreamJob:
-        return start_kpi_job(source, target, provinces, interval_seconds=0)
+        return start_kpi_job(source, target, provinces, interval_seconds=0, cuts=_THIRDS)
 
-    second_batch = store.snapshot().version + 2
-    CrashingStore(store, second_batch, after_commit=False).run(start)
-    CrashingStore(store, second_batch, after_commit=True).run(start)
-    start(store).drain()
+    return _drill(HashConsumer(source, store, KPI_GROUP), start, after_commit=[False, True])
 
 
-def landing_drill(source: LogSource, store: Store) -> None:
-    """Crash the landing job between its second batch's rows and their commit.
+def landing_drill(source: FileLog, store: Store) -> int:
+    """Crash the landing job between the rows of its second commit and their offsets.
 
-    The restart gets a new checkpoint, so it has only the stored offsets to go by.
+    The restart goes on from the offsets of the first commit. Returns the number of crashes.
     """
-    second_batch = store.snapshot().version + 2
-    CrashingStore(store, second_batch, after_commit=False).run(
-        lambda target: start_landing_job(source, target, interval_seconds=0)
-    )
-    start_landing_job(source, store, interval_seconds=0, from_offsets=True).drain()
+
+    def start(target: Store) -> StreamJob:
+        return start_landing_job(source, target, interval_seconds=0, cuts=_THIRDS)
+
+    return _drill(TableConsumer(source, store, LANDING_GROUP), start, after_commit=[False])
+
+
+def _drill(reader: Consumer, start: Callable[[Store], StreamJob], after_commit: list[bool]) -> int:
+    """A backlog too small to cut crashes at its only commit, and none at all can't crash."""
+    store, before = reader.store, reader.store.snapshot()
+    backlog = unread(reader.source.records(store.root.spark), reader.positions(before))
+    longest = backlog.groupBy(*PARTITION).count().agg(F.max("count")).first()[0]
+    crashes = after_commit if longest else []
+    for is_after in crashes:
+        CrashingStore(store, before.version + min(longest, 2), after_commit=is_after).run(start)
+    start(store).drain()
+    return len(crashes)

@@ -24,10 +24,11 @@ from topuplens.operators.counters import (
 from topuplens.operators.digest import digested
 from topuplens.operators.notices import RECHARGE_SERVICE
 from topuplens.operators.scaling import spread
-from topuplens.sinks.store import Store, Table, Transaction
+from topuplens.sinks.store import Portion, Store, Table, Transaction
 from topuplens.sources.logs import BATCH_SECONDS, LogSource
 from topuplens.sources.tables import COUNTER_STORE
 from topuplens.streaming.consumer import OFFSET_ENTRIES, HashConsumer
+from topuplens.streaming.cuts import UNCUT, Cuts
 from topuplens.streaming.runner import StreamJob
 
 KPI_GROUP = "kpi-main"
@@ -57,13 +58,14 @@ def start_kpi_job(
     interval_seconds: float = BATCH_SECONDS,
     service: str = RECHARGE_SERVICE,
     from_offsets: bool = False,
+    cuts: Cuts = UNCUT,
     publish: Callable[[DataFrame], None] | None = None,
 ) -> StreamJob:
     """Add the records that ``group`` has not read yet to the counters under ``prefix``.
 
-    ``publish`` receives, as entries, the new values of the counters and offsets that a batch
-    changed, just before the batch commits. After a crash it sees them again, so it should set
-    them and not add them.
+    Just before a batch commits, ``publish`` receives the stored values of the counters that it
+    changed, as entries, and once that has succeeded those of its offsets. After a crash it sees
+    them again, so it should set them and not add them.
     """
     check_prefix(prefix)
     consumer = HashConsumer(source, store, group)
@@ -71,14 +73,19 @@ def start_kpi_job(
     def write_batch(batch: DataFrame, transaction: Transaction) -> None:
         with digested(spread(batch), service) as digest:
             increments = counter_increments(digest.sums, provinces, prefix)
-            added, _ = transaction.add_all({COUNTERS: increments, QUARANTINE: digest.rejects})
-            offsets = consumer.commit(transaction, digest.ranges)
+            outputs = {COUNTERS: increments, QUARANTINE: digest.rejects}
+            counters, _, offsets = consumer.commit(transaction, digest.ranges, outputs)
         if publish:
-            counters = transaction.read(COUNTERS, added.dates)
-            changed = counters.join(added.read(), COUNTER_KEY, "left_semi")
-            publish(to_entries(changed).union(offsets.read()))
+            publish(to_entries(_now_stored(transaction, counters, COUNTER_KEY)))
+            moved = _now_stored(transaction, offsets, ["hash_key", "field_name"])
+            publish(moved.withColumnRenamed("hash_key", "store_key"))
 
-    return consumer.start(write_batch, interval_seconds, from_offsets)
+    return consumer.start(write_batch, interval_seconds, from_offsets, cuts)
+
+
+def _now_stored(transaction: Transaction, added: Portion, key: list[str]) -> DataFrame:
+    """The table's rows, old and new combined, for the keys that were just added to."""
+    return transaction.read(added.table, added.dates).join(added.read(), key, "left_semi")
 
 
 def import_kpi_state(

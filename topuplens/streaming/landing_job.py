@@ -6,19 +6,24 @@ store of Parquet tables or a SQL database.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topuplens.operators.offsets import PARTITION, group_positions, offset_ranges, value_bytes
 from topuplens.sinks.relational import Database
 from topuplens.sinks.store import Snapshot, Store, Table, Transaction
-from topuplens.sources.logs import BATCH_SECONDS, LogSource
+from topuplens.sources.logs import BATCH_SECONDS, RECORDS_PER_SECOND_AND_PARTITION, LogSource
 from topuplens.sources.tables import LANDED_VALUES
-from topuplens.streaming.consumer import OFFSET_ROWS, TableConsumer
+from topuplens.streaming.consumer import LEDGER, OFFSET_ROWS, TableConsumer
+from topuplens.streaming.cuts import UNCUT, Cuts
 from topuplens.streaming.runner import StreamJob
 from topuplens.workspace import cached, work_folder
 
 LANDING_GROUP = "raw-loader"
+RECORDS_PER_COMMIT = RECORDS_PER_SECOND_AND_PARTITION * BATCH_SECONDS
 
 # A row also tells where in the log it came from, unless it was imported.
 VALUES = Table(
@@ -34,11 +39,11 @@ def start_landing_job(
     group: str = LANDING_GROUP,
     interval_seconds: float = BATCH_SECONDS,
     from_offsets: bool = False,
+    cuts: Cuts = UNCUT,
 ) -> StreamJob:
     """Land each record that ``group`` has not read yet as ``(msg_value, 1)``, with no shuffle.
 
-    The intake limit belongs to the source. 1000 records per second and partition, at the default
-    interval, are ``KafkaLog(offsets_per_batch=2000)`` or ``MeteredLog(offsets_per_slice=2000)``.
+    The source limits a batch as a whole, and ``cuts`` what one commit takes of each partition.
     """
     consumer = TableConsumer(source, store, group)
 
@@ -47,7 +52,25 @@ def start_landing_job(
         with cached(offset_ranges(landed.read())) as ranges:
             consumer.commit(transaction, ranges)
 
-    return consumer.start(write_batch, interval_seconds, from_offsets)
+    return consumer.start(write_batch, interval_seconds, from_offsets, cuts)
+
+
+def subscribe(
+    source: LogSource,
+    store: Store,
+    topic: str,
+    group: str,
+    records_per_commit: int = RECORDS_PER_COMMIT,
+    interval_seconds: float = BATCH_SECONDS,
+) -> StreamJob:
+    """Land one topic, whatever partitions it has or gets, with a limit for each in a commit."""
+    return start_landing_job(
+        replace(source, topics=[topic]),
+        store,
+        group=group,
+        interval_seconds=interval_seconds,
+        cuts=Cuts(max_offsets=records_per_commit),
+    )
 
 
 def start_database_landing(
@@ -57,16 +80,20 @@ def start_database_landing(
     *,
     group: str = LANDING_GROUP,
     interval_seconds: float = BATCH_SECONDS,
+    records_per_commit: int = RECORDS_PER_COMMIT,
 ) -> StreamJob:
-    """Land the unread records in a SQL database. Its offsets are all that a restart needs."""
-    if not source.has_intake_limit:
-        raise ValueError("landing in a database needs a source with a limit on offsets per batch")
+    """Land the unread records in a SQL database. Its offsets are all that a restart needs.
+
+    A task gets at most ``records_per_commit`` records of a partition at a time.
+    """
+    if not source.in_offset_order:
+        raise ValueError("landing in a database needs a source that delivers in offset order")
+    cuts, land = Cuts(max_offsets=records_per_commit), partial(database.land, group=group)
     return StreamJob(
         source.open(database.positions(spark, group)),
         work_folder(spark, "database-landing").path,
-        lambda batch, _stream_id, _batch_id: database.land(batch, group),
+        lambda batch, _stream_id, _batch_id: cuts.for_each_part(batch, land),
         interval_seconds,
-        source.after_batch,
     )
 
 
@@ -101,3 +128,23 @@ def landing_report(before: Snapshot, after: Snapshot, group: str = LANDING_GROUP
         .fillna(0, ["rows_landed", "value_bytes"])
         .select(*PARTITION, "start_offset", "rows_landed", "value_bytes", "next_offset")
     )
+
+
+def subscription_report(snapshot: Snapshot, group: str) -> DataFrame:
+    """Per partition that a group has landed: its rows, its position, and its commits."""
+    landed = (
+        snapshot.read(VALUES)
+        .groupBy(*PARTITION)
+        .agg(
+            F.min("msg_offset").alias("first_offset"), F.count("*").alias("records"), value_bytes()
+        )
+    )
+    commits = (
+        snapshot.read(LEDGER)
+        .where(F.col("group_id") == group)
+        .groupBy(*PARTITION)
+        .agg(F.count("*").alias("commits"), F.max("records").alias("largest_commit"))
+    )
+    figures = "first_offset", "next_offset", "records", "value_bytes", "commits", "largest_commit"
+    positions = group_positions(snapshot.read(OFFSET_ROWS), group)
+    return landed.join(positions, PARTITION).join(commits, PARTITION).select(*PARTITION, *figures)

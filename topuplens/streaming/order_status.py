@@ -18,7 +18,6 @@ ORDER_STATUS = Table(
     "notices bigint, first_seen timestamp, last_seen timestamp",
     date=by_day("request_id"),
     combine=current_status,
-    merge_at=2,
 )
 
 

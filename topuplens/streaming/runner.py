@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import threading
-import time
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
@@ -27,7 +26,7 @@ class StreamJob:
     """A started stream that hands each micro-batch to ``process(batch, stream_id, batch_id)``.
 
     The stream's id lives in its checkpoint, so a new checkpoint, which counts batches from 0, has
-    a new id. ``after_batch`` is told how many seconds each batch took.
+    a new id.
     """
 
     def __init__(
@@ -36,10 +35,8 @@ class StreamJob:
         checkpoint: str,
         process: Callable[[DataFrame, str, int], None],
         interval_seconds: float,
-        after_batch: Callable[[float], None] | None = None,
     ) -> None:
         self._process = process
-        self._after_batch = after_batch
         self._stopping = False
         self._turned_away = False
         self._in_batch = threading.Lock()
@@ -57,10 +54,7 @@ class StreamJob:
             if self._stopping:
                 self._turned_away = True
                 raise JobStopping
-            started = time.monotonic()
             self._process(batch, self.query.id, batch_id)
-            if self._after_batch:
-                self._after_batch(time.monotonic() - started)
 
     def drain(self) -> None:
         """Work until the source has nothing new, then stop. Raises if the job fails."""
@@ -101,7 +95,6 @@ def stream_into(
     write_batch: BatchWriter,
     interval_seconds: float,
     *,
-    after_batch: Callable[[float], None] | None = None,
     stateful: bool = False,
 ) -> StreamJob:
     """Start a job whose batches ``write_batch`` turns into one transaction each.
@@ -123,4 +116,4 @@ def stream_into(
             batch.write.format("noop").mode("append").save()
 
     checkpoint = checkpoint_folder(store, name) / "stream"
-    return StreamJob(stream, checkpoint.path, process, interval_seconds, after_batch)
+    return StreamJob(stream, checkpoint.path, process, interval_seconds)

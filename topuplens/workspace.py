@@ -44,9 +44,14 @@ class Location:
 
     def names(self) -> list[str]:
         """The entries of this folder; none if it doesn't exist."""
-        if not self.exists():
+        entries = self._fs.listStatus(self._path) if self.exists() else []
+        if not entries:
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # Listed as "{A,B}" in the JVM, since three calls into it for each entry take far longer.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        parts = listed[1:-1].split(f",{paths[0].getParent().toString()}")
+        return sorted(part.rpartition("/")[2] for part in parts)
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern."""
