@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topuplens.functions.columns import quotient
 from topuplens.llm.documents import doc_key
 from topuplens.llm.words import SPACED
 from topuplens.operators.scaling import broadcast_if_small, lookup, with_preceding
@@ -26,7 +27,7 @@ from topuplens.workspace import materialize
 
 WEIGHT_PATTERN = (5, 2, 1)
 BLOCK_WORDS = 1024
-SHARD_BLOCKS = 256
+SHARD_BLOCKS = 8192
 # A source is laid out in runs of documents, so that no task has to order a large source.
 MIN_RUNS = 256
 DOCS_PER_RUN = 20_000
@@ -116,6 +117,12 @@ def mix_sources(
     return Mix(blocks, sizes, targets)
 
 
+def write_shards(blocks: DataFrame, folder: str) -> None:
+    """Write the blocks of a mix to a new folder, as one Parquet file per shard in slot order."""
+    in_order = blocks.repartition("shard").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(str(folder))
+
+
 def repeating_weights(docs: DataFrame, pattern: Sequence[float] = WEIGHT_PATTERN) -> DataFrame:
     """Weights that repeat ``pattern`` over the sources, taken by code point with null last."""
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
@@ -164,7 +171,7 @@ def pack_blocks(sized: DataFrame, sizes: DataFrame, block_words: int) -> DataFra
     )
 
     start, end = F.col("start"), F.col("end")
-    touched = F.sequence(_div(start, block_words), _div(end - 1, block_words))
+    touched = F.sequence(quotient(start, block_words), quotient(end - 1, block_words))
     block_start = F.col("block") * block_words
     first = F.greatest(start, block_start)
     n_words = (F.least(end, block_start + block_words) - first).cast("int")
@@ -186,24 +193,24 @@ def pack_blocks(sized: DataFrame, sizes: DataFrame, block_words: int) -> DataFra
 def draw_slots(targets: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
     """For each ``slot`` of each ``shard``, the source's ``block`` and how many words of it."""
     size, n_blocks, wanted = F.col("source_size"), F.col("n_blocks"), F.col("wanted")
-    last_epoch = _div(wanted % size + block_words - 1, block_words)
+    last_epoch = quotient(wanted % size + block_words - 1, block_words)
     quotas = materialize(
         targets.where(size > 0)
-        .withColumn("n_blocks", _div(size + block_words - 1, block_words))
+        .withColumn("n_blocks", quotient(size + block_words - 1, block_words))
         .withColumn("wanted", F.round("target").cast("long"))
-        .withColumn("quota", _div(wanted, size) * n_blocks + last_epoch)
+        .withColumn("quota", quotient(wanted, size) * n_blocks + last_epoch)
     )
     draws = lookup(_draw_sources(quotas, shard_blocks, seed), quotas, ["origin"], ["slot"])
 
-    epoch, index = _div(F.col("draw"), n_blocks), F.col("draw") % n_blocks
+    epoch, index = quotient(F.col("draw"), n_blocks), F.col("draw") % n_blocks
     # A source's short block ends each epoch, so the words before a draw follow from its number.
-    full_blocks = _div(size, block_words)
+    full_blocks = quotient(size, block_words)
     key = F.xxhash64(F.lit(seed), "origin", epoch)
     block = F.when(index < full_blocks, permuted(index, full_blocks, key)).otherwise(index)
     words_left = F.least(size, wanted - epoch * size) - index * block_words
     return materialize(
         draws.select(
-            _div(F.col("slot"), shard_blocks).alias("shard"),
+            quotient(F.col("slot"), shard_blocks).alias("shard"),
             (F.col("slot") % shard_blocks).cast("int").alias("slot"),
             "origin",
             epoch.cast("int").alias("epoch"),
@@ -230,8 +237,9 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
 def _draw_sources(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     """Give each ``slot`` of the mix a source, and number each source's slots by ``draw``.
 
-    Slots draw independently in proportion to the quotas, so a shard's counts are multinomial. The
-    few draws beyond a source's quota then go to the sources that fell short of theirs.
+    Slots draw independently in proportion to the quotas, so a shard's counts are multinomial. A
+    source that drew more than its quota then hands the few slots too many, evenly spaced over the
+    whole mix, to the sources that fell short of theirs.
     """
     n_slots = quotas.agg(F.sum("quota")).first()[0] or 0
     slots = quotas.sparkSession.range(n_slots).toDF("slot")
@@ -241,23 +249,27 @@ def _draw_sources(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
         drawn.select("slot", "origin", F.lit(1).alias("one")),
         ["origin"],
         order=["slot"],
-        block=_div(F.col("slot"), shard_blocks),
+        block=quotient(F.col("slot"), shard_blocks),
         preceding={"draw": (F.sum, "one")},
     )
     draws = materialize(numbered.select("slot", "origin", F.zeroifnull("draw").alias("draw")))
 
-    count, quota, draw = F.zeroifnull("count"), F.col("quota"), F.col("draw")
+    count, quota, surplus, draw = map(F.col, ("count", "quota", "surplus", "draw"))
     balance = materialize(
         quotas.select("origin", "quota")
         .join(draws.groupBy("origin").count(), "origin", "left")
-        .withColumn("earlier_surplus", _sum_before(F.greatest(count - quota, F.lit(0))))
+        .fillna({"count": 0})
+        .withColumn("surplus", F.greatest(count - quota, F.lit(0)))
+        .withColumn("earlier_surplus", _sum_before(surplus))
     )
     draws = lookup(draws, balance, ["origin"], ["slot"])
-    ticket = (F.col("earlier_surplus") + draw - quota).alias("ticket")
-    short = balance.select("origin", count.alias("count"), (quota - count).alias("tickets"))
-    moved = _deal(draws.where(draw >= quota).select("slot", ticket), short, n_slots)
-    moved = moved.select("slot", "origin", (count + F.col("ticket")).alias("draw"))
-    return draws.where(draw < quota).select(*moved.columns).union(moved)
+    handed_before = quotient(draw * surplus, count)
+    is_handed = quotient((draw + 1) * surplus, count) > handed_before
+    ticket = (F.col("earlier_surplus") + handed_before).alias("ticket")
+    short = balance.select("origin", "count", (quota - count).alias("tickets"))
+    handed = _deal(draws.where(is_handed).select("slot", ticket), short, n_slots)
+    kept = draws.where(~is_handed).select("slot", "origin", (draw - handed_before).alias("draw"))
+    return kept.union(handed.select("slot", "origin", count + F.col("ticket")))
 
 
 def _deal(tickets: DataFrame, holders: DataFrame, max_tickets: int) -> DataFrame:
@@ -272,10 +284,10 @@ def _deal(tickets: DataFrame, holders: DataFrame, max_tickets: int) -> DataFrame
     ranges = (
         holders.where("tickets > 0")
         .withColumn("first", _sum_before(F.col("tickets")))
-        .withColumn("range", F.explode(F.sequence(_div(first, width), _div(last, width))))
+        .withColumn("range", F.explode(F.sequence(quotient(first, width), quotient(last, width))))
     )
     return (
-        tickets.withColumn("range", _div(ticket, width))
+        tickets.withColumn("range", quotient(ticket, width))
         .join(broadcast_if_small(materialize(ranges)), "range")
         .where(ticket.between(first, last))
         .withColumn("ticket", ticket - first)
@@ -290,7 +302,3 @@ def _sum_before(amount: Column) -> Column:
 def _origin() -> Column:
     """The source in a struct, which matches in joins even if it is null."""
     return F.struct("source").alias("origin")
-
-
-def _div(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
