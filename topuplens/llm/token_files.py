@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ BLOCKS_PER_TASK = 64
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # How byte-level BPE vocabularies split a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The tokenizer's regex engine fails on runs of white space about ten times as long.
+MAX_SPACE_RUN = 100_000
 
 
 @dataclass(frozen=True)
@@ -76,8 +80,9 @@ def token_counts(
 def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary) -> DataFrame:
     """Write one file per partition in a new folder, and list ``doc_id``, ``file`` and ``ordinal``.
 
-    No text can produce the end-of-document id. Each partition is sorted, so a task that is run
-    again writes the same file.
+    No text can produce the end-of-document id. A run of white space is encoded in pieces of at most
+    ``MAX_SPACE_RUN`` characters. Each partition is sorted, so a task that is run again writes the
+    same file.
     """
     spark = docs.sparkSession
     folder = new_folder(spark, folder)
@@ -92,8 +97,9 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary) -> D
         with publish_file(folder, name) as stream:
             for chunk in text_chunks(batches):
                 for text in chunk["text"].to_pylist():
-                    ids = encoding.encode_to_numpy(text.decode(errors="replace"))
-                    stream.write(ids.astype(end.dtype).tobytes() + end.tobytes())
+                    for segment in _segments(text.decode(errors="replace")):
+                        stream.write(encoding.encode_to_numpy(segment).astype(end.dtype).tobytes())
+                    stream.write(end.tobytes())
                 ordinals = np.arange(n_written, n_written + len(chunk))
                 n_written += len(chunk)
                 yield pa.record_batch(
@@ -105,6 +111,12 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary) -> D
     return materialize(ordered.mapInArrow(write, "doc_id long, file string, ordinal long"))
 
 
+def _segments(text: str) -> list[str]:
+    runs = re.finditer(r"\s{2,}", text) if len(text) > MAX_SPACE_RUN else ()
+    cuts = [at for run in runs for at in range(*run.span(), MAX_SPACE_RUN)[1:]]
+    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]
+
+
 def scan_token_files(
     spark: SparkSession,
     folder: str,
