@@ -59,7 +59,7 @@ def quality_scores(
     The ranking is learned from at most ``max_pairs`` pairs of a good and a bad document, as
     ``labels`` (doc_id, quality 1 or 0) marks them. The threshold is the quantile ``reject_share``
     of the strengths of all documents. By default it is the quantile that misjudges the fewest
-    labelled ones. Accepted documents score at least ``PASS_SCORE``, and ties stand or fall together.
+    labelled ones. Accepted documents score at least ``PASS_SCORE``, and ties are treated alike.
 
     A text without words has no strength, scores 0 and takes no part in the quantile. Null and
     contradictory labels are ignored, and repeated ones count once. Unless both labels occur, there

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import operator
 import string
 from collections import Counter
 
@@ -33,6 +34,7 @@ FEATURES = (
     "distinct_word_share",
     "distinct_trigram_share",
     "top_word_share",
+    "doubled_word_share",
     "distinct_line_share",
     "finished_line_share",
 )
@@ -62,6 +64,7 @@ def _features(text: bytes) -> list[float] | None:
         len(counts) / len(words),
         len(trigrams) / (len(words) - 2) if trigrams else 1.0,
         max(counts.values()) / len(words),
+        sum(map(operator.eq, words, words[1:])) / len(words),
         sum(map(len, set(lines))) / sum(map(len, lines)),
         sum(line.endswith(b".") for line in lines) / len(lines),
     ]
