@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.llm.documents import (
@@ -31,6 +31,8 @@ LANDMARKS = 256
 RIDGE = 0.01
 MIN_SCORE = 0.5
 MAX_LANGUAGES = 512
+# The outputs for a text in a known language add up to about 1.
+_MIN_SUPPORT = 0.5
 _MAX_ORDER = 4
 _SLOT_BITS = 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -61,7 +63,7 @@ def fit_language_model(
     Rows with a null language or without a letter are ignored. The landmarks are shared evenly
     among the languages. With no examples the model knows no language.
     """
-    usable = labelled.where(F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where(_has_letter())
     examples = usable.select(F.col("lang").cast("string").alias("label"), text_bytes())
     sample = sample_per_label(examples, "text", examples_per_language)
     sample = materialize(sample.repartition(_TRAINING_TASKS))
@@ -86,9 +88,9 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row: ``doc``, the language ``lang_pred`` of its whole text, and a ``score``.
 
-    The score is the winner's share of all positive regression outputs. A tie goes to the language
-    that sorts first. A null text, a text without a letter, and every text if the model knows no
-    language get ``und`` with the score 0.
+    The score is the winner's share of all positive regression outputs, and less for a text that
+    resembles no known language. A tie goes to the language that sorts first. A null text, a text
+    without a letter, and every text if the model knows no language get ``und`` with the score 0.
     """
     names = np.array([UNDETERMINED, *model.languages])
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
@@ -98,9 +100,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         known = [any(map(str.isalpha, text.decode(errors="replace"))) for text in texts]
         if len(names) > 1:
             outputs = (presence(texts) @ weights.value)[known].astype(np.float64)
-            support = np.maximum(outputs, 1e-9)
+            support = np.maximum(outputs, 0)
             winners[known] = outputs.argmax(axis=1) + 1
-            scores[known] = support.max(axis=1) / support.sum(axis=1)
+            scores[known] = support.max(axis=1) / np.maximum(support.sum(axis=1), _MIN_SUPPORT)
         return [names[winners], scores]
 
     return map_texts(docs, predict, "lang_pred string, score double", _TEXTS_AT_ONCE)
@@ -112,7 +114,12 @@ def keep_languages(
     languages: Collection[str] | None = None,
     min_score: float = MIN_SCORE,
 ) -> DataFrame:
-    """The rows, unchanged, identified with ``min_score`` as a wanted language (by default, any)."""
+    """The rows, unchanged, identified with ``min_score`` as one of ``languages``, or as any.
+
+    If any will do and the model knows none, it can reject only the texts without a letter.
+    """
+    if languages is None and not model.languages:
+        return docs.where(_has_letter())
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     accepted = F.col("lang_pred").isin(sorted(wanted)) & (F.col("score") >= min_score)
     return drop_documents(docs, identify_languages(docs, model).where(~accepted))
@@ -131,6 +138,10 @@ def presence(texts: list[bytes]) -> np.ndarray:
     return matrix
 
 
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _collect_presence(landmarks: DataFrame) -> np.ndarray:
     """The presence vectors of the landmarks. They have a fixed size, however long the texts are."""
 
