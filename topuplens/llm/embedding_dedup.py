@@ -74,8 +74,8 @@ def near_duplicate_vectors(
     angle = math.acos(min_cosine)
     spaces = distinct.groupBy("space").count()
     dimensions, largest = spaces.agg(F.max("space.dimensions"), F.max("count")).first()
-    reach = angle * (1 + 2 * CLUMP_SHARE)
-    index = CrossPolytope.tuned(dimensions or 1, (largest or 0) / chunk_vectors, reach, recall, seed)
+    reach, n_buckets = angle * (1 + 2 * CLUMP_SHARE), (largest or 0) / chunk_vectors
+    index = CrossPolytope.tuned(dimensions or 1, n_buckets, reach, recall, seed)
 
     members = materialize(_clumps(distinct, index, angle * CLUMP_SHARE, chunk_vectors))
     settled = materialize(_leader_links(members, index, min_cosine, chunk_vectors))
@@ -105,7 +105,9 @@ def _has_direction(vector: str) -> Column:
     return finite & F.exists(vector, lambda x: x != 0)
 
 
-def _clumps(points: DataFrame, index: CrossPolytope, radius: float, chunk_vectors: int) -> DataFrame:
+def _clumps(
+    points: DataFrame, index: CrossPolytope, radius: float, chunk_vectors: int
+) -> DataFrame:
     """Add each point's ``leader``, and the ``radius`` and ``clump_weight`` of that leader's clump.
 
     In order of their ids, the points of a chunk join the first leader within ``radius``, or lead.

@@ -74,8 +74,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = UNKNOWN_DATE) -> i
 def read_headers(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each response and revisit in a folder's archives, with its place there.
 
-    A response's ``payload_digest`` (base32 SHA-1) and ``payload_bytes`` are measured on its payload.
-    A revisit has the digest that it declares, and no size. A damaged archive is an error.
+    A response's ``payload_digest`` (base32 SHA-1) and ``payload_bytes`` are measured. A revisit has
+    the digest that it declares, and no size. A damaged archive is an error.
     """
     schema = arrow_schema(_HEADER_FIELDS)
 
