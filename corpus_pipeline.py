@@ -7,10 +7,13 @@ rows of ``docs`` unchanged, extra columns included. No rows in give no rows out.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from topuplens.llm import decontamination, language_id, mixing, quality, simhash
 from topuplens.llm.tables import read_table
+from topuplens.session import session_builder
 from topuplens.workspace import work_folder
 
 
@@ -26,7 +29,7 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop texts without a letter, and those in which no language of the corpus prevails.
 
     The model learns from the rows that have a ``lang``, and judges all rows by their text alone.
-    If no row has one, no language is known and every row goes.
+    If no row has one, only the texts without a letter go.
     """
     return language_id.keep_languages(docs, language_id.fit_language_model(docs))
 
@@ -72,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet((folder / name).path)
         docs = spark.read.parquet((folder / name).path)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of input tables, as NAME.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the shards of the mix")
+    options = parser.parse_args()
+    spark = session_builder("corpus pipeline").getOrCreate()
+    mixing.write_shards(run(spark, options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()
