@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topuplens.operators.scaling import lookup
@@ -43,13 +43,15 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """
     levels = []
     links = materialize(links.select("left", "right").where(F.col("left") != F.col("right")))
+    # A node has one row for each task at most, so no window is large.
+    smallest_root = F.min("root").over(Window.partitionBy("node"))
+    is_first = F.row_number().over(Window.partitionBy("node").orderBy("root")) == 1
     while n_links := links.count():
         shares = _share_out(links, math.ceil(n_links / links_per_task), seed=len(levels))
-        local = materialize(shares.mapInArrow(_contract, "node long, root long"))
-        level = materialize(local.groupBy("node").agg(F.min("root").alias("component")))
-        levels.append(level)
-        split = lookup(local, level, ["node"], ["root"]).where("root != component")
-        links = materialize(split.select("root", "component").toDF("left", "right").distinct())
+        local = shares.mapInArrow(_contract, "node long, root long")
+        level = materialize(local.withColumns({"component": smallest_root, "first": is_first}))
+        levels.append(level.where("first").select("node", "component"))
+        links = level.where("root != component").select("root", "component").toDF("left", "right")
 
     if not levels:
         return no_rows(links.sparkSession, "node long, component long")
