@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -30,19 +30,19 @@ def lists_by_owner(values: pa.Array, owners: np.ndarray, n_owners: int) -> pa.Li
 
 @dataclass(frozen=True)
 class Words:
-    """The longest runs of characters outside some ranges of ASCII, which include the space."""
+    """The longest runs of characters other than some of ASCII, which include the space."""
 
-    separators: tuple[tuple[int, int], ...]
+    separators: bytes
 
     def of(self, text: Column) -> Column:
         """The words of a text as they stand. Null has none."""
-        ranges = "".join(rf"\x{low:02X}-\x{high:02X}" for low, high in self.separators)
-        return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[^{ranges}]+"), 0)
+        # Java looks single characters up in a table, but tries ranges one after the other.
+        listed = "".join(rf"\x{code:02X}" for code in self.separators)
+        return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[^{listed}]+"), 0)
 
     def lowered(self, texts: list[bytes]) -> pa.ListArray:
         """The words of each UTF-8 text, with A to Z in lower case."""
-        blanks = bytes(code for low, high in self.separators for code in range(low, high + 1))
-        table = bytes.maketrans(blanks, b" " * len(blanks)).lower()
+        table = bytes.maketrans(self.separators, b" " * len(self.separators)).lower()
         joined = b" ".join([*texts, b""]).translate(table)
         inside = np.frombuffer(joined, np.uint8) != ord(" ")
         starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T
@@ -53,6 +53,6 @@ class Words:
 
 
 # Separated by ASCII white space.
-SPACED = Words(((0x09, 0x0D), (0x20, 0x20)))
+SPACED = Words(whitespace.encode())
 # Separated by all of ASCII but its letters and digits.
-ALPHANUMERIC = Words(((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F)))
+ALPHANUMERIC = Words(bytes(code for code in range(128) if not chr(code).isalnum()))
