@@ -21,31 +21,32 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.llm.frequencies import HEAD_BYTES, count_units, sum_over_units
-from topuplens.llm.words import offsets
+from topuplens.llm.words import SPACED, offsets
 from topuplens.workspace import materialize
 
 DEPTH = 4
 GRAMS_PER_GROUP = 50_000
 # No UTF-8 text has this byte. It ends each text, and fills the context before its start.
 BOUNDARY = b"\xff"
+_TO_LOWER_AND_SPACE = bytes.maketrans(SPACED.separators, b" " * len(SPACED.separators)).lower()
 _SUBTREE_DEPTH = 2
 _TWO_BYTES = 0xFFFF
 _BITS = range(8)
 
 
 def code_lengths(
-    docs: DataFrame, training: DataFrame, depth: int = DEPTH, head_bytes: int = HEAD_BYTES
+    docs: DataFrame, is_training: Column, depth: int = DEPTH, head_bytes: int = HEAD_BYTES
 ) -> DataFrame:
     """For each row: ``doc``, ``n_bytes``, and its code length in ``bits`` and ``bits_per_byte``.
 
-    The model learns from all texts of ``training``, with ``depth`` bytes of context. It sees a text
-    as its words with A to Z in lower case, joined by single spaces, and one end mark. So null and
-    empty texts have one byte. Repeated training rows count each time. Without any, a byte takes
-    eight bits.
+    The model learns from all rows for which ``is_training`` is true, with ``depth`` bytes of
+    context. It sees a text as its words with A to Z in lower case, joined by single spaces, and one
+    end mark. So null and empty texts have one byte. Repeated training rows count each time. Without
+    any, a byte takes eight bits.
 
     A subtree must fit one task. It has at most ``alphabet ** (depth - 1)`` grams, however large or
     skewed the corpus is, which is why the depth is limited.
@@ -53,9 +54,11 @@ def code_lengths(
     if not _SUBTREE_DEPTH <= depth <= DEPTH:
         raise ValueError(f"depth must be from {_SUBTREE_DEPTH} to {DEPTH}")
     cut = partial(_grams, depth=depth)
-    trained = count_units(training, cut, "long").withColumnRenamed("n", "trained")
-    grams = materialize(count_units(docs, cut, "long").join(trained, "unit", "full").fillna(0))
-    table = materialize(_gram_lengths(grams, depth).where("n > 0"))
+    trained = count_units(docs.where(is_training), cut, "long").withColumnRenamed("n", "trained")
+    others = count_units(docs.where(~is_training.eqNullSafe(True)), cut, "long")
+    grams = others.join(trained, "unit", "full").fillna(0)
+    grams = materialize(grams.withColumn("n", F.col("n") + F.col("trained")))
+    table = materialize(_gram_lengths(grams, depth))
     return sum_over_units(docs, cut, table, head_bytes).select(
         "doc",
         F.col("n_units").alias("n_bytes"),
@@ -66,13 +69,19 @@ def code_lengths(
 
 def _grams(texts: list[bytes], depth: int) -> pa.ListArray:
     """The gram of each byte of each text, read as overlapping big-endian longs."""
-    padded = [BOUNDARY * 7 + b" ".join(text.lower().split()) + BOUNDARY for text in texts]
+    padded = [BOUNDARY * 7 + _single_spaced(text) + BOUNDARY for text in texts]
     windows = [np.ndarray(len(text) - 7, ">i8", text, strides=1) for text in padded]
     grams = np.concatenate(windows, dtype=np.int64)
     grams &= _mask(depth)
     return pa.ListArray.from_arrays(offsets([len(window) for window in windows]), grams)
 
 
+def _single_spaced(text: bytes) -> bytes:
+    """The lower-cased words joined by spaces. Most texts need not be split for that."""
+    spaced = text.translate(_TO_LOWER_AND_SPACE).strip()
+    return b" ".join(spaced.split()) if b"  " in spaced else spaced
+
+
 def _gram_lengths(grams: DataFrame, depth: int) -> DataFrame:
     """Turn grams (unit, n, trained) into (unit, n, value): the bits that the last byte takes."""
 

@@ -9,13 +9,13 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.llm.documents import map_texts, text_bytes, text_chunks
-from topuplens.llm.words import lists_by_owner
 from topuplens.workspace import materialize
 
 # Cuts each of some UTF-8 texts into a list of units.
@@ -30,8 +30,8 @@ def count_units(docs: DataFrame, cut: Cut, unit_type: str) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            counts = pc.value_counts(cut(chunk["text"].to_pylist()).flatten())
-            yield pa.record_batch(counts.flatten(), names=["unit", "n"])
+            units = cut(chunk["text"].to_pylist()).flatten()
+            yield pa.record_batch(_tally(units), names=["unit", "n"])
 
     partial = docs.select(text_bytes()).mapInArrow(count, f"unit {unit_type}, n long")
     return partial.groupBy("unit").agg(F.sum("n").alias("n"))
@@ -50,12 +50,12 @@ def sum_over_units(
 
     def settle(texts: list[bytes]) -> list:
         lists = cut(texts)
-        units, owners = lists.flatten(), lists.value_parent_indices().to_numpy()
-        places = pc.index_in(units, head.value["unit"])
-        values = head.value["value"].take(places).fill_null(0).to_numpy()
-        unsettled = pc.indices_nonzero(places.is_null()).to_numpy()
-        rest = lists_by_owner(units.take(unsettled), owners[unsettled], len(texts))
-        return [lists.value_lengths(), np.bincount(owners, values, len(texts)), rest]
+        units, bounds = lists.flatten(), lists.offsets.to_numpy()
+        places, values = _places(units, head.value.index), head.value.to_numpy()
+        totals = [values[own[own >= 0]].sum() for own in np.split(places, bounds[1:-1])]
+        unsettled = np.flatnonzero(places < 0)
+        rest = pa.ListArray.from_arrays(np.searchsorted(unsettled, bounds), units.take(unsettled))
+        return [lists.value_lengths(), totals, rest]
 
     fields = f"n_units long, total double, rest array<{dict(table.dtypes)['unit']}>"
     rows = materialize(
@@ -67,19 +67,40 @@ def sum_over_units(
         .groupBy("row")
         .agg(F.count("*").alias("n_joined"), F.sum("value").alias("joined"))
     )
-    return rows.withColumn("rest", F.size("rest")).join(joined, "row", "left").select(
+    sized = rows.withColumn("n_rest", F.size("rest"))
+    return sized.join(joined, "row", "left").select(
         "doc",
         "n_units",
-        (F.col("n_units") - F.col("rest") + F.zeroifnull("n_joined")).alias("n_found"),
+        (F.col("n_units") - F.col("n_rest") + F.zeroifnull("n_joined")).alias("n_found"),
         (F.col("total") + F.zeroifnull("joined")).alias("total"),
     )
 
 
-def _most_frequent(table: DataFrame, max_bytes: int) -> pa.Table:
-    """The units of the top bands of frequency, as many whole bands as fit ``max_bytes``."""
+def _most_frequent(table: DataFrame, max_bytes: int) -> pd.Series:
+    """The values by unit for the top bands of frequency, as many whole bands as fit."""
     band = F.floor(4 * F.log2("n"))
     entry_bytes = F.octet_length(F.col("unit").cast("string")) + _ENTRY_OVERHEAD
     bands = sorted(table.groupBy(band).agg(F.sum(entry_bytes)).collect(), reverse=True)
     so_far = accumulate(size for _, size in bands)
     fitting = [number for (number, _), size in zip(bands, so_far) if size <= max_bytes]
-    return table.where(band.isin(fitting)).select("unit", "value").toArrow().combine_chunks()
+    head = table.where(band.isin(fitting)).select("unit", "value").toArrow()
+    return pd.Series(head["value"].to_numpy(), head["unit"].to_numpy())
+
+
+def _tally(units: pa.Array) -> list:
+    """The distinct units and their counts. Numbers are sorted faster than they are hashed."""
+    if pa.types.is_integer(units.type):
+        return list(np.unique(units.to_numpy(), return_counts=True))
+    return pc.value_counts(units).flatten()
+
+
+def _places(units: pa.Array, index: pd.Index) -> np.ndarray:
+    """Where each unit is in an index, or -1. Only distinct words are made Python objects.
+
+    An index keeps its hash table, which Arrow's lookups would build again for each call.
+    """
+    if pa.types.is_integer(units.type):
+        return index.get_indexer(units.to_numpy())
+    encoded = units.dictionary_encode()
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+    return index.get_indexer(distinct)[encoded.indices.to_numpy()]

@@ -112,9 +112,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's log10 probability under context-tree weighting, and under a unigram baseline."""
     docs = read_table(spark, data_dir, "documents")
-    training = docs.where(~in_fold(7, 2))
-    lengths = context_tree.code_lengths(docs, training).dropDuplicates(["doc"])
-    both = unigram.unigram_scores(docs, training).join(lengths, "doc")
+    is_training = ~in_fold(7, 2)
+    lengths = context_tree.code_lengths(docs, is_training).dropDuplicates(["doc"])
+    both = unigram.unigram_scores(docs, is_training).join(lengths, "doc")
     return both.select(
         "doc.doc_id",
         in_fold(7, 2, "doc.doc_id").alias("held_out"),

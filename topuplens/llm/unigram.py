@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.llm.frequencies import HEAD_BYTES, count_units, sum_over_units
@@ -12,13 +12,14 @@ from topuplens.llm.words import SPACED
 from topuplens.workspace import materialize
 
 
-def unigram_scores(docs: DataFrame, training: DataFrame, head_bytes: int = HEAD_BYTES) -> DataFrame:
+def unigram_scores(docs: DataFrame, is_training: Column, head_bytes: int = HEAD_BYTES) -> DataFrame:
     """For each row: ``doc``, ``n_tokens``, ``n_known``, ``train_tokens`` and ``log10_probability``.
 
-    A text's tokens are its words, with A to Z in lower case, and one end mark. So null and empty
-    texts have one token. Repeated training rows count each time. Without any, no token is known
-    and every score is 0.
+    The model counts the tokens of all rows for which ``is_training`` is true. A text's tokens are
+    its words, with A to Z in lower case, and one end mark. So null and empty texts have one token.
+    Repeated training rows count each time. Without any, no token is known and every score is 0.
     """
+    training = docs.where(is_training)
     words = count_units(training, SPACED.lowered, "binary")
     table = materialize(words.withColumn("value", F.log10(F.col("n") + 1)))
     n_words, n_distinct = table.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
