@@ -140,3 +140,17 @@ def archive_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         F.when(F.col("record_type") == "revisit", F.col("original.page_id")).alias("refers_to"),
     )
+
+
+ALL = (
+    token_counts,
+    source_mix,
+    embedding_duplicates,
+    benchmark_contamination,
+    license_scan,
+    simhash_duplicates,
+    document_languages,
+    document_quality,
+    language_model_scores,
+    archive_revisits,
+)

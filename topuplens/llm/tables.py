@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from topuplens.workspace import Location
 
 _MIN_TASK_BYTES = 1024**2
+_ROW_GROUP_BYTES = 128 * 1024**2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a whole table. A small single file, which Spark can't split, is dealt to the cores."""
     location = Location(spark, data_dir) / f"{name}.parquet"
     table = spark.read.parquet(location.path)
-    cores = spark.sparkContext.defaultParallelism
-    shares = location.size() // _MIN_TASK_BYTES if location.is_file() else 0
-    return table.repartition(min(shares, cores)) if 1 < shares <= 16 * cores else table
+    size = location.size() if location.is_file() else 0
+    tasks = min(size // _MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return table.repartition(tasks) if tasks > 1 and size < _ROW_GROUP_BYTES else table
