@@ -76,6 +76,18 @@ def map_texts(
     return docs.select(doc_key(docs), text_bytes()).mapInArrow(run, ddl)
 
 
+def filter_texts(
+    docs: DataFrame, accept: Callable[[list[bytes]], np.ndarray], max_rows: int = CHUNK_ROWS
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose texts pass. Nothing is shuffled."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        chunks = text_chunks([pa.record_batch({"text": texts})], max_rows)
+        return pa.array(np.concatenate([accept(chunk["text"].to_pylist()) for chunk in chunks]))
+
+    return docs.where(F.arrow_udf(run, "boolean")(text_bytes()))
+
+
 def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc`` is not among ``rejected``."""
     keys = broadcast_if_small(materialize(rejected.select("doc")))

@@ -8,16 +8,16 @@ rest. N-grams are hashed to slots, which makes every kernel evaluation a matrix
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topuplens.llm.documents import (
-    drop_documents,
+    filter_texts,
     map_texts,
     sample_per_label,
     text_bytes,
@@ -92,19 +92,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     resembles no known language. A tie goes to the language that sorts first. A null text, a text
     without a letter, and every text if the model knows no language get ``und`` with the score 0.
     """
-    names = np.array([UNDETERMINED, *model.languages])
-    weights = docs.sparkSession.sparkContext.broadcast(model.weights)
-
-    def predict(texts: list[bytes]) -> list[np.ndarray]:
-        winners, scores = np.zeros(len(texts), int), np.zeros(len(texts))
-        known = [any(map(str.isalpha, text.decode(errors="replace"))) for text in texts]
-        if len(names) > 1:
-            outputs = (presence(texts) @ weights.value)[known].astype(np.float64)
-            support = np.maximum(outputs, 0)
-            winners[known] = outputs.argmax(axis=1) + 1
-            scores[known] = support.max(axis=1) / np.maximum(support.sum(axis=1), _MIN_SUPPORT)
-        return [names[winners], scores]
-
+    predict = _predictor(docs.sparkSession, model)
     return map_texts(docs, predict, "lang_pred string, score double", _TEXTS_AT_ONCE)
 
 
@@ -121,8 +109,13 @@ def keep_languages(
     if languages is None and not model.languages:
         return docs.where(_has_letter())
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
-    accepted = F.col("lang_pred").isin(sorted(wanted)) & (F.col("score") >= min_score)
-    return drop_documents(docs, identify_languages(docs, model).where(~accepted))
+    predict = _predictor(docs.sparkSession, model)
+
+    def accept(texts: list[bytes]) -> np.ndarray:
+        found, scores = predict(texts)
+        return np.isin(found, list(wanted)) & (scores >= min_score)
+
+    return filter_texts(docs, accept, _TEXTS_AT_ONCE)
 
 
 def presence(texts: list[bytes]) -> np.ndarray:
@@ -138,6 +131,25 @@ def presence(texts: list[bytes]) -> np.ndarray:
     return matrix
 
 
+def _predictor(spark: SparkSession, model: LanguageModel) -> Callable[[list[bytes]], list]:
+    """A function for tasks that gives the languages and the scores of some texts."""
+    names = np.array([UNDETERMINED, *model.languages])
+    weights = spark.sparkContext.broadcast(model.weights)
+
+    def predict(texts: list[bytes]) -> list[np.ndarray]:
+        winners, scores = np.zeros(len(texts), int), np.zeros(len(texts))
+        known = [any(map(str.isalpha, text.decode(errors="replace"))) for text in texts]
+        if len(names) > 1:
+            present = presence(texts)
+            outputs = (present @ weights.value / np.sqrt(present.sum(axis=1))[:, None])[known]
+            support = np.maximum(outputs, 0)
+            winners[known] = outputs.argmax(axis=1) + 1
+            scores[known] = support.max(axis=1) / np.maximum(support.sum(axis=1), _MIN_SUPPORT)
+        return [names[winners], scores]
+
+    return predict
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 

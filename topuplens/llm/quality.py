@@ -67,9 +67,9 @@ def quality_scores(
     """
     features = materialize(text_features(docs))
     agreed = F.when(F.min("quality") == F.max("quality"), F.min("quality")).alias("label")
-    verdicts = labels.groupBy("doc_id").agg(agreed).where("label in (0, 1)")
+    marks = labels.groupBy("doc_id").agg(agreed).where("label in (0, 1)")
     rated = features.where("features is not null").select("doc.doc_id", "features")
-    labelled = materialize(rated.join(verdicts, "doc_id"))
+    labelled = materialize(rated.join(marks, "doc_id"))
 
     ranker = fit_ranker(labelled, preferences_from_labels(labelled, max_pairs), max_pairs)
     strength = ranker.strength("features")
