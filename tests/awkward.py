@@ -153,7 +153,7 @@ def _offset_hashes(rng: random.Random) -> list[tuple]:
 
 def _batch_ranges(rng: random.Random) -> list[tuple]:
     rows = [("idle", "retired", 0, 3, 3, at())]
-    for group in ("g1", "g2"):
+    for group in ("kpi-legacy", "g2"):
         for place, offset in PARTITION_STARTS.items():
             for _ in range(25):
                 offset += rng.choice([0, 0, 0, 0, -15, -60, 9])

@@ -9,6 +9,7 @@ import pytest
 
 from tests.builders import add_file, at, frame, message, record
 from tests.comparing import assert_same, records, rows, run_sql
+from topuplens.jobs import compaction
 from topuplens.operators.offsets import hash_positions
 from topuplens.plans import streams
 from topuplens.plans.catalog import SQL
@@ -180,6 +181,16 @@ def test_a_stop_lets_the_running_batch_commit(store, provinces, count, tmp_path)
     assert orders_counted(store) == 2
 
 
+def test_folders_are_merged_beside_the_stream(store, count, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(compaction, "MERGE_AT", 2)
+    with compaction.Housekeeping(store).in_background(every_seconds=0.1):
+        count(FileLog(add_file(tmp_path, TOPIC_LOG, orders_at(*range(6)))), cuts=Cuts(parts=6))
+    assert (orders_counted(store), next_offsets(store)) == (6, [6])
+    assert store.read(consumer.LEDGER).count() == 6
+    assert len(store.snapshot().portion(kpi_job.COUNTERS).folders) < 6
+    assert "could not tidy" not in caplog.text
+
+
 def test_offset_ranges_are_logged(count, tmp_path, caplog):
     with caplog.at_level(logging.INFO, logger="topuplens"):
         count(FileLog(add_file(tmp_path, TOPIC_LOG, orders_at(5, 7))))

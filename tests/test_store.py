@@ -171,6 +171,12 @@ def test_commit_files_do_not_pile_up_and_a_writer_far_behind_still_fails(spark,
     assert len((store.root / "commits").names()) == KEPT_COMMITS
 
 
+def test_a_store_in_another_layout_is_refused_rather_than_read_as_empty(store):
+    store.commit_file(1).publish_text('{"tables": {}, "batches": {}, "checkpoints": {}}')
+    with pytest.raises(ValueError, match="another layout"):
+        store.read(SUMS)
+
+
 def test_a_path_that_reads_as_a_pattern_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="pattern"):
         Store(spark, tmp_path / "kpi[1]")

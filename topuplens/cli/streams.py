@@ -6,9 +6,9 @@ import math
 import pkgutil
 import signal
 import threading
-import time
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,7 +21,6 @@ from topuplens.cli.options import (
     open_store,
     session,
 )
-from topuplens.functions.times import MINUTE
 from topuplens.jobs.compaction import Housekeeping
 from topuplens.operators.notices import RECHARGE_SERVICE
 from topuplens.sinks.keyvalue import publish_entries
@@ -39,7 +38,6 @@ from topuplens.streaming.runner import StreamJob
 from topuplens.streaming.service_split import start_service_split
 from topuplens.workspace import Location
 
-HOUSEKEEPING_SECONDS = MINUTE
 _WATCHES = {
     "rate-alerts": boards.start_rate_alerts,
     "distinct-hours": start_deduplicated_kpi,
@@ -142,22 +140,11 @@ def _provinces(options: Namespace) -> DataFrame:
 
 
 def _supervise(job: StreamJob, options: Namespace, store: Store | None = None) -> None:
-    """Run a job to its end. Meanwhile this thread, which is otherwise idle, tidies its store."""
-    tidy = Housekeeping(store).run if store else lambda: None
-    last_tidied = time.monotonic()
-
-    def ends_within(seconds: int) -> bool:
-        nonlocal last_tidied
-        if time.monotonic() - last_tidied >= HOUSEKEEPING_SECONDS:
-            tidy()
-            last_tidied = time.monotonic()
-        return job.wait(seconds)
-
-    if options.drain:
-        job.drain()
-        tidy()
-    else:
-        _run_until_told(ends_within, job.stop, options)
+    with Housekeeping(store).in_background() if store else nullcontext():
+        if options.drain:
+            job.drain()
+        else:
+            _run_until_told(job.wait, job.stop, options)
 
 
 def _run_until_told(

@@ -6,15 +6,18 @@ no commit, so all of this is safe while a job writes to the store.
 
 from __future__ import annotations
 
+import logging
+import threading
 import time
 import uuid
 from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import groupby
 from operator import attrgetter
 
 from pyspark.sql.types import StructType
 
-from topuplens.functions.times import HOUR
+from topuplens.functions.times import HOUR, MINUTE
 from topuplens.jobs.restatement import DAY_TOTALS, MERGED_OFFSETS
 from topuplens.sinks.store import Folder, Portion, Snapshot, Store, Table
 from topuplens.streaming import (
@@ -29,6 +32,8 @@ from topuplens.streaming import (
 )
 from topuplens.workspace import OwnFolder, OwnPath
 
+logger = logging.getLogger(__name__)
+
 # The tables that combine rows when they are read.
 UPSERTED_TABLES = (
     kpi_job.COUNTERS,
@@ -92,6 +97,26 @@ class Housekeeping:
         self._merged: set[str] = set()
         self._unused_since: dict[str, float] = {}
 
+    @contextmanager
+    def in_background(self, every_seconds: float = MINUTE) -> Iterator[None]:
+        """Run now and then during the ``with`` block. A failure is logged, and tried again."""
+        ended = threading.Event()
+
+        def keep_running() -> None:
+            while not ended.wait(every_seconds):
+                try:
+                    self.run()
+                except Exception:
+                    logger.exception("could not tidy %s", self._store.root.path)
+
+        thread = threading.Thread(target=keep_running)
+        thread.start()
+        try:
+            yield
+        finally:
+            ended.set()
+            thread.join()
+
     def run(self) -> None:
         for portion in _by_date(self._store, self._tables):
             if len(portion.folders) >= MERGE_AT and len((due := _newest_tier(portion)).folders) > 1:

@@ -16,14 +16,14 @@ from topuplens.workspace import materialize
 ITERATIONS = 20
 MIN_SAMPLES = 30
 MIN_DEVIATION = 0.01
-_ROUNDS_PER_CHECKPOINT = 4
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def fit_duration_modes(orders: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """Per province code with enough positive durations: both modes, and the slow one's share.
 
     The components start one standard deviation to either side of the mean, with equal weights.
-    Each round is one aggregation of the histogram, so no code has to fit a task.
+    Each iteration is one aggregation of the histogram, so no code has to fit a task.
     """
     x, count, centre = F.col("x"), F.col("orders"), F.col("centre")
     histogram = duration_histogram(orders.where(F.col("times_ms") > 0), ["province_code"])
@@ -35,7 +35,7 @@ def fit_duration_modes(orders: DataFrame, iterations: int = ITERATIONS) -> DataF
         F.when(F.count("*") == 1, F.min(x)).otherwise(_mean(x, count)).alias("centre"),
     )
     model = materialize(codes.where(F.col("samples") >= MIN_SAMPLES))
-    # Every round has one row for each of these codes, so one count serves them all.
+    # Every iteration has one row for each of these codes, so one count serves them all.
     can_broadcast = is_small(model)
 
     def refit(model: DataFrame, parameters: list[Column]) -> DataFrame:
@@ -52,7 +52,7 @@ def fit_duration_modes(orders: DataFrame, iterations: int = ITERATIONS) -> DataF
     updates = _updated_component(1, other=2) + _updated_component(2, other=1)
     for done in range(1, iterations + 1):
         model = refit(model, updates)
-        if done % _ROUNDS_PER_CHECKPOINT == 0:
+        if done % _ITERATIONS_PER_CHECKPOINT == 0:
             model = materialize(model)
 
     second_is_slow = F.col("mean2") >= F.col("mean1")

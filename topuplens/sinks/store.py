@@ -233,6 +233,8 @@ class Store:
         """The latest commit. Read several tables from one snapshot to see them agree."""
         version = self._latest_version()
         commit = json.loads(self.commit_file(version).read_text()) if version else {}
+        if version and commit.keys() != set(_COMMITTED_FIELDS):
+            raise ValueError(f"{self.root.path} was written in another layout")
         return Snapshot(self.root, version, **commit)
 
     def read(self, table: Table, dates: Collection[str] | None = None) -> DataFrame:
