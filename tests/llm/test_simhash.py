@@ -55,7 +55,9 @@ def test_the_walk_meets_every_near_pair_exactly_once(max_bits, monkeypatch):
 
 def test_crowded_nodes_are_split_further_and_lose_no_link(spark):
     values = clustered_values(1, 150) | {value >> 11 for value in clustered_values(2, 150)}
-    signed = table(spark, "bits long", [((value + 2**63) % 2**64 - 2**63,) for value in values])
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.crossJoin.enabled", "false")
+    signed = table(strict, "bits long", [((value + 2**63) % 2**64 - 2**63,) for value in values])
     links = hamming_trie.hamming_links(signed.select("bits"), 2, node_values=60).collect()
     links = [(left % 2**64, right % 2**64) for left, right in links]
     assert smallest_reachable(values, links) == smallest_reachable(values, near_pairs(values, 2))

@@ -32,8 +32,8 @@ def hamming_links(values: DataFrame, max_bits: int, node_values: int = NODE_VALU
     near pairs of its two nodes but returns only a spanning forest of them, which has the same
     connected components. A task holds at most twice ``node_values`` values.
     """
-    root = F.lit(0).cast("long")
-    pairs = values.sparkSession.range(0, 1, 1, 1).select(root.alias("left"), root.alias("right"))
+    # The root is a row and not a literal, with which Catalyst would plan a Cartesian product.
+    pairs = values.sparkSession.range(1, numPartitions=1).selectExpr("id AS left", "id AS right")
     subtries = []
     for depth in range(_STEP_BITS, 65, _STEP_BITS):
         placed = values.toDF("value").withColumn("node", F.shiftrightunsigned("value", 64 - depth))
