@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -13,10 +14,10 @@ from topuplens.llm.licenses import block_stride, scan_licenses
 def by_brute_force(text, templates, phrases, threshold):
     words, matches = alphanumeric_words(text), []
     for label, template in templates:
-        stride, wanted = block_stride(len(template.split())), set(template.split())
+        stride, wanted = block_stride(len(template.split())), set(pairwise(template.split()))
         for start in range(0, len(words), stride):
             block = words[start : start + 2 * stride]
-            if (containment := len(wanted & set(block)) / len(wanted)) >= threshold:
+            if (containment := len(wanted & set(pairwise(block))) / len(wanted)) >= threshold:
                 matches.append((start, start + len(block), label, containment))
     mentions = [
         (start, label)
@@ -30,12 +31,12 @@ def by_brute_force(text, templates, phrases, threshold):
 @pytest.mark.parametrize("threshold", [0.6, 0.9, 1.0])
 def test_the_filters_lose_no_block(spark, threshold):
     rng = random.Random(1)
-    vocabulary = [f"w{n}" for n in range(30)]
+    vocabulary = [f"w{n}" for n in range(5)]
 
     def babble(n_words):
-        return " ".join(rng.choices(vocabulary, [1 / (n + 2) for n in range(30)], k=n_words))
+        return " ".join(rng.choices(vocabulary, [1 / (n + 2) for n in range(5)], k=n_words))
 
-    templates = [(f"t{size}", babble(size)) for size in (1, 3, 5, 5, 9, 14, 30)]
+    templates = [(f"t{size}", babble(size)) for size in (2, 3, 5, 5, 9, 14, 30)]
     templates.append(("unseen", "w0 w1 w2 w3 never"))
     phrases = [("twice", "w0 w0"), ("odd", "one")]
     docs = with_odd_rows(["W0 w0, w0", "w0", "w0 x w0", *(babble(n) for n in range(1, 200, 9))])
@@ -51,7 +52,7 @@ def test_notices_are_found_wherever_they_stand_and_even_if_reworded(spark):
     notices = [*TEMPLATES, ("mit", TEMPLATES[1][1].replace("person", "human being"))]
     texts = [f"{prose(rng, rng.randrange(1, 99))}\n{text} {prose(rng, 20)}" for _, text in notices]
     texts[0] = f"{prose(rng, 300_000)} {texts[0]}"
-    texts.append("The dog lay under the table. Its license had expired, and all was reserved.")
+    texts.append("Under the table at MIT lay a license. All had reserved their rights.")
     found = sorted(scan_licenses(documents(spark, enumerate(texts))).collect())
     assert [{match.label for match in row.matches} for row in found] == [
         *({label} for label, _ in notices),

@@ -1,12 +1,13 @@
 """Find license notices by an exact set-similarity join of text blocks with templates.
 
-A block matches a template if it contains a given share of the template's distinct words. The join
-follows PPJoin (Xiao, Wang, Lin and Yu, 2008). With words ordered from the rarest in the corpus to
-the most frequent, a matching block
+A *token* is two words in a row, so stray words don't add up to a notice. A block matches a template
+if it contains a given share of the template's distinct tokens. The join follows PPJoin (Xiao, Wang,
+Lin and Yu, 2008). With tokens ordered from the rarest in the corpus to the most frequent, a
+matching block
 
-- has enough words of any template at all (the length filter),
-- shares one of the template's first few words (the prefix filter),
-- and has enough words left after the first shared one, as has the template (the positional filter).
+- has enough tokens of any template at all (the length filter),
+- shares one of the template's first few tokens (the prefix filter),
+- and has enough tokens left after the first shared one (the positional filter).
 
 Pairs that pass are verified, so the result is that of comparing every block with every template.
 Blocks are windows of words that overlap by half. Their size follows the template, so that every
@@ -35,10 +36,10 @@ MIN_CONTAINMENT = 0.9
 # Templates and phrases go to every task, so their total length is limited.
 MAX_NOTICE_WORDS = 500_000
 _MIN_STRIDE = 8
-_TEMPLATE_FIELDS = "label string, stride int, needed int, template_words array<int>"
+_TEMPLATE_FIELDS = "label string, stride int, needed int, wanted array<int>"
 _SCAN_FIELDS = (
     "n_words long, mentions array<struct<start: long, label: string>>, "
-    "blocks array<struct<start: long, stride: int, words: array<int>>>"
+    "blocks array<struct<start: long, stride: int, tokens: array<int>>>"
 )
 
 Notices = Sequence[tuple[str, str]]
@@ -46,25 +47,25 @@ Notices = Sequence[tuple[str, str]]
 
 @dataclass(frozen=True)
 class _Template:
-    """``template_words`` are distinct ranks, ascending. A match shares ``needed`` of them."""
+    """``wanted`` are the ranks of its tokens, ascending. A match has ``needed`` of them."""
 
     label: str
     stride: int
     needed: int
-    template_words: list[int]
+    wanted: list[int]
 
     @property
     def prefix(self) -> list[int]:
-        return self.template_words[: len(self.template_words) - self.needed + 1]
+        return self.wanted[: len(self.wanted) - self.needed + 1]
 
 
 @dataclass(frozen=True)
 class _Occurrences:
-    """The words of some texts that any notice has: whose they are, where, and their ranks."""
+    """The words or tokens of some texts that a notice has too: whose, where, and which they are."""
 
     owners: np.ndarray
     places: np.ndarray
-    ranks: np.ndarray
+    numbers: np.ndarray
 
 
 def block_stride(template_length: int) -> int:
@@ -87,24 +88,28 @@ def scan_licenses(
     """
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
-    labels = [label for label, _ in (*templates, *phrases)]
     notices = ALPHANUMERIC.lowered([text.encode() for _, text in (*templates, *phrases)])
-    if not all(notices.to_pylist()) or len(notices.flatten()) > MAX_NOTICE_WORDS:
-        raise ValueError(f"each notice needs a word, and all may have {MAX_NOTICE_WORDS}")
-
-    vocabulary = _rarest_first(docs, notices.flatten().unique())
-    ranked = pa.ListArray.from_arrays(notices.offsets, pc.index_in(notices.flatten(), vocabulary))
-    ranked = list(zip(labels, ranked.to_pylist()))
-    index = [_template(label, words, min_containment) for label, words in ranked[: len(templates)]]
-    exact = ranked[len(templates) :]
+    if len(notices.flatten()) > MAX_NOTICE_WORDS:
+        raise ValueError(f"all notices together may have {MAX_NOTICE_WORDS} words")
+    encoded = notices.flatten().dictionary_encode()
+    vocabulary = encoded.dictionary
+    numbers = pa.ListArray.from_arrays(notices.offsets, encoded.indices).to_pylist()
+    numbered = [(label, words) for (label, _), words in zip((*templates, *phrases), numbers)]
+    loose, exact = numbered[: len(templates)], numbered[len(templates) :]
+    if not all(numbers) or any(len(words) < 2 for _, words in loose):
+        raise ValueError("a phrase needs a word, and a template two")
+
+    order = _rarest_first(docs, vocabulary, {code for _, words in loose for code in _codes(words)})
+    rank_of = {code: rank for rank, code in enumerate(order.to_pylist())}
+    index = [_template(label, words, rank_of, min_containment) for label, words in loose]
 
     def scan(texts: list[bytes]) -> list[pa.Array]:
         words = ALPHANUMERIC.lowered(texts)
-        found = _occurrences(words, vocabulary)
+        found = _known_words(words, vocabulary)
         mentions, blocks = [[] for _ in texts], [[] for _ in texts]
         for owner, *mention in _mentions(found, exact):
             mentions[owner].append(tuple(mention))
-        for owner, *block in _promising_blocks(found, index):
+        for owner, *block in _promising_blocks(_known_tokens(found, order), index):
             blocks[owner].append(tuple(block))
         return [words.value_lengths(), mentions, blocks]
 
@@ -119,67 +124,80 @@ def scan_licenses(
     )
 
 
-def _rarest_first(docs: DataFrame, vocabulary: pa.Array) -> pa.Array:
-    """Order the notices' words by their frequency in the whole corpus.
+def _rarest_first(docs: DataFrame, vocabulary: pa.Array, codes: set[int]) -> pa.Array:
+    """Order the templates' tokens by their frequency in the whole corpus.
 
-    No other word can add to an overlap, so the others need no place in the order.
+    No other token can add to an overlap, so the others need no place in the order.
     """
+    tokens = pa.array(sorted(codes), pa.int64())
 
     def cut(texts: list[bytes]) -> pa.ListArray:
-        found = _occurrences(ALPHANUMERIC.lowered(texts), vocabulary)
-        return lists_by_owner(pa.array(found.ranks), found.owners, len(texts))
+        found = _known_tokens(_known_words(ALPHANUMERIC.lowered(texts), vocabulary), tokens)
+        return lists_by_owner(pa.array(found.numbers), found.owners, len(texts))
+
+    counts = np.zeros(len(tokens), np.int64)
+    for number, n in count_units(docs, cut, "int").collect():
+        counts[number] = n
+    return tokens.take(np.argsort(counts, kind="stable"))
+
 
-    counts = np.zeros(len(vocabulary), np.int64)
-    for word, n in count_units(docs, cut, "int").collect():
-        counts[word] = n
-    return vocabulary.take(np.argsort(counts, kind="stable"))
+def _codes(words: Sequence[int]) -> np.ndarray:
+    """The tokens of some numbered words, each as one number."""
+    words = np.asarray(words, np.int64)
+    return words[:-1] << 32 | words[1:]
 
 
-def _template(label: str, words: list[int], min_containment: float) -> _Template:
-    distinct = sorted(set(words))
-    needed = math.ceil(round(min_containment * len(distinct), 9))
-    return _Template(label, block_stride(len(words)), max(needed, 1), distinct)
+def _template(label: str, words: list[int], rank_of: dict[int, int], share: float) -> _Template:
+    wanted = sorted({rank_of[code] for code in _codes(words)})
+    needed = math.ceil(round(share * len(wanted), 9))
+    return _Template(label, block_stride(len(words)), max(needed, 1), wanted)
 
 
-def _occurrences(words: pa.ListArray, vocabulary: pa.Array) -> _Occurrences:
-    ranks = pc.index_in(words.flatten(), vocabulary)
-    known = pc.indices_nonzero(ranks.is_valid()).to_numpy().astype(np.int64)
+def _known_words(words: pa.ListArray, vocabulary: pa.Array) -> _Occurrences:
+    numbers = pc.index_in(words.flatten(), vocabulary)
+    known = np.flatnonzero(numbers.is_valid())
     firsts = words.offsets.to_numpy()
     owners = np.searchsorted(firsts, known, side="right") - 1
-    return _Occurrences(owners, known - firsts[owners], ranks.drop_null().to_numpy())
+    return _Occurrences(owners, known - firsts[owners], numbers.drop_null().to_numpy())
+
+
+def _known_tokens(words: _Occurrences, tokens: pa.Array) -> _Occurrences:
+    adjacent = np.flatnonzero((np.diff(words.places) == 1) & (np.diff(words.owners) == 0))
+    numbers = pc.index_in(_codes(words.numbers)[adjacent], tokens)
+    known = adjacent[np.flatnonzero(numbers.is_valid())]
+    return _Occurrences(words.owners[known], words.places[known], numbers.drop_null().to_numpy())
 
 
 def _mentions(found: _Occurrences, phrases: list[tuple[str, list[int]]]) -> list[tuple]:
     """(owner, start, label) wherever the words of a phrase follow one another."""
     mentions = []
     for label, words in phrases:
-        starts = np.flatnonzero(found.ranks == words[0])
-        starts = starts[starts + len(words) <= len(found.ranks)]
+        starts = np.flatnonzero(found.numbers == words[0])
+        starts = starts[starts + len(words) <= len(found.numbers)]
         for step, word in enumerate(words):
-            following = (found.ranks[starts + step] == word) & (
-                found.places[starts + step] == found.places[starts] + step
-            )
-            starts = starts[following & (found.owners[starts + step] == found.owners[starts])]
+            same_text = found.owners[starts + step] == found.owners[starts]
+            in_place = found.places[starts + step] == found.places[starts] + step
+            starts = starts[same_text & in_place & (found.numbers[starts + step] == word)]
         mentions += [(found.owners[at], found.places[at], label) for at in starts]
     return mentions
 
 
 def _promising_blocks(found: _Occurrences, index: list[_Template]) -> list[tuple]:
-    """(owner, start, stride, words) of blocks that hold a prefix word and are long enough."""
+    """(owner, start, stride, tokens) of blocks that hold a prefix token and are long enough."""
     blocks = []
     addresses = found.owners << 32 | found.places
     for stride in {template.stride for template in index}:
         templates = [template for template in index if template.stride == stride]
         fewest = min(template.needed for template in templates)
-        in_prefix = np.isin(found.ranks, [word for each in templates for word in each.prefix])
-        # A word lies in the block that starts at its own stride, and in the one before.
+        in_prefix = np.isin(found.numbers, [rank for each in templates for rank in each.prefix])
+        # A token can lie in the block that starts at its own stride, and in the one before.
         own = (addresses - found.places % stride)[in_prefix]
         starts = np.union1d(own, own[found.places[in_prefix] >= stride] - stride)
-        lows, highs = np.searchsorted(addresses, [starts, starts + 2 * stride])
+        lows, highs = np.searchsorted(addresses, [starts, starts + 2 * stride - 1])
         for start, low, high in np.column_stack([starts, lows, highs])[highs - lows >= fewest]:
-            words = sorted(set(found.ranks[low:high].tolist()))
-            if len(words) >= fewest:
-                blocks.append((*divmod(start, 1 << 32), stride, words))
+            tokens = sorted(set(found.numbers[low:high].tolist()))
+            if len(tokens) >= fewest:
+                blocks.append((*divmod(start, 1 << 32), stride, tokens))
     return blocks
 
 
@@ -188,22 +206,22 @@ def _join_blocks(blocks: DataFrame, index: list[_Template]) -> DataFrame:
     table = pa.Table.from_pylist([asdict(each) for each in index], arrow_schema(_TEMPLATE_FIELDS))
     table = table.append_column("template", pa.array(np.arange(len(table))))
     templates = blocks.sparkSession.createDataFrame(table)
-    size, needed = F.size("template_words"), F.col("needed")
+    size, needed = F.size("wanted"), F.col("needed")
     prefixes = templates.select(
         "template",
         "stride",
         "needed",
-        F.explode(F.slice("template_words", 1, size - needed + 1)).alias("word"),
+        F.explode(F.slice("wanted", 1, size - needed + 1)).alias("token"),
     )
     candidates = (
-        blocks.select("*", F.posexplode("words").alias("place", "word"))
-        .join(F.broadcast(prefixes), ["stride", "word"])
-        .where(F.size("words") - F.col("place") >= needed)
+        blocks.select("*", F.posexplode("tokens").alias("place", "token"))
+        .join(F.broadcast(prefixes), ["stride", "token"])
+        .where(F.size("tokens") - F.col("place") >= needed)
         .join(F.broadcast(templates.drop("stride", "needed")), "template")
     )
-    shared = F.array_intersect("words", "template_words")
-    # A pair meets once for each shared prefix word, and counts at the first.
-    verified = candidates.where((F.array_min(shared) == F.col("word")) & (F.size(shared) >= needed))
+    shared = F.array_intersect("tokens", "wanted")
+    # A pair meets once for each shared prefix token, and counts at the first.
+    verified = candidates.where((F.array_min(shared) == F.col("token")) & (F.size(shared) >= needed))
     match = F.struct(
         "start",
         F.least(F.col("start") + 2 * F.col("stride"), "n_words").alias("end"),
