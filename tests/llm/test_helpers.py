@@ -1,10 +1,11 @@
-"""Words, batches, samples and connected components, which the operators share."""
+"""Words, batches, samples, files and connected components, which the operators share."""
 
 import random
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tests.comparing import rows
 from tests.llm import samples
 from topuplens.llm import documents
 from topuplens.llm.components import connected_components, smallest_connected
+from topuplens.llm.files import list_files, publish_file
 from topuplens.llm.words import ALPHANUMERIC, SPACED, ascii_lower
 
 EVERY_SEPARATOR = "Z".join(map(chr, range(0x250)))
@@ -65,6 +67,17 @@ def test_a_sample_is_bounded_for_each_label_and_ignores_the_order_of_rows(spark)
     assert rows(documents.sample_per_label(labelled.repartition(3), "id", 40)) == sample
 
 
+def test_a_lost_attempt_shows_no_file_and_a_repeated_one_no_second_file(spark, tmp_path):
+    with pytest.raises(ConnectionError), publish_file(f"file:{tmp_path}", "a.bin") as stream:
+        stream.write(b"half")
+        raise ConnectionError
+    assert list_files(spark, tmp_path, "*").collect() == []
+    for _ in range(2):
+        with publish_file(f"file://{tmp_path}", "a.bin") as stream:
+            stream.write(b"whole")
+    assert rows(list_files(spark, tmp_path, "*")) == [(f"file:{tmp_path}/a.bin", 5)]
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.tuples(st.integers(-20, 20), st.integers(-20, 20))))
 def test_links_in_a_task_lead_to_their_smallest_node(links):
