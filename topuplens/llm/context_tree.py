@@ -46,7 +46,8 @@ def code_lengths(
     The model learns from all rows for which ``is_training`` is true, with ``depth`` bytes of
     context. It sees a text as its words with A to Z in lower case, joined by single spaces, and one
     end mark. So null and empty texts have one byte. Repeated training rows count each time. Without
-    any, a byte takes eight bits.
+    any, a byte takes eight bits. Texts of any length are coded whole. Other columns are ignored,
+    and no rows give no rows.
 
     A subtree must fit one task. It has at most ``alphabet ** (depth - 1)`` grams, however large or
     skewed the corpus is, which is why the depth is limited.

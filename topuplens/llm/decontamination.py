@@ -62,7 +62,8 @@ def contamination(
     """For each row of ``docs``: ``doc``, ``n_words``, and a summary of its :func:`shared_spans`.
 
     ``n_hit`` counts the covered words. ``spans`` and ``item_ids`` are sorted, and empty for a clean
-    document, which every document is if the benchmark is empty.
+    document, which every document is if the benchmark is empty. Texts of any length are searched
+    whole. Other columns are ignored, and no documents give no rows.
     """
     lists = {
         "spans": F.collect_list(F.struct("start", "end")),

@@ -54,7 +54,7 @@ def near_duplicate_vectors(
 
     A row links with nothing if its id or label is null, or if its vector is null, empty or zero or
     has a null or non-finite component. Rows that share an id count once, by the greatest usable
-    label and vector among them.
+    label and vector among them. Other columns are ignored, and no rows give no rows.
     """
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & _has_direction("embedding")
     space = F.struct("label", F.size("embedding").alias("dimensions")).alias("space")

@@ -91,6 +91,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the winner's share of all positive regression outputs, and less for a text that
     resembles no known language. A tie goes to the language that sorts first. A null text, a text
     without a letter, and every text if the model knows no language get ``und`` with the score 0.
+    Repeated rows get equal results. Other columns are ignored, and no rows give no rows.
     """
     predict = _predictor(docs.sparkSession, model)
     return map_texts(docs, predict, "lang_pred string, score double", _TEXTS_AT_ONCE)

@@ -84,7 +84,8 @@ def scan_licenses(
     A mention (start, label) is a place where a phrase's words stand in a row. A match (start, end,
     label, containment) is a block with at least ``min_containment`` of a template's words. Words
     are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case, and are
-    counted from 0. Null and empty texts have none. Repeated rows get equal results.
+    counted from 0. Null and empty texts have none. Repeated rows get equal results. Texts of any
+    length are scanned whole. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
@@ -221,7 +222,8 @@ def _join_blocks(blocks: DataFrame, index: list[_Template]) -> DataFrame:
     )
     shared = F.array_intersect("tokens", "wanted")
     # A pair meets once for each shared prefix token, and counts at the first.
-    verified = candidates.where((F.array_min(shared) == F.col("token")) & (F.size(shared) >= needed))
+    is_first = F.array_min(shared) == F.col("token")
+    verified = candidates.where(is_first & (F.size(shared) >= needed))
     match = F.struct(
         "start",
         F.least(F.col("start") + 2 * F.col("stride"), "n_words").alias("end"),

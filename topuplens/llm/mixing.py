@@ -83,7 +83,7 @@ def mix_sources(
 
     Null is a source like any other. A source without a positive weight gives nothing. Null and
     empty texts have size 0, long ones span many blocks, and repeated rows are each packed. A
-    corpus without words gives no blocks.
+    corpus without words gives no blocks. Other columns are ignored.
     """
     runs = max(MIN_RUNS, docs.count() // DOCS_PER_RUN)
     sized = docs.select(

@@ -63,7 +63,8 @@ def quality_scores(
 
     A text without words has no strength, scores 0 and takes no part in the quantile. Null and
     contradictory labels are ignored, and repeated ones count once. Unless both labels occur, there
-    is nothing to learn and every text with words is accepted.
+    is nothing to learn and every text with words is accepted. Texts of any length are measured
+    whole. Other columns are ignored, and no documents give no rows.
     """
     features = materialize(text_features(docs))
     agreed = F.when(F.min("quality") == F.max("quality"), F.min("quality")).alias("label")

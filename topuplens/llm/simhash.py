@@ -44,6 +44,7 @@ def near_duplicate_classes(
     Documents are linked if their :func:`fingerprints` differ in at most ``max_bits`` bits, and a
     class holds all that links connect. Its keeper is the ``doc`` with the smallest id, null last.
     Texts without words are linked like any others. Repeated rows each count towards the size.
+    All shingles of a long text vote. Other columns are ignored, and no rows give no rows.
 
     Equal fingerprints are merged before the join, so the number of copies doesn't matter to it.
     """

@@ -67,7 +67,8 @@ def token_counts(
 ) -> DataFrame:
     """Write ``docs`` as token files, and return each row's ``doc_id`` with what the scan finds.
 
-    Null and empty texts have 0 tokens. Repeated rows and null ids each get their own row.
+    Null and empty texts have 0 tokens. Repeated rows and null ids each get their own row. A long
+    text may span any number of blocks. Other columns are ignored, and no rows give no rows.
     """
     written = write_token_files(docs, folder, vocabulary)
     found = scan_token_files(

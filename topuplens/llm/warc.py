@@ -54,7 +54,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = UNKNOWN_DATE) -> i
 
     The folder must be new, and gets one compressed archive per partition. Null html is an empty
     payload, and a null or empty URL is ``about:blank``. White space and control characters in a
-    URL are percent-encoded. Repeated rows each get a record.
+    URL are percent-encoded. Repeated rows each get a record, and a page of any length is one. Other
+    columns are ignored, and no rows give no records.
     """
     folder = new_folder(pages.sparkSession, folder)
 
