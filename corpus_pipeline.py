@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the data folder with the tables ``labels`` and ``benchmark``. The first four return
-rows of ``docs`` unchanged, extra columns included. No rows in give no rows out.
+rows of ``docs`` unchanged, extra columns included. Every stage reads texts of any length whole.
+Repeated rows share their fate until all but one go as duplicates. No rows in give no rows out.
 """
 
 from __future__ import annotations
