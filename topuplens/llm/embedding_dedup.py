@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -184,16 +185,21 @@ def _new_candidates(
     """The rows and cosines of a tile's near pairs, but for those that share an earlier bucket."""
     units = _units(tile)
     cosines = units @ units.T
-    left, right = np.nonzero(np.triu(cosines >= min_cosine, 1))
+    near = np.triu(cosines >= min_cosine, 1)
     if tile["low"][0] != tile["high"][0]:
         chunks = tile["chunk"].to_numpy()
-        across = chunks[left] != chunks[right]
-        left, right = left[across], right[across]
+        near &= chunks[:, None] != chunks
+    rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+    near = near[rows][:, columns]
     buckets = pc.list_flatten(tile["buckets"]).to_numpy().reshape(len(tile), -1, index.probes)
-    for table in buckets.transpose(1, 0, 2):
-        shared = (table[left, :, None] == table[right, None, :]).any(axis=2)
-        new = ~(shared & (table[left] < tile["bucket"][0].as_py())).any(axis=1)
-        left, right = left[new], right[new]
+    for probes in buckets.transpose(1, 2, 0):
+        if not near.any():
+            break
+        earlier = np.where(probes < tile["bucket"][0].as_py(), probes, -1)
+        for own, other in product(earlier[:, rows], probes[:, columns]):
+            near &= own[:, None] != other
+    in_rows, in_columns = np.nonzero(near)
+    left, right = rows[in_rows], columns[in_columns]
     return left, right, cosines[left, right]
 
 
