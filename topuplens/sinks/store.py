@@ -37,6 +37,8 @@ KEPT_COMMITS = 20
 
 _PLAUSIBLE_DAY = r"^(19|20)[0-9]{2}(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])\z"
 _COMMITTED_FIELDS = ("runs", "tables", "batches", "checkpoints")
+# The commit file says what is complete, so folders need no marker file each.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def by_day(text: str) -> Callable[[], Column]:
@@ -203,12 +205,12 @@ class Transaction(Snapshot):
         rows = rows.to(StructType.fromDDL(table.schema))
         if not table.date:
             written = Portion(self.root, table, [Folder(UNDATED, first, last, self.run)])
-            rows.write.parquet(written.location(written.folders[0]).path)
+            rows.write.options(**_NO_MARKER).parquet(written.location(written.folders[0]).path)
             return written
         draft = OwnFolder(self.root / "drafts", table.name)
         # Rebalancing gathers a date in few files, yet splits a hot date among many tasks.
         dated = rows.withColumn("date", table.folder_date()).hint("rebalance", "date")
-        dated.write.partitionBy("date").parquet(draft.path)
+        dated.write.options(**_NO_MARKER).partitionBy("date").parquet(draft.path)
         dates = [name.removeprefix("date=") for name in draft.names() if name.startswith("date=")]
         written = Portion(self.root, table, [Folder(date, first, last, self.run) for date in dates])
         for folder in written.folders:
