@@ -95,3 +95,11 @@ def test_exactly_one_row_of_each_class_stays_with_all_its_columns(spark):
     given = [(5, "a b"), (5, "a b"), (7, "A  b"), (None, "a b"), (None, "c"), (8, ""), (9, None)]
     kept = simhash.drop_near_duplicates(documents(spark, given))
     assert Counter(kept.collect()) == Counter(documents(spark, [given[0], *given[4:6]]).collect())
+
+
+def test_copies_too_many_to_broadcast_are_dropped_too(spark, nothing_is_small):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = documents(session, [*((n // 2, "same text") for n in range(40)), (None, "other")])
+    kept = simhash.drop_near_duplicates(docs).collect()
+    assert Counter(row[:2] for row in kept) == Counter([(0, "same text"), (None, "other")])
