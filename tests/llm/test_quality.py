@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.samples import documents, prose, table
+from tests.llm.samples import documents, physical_plan, prose, table, with_odd_rows
 from topuplens.llm import quality
 from topuplens.llm.text_features import FEATURES, text_features
 
@@ -85,6 +85,17 @@ def test_a_given_share_of_the_whole_corpus_is_rejected(spark, corpus):
     assert accepted.count(False) == pytest.approx(0.6 * len(corpus), abs=3)
 
 
+def test_the_filter_keeps_the_accepted_rows_and_shuffles_no_text(spark, corpus):
+    docs = documents(spark, with_odd_rows(text for _, text in corpus))
+    known = labels(spark, [(n, int(n % 4 > 0)) for n in range(60)])
+    accepted = quality.quality_scores(docs, known, reject_share=0.6).where("accepted").collect()
+    kept = quality.drop_low_quality(docs, known, reject_share=0.6)
+    assert "Exchange" not in physical_plan(kept)
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(
+        row.doc.doc_id for row in accepted
+    )
+
+
 def test_with_one_kind_of_label_only_texts_without_words_go(spark):
     kept = [(1, "!!! !!!"), (2, "Fine."), (3, "long " * 500_000)]
     docs = documents(spark, [*kept, (4, None)])

@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topuplens.llm.documents import drop_documents, sample_per_label
-from topuplens.llm.text_features import FEATURES, text_features
+from topuplens.llm.documents import filter_texts, sample_per_label
+from topuplens.llm.text_features import FEATURES, measure, text_features
 from topuplens.workspace import materialize
 
 MAX_PAIRS = 20_000
@@ -36,14 +36,18 @@ class Ranker:
     knots: np.ndarray
     weights: np.ndarray
 
+    def evaluate(self, features: pa.Array) -> pa.Array:
+        """The strength for each list of features, or null. The weights bound it."""
+        missing = features.is_null().to_numpy(zero_copy_only=False)
+        strengths = np.zeros(len(features))
+        strengths[~missing] = (_ramps(_matrix(features), self.knots) * self.weights).sum(axis=1)
+        return pa.array(strengths, mask=missing)
+
     def strength(self, features: str) -> Column:
-        """The strength for a column of features, or null. The weights bound it."""
+        """The same for a column of features."""
 
         def evaluate(lists: pa.Array) -> pa.Array:
-            missing = lists.is_null().to_numpy(zero_copy_only=False)
-            strengths = np.zeros(len(lists))
-            strengths[~missing] = (_ramps(_matrix(lists), self.knots) * self.weights).sum(axis=1)
-            return pa.array(strengths, mask=missing)
+            return self.evaluate(lists)
 
         return F.arrow_udf(evaluate, "double")(features)
 
@@ -67,32 +71,34 @@ def quality_scores(
     whole. Other columns are ignored, and no documents give no rows.
     """
     features = materialize(text_features(docs))
-    agreed = F.when(F.min("quality") == F.max("quality"), F.min("quality")).alias("label")
-    marks = labels.groupBy("doc_id").agg(agreed).where("label in (0, 1)")
-    rated = features.where("features is not null").select("doc.doc_id", "features")
-    labelled = materialize(rated.join(marks, "doc_id"))
-
-    ranker = fit_ranker(labelled, preferences_from_labels(labelled, max_pairs), max_pairs)
-    strength = ranker.strength("features")
-    corpus = _histogram(rated, strength, F.count("*"))
-    if reject_share is None:
-        by_label = [F.count_if(F.col("label") == label) for label in (0, 1)]
-        reject_share = _best_share(corpus, _histogram(labelled, strength, *by_label))
-
-    margin = F.col("strength") - _quantile(corpus, reject_share)
+    ranker, threshold = _calibrate(features, labels, reject_share, max_pairs)
+    margin = F.col("strength") - threshold
     score = F.zeroifnull(1 / (1 + F.exp(-margin) * (1 / PASS_SCORE - 1)))
     return (
-        features.select("doc", strength.alias("strength"))
+        features.select("doc", ranker.strength("features").alias("strength"))
         .withColumn("score", score)
         .withColumn("accepted", F.col("score") >= PASS_SCORE)
     )
 
 
 def drop_low_quality(
-    docs: DataFrame, labels: DataFrame, reject_share: float | None = None
+    docs: DataFrame,
+    labels: DataFrame,
+    reject_share: float | None = None,
+    max_pairs: int = MAX_PAIRS,
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that :func:`quality_scores` accepts."""
-    return drop_documents(docs, quality_scores(docs, labels, reject_share).where("not accepted"))
+    """The rows of ``docs``, unchanged, that :func:`quality_scores` accepts.
+
+    Once the threshold is known, each text is measured again where it lies. So no text is shuffled,
+    however many are rejected.
+    """
+    features = materialize(text_features(docs))
+    ranker, threshold = _calibrate(features, labels, reject_share, max_pairs)
+
+    def accept(texts: list[bytes]) -> np.ndarray:
+        return ranker.evaluate(measure(texts)).fill_null(-math.inf).to_numpy() >= threshold
+
+    return filter_texts(docs, accept)
 
 
 def preferences_from_labels(labelled: DataFrame, n_pairs: int = MAX_PAIRS) -> DataFrame:
@@ -128,6 +134,24 @@ def fit_ranker(
     return Ranker(knots, _minimise_loss(_ramps(winners, knots) - _ramps(losers, knots), ridge))
 
 
+def _calibrate(
+    features: DataFrame, labels: DataFrame, reject_share: float | None, max_pairs: int
+) -> tuple[Ranker, float]:
+    """The ranking that the labels teach, and the strength at the corpus's rejecting quantile."""
+    agreed = F.when(F.min("quality") == F.max("quality"), F.min("quality")).alias("label")
+    marks = labels.groupBy("doc_id").agg(agreed).where("label in (0, 1)")
+    rated = features.where("features is not null").select("doc.doc_id", "features")
+    labelled = materialize(rated.join(marks, "doc_id"))
+
+    ranker = fit_ranker(labelled, preferences_from_labels(labelled, max_pairs), max_pairs)
+    strength = ranker.strength("features")
+    corpus = _histogram(rated, strength, F.count("*"))
+    if reject_share is None:
+        by_label = [F.count_if(F.col("label") == label) for label in (0, 1)]
+        reject_share = _best_share(corpus, _histogram(labelled, strength, *by_label))
+    return ranker, _quantile(corpus, reject_share)
+
+
 def _minimise_loss(differences: np.ndarray, ridge: float) -> np.ndarray:
     """Newton's method on the mean logistic loss with a ridge penalty, until it stops falling."""
 

@@ -42,11 +42,12 @@ FEATURES = (
 
 def text_features(docs: DataFrame) -> DataFrame:
     """For each row, ``doc`` and the values of ``FEATURES``, which are null if it has no words."""
+    return map_texts(docs, lambda texts: [measure(texts)], "features array<float>")
 
-    def compute(texts: list[bytes]) -> list[pa.Array]:
-        return [pa.array(map(_features, texts), pa.list_(pa.float32()))]
 
-    return map_texts(docs, compute, "features array<float>")
+def measure(texts: list[bytes]) -> pa.ListArray:
+    """The values of ``FEATURES`` for each UTF-8 text, or null if it has no words."""
+    return pa.array(map(_features, texts), pa.list_(pa.float32()))
 
 
 def _features(text: bytes) -> list[float] | None:
