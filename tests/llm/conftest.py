@@ -9,4 +9,5 @@ from topuplens.operators import scaling
 def nothing_is_small(spark, monkeypatch):
     """Makes lookups take the salted joins that they use on tables too large to broadcast."""
     monkeypatch.setattr(scaling, "is_small", lambda *_: False)
+    monkeypatch.setattr(scaling, "MAX_BROADCAST_ROWS", -1)
     monkeypatch.setattr(scaling, "ROWS_PER_SALT", 3)

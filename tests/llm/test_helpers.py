@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,21 @@ def test_a_sample_is_bounded_for_each_label_and_ignores_the_order_of_rows(spark)
     assert rows(documents.sample_per_label(labelled.repartition(3), "id", 40)) == sample
 
 
+@pytest.mark.parametrize(("filter_cells", "filtered"), [(2**20, True), (8, True), (2, False)])
+def test_only_rejected_rows_go_however_full_the_filter_is(
+    spark, nothing_is_small, filter_cells, filtered
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    given = samples.with_odd_rows(f"good {n}" if n % 3 else "bad" for n in range(600))
+    docs = samples.documents(session, [*given, (0, "good")])
+    docs = docs.withColumns({"cell": F.lit("extra"), "bits": F.lit("extra")})
+    rejected = docs.where("text = 'bad'").select(documents.doc_key(docs))
+    kept = documents.drop_documents(docs, rejected, filter_cells)
+    assert ("LeftSemi" in samples.physical_plan(kept)) == filtered
+    assert Counter(kept.collect()) == Counter(row for row in docs.collect() if row.text != "bad")
+
+
 def test_a_lost_attempt_shows_no_file_and_a_repeated_one_no_second_file(spark, tmp_path):
     with pytest.raises(ConnectionError), publish_file(f"file:{tmp_path}", "a.bin") as stream:
         stream.write(b"half")

@@ -9,6 +9,7 @@ each by its own text.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -19,12 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from topuplens.operators.scaling import broadcast_if_small
+from topuplens.operators.scaling import broadcast_if_small, is_small
 from topuplens.workspace import materialize
 
 DOC_FIELD = "doc struct<doc_id: bigint, text_hash: bigint>"
 CHUNK_BYTES = 2 * 1024**2
 CHUNK_ROWS = 4096
+# A Bloom filter is broadcast as a table of at most so many 64-bit cells.
+FILTER_CELLS = 2**20
+_BITS_PER_KEY = 3
+# A fuller filter would clear less than half of the other rows.
+_MAX_KEYS_PER_CELL = 32
 
 
 def doc_key(docs: DataFrame) -> Column:
@@ -88,10 +94,38 @@ def filter_texts(
     return docs.where(F.arrow_udf(run, "boolean")(text_bytes()))
 
 
-def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc`` is not among ``rejected``."""
-    keys = broadcast_if_small(materialize(rejected.select("doc")))
-    return docs.join(keys, doc_key(docs) == keys["doc"], "left_anti")
+def drop_documents(
+    docs: DataFrame, rejected: DataFrame, filter_cells: int = FILTER_CELLS
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``doc`` is not among ``rejected``.
+
+    The number of keys decides only how many texts are shuffled. Few keys are broadcast. Of more, a
+    Bloom filter is broadcast, and just the rows that it can't clear are shuffled to meet the keys.
+    All rows are shuffled once the keys would fill the filter, by default from 33 million on.
+    """
+    keys = materialize(rejected.select("doc"))
+    is_rejected = doc_key(docs) == keys["doc"]
+    if is_small(keys):
+        return docs.join(F.broadcast(keys), is_rejected, "left_anti")
+    if keys.count() > filter_cells * _MAX_KEYS_PER_CELL:
+        return docs.join(keys, is_rejected, "left_anti")
+
+    cell, bits = _filter_bits(keys["doc"], filter_cells)
+    cells = materialize(keys.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits")))
+    cell, bits = _filter_bits(doc_key(docs), filter_cells)
+    is_suspect = (cell == cells["cell"]) & (bits.bitwiseAND(F.bitwise_not(cells["bits"])) == 0)
+    cleared = docs.join(F.broadcast(cells), is_suspect, "left_anti")
+    suspects = docs.join(F.broadcast(cells), is_suspect, "left_semi")
+    return cleared.union(suspects.join(keys, is_rejected, "left_anti"))
+
+
+def _filter_bits(doc: Column, n_cells: int) -> tuple[Column, Column]:
+    """The cell of a blocked Bloom filter that a key falls in, and the bits that it sets there."""
+    hashed, one = F.xxhash64(doc), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    single_bits = (F.call_function("shiftleft", one, place) for place in places)
+    cell = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % n_cells
+    return cell, reduce(lambda bits, bit: bits.bitwiseOR(bit), single_bits)
 
 
 def sample_per_label(rows: DataFrame, by: str, size: int) -> DataFrame:
