@@ -42,8 +42,10 @@ def shared_spans(
     """
     in_order = Window.partitionBy("doc").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    # Repeated rows are merged first, so that a window holds the hits of one text only.
     return (
         _matches(docs, benchmark, window, gram)
+        .distinct()
         .withColumn("opens", F.col("start") > reached)
         .withColumn("span", F.count_if("opens").over(in_order))
         .groupBy("doc", "span")
