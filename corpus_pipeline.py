@@ -27,7 +27,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those in which no language of the corpus prevails.
+    """Drop texts without a letter, and those that are not in the languages of the corpus.
 
     The model learns from the rows that have a ``lang``, and judges all rows by their text alone.
     If no row has one, only the texts without a letter go.

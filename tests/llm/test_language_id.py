@@ -54,8 +54,21 @@ def test_the_filter_keeps_whole_rows_of_the_wanted_languages(spark, model):
     assert kept.collect() == documents(spark, wanted).collect()
 
 
+def test_a_mixed_text_stays_only_if_enough_of_its_languages_are_wanted(spark, model):
+    rng = random.Random(4)
+    docs = documents(spark, [(1, " ".join(prose(rng, 60, each) for each in SYLLABLES.values()))])
+    [found] = language_id.identify_languages(docs, model).collect()
+    assert found.score < language_id.MIN_SCORE
+    assert language_id.keep_languages(docs, model).count() == 1
+    assert language_id.keep_languages(docs, model, min_score=0.9).count() == 1
+    assert language_id.keep_languages(docs, model, [found.lang_pred], min_score=0.9).count() == 0
+
+
 def test_a_script_that_no_known_language_uses_is_rejected(spark, model):
-    docs = documents(spark, [(1, prose(random.Random(3), 200, "κα λο με σι"))])
+    rng = random.Random(3)
+    texts = [prose(rng, 200, "κα λο με σι")]
+    texts.append("".join(chr(0x4E00 + rng.randrange(2000)) for _ in range(100_000)))
+    docs = documents(spark, enumerate(texts))
     assert language_id.keep_languages(docs, model).collect() == []
 
 

@@ -94,7 +94,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Repeated rows get equal results. Other columns are ignored, and no rows give no rows.
     """
     predict = _predictor(docs.sparkSession, model)
-    return map_texts(docs, predict, "lang_pred string, score double", _TEXTS_AT_ONCE)
+    fields = "lang_pred string, score double"
+    return map_texts(docs, lambda texts: predict(texts)[:2], fields, _TEXTS_AT_ONCE)
 
 
 def keep_languages(
@@ -105,16 +106,20 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, unchanged, identified with ``min_score`` as one of ``languages``, or as any.
 
-    If any will do and the model knows none, it can reject only the texts without a letter.
+    A text that is split among wanted languages, by a quotation or for being short, stays too if
+    their outputs together exceed those for random n-grams by ``min_score``. If any language will do
+    and the model knows none, it can reject only the texts without a letter.
     """
     if languages is None and not model.languages:
         return docs.where(_has_letter())
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
+    columns = [place for place, language in enumerate(model.languages) if language in wanted]
     predict = _predictor(docs.sparkSession, model)
 
     def accept(texts: list[bytes]) -> np.ndarray:
-        found, scores = predict(texts)
-        return np.isin(found, list(wanted)) & (scores >= min_score)
+        found, scores, beyond_chance = predict(texts)
+        together = beyond_chance[:, columns].sum(axis=1)
+        return np.isin(found, list(wanted)) & (np.maximum(scores, together) >= min_score)
 
     return filter_texts(docs, accept, _TEXTS_AT_ONCE)
 
@@ -133,20 +138,27 @@ def presence(texts: list[bytes]) -> np.ndarray:
 
 
 def _predictor(spark: SparkSession, model: LanguageModel) -> Callable[[list[bytes]], list]:
-    """A function for tasks that gives the languages and the scores of some texts."""
-    names = np.array([UNDETERMINED, *model.languages])
+    """A function for tasks that gives the languages and the scores of some texts.
+
+    Its third result is each language's output less what as many random slots would get. Long texts
+    in an unknown script collect that much by hash collisions alone.
+    """
+    names, mean_weights = np.array([UNDETERMINED, *model.languages]), model.weights.mean(axis=0)
     weights = spark.sparkContext.broadcast(model.weights)
 
     def predict(texts: list[bytes]) -> list[np.ndarray]:
         winners, scores = np.zeros(len(texts), int), np.zeros(len(texts))
+        beyond_chance = np.zeros((len(texts), len(mean_weights)))
         known = [any(map(str.isalpha, text.decode(errors="replace"))) for text in texts]
         if len(names) > 1:
             present = presence(texts)
-            outputs = (present @ weights.value / np.sqrt(present.sum(axis=1))[:, None])[known]
+            norms = np.sqrt(present.sum(axis=1, keepdims=True))
+            outputs = (present @ weights.value / norms)[known]
+            beyond_chance[known] = outputs - norms[known] * mean_weights
             support = np.maximum(outputs, 0)
             winners[known] = outputs.argmax(axis=1) + 1
             scores[known] = support.max(axis=1) / np.maximum(support.sum(axis=1), _MIN_SUPPORT)
-        return [names[winners], scores]
+        return [names[winners], scores, beyond_chance]
 
     return predict
 
