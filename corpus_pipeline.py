@@ -8,6 +8,7 @@ Repeated rows share their fate until all but one go as duplicates. No rows in gi
 
 from __future__ import annotations
 
+import json
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topuplens.llm import decontamination, language_id, mixing, quality, simhash
 from topuplens.llm.tables import read_table
 from topuplens.session import session_builder
-from topuplens.workspace import work_folder
+from topuplens.workspace import Location, OwnFolder, work_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,11 +71,31 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
-    folder = work_folder(spark, "corpus")
+    return run_stages(spark, sf_dir, work_folder(spark, "corpus").path)
+
+
+def run_stages(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Keep the stages' results in ``folder``, and go on after the last one that is complete there.
+
+    A stage is complete once its receipt ``NAME.json`` exists, which names its input and output and
+    counts the rows written. What an interrupted attempt wrote is ignored. A receipt for another
+    input is refused, but changes within the tables of ``sf_dir`` are not noticed.
+    """
+    root, source = Location(spark, folder), Location(spark, sf_dir).path
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet((folder / name).path)
-        docs = spark.read.parquet((folder / name).path)
+        receipt = root / f"{name}.json"
+        if not receipt.exists():
+            attempt = OwnFolder(root, name)
+            stage(spark, docs, sf_dir).write.parquet(attempt.path)
+            rows = spark.read.parquet(attempt.path).count()
+            done = {"input": source, "output": attempt.name, "rows": rows}
+            receipt.publish_text(json.dumps(done))
+        done = json.loads(receipt.read_text())
+        if done["input"] != source:
+            raise ValueError(f"{receipt.path} was made from {done['input']}, not from {source}")
+        source = done["output"]
+        docs = spark.read.parquet((root / source).path)
     return docs
 
 
@@ -82,9 +103,13 @@ def main() -> None:
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder of input tables, as NAME.parquet")
     parser.add_argument("--output", required=True, help="new folder for the shards of the mix")
+    parser.add_argument("--stages", help="folder that keeps each stage's result, to resume from")
     options = parser.parse_args()
     spark = session_builder("corpus pipeline").getOrCreate()
-    mixing.write_shards(run(spark, options.data), options.output)
+    if Location(spark, options.output).exists():
+        parser.error(f"{options.output} exists already")
+    folder = options.stages or work_folder(spark, "corpus").path
+    mixing.write_shards(run_stages(spark, options.data, folder), options.output)
 
 
 if __name__ == "__main__":
