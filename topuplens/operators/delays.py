@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topuplens.functions.columns import quotient
 from topuplens.functions.times import HOUR, period_start
 from topuplens.operators.coverage import for_every_group
 from topuplens.operators.durations import percentile, with_ranks
-from topuplens.operators.offsets import GROUP_PARTITION, PARTITION
+from topuplens.operators.offsets import (
+    GROUP_PARTITION,
+    PARTITION,
+    WORD_BITS,
+    offset_bit,
+    offset_word,
+)
 from topuplens.operators.scaling import broadcast_if_small, lookup
 from topuplens.workspace import materialize
 
-_BLOCK_BITS = 8
-_LEVELS = (*range(_BLOCK_BITS, 63, 4), 63)
+_GROUP_HOUR = ["group_id", "arrival_hour"]
+_PERCENTS = (50, 95)
+# A band holds the delays of about one second.
+_BAND_BITS = 10
+_LEVELS = (*range(WORD_BITS, 63, 4), 63)
 
 
 def processing_delays(records: DataFrame, ranges: DataFrame, on_time_ms: int) -> DataFrame:
@@ -22,44 +31,87 @@ def processing_delays(records: DataFrame, ranges: DataFrame, on_time_ms: int) ->
 
     Percentiles are exact. They are null if the group processed none of the hour's records.
     """
-    keys = ["group_id", "arrival_hour"]
     hour = period_start("broker_time", HOUR).alias("arrival_hour")
     micros = F.unix_micros("batch_time") - F.unix_micros("broker_time")
     delay = quotient(micros - F.pmod(micros, F.lit(1000)), 1000).alias("delay")
-    histogram = materialize(first_batches(records, ranges).groupBy("group_id", hour, delay).count())
+    delays = first_batches(records, ranges).select("group_id", hour, delay, "msg_offset")
     summaries = (
-        with_ranks(histogram, keys, "delay", "count")
-        .groupBy(*keys)
+        with_ranks(_histogram(delays, on_time_ms), _GROUP_HOUR, "min_ms", "count")
+        .groupBy(*_GROUP_HOUR)
         .agg(
             F.sum("count").alias("processed"),
-            F.sum(F.when(F.col("delay") <= on_time_ms, F.col("count"))).alias("on_time"),
-            percentile("delay", 50),
-            percentile("delay", 95),
-            F.max("delay").alias("max_ms"),
+            F.sum("on_time").alias("on_time"),
+            *(percentile("min_ms", percent) for percent in _PERCENTS),
+            F.max("max_ms").alias("max_ms"),
         )
     )
     hours = records.groupBy(hour).agg(F.count("*").alias("records"))
-    report = for_every_group(hours, ranges).join(summaries, keys, "left")
+    report = for_every_group(hours, ranges).join(summaries, _GROUP_HOUR, "left")
     return report.fillna(0, ["processed", "on_time"])
 
 
+def _histogram(delays: DataFrame, on_time_ms: int) -> DataFrame:
+    """Bins of one millisecond in the bands that hold a percentile, and one bin for any other band.
+
+    ``delays`` is read twice. In return, the number of bins follows the clock and not the traffic.
+    """
+    band = [*_GROUP_HOUR, "band"]
+    measures = [
+        F.count("*").alias("count"),
+        F.count_if(F.col("delay") <= on_time_ms).alias("on_time"),
+        F.min("delay").alias("min_ms"),
+        F.max("delay").alias("max_ms"),
+    ]
+    banded = delays.withColumn("band", F.shiftright("delay", _BAND_BITS))
+    coarse = materialize(banded.groupBy(*band).agg(*measures))
+
+    last_rank, holds_percentile = F.col("last_rank"), F.lit(False)
+    for percent in _PERCENTS:
+        rank = quotient(F.col("samples") * percent + 99, 100)
+        holds_percentile |= rank.between(last_rank - F.col("count") + 1, last_rank)
+    ranked = with_ranks(coarse, _GROUP_HOUR, "band", "count")
+    wanted = materialize(ranked.where(holds_percentile).select(*band))
+
+    near = lookup(banded, wanted, band, ["msg_offset"], "inner")
+    fine = near.groupBy(*band, "delay").agg(*measures).drop("delay")
+    return materialize(coarse.join(wanted, band, "left_anti").unionByName(fine))
+
+
 def first_batches(records: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Each record once for every group that processed it, with the earliest ``batch_time``."""
-    offset = F.col("msg_offset")
-    blocked = records.withColumn("block", F.shiftright(offset, _BLOCK_BITS))
-    pieces = _pieces(blocked.select(*PARTITION, "block").distinct(), ranges)
+    """Each record once for every group that processed it, with the earliest ``batch_time``.
+
+    Replays are settled among the ranges, so the joined records need no aggregation.
+    """
+    word, arrival = [*PARTITION, "word"], ["msg_offset", "broker_time"]
+    placed = records.select(*PARTITION, offset_word("msg_offset"), *arrival)
+    firsts = materialize(_first_reads(_pieces(placed.select(*word).distinct(), ranges)))
+    # Copies of a record are neighbours in the order that the join needs anyway.
+    in_word = Window.partitionBy(*word).orderBy(*arrival)
+    same_offset, same_time = (F.lag(name).over(in_word).eqNullSafe(F.col(name)) for name in arrival)
     return (
-        blocked.join(broadcast_if_small(materialize(pieces)), [*PARTITION, "block"])
-        .where(offset.between(F.col("first"), F.col("last")))
-        .groupBy(*GROUP_PARTITION, "block", offset, "broker_time")
-        .agg(F.min("batch_time").alias("batch_time"))
+        placed.withColumn("is_copy", same_offset & same_time)
+        .where(~F.col("is_copy"))
+        .join(broadcast_if_small(firsts), word)
+        .where(F.col("bits").bitwiseAND(offset_bit("msg_offset")) != 0)
+        .select(*GROUP_PARTITION, *arrival, "batch_time")
+    )
+
+
+def _first_reads(pieces: DataFrame) -> DataFrame:
+    """The pieces with only those ``bits`` that no earlier batch of their group has."""
+    earlier = (
+        Window.partitionBy(*GROUP_PARTITION, "word")
+        .orderBy(F.asc_nulls_last("batch_time"), "bits")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
+    unread = F.bitwise_not(F.zeroifnull(F.bit_or("bits").over(earlier)))
+    return pieces.withColumn("bits", F.col("bits").bitwiseAND(unread)).where(F.col("bits") != 0)
 
 
-def _pieces(blocks: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The ranges, cut to the blocks of offsets that hold records.
+def _pieces(words: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The ranges, cut to the words of offsets that hold records, as the ``bits`` that they cover.
 
-    A range is filed under the finest level of cells at which it touches at most two. A block looks
+    A range is filed under the finest level of cells at which it touches at most two. A word looks
     up its own cell at each level in use, so no range, however long, is ever spelled out.
     """
     first, last = F.col("from_offset"), F.col("until_offset") - 1
@@ -77,14 +129,16 @@ def _pieces(blocks: DataFrame, ranges: DataFrame) -> DataFrame:
         .withColumn("cell", F.explode(F.sequence(cell(first, level), cell(last, level))))
     )
     in_use = [bits for (bits,) in filed.select("level").distinct().collect()]
-    begin = F.shiftleft("block", _BLOCK_BITS)
-    asking = blocks.withColumn("level", F.explode(F.lit(in_use).cast("array<int>")))
+    begin = F.shiftleft("word", WORD_BITS)
+    end = begin + (2**WORD_BITS - 1)
+    asking = words.withColumn("level", F.explode(F.lit(in_use).cast("array<int>")))
     asking = asking.withColumn("cell", cell(begin, level))
+    ones = F.lit(-1).cast("bigint")
+    from_first = F.call_function("shiftleft", ones, (F.greatest(first, begin) - begin).cast("int"))
+    to_last = F.call_function("shiftrightunsigned", ones, (end - F.least(last, end)).cast("int"))
     return (
-        lookup(asking, filed, [*PARTITION, "level", "cell"], ["block"], "inner")
-        .withColumn("first", F.greatest(first, begin))
-        .withColumn("last", F.least(last, begin + (2**_BLOCK_BITS - 1)))
-        .where(F.col("first") <= F.col("last"))
-        .groupBy(*GROUP_PARTITION, "block", "first", "last")
+        lookup(asking, filed, [*PARTITION, "level", "cell"], ["word"], "inner")
+        .where((first <= end) & (last >= begin))
+        .groupBy(*GROUP_PARTITION, "word", from_first.bitwiseAND(to_last).alias("bits"))
         .agg(F.min("batch_time").alias("batch_time"))
     )
