@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from tests.builders import add_file, record
 from topuplens.operators.offsets import group_positions, unread
 from topuplens.plans import analysis, intake, kpis, positions, stored
 from topuplens.plans.catalog import QUERIES
+from topuplens.sources.logs import FileLog
 from topuplens.sources.tables import STORED_OFFSETS, TOPIC_LOG
 
 REPORT_MODULES = {module.__name__ for module in (analysis, intake, kpis, positions, stored)}
@@ -68,3 +70,13 @@ def test_offsets_of_a_thousand_partitions_bound_the_scan(session, sample_dir, ex
     many = session.sql("FROM range(1000) SELECT 't' topic, id partition_id, id + 7 next_offset")
     plan = explain(unread(TOPIC_LOG.read(session, sample_dir), many))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(msg_offset,7\)", plan)
+
+
+@pytest.mark.parametrize("partitions", [16, 32, 64, 1000])
+def test_the_offset_filter_of_several_topics_is_compiled(session, explain, tmp_path, partitions):
+    log = FileLog(add_file(tmp_path, TOPIC_LOG, [record(0, None)])).records(session)
+    many = session.range(partitions).selectExpr(
+        "concat('t', id % 4) topic", "id div 4 partition_id", "id + 7 next_offset"
+    )
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(unread(log, many), "codegen"))
+    assert max(map(int, sizes)) < JIT_LIMIT

@@ -28,8 +28,9 @@ WINDOW_BLOCK_BITS = 18
 # A word is a long with one bit for each of 64 offsets.
 WORD_BITS = 6
 
-# A longer filter would be too much for the generated code.
-MAX_FILTER_TERMS = 32
+# A term generates about 250 bytes of code, and the JVM interprets any method beyond 8000 bytes.
+# Half of that is left for the steps that Spark puts into the same method.
+MAX_FILTER_TERMS = 16
 MAX_FILTER_POSITIONS = 10_000
 
 

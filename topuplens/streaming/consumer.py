@@ -117,7 +117,7 @@ class Consumer(ABC):
             if not self._batch:
                 batch = unread(batch, self._reached_in(stream_id, batch_id))
             self._batch = {"stream_id": stream_id, "batch_id": batch_id}
-            cuts.for_each_part(batch, write_part)
+            cuts.for_each_part(batch, write_part, self.store.root / "drafts")
 
         self._batch = {}
         stream = self.source.open(self._starting_positions(checkpoint))

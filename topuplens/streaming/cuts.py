@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,10 @@ from pyspark.sql import functions as F
 
 from topuplens.functions.columns import quotient
 from topuplens.operators.offsets import PARTITION, offset_ranges, with_batch_no
-from topuplens.workspace import cached
+from topuplens.workspace import Location, OwnFolder, cached, shared_folder
+
+# Up to this many parts, reading the batch again for each costs less than copying it.
+MAX_REREAD_PARTS = 4
 
 
 @dataclass(frozen=True)
@@ -28,25 +30,38 @@ class Cuts:
         if self.parts < 1 or (self.max_offsets is not None and self.max_offsets < 1):
             raise ValueError("parts and max_offsets must be positive")
 
-    def for_each_part(self, batch: DataFrame, process: Callable[[DataFrame], None]) -> None:
-        """Process the parts that have records, in offset order. The source is read only once."""
+    def for_each_part(
+        self,
+        batch: DataFrame,
+        process: Callable[[DataFrame], None],
+        drafts: Location | None = None,
+    ) -> None:
+        """Process the parts that have records, in offset order. No message is cached.
+
+        ``batch`` is read several times. A few parts are filters on it. Many are written once to a
+        temporary folder below ``drafts``, or else the shared folder, so each reads only its rows.
+        """
         if self == UNCUT:
             if not batch.isEmpty():
                 process(batch)
             return
-        with ExitStack() as held:
-            with cached(batch), cached(self._widths(batch)) as widths:
-                # Sorted, so that a part's filter skips the cached blocks of the others.
-                in_order = with_batch_no(batch, widths).sortWithinPartitions("batch_no")
-                numbered = held.enter_context(cached(in_order))
-                numbers = sorted(numbered.select("batch_no").distinct().collect())
-            for (number,) in numbers:
-                process(numbered.where(F.col("batch_no") == number).select(*batch.columns))
+        with cached(self._widths(batch)) as widths:
+            span = F.col("end_offset") - F.col("begin_offset")
+            last = widths.agg(F.max(quotient(span - 1, F.col("batch_offsets")))).first()[0]
+            if last is None:
+                return
+            numbered = with_batch_no(batch, widths).select(*batch.columns, "batch_no")
+            if last < MAX_REREAD_PARTS:
+                _process_filtered(numbered, last, process)
+            else:
+                _process_copied(numbered, drafts or shared_folder(batch.sparkSession), process)
 
     def _widths(self, batch: DataFrame) -> DataFrame:
         begin, end = F.col("from_offset"), F.col("until_offset")
         width = F.least(quotient(end - begin - 1, self.parts) + 1, F.lit(self.max_offsets))
-        return offset_ranges(batch).select(
+        # Records without a position fall into no part, so they must not add to the parts' number.
+        ranges = offset_ranges(batch).dropna()
+        return ranges.select(
             *PARTITION,
             begin.alias("begin_offset"),
             end.alias("end_offset"),
@@ -55,3 +70,25 @@ class Cuts:
 
 
 UNCUT = Cuts()
+
+
+def _process_filtered(numbered: DataFrame, last: int, process: Callable[[DataFrame], None]) -> None:
+    for number in range(last + 1):
+        part = numbered.where(F.col("batch_no") == number).drop("batch_no")
+        # A range begins and ends with a record, so only the parts between can fall into a hole.
+        if number in (0, last) or not part.isEmpty():
+            process(part)
+
+
+def _process_copied(
+    numbered: DataFrame, drafts: Location, process: Callable[[DataFrame], None]
+) -> None:
+    reader = numbered.sparkSession.read.schema(numbered.drop("batch_no").schema)
+    copy = OwnFolder(drafts, "parts")
+    try:
+        numbered.hint("rebalance", "batch_no").write.partitionBy("batch_no").parquet(copy.path)
+        names = [name for name in copy.names() if name.startswith("batch_no=")]
+        for name in sorted(names, key=lambda name: int(name.removeprefix("batch_no="))):
+            process(reader.parquet((copy / name).path))
+    finally:
+        copy.remove()
