@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from topuplens.plans.inputs_sql import LIVE, PAST
 from topuplens.sources.tables import ALL_TABLES
+from topuplens.streaming.runner import StreamJob
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -52,6 +53,12 @@ def rows(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in ordered.columns)))
 
 
+def rows_read(job: StreamJob) -> int:
+    """Drain a job, and count the rows that its batches took from the source, in all passes."""
+    job.drain()
+    return sum(progress.numInputRows for progress in job.query.recentProgress)
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, in any row order. Doubles may differ by rounding."""
     actual, expected = _plain(actual), _plain(expected)

@@ -4,9 +4,10 @@ import pytest
 
 from tests.builders import add_file, record
 from tests.comparing import rows
+from topuplens.operators.offsets import POSITIONS_SCHEMA
 from topuplens.sources.logs import FileLog
 from topuplens.sources.tables import TOPIC_LOG
-from topuplens.streaming.cuts import Cuts
+from topuplens.streaming.cuts import Cuts, Progress
 from topuplens.workspace import Location
 
 # Made up for the test: values that a careless copy would change.
@@ -75,3 +76,47 @@ def test_a_failing_part_leaves_no_copy_behind(batch_of, drafts):
     with pytest.raises(RuntimeError, match="1 copy"):
         Cuts(max_offsets=1).for_each_part(batch_of(range(6)), fail, drafts)
     assert drafts.names() == []
+
+
+@pytest.fixture
+def progress(spark, drafts):
+    def after(*reached):
+        schema = f"{POSITIONS_SCHEMA}, commits bigint"
+        return Progress("batch", drafts, spark.createDataFrame(list(reached), schema))
+
+    return after
+
+
+def offsets_by_part(cuts, batch, **options):
+    seen = []
+    cuts.for_each_part(batch, lambda part: seen.append([row[2] for row in rows(part)]), **options)
+    return seen
+
+
+def test_a_finished_batch_leaves_no_ranges_behind(batch_of, drafts, progress):
+    assert offsets_by_part(Cuts(2), batch_of(range(4)), progress=progress()) == [[0, 1], [2, 3]]
+    assert drafts.names() == []
+
+
+def test_ranges_that_were_not_written_whole_are_ignored(batch_of, drafts, progress):
+    (drafts / "ranges-batch-0").make_folder()
+    assert offsets_by_part(Cuts(2), batch_of(range(4)), progress=progress()) == [[0, 1], [2, 3]]
+
+
+@pytest.mark.parametrize(
+    ("cuts", "parts"),
+    [
+        (Cuts(parts=3), []),
+        (Cuts(parts=3), [[2, 3], [4, 5]]),
+        (Cuts(parts=3), [[8, 8]]),
+        (Cuts(max_offsets=2), [[2, 3], [5], [40]]),
+    ],
+)
+def test_a_retry_makes_only_the_parts_that_are_left(batch_of, progress, cuts, parts):
+    def fail(_part):
+        raise RuntimeError("crash")
+
+    batch = batch_of([0, 1, *(n for part in parts for n in part)])
+    with pytest.raises(RuntimeError, match="crash"):
+        cuts.for_each_part(batch, fail, progress=progress())
+    assert offsets_by_part(cuts, batch, progress=progress(("notices", 0, 2, 1))) == parts

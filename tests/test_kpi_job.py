@@ -4,15 +4,17 @@ import logging
 import random
 import threading
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from tests.builders import add_file, at, frame, message, record
-from tests.comparing import assert_same, records, rows, run_sql
+from tests.comparing import assert_same, records, rows, rows_read, run_sql
 from topuplens.jobs import compaction
 from topuplens.operators.offsets import hash_positions
 from topuplens.plans import streams
 from topuplens.plans.catalog import SQL
+from topuplens.sinks.store import Store, Transaction
 from topuplens.sources.logs import FileLog
 from topuplens.sources.tables import COUNTER_STORE, OFFSET_HASHES, PROVINCES, TOPIC_LOG
 from topuplens.streaming import consumer, kpi_job
@@ -122,6 +124,54 @@ def test_a_half_committed_batch_is_finished_under_other_cuts(store, provinces, c
     assert (store.snapshot().version, orders_counted(store)) == (2, 5)
 
 
+def test_a_restart_reads_the_batch_only_for_the_part_that_is_left(store, provinces, tmp_path):
+    source = FileLog(add_file(tmp_path, TOPIC_LOG, orders_at(*range(9))))
+    options = {"provinces": provinces, "interval_seconds": 0, "cuts": Cuts(parts=3)}
+    start = partial(kpi_job.start_kpi_job, source, **options)
+    CrashingStore(store, 2, after_commit=True).run(start)
+    assert rows_read(start(store)) == 9
+    assert (store.snapshot().version, orders_counted(store)) == (3, 9)
+
+
+def test_a_later_batch_is_not_cut_by_the_ranges_of_a_crashed_one(store, provinces, count, tmp_path):
+    source = FileLog(add_file(tmp_path, TOPIC_LOG, orders_at(5, 6, 7, 8)))
+    options = {"provinces": provinces, "interval_seconds": 0, "cuts": Cuts(parts=2)}
+    start = partial(kpi_job.start_kpi_job, source, **options)
+    CrashingStore(store, 1, after_commit=True).run(start)
+    add_file(tmp_path, TOPIC_LOG, orders_at(1, 20))
+    count(source, cuts=Cuts(max_offsets=100))
+    assert (orders_counted(store), next_offsets(store)) == (6, [21])
+
+
+def test_the_drill_counts_odd_records_like_an_unbroken_run(spark, store, provinces, tmp_path):
+    # Made up for the test: repeated offsets, holes, broken messages and missing positions.
+    broken = [record(3, None), record(4, "", partition=1), record(9, "{cut", partition=1)]
+    unplaced = [record(None, message()), record(5, message(), topic=None)]
+    log = orders_at(0, 0, 1, 14, 14, 29) + broken + unplaced
+    source, unbroken = FileLog(add_file(tmp_path, TOPIC_LOG, log)), Store(spark, tmp_path / "once")
+    kpi_job.start_kpi_job(source, unbroken, provinces, interval_seconds=0, cuts=Cuts(3)).drain()
+    assert kpi_drill(source, store, provinces) == 2
+    assert orders_counted(store) == 6
+    for table in (kpi_job.COUNTERS, kpi_job.QUARANTINE, consumer.OFFSET_ENTRIES):
+        assert_same(store.read(table), unbroken.read(table))
+
+
+def test_writes_side_by_side_find_the_digest_computed(spark, count, tmp_path, monkeypatch):
+    add_all, found = Transaction.add_all, []
+
+    def caches():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def watched(transaction, additions):
+        found.append(len(caches() - earlier))
+        return add_all(transaction, additions)
+
+    earlier = caches()
+    monkeypatch.setattr(Transaction, "add_all", watched)
+    count(FileLog(add_file(tmp_path, TOPIC_LOG, orders_at(0, 1))))
+    assert found == [1]
+
+
 @pytest.mark.parametrize(("offsets", "commits"), [((0, 1, 2), 3), ((7,), 1)])
 def test_the_drill_crashes_twice_however_the_log_is_filed(
     store, provinces, tmp_path, offsets, commits

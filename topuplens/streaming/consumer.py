Resume a half-committed batch in recharge_kpi_crash_restart

Symptom: After each crash the job searched the whole batch for its offset ranges again and cut the rest into three new steps, and each step's three writes all computed its sums.
Evidence: On a log of 1.4 M records the query read 16,015,611 rows in 119 stages, with three range scans and six step scans, and read 31 MB of shuffle where it wrote 16 MB.
Fix: Compute these once. A batch's ranges stay in the store's drafts folder until it is finished, a restart makes only the steps that are left, and the quarantine write fills the cache before the other writes start.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 801 -> 649 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 2.47 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 103 -> 105 MB; at 6 GB of input CPU 2744 -> 2040 s, shuffle 0.51 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 26.36 -> 14.38 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 1 GB of input CPU 739 -> 596 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 2.46 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 103 -> 105 MB.

@@ -32,9 +32,9 @@ from topuplens.operators.scaling import lookup
 from topuplens.sinks.store import Portion, Snapshot, Store, Table, Transaction
 from topuplens.sources.logs import FileLog, LogSource
 from topuplens.sources.tables import OFFSET_HASHES, STORED_OFFSETS
-from topuplens.streaming.cuts import UNCUT, Cuts
+from topuplens.streaming.cuts import UNCUT, Cuts, Progress
 from topuplens.streaming.runner import BatchWriter, StreamJob, checkpoint_folder
-from topuplens.workspace import Location
+from topuplens.workspace import Location, no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -105,6 +105,8 @@ class Consumer(ABC):
         the stored offsets. That is refused while its last files hold unread records below them.
         """
         checkpoint = self._checkpoint(from_offsets)
+        drafts = self.store.root / "drafts"
+        nothing_reached = no_rows(drafts.spark, f"{POSITIONS_SCHEMA}, commits bigint")
 
         def write_part(part: DataFrame) -> None:
             self._started = time.monotonic()
@@ -114,10 +116,14 @@ class Consumer(ABC):
 
         def process(batch: DataFrame, stream_id: str, batch_id: int) -> None:
             # Only the first batch after a start can have run before.
-            if not self._batch:
-                batch = unread(batch, self._reached_in(stream_id, batch_id))
+            if self._batch:
+                reached = nothing_reached
+            else:
+                reached = self._reached_in(stream_id, batch_id)
+                batch = unread(batch, reached)
             self._batch = {"stream_id": stream_id, "batch_id": batch_id}
-            cuts.for_each_part(batch, write_part, self.store.root / "drafts")
+            progress = Progress(f"{stream_id}-{batch_id}", drafts, reached)
+            cuts.for_each_part(batch, write_part, drafts, progress)
 
         self._batch = {}
         stream = self.source.open(self._starting_positions(checkpoint))
@@ -192,12 +198,12 @@ class Consumer(ABC):
         return kept.spark.read.schema(POSITIONS_SCHEMA).parquet(kept.path)
 
     def _reached_in(self, stream_id: str, batch_id: int) -> DataFrame:
-        """The positions that the committed parts of a batch have reached."""
+        """The positions that the committed parts of a batch have reached, and their number."""
         return (
             self.store.read(LEDGER)
             .where((F.col("stream_id") == stream_id) & (F.col("batch_id") == batch_id))
             .groupBy(*PARTITION)
-            .agg(F.max("until_offset").alias("next_offset"))
+            .agg(F.max("until_offset").alias("next_offset"), F.count("*").alias("commits"))
         )
 
 

@@ -2,20 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.functions.columns import quotient
 from topuplens.operators.offsets import PARTITION, offset_ranges, with_batch_no
-from topuplens.workspace import Location, OwnFolder, cached, shared_folder
+from topuplens.workspace import Location, OwnFolder, cached, kept_for_retry, shared_folder
 
 # Up to this many parts, reading the batch again for each costs less than copying it.
 MAX_REREAD_PARTS = 4
 
 
+class Progress(NamedTuple):
+    """Lets a batch go on where an earlier attempt at it failed.
+
+    ``name`` must stand for the same records in each attempt. Their offset ranges are kept under it
+    in ``folder``. ``reached`` has each partition's ``commits`` so far and its ``next_offset``.
+    """
+
+    name: str
+    folder: Location
+    reached: DataFrame
+
+
 @dataclass(frozen=True)
 class Cuts:
     """Each partition's range is cut into equal ``parts`` of at most ``max_offsets`` offsets.
@@ -35,48 +49,72 @@ class Cuts:
         batch: DataFrame,
         process: Callable[[DataFrame], None],
         drafts: Location | None = None,
+        progress: Progress | None = None,
     ) -> None:
         """Process the parts that have records, in offset order. No message is cached.
 
         ``batch`` is read several times. A few parts are filters on it. Many are written once to a
         temporary folder below ``drafts``, or else the shared folder, so each reads only its rows.
+
+        With ``progress``, what is left of a batch is cut into the parts that are left.
         """
         if self == UNCUT:
             if not batch.isEmpty():
                 process(batch)
             return
-        with cached(self._widths(batch)) as widths:
-            span = F.col("end_offset") - F.col("begin_offset")
-            last = widths.agg(F.max(quotient(span - 1, F.col("batch_offsets")))).first()[0]
-            if last is None:
+        with _open_ranges(batch, progress) as ranges, cached(self._widths(ranges)) as widths:
+            filled = _parts_known_to_be_filled(widths)
+            if not filled:
                 return
             numbered = with_batch_no(batch, widths).select(*batch.columns, "batch_no")
-            if last < MAX_REREAD_PARTS:
-                _process_filtered(numbered, last, process)
+            if max(filled) < MAX_REREAD_PARTS:
+                _process_filtered(numbered, filled, process)
             else:
                 _process_copied(numbered, drafts or shared_folder(batch.sparkSession), process)
 
-    def _widths(self, batch: DataFrame) -> DataFrame:
-        begin, end = F.col("from_offset"), F.col("until_offset")
-        width = F.least(quotient(end - begin - 1, self.parts) + 1, F.lit(self.max_offsets))
-        # Records without a position fall into no part, so they must not add to the parts' number.
-        ranges = offset_ranges(batch).dropna()
-        return ranges.select(
+    def _widths(self, ranges: DataFrame) -> DataFrame:
+        begin, end = F.greatest("from_offset", "next_offset"), F.col("until_offset")
+        parts_left = F.greatest(self.parts - F.zeroifnull("commits"), F.lit(1))
+        width = F.least(quotient(end - begin - 1, parts_left) + 1, F.lit(self.max_offsets))
+        return ranges.where(begin < end).select(
             *PARTITION,
             begin.alias("begin_offset"),
             end.alias("end_offset"),
             width.alias("batch_offsets"),
+            "from_offset",
         )
 
 
 UNCUT = Cuts()
 
 
-def _process_filtered(numbered: DataFrame, last: int, process: Callable[[DataFrame], None]) -> None:
-    for number in range(last + 1):
+@contextmanager
+def _open_ranges(batch: DataFrame, progress: Progress | None) -> Iterator[DataFrame]:
+    """The batch's offset ranges, with the ``commits`` and ``next_offset`` of earlier attempts."""
+    # Records without a position fall into no part, so they must not add to the parts' number.
+    ranges = offset_ranges(batch).dropna()
+    if progress is None:
+        yield ranges.withColumns({"commits": F.lit(0), "next_offset": F.col("from_offset")})
+        return
+    with kept_for_retry(ranges, progress.folder, f"ranges-{progress.name}") as kept:
+        yield kept.join(progress.reached, PARTITION, "left")
+
+
+def _parts_known_to_be_filled(widths: DataFrame) -> set[int]:
+    """The parts in which a range begins or ends, as it does with a record. The last is one."""
+    offset, begin = F.col("msg_offset"), F.col("begin_offset")
+    edges = F.explode(F.array("from_offset", F.col("end_offset") - 1))
+    held = widths.withColumn("msg_offset", edges).where(offset >= begin)
+    numbers = held.select(quotient(offset - begin, F.col("batch_offsets"))).distinct()
+    return {number for (number,) in numbers.collect()}
+
+
+def _process_filtered(
+    numbered: DataFrame, filled: set[int], process: Callable[[DataFrame], None]
+) -> None:
+    for number in range(max(filled) + 1):
         part = numbered.where(F.col("batch_no") == number).drop("batch_no")
-        # A range begins and ends with a record, so only the parts between can fall into a hole.
-        if number in (0, last) or not part.isEmpty():
+        if number in filled or not part.isEmpty():
             process(part)
 
 

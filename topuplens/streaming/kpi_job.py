@@ -72,9 +72,10 @@ def start_kpi_job(
 
     def write_batch(batch: DataFrame, transaction: Transaction) -> None:
         with digested(spread(batch), service) as digest:
+            # This write fills the cache. Writes that began side by side would each compute it.
+            transaction.add(QUARANTINE, digest.rejects)
             increments = counter_increments(digest.sums, provinces, prefix)
-            outputs = {COUNTERS: increments, QUARANTINE: digest.rejects}
-            counters, _, offsets = consumer.commit(transaction, digest.ranges, outputs)
+            counters, offsets = consumer.commit(transaction, digest.ranges, {COUNTERS: increments})
         if publish:
             publish(to_entries(_now_stored(transaction, counters, COUNTER_KEY)))
             moved = _now_stored(transaction, offsets, ["hash_key", "field_name"])

@@ -160,6 +160,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def kept_for_retry(rows: DataFrame, parent: Location, label: str) -> Iterator[DataFrame]:
+    """Store ``rows`` in a new folder for the ``with`` block, and leave it if the block fails.
+
+    A retry with the same ``label`` reads that folder instead of computing ``rows`` again.
+    """
+    reader = rows.sparkSession.read.schema(rows.schema)
+    for name in parent.names():
+        if name.rpartition("-")[0] == label and (parent / name / "_SUCCESS").exists():
+            yield reader.parquet((parent / name).path)
+            return
+    own = OwnFolder(parent, label)
+    rows.write.parquet(own.path)
+    yield reader.parquet(own.path)
+    own.remove()
+
+
 @contextmanager
 def settings_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the ``with`` block, except those that the session chose itself."""
