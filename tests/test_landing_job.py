@@ -6,17 +6,19 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.builders import add_file, frame, record
-from tests.comparing import rows, run_sql
+from tests.comparing import rows, rows_read, run_sql
 from topuplens.plans import streams
 from topuplens.sinks.relational import Database
 from topuplens.sinks.store import UNDATED
 from topuplens.sources.logs import FileLog
 from topuplens.sources.tables import STORED_OFFSETS, TOPIC_LOG
-from topuplens.streaming import consumer, landing_job
+from topuplens.streaming import consumer, drills, landing_job
 from topuplens.streaming.cuts import Cuts
 from topuplens.streaming.drills import CrashingStore, landing_drill
+from topuplens.workspace import settings_unless_set
 
 # Made up for the test: values that a parser or a careless writer would change.
 VALUES = [None, "", " \n", "{cut", "same", "same", "é\x01😀", "x" * 100_000]
@@ -73,6 +75,46 @@ def test_the_drill_crashes_on_a_single_file(numbered, store, tmp_path):
     assert rows(landing_job.landed_values(store)) == [(str(n), 1) for n in range(6)]
 
 
+def test_a_batch_is_read_once_for_its_ranges_and_once_for_each_part(store, tmp_path):
+    for first in (0, 3, 6):
+        folder = add_file(tmp_path, TOPIC_LOG, [record(first + n, "a") for n in range(3)])
+    source, cuts = FileLog(folder), Cuts(parts=3)
+    with settings_unless_set(store.root.spark, {"spark.sql.files.minPartitionNum": "3"}):
+        job = landing_job.start_landing_job(source, store, interval_seconds=0, cuts=cuts)
+        assert rows_read(job) == (1 + 3) * 9
+    assert (store.snapshot().version, landing_job.landed_values(store).count()) == (3, 9)
+
+
+def test_the_drill_lands_repeated_and_null_records_across_a_hole(store, tmp_path):
+    unplaced = [record(None, "x"), record(4, "x", topic=None)]
+    for log in ([record(0, None)] * 4 + [record(1, "")] * 3, [], unplaced, [record(8, "é")] * 2):
+        source = FileLog(add_file(tmp_path, TOPIC_LOG, log))
+    before = store.snapshot()
+    assert landing_drill(source, store) == 1
+    after = store.snapshot()
+    assert after.version == 2
+    assert rows(landing_job.landing_report(before, after)) == [("notices", 0, None, 9, 4, 9)]
+
+
+def test_the_drill_plans_its_crash_without_reading_a_long_backlog(spark):
+    number = F.col("id")
+    partition = F.when(number < 50_000, number % 3).otherwise(F.raise_error("read too far"))
+    backlog = spark.range(100_000, numPartitions=4).select(
+        F.lit("notices").alias("topic"), partition.alias("partition_id")
+    )
+    assert drills._fatal_commit(backlog) == 2
+
+
+@pytest.mark.parametrize(
+    ("partitions", "fatal"),
+    [([], 0), ([0, 1], 1), ([None, None], 2), ([0, 1, 2, 3], 1), ([0, 1, 2, 3, 3], 2)],
+)
+def test_the_crash_is_planned_by_the_whole_backlog(spark, monkeypatch, partitions, fatal):
+    monkeypatch.setattr(drills, "_FIRST_RECORDS", 3)
+    log = [record(n, "a", partition=partition) for n, partition in enumerate(partitions)]
+    assert drills._fatal_commit(frame(spark, TOPIC_LOG, log)) == fatal
+
+
 def test_a_subscriber_reads_its_topic_alone_and_finds_new_partitions(store, tmp_path):
     def report_after(*log):
         source = FileLog(add_file(tmp_path, TOPIC_LOG, log))

Stop scanning the log to find a record in raw_value_landing_restart

Symptom: The log was scanned three times only to learn whether records exist: once to place the crash, and once before each middle step of a batch.
Evidence: On a log of 1.4 M records these scans read 1,400,000, 826,972 and 961,013 of the query's 15,710,760 rows and wrote nothing.
Fix: The pass that finds a batch's ranges now notes each split's first offsets, which show that a step has records, and the drill stops at two records of one partition. Both still search everything when that leaves the answer open.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 519 -> 392 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 2.67 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1455 -> 1156 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 22.61 -> 16.10 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 567 -> 377 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.66 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -73,15 +73,16 @@ class Cuts:
                 _process_copied(numbered, drafts or shared_folder(batch.sparkSession), process)
 
     def _widths(self, ranges: DataFrame) -> DataFrame:
-        begin, end = F.greatest("from_offset", "next_offset"), F.col("until_offset")
-        parts_left = F.greatest(self.parts - F.zeroifnull("commits"), F.lit(1))
+        unread_from = F.greatest("from_offset", "next_offset")
+        begin, end = F.min(unread_from), F.max("until_offset")
+        parts_left = F.greatest(self.parts - F.zeroifnull(F.max("commits")), F.lit(1))
         width = F.least(quotient(end - begin - 1, parts_left) + 1, F.lit(self.max_offsets))
-        return ranges.where(begin < end).select(
-            *PARTITION,
+        unfinished = ranges.where(unread_from < F.col("until_offset"))
+        return unfinished.groupBy(*PARTITION).agg(
             begin.alias("begin_offset"),
             end.alias("end_offset"),
             width.alias("batch_offsets"),
-            "from_offset",
+            F.collect_set("from_offset").alias("first_offsets"),
         )
 
 
@@ -90,9 +91,9 @@ UNCUT = Cuts()
 
 @contextmanager
 def _open_ranges(batch: DataFrame, progress: Progress | None) -> Iterator[DataFrame]:
-    """The batch's offset ranges, with the ``commits`` and ``next_offset`` of earlier attempts."""
+    """Each split's offset ranges, with the ``commits`` and ``next_offset`` of earlier attempts."""
     # Records without a position fall into no part, so they must not add to the parts' number.
-    ranges = offset_ranges(batch).dropna()
+    ranges = offset_ranges(batch.withColumn("split", F.spark_partition_id()), "split").dropna()
     if progress is None:
         yield ranges.withColumns({"commits": F.lit(0), "next_offset": F.col("from_offset")})
         return
@@ -101,9 +102,12 @@ def _open_ranges(batch: DataFrame, progress: Progress | None) -> Iterator[DataFr
 
 
 def _parts_known_to_be_filled(widths: DataFrame) -> set[int]:
-    """The parts in which a range begins or ends, as it does with a record. The last is one."""
+    """The parts that hold a partition's last record, or its first in some split.
+
+    Only the other parts can fall into a hole, so only they have to be searched for a record.
+    """
     offset, begin = F.col("msg_offset"), F.col("begin_offset")
-    edges = F.explode(F.array("from_offset", F.col("end_offset") - 1))
+    edges = F.explode(F.array_append("first_offsets", F.col("end_offset") - 1))
     held = widths.withColumn("msg_offset", edges).where(offset >= begin)
     numbers = held.select(quotient(offset - begin, F.col("batch_offsets"))).distinct()
     return {number for (number,) in numbers.collect()}

@@ -23,6 +23,8 @@ from topuplens.streaming.runner import StreamJob
 
 # One commit before the crash, the one that crashes, and one after, even for a single file.
 _THIRDS = Cuts(parts=3)
+# Among so many records, two nearly always share a partition.
+_FIRST_RECORDS = 1000
 
 
 class PlannedCrash(Exception):
@@ -88,9 +90,23 @@ def _drill(reader: Consumer, start: Callable[[Store], StreamJob], after_commit:
     """A backlog too small to cut crashes at its only commit, and none at all can't crash."""
     store, before = reader.store, reader.store.snapshot()
     backlog = unread(reader.source.records(store.root.spark), reader.positions(before))
-    longest = backlog.groupBy(*PARTITION).count().agg(F.max("count")).first()[0]
-    crashes = after_commit if longest else []
+    fatal = _fatal_commit(backlog)
+    crashes = after_commit if fatal else []
     for is_after in crashes:
-        CrashingStore(store, before.version + min(longest, 2), after_commit=is_after).run(start)
+        CrashingStore(store, before.version + fatal, after_commit=is_after).run(start)
     start(store).drain()
     return len(crashes)
+
+
+def _fatal_commit(backlog: DataFrame) -> int:
+    """2 if some partition has several records, else 1 if there is a record at all, else 0.
+
+    The backlog is counted only if its first records leave that open.
+    """
+    first = backlog.select(*PARTITION).take(_FIRST_RECORDS)
+    if len(set(first)) < len(first):
+        return 2
+    if len(first) < _FIRST_RECORDS:
+        return min(len(first), 1)
+    longest = backlog.groupBy(*PARTITION).count().agg(F.max("count")).first()[0]
+    return min(longest, 2)
