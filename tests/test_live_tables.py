@@ -10,7 +10,7 @@ from tests.comparing import assert_same, rows, run_sql
 from topuplens.jobs.compaction import compact
 from topuplens.operators.counters import read_kpis
 from topuplens.plans.catalog import SQL
-from topuplens.sinks.store import Store
+from topuplens.sinks.store import Store, Transaction
 from topuplens.sources.logs import FileLog
 from topuplens.sources.tables import PAYMENT_NOTICES, PROVINCES, RECHARGE_NOTICES, TOPIC_LOG
 from topuplens.streaming import (
@@ -128,6 +128,49 @@ def test_one_recharge_writes_one_row_however_many_payments_wait(spark, store, tm
     assert (waiting.count(), spark.read.parquet(*waiting.inputFiles()).count()) == (49, 51)
 
 
+@pytest.fixture
+def unconfirmed_after(spark, store, tmp_path):
+    """Lets one batch of notices arrive, and returns the payments that are then listed."""
+
+    def run(payments, recharges):
+        add_file(tmp_path, PAYMENT_NOTICES, payments)
+        add_file(tmp_path, RECHARGE_NOTICES, recharges)
+        streams = [side.stream(spark, tmp_path) for side in (PAYMENT_NOTICES, RECHARGE_NOTICES)]
+        confirmations.start_payment_watch(*streams, store, interval_seconds=0).drain()
+        return rows(store.read(confirmations.UNCONFIRMED))
+
+    return run
+
+
+def test_a_batch_meets_its_own_recharges_in_one_join(unconfirmed_after, monkeypatch, capsys):
+    add = Transaction.add
+
+    def explained(transaction, table, added):
+        added.explain()
+        return add(transaction, table, added)
+
+    monkeypatch.setattr(Transaction, "add", explained)
+    assert len(unconfirmed_after([notice(serial=1), notice(serial=2)], [notice(serial=1)])) == 1
+    joins = [step for step in capsys.readouterr().out.splitlines() if "Join" in step]
+    assert len(joins) == 1 and "LeftAnti" in joins[0]
+
+
+def test_odd_notices_are_matched_within_and_across_batches(unconfirmed_after):
+    def sent(request, **elapsed):
+        return notice(requestId=request, logged_at=at(**elapsed))
+
+    # Made up for the test: notices that repeat, or lack their id, result or time.
+    ignored = [sent(None), notice(requestId="late", bussinessRst=None)]
+    timeless = (*sent("late")[:-1], None)
+    payments = [sent(""), sent(""), sent("late"), sent("late"), sent("same"), *ignored]
+    recharges = [sent("same", minutes=-10)] * 2 + [sent("early", minutes=-10), timeless, *ignored]
+    empty_id, late = ("", plain(at()), 2), ("late", plain(at()), 2)
+    assert unconfirmed_after(payments, recharges) == [empty_id, late]
+    assert unconfirmed_after([], []) == [empty_id, late]
+    recharges = [sent("", minutes=10, microseconds=1), sent("late", minutes=-10), sent("new")]
+    assert unconfirmed_after([sent("early"), sent("new")], recharges) == [empty_id]
+
+
 def test_service_split(spark, awkward_dir, tmp_path, expected):
     folder = str(tmp_path / "split")
     for third in shuffled_thirds(spark, TOPIC_LOG, awkward_dir):

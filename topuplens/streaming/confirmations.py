@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topuplens.functions.times import day_text, period_time, utc_date
+from topuplens.functions.times import day_text, period_time, shifted, utc_date
 from topuplens.operators.payments import (
+    CONFIRM_SECONDS,
     SLOT_SECONDS,
     both_sides,
     confirmed,
@@ -34,6 +37,13 @@ UNCONFIRMED = Table(
 )
 
 
+class _Hours(NamedTuple):
+    """Slots of the clock, and the daily folders that they lie in."""
+
+    dates: set[str]
+    slots: set[int]
+
+
 def start_payment_watch(
     payments: DataFrame, recharges: DataFrame, store: Store, interval_seconds: float = BATCH_SECONDS
 ) -> StreamJob:
@@ -44,22 +54,25 @@ def start_payment_watch(
     list when one arrives. A batch writes only its own changes. It reads earlier recharges just in
     the hours of its payments, and waiting payments just in the hours of its recharges.
     """
-    is_payment, span_slot, paid_slot = F.col("is_payment"), F.col("slot"), slot_of("paid_at")
+    is_payment = F.col("is_payment")
 
     def write_batch(batch: DataFrame, transaction: Transaction) -> None:
         with cached(batch):
             paid = batch.where(is_payment).select(
                 "request_id", F.col("logged_at").alias("paid_at"), F.lit(1).alias("notices")
             )
-            new_spans = transaction.add(CONFIRMED_SPANS, confirmed_spans(batch.where(~is_payment)))
-
-            dates, slots = _dates_and_slots(UNCONFIRMED, paid, paid_slot)
-            spans = transaction.read(CONFIRMED_SPANS, dates).where(span_slot.isin(slots))
-            listed = unconfirmed(sum_notices(paid), _of_requests(spans, paid))
-
-            dates, slots = _dates_and_slots(CONFIRMED_SPANS, new_spans.read(), span_slot)
-            waiting = transaction.read(UNCONFIRMED, dates).where(_paid_in(slots))
-            settled = confirmed(_of_requests(waiting, new_spans.read()), new_spans.read())
+            recharged = batch.where(~is_payment)
+            paid_hours, span_hours = _dates_and_slots(batch)
+
+            # Only earlier spans are worth sifting, so they are taken before the batch adds its own.
+            old_spans = _of_requests(transaction.read(CONFIRMED_SPANS, paid_hours.dates), paid)
+            new_spans = transaction.add(CONFIRMED_SPANS, confirmed_spans(recharged)).read()
+            spans = old_spans.unionByName(new_spans).where(F.col("slot").isin(paid_hours.slots))
+            listed = unconfirmed(sum_notices(paid), spans)
+
+            stored = transaction.read(UNCONFIRMED, span_hours.dates)
+            waiting = _of_requests(stored.where(_paid_in(span_hours.slots)), recharged)
+            settled = confirmed(waiting, new_spans)
             taken_off = settled.withColumn("notices", -F.col("notices"))
             transaction.add(UNCONFIRMED, listed.unionByName(taken_off))
 
@@ -67,13 +80,31 @@ def start_payment_watch(
     return stream_into(store, UNCONFIRMED.name, notices, write_batch, interval_seconds)
 
 
-def _dates_and_slots(table: Table, rows: DataFrame, slot: Column) -> tuple[set[str], list[int]]:
-    """The daily folders and the slots of some rows of a table. The calendar bounds their number."""
-    found = rows.select(table.folder_date(), slot).distinct().collect()
-    return {date for date, _ in found}, sorted(number for _, number in found)
+def _dates_and_slots(notices: DataFrame) -> tuple[_Hours, _Hours]:
+    """The hours of the payments, and those that the recharges confirm, from one pass.
 
-
-def _paid_in(slots: list[int]) -> Column:
+    The calendar bounds their number. Dates are worked out for each slot, not for each notice.
+    """
+    time, is_payment = F.col("logged_at"), F.col("is_payment")
+    first, last = (
+        slot_of(F.when(is_payment, time).otherwise(shifted(time, seconds)))
+        for seconds in (-CONFIRM_SECONDS, CONFIRM_SECONDS)
+    )
+    found = (
+        notices.select(is_payment, first.alias("first"), last.alias("last"))
+        .distinct()
+        .withColumn("slot", F.explode(F.sequence("first", "last")))
+        .select(is_payment, CONFIRMED_SPANS.folder_date(), "slot")
+    )
+    of_payments, of_recharges = _Hours(set(), set()), _Hours(set(), set())
+    for paid, date, slot in found.collect():
+        hours = of_payments if paid else of_recharges
+        hours.dates.add(date)
+        hours.slots.add(slot)
+    return of_payments, of_recharges
+
+
+def _paid_in(slots: set[int]) -> Column:
     """Whether a payment lies in one of the slots, with bounds that reach the Parquet scan."""
     bounds = (min(slots, default=0), max(slots, default=0) + 1)
     begin, end = (period_time(F.lit(number).cast("long"), SLOT_SECONDS) for number in bounds)
